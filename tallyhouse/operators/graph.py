@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.scratch import materialize, materialize_measuring
 
+_ITERATIONS_PER_QUERY = 10
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected ``a, b`` edges with a ``component``: one of its nodes.
@@ -95,10 +97,13 @@ def personalized_pagerank(links: DataFrame, sources: DataFrame, damping: float,
     inflow = damping * F.sum("share")
 
     scores = nodes.withColumn("score", start)
-    for _ in range(iterations // 2):
+    for done in range(0, iterations, 2):
+        # Iterations that run as one query share their two shuffles of the links.
+        if done and done % _ITERATIONS_PER_QUERY == 0:
+            scores = materialize(scores)
         node_shares = scores.selectExpr("node", "score / degree AS share")
         to_hubs = join_summary(links, node_shares, ["node"]).groupBy("hub")
         hub_shares = to_hubs.agg((inflow / F.count("*")).alias("share"))
         to_nodes = join_summary(links, hub_shares, ["hub"]).groupBy("node", "is_source")
-        scores = materialize(to_nodes.agg(degree, ((1 - damping) * start + inflow).alias("score")))
+        scores = to_nodes.agg(degree, ((1 - damping) * start + inflow).alias("score"))
     return scores

@@ -7,10 +7,12 @@ run inside each slice, and the few groups that cross a cut take over a carry fro
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.scratch import checkpoint
@@ -38,10 +40,10 @@ class Running:
         outermost = F.min_by if self.looks_ahead else F.max_by
         return outermost(name, F.when(F.col(name).isNotNull(), F.struct(*order)))
 
-    def combine(self, own: str, carried: str) -> Column:
+    def combine(self, nearest_first: Sequence[str]) -> Column:
         if self.additive:
-            return F.coalesce(own, F.lit(0)) + F.coalesce(carried, F.lit(0))
-        return F.coalesce(own, carried)
+            return reduce(operator.add, map(F.zeroifnull, nearest_first))
+        return F.coalesce(*nearest_first)
 
 
 def running_sum(value: Column) -> Running:
@@ -80,18 +82,23 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **w
     ``order`` must break all ties within a group. Without keys the whole table is one group.
     """
     values = rows.withColumns({name: running.value for name, running in wanted.items()})
+    ranged = values.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    slices = Observation()
     # Spark samples the cuts anew on each evaluation, so they are pinned before being read more than once.
-    sliced = checkpoint(values.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = checkpoint(ranged.observe(slices, F.max("_slice").alias("last")))
     sliced = sliced.withColumn("_piece", F.struct("_slice", *keys))
 
     piece = Window.partitionBy("_slice", *keys)
-    within = sliced.withColumns(
+    result = sliced.withColumns(
         {name: running.gather(name, piece, order, running.includes_row) for name, running in wanted.items()}
     )
-    # At most two carries per slice exist, however large the table is.
-    carried = within.join(F.broadcast(_carries(sliced, keys, order, wanted)), "_piece", "left")
-    combined = [running.combine(name, f"_carry.{name}").alias(name) for name, running in wanted.items()]
-    return carried.select(*rows.columns, *combined)
+    prefixes = [""]
+    if slices.get["last"]:
+        # At most two carries per slice exist, however large the table is.
+        result = result.join(F.broadcast(_carries(sliced, keys, order, wanted)), "_piece", "left")
+        prefixes.append("_carry.")
+    combined = [running.combine([p + name for p in prefixes]).alias(name) for name, running in wanted.items()]
+    return result.select(*rows.columns, *combined)
 
 
 def _carries(

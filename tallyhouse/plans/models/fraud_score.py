@@ -63,14 +63,15 @@ class FraudModel:
     @classmethod
     def train(cls, judged: DataFrame, regularization: float = 0.02) -> FraudModel:
         """Learn from transactions that have their habit signals and an ``is_fraud`` verdict."""
-        examples, measured = materialize_measuring(
-            judged.select(F.array(*map(_feature, FEATURES)).alias("values"), F.col("is_fraud").cast("double").alias("label")),
-            fraud_share=F.avg("label"),
-        )
+        label = F.col("is_fraud").cast("double").alias("label")
+        # Few transactions are judged, and every step of the solver would visit their many near-empty partitions.
+        examples = judged.select(F.array(*map(_feature, FEATURES)).alias("values"), label).hint("rebalance")
+        examples, measured = materialize_measuring(examples, fraud_share=F.avg("label"))
         if measured["fraud_share"] in (None, 0, 1):
             logger.warning("The verdicts are not of both kinds, so there is nothing to learn")
             return cls({_INTERCEPT: 0.0})
-        fitted = LogisticRegression(regParam=regularization).fit(examples.withColumn("features", array_to_vector("values")))
+        vectors = examples.withColumn("features", array_to_vector("values"))
+        fitted = LogisticRegression(regParam=regularization).fit(vectors)
         return cls({_INTERCEPT: fitted.intercept, **dict(zip(FEATURES, fitted.coefficients.tolist()))})
 
     @classmethod
@@ -78,6 +79,10 @@ class FraudModel:
         """The model last saved in the schema."""
         return cls(dict(namespace.spark.table(namespace.qualify(_MODEL_TABLE)).collect()))
 
+    @staticmethod
+    def is_saved(namespace: Namespace) -> bool:
+        return namespace.spark.catalog.tableExists(namespace.qualify(_MODEL_TABLE))
+
     def save(self, namespace: Namespace) -> None:
         """Store the weights as the table ``fraud_model``, where analysts can read them too."""
         weights = [F.struct(F.lit(name).alias("feature"), F.lit(w).alias("weight")) for name, w in self.weights.items()]

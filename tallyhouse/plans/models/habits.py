@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from tallyhouse.functions.geo import distance_km, has_real_position
 from tallyhouse.functions.times import seconds_between
@@ -19,11 +18,11 @@ from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.ordered import earlier_sum, previous, with_running
 from tallyhouse.schemas import INTEGER, TEXT, TIME, columns
 
-# Decimal sums don't depend on the order of their terms, so neither do the signals.
-_SUM = DecimalType(28, 6)
+# Sums are kept as whole multiples of 1 / _SCALE, so that they don't depend on the order of their terms.
+_SCALE = 10_000
 _SUMS = ("transactions", "log_amounts", "log_amount_squares", "x", "y", "z")
 
-USER_HABITS = columns(user_id=INTEGER, **dict.fromkeys(_SUMS, _SUM), last_time=TIME)
+USER_HABITS = columns(user_id=INTEGER, **dict.fromkeys(_SUMS, INTEGER), last_time=TIME)
 KNOWN_DEVICES = columns(user_id=INTEGER, device_id=TEXT, first_seen=TIME)
 
 
@@ -67,7 +66,7 @@ def with_signals(transactions: DataFrame, order: Sequence[str], earlier: Habits
     devices = learn_habits(transactions, order, earlier).devices
     compared = join_summary(compared.where("transaction_id IS NOT NULL"), devices, ["user_id", "device_id"], "left")
 
-    count, logs, squares, x, y, z = (F.col(name).cast("double") for name in before)
+    count, logs, squares, x, y, z = (F.col(name) / _SCALE for name in before)
     mean = F.try_divide(logs, count)
     # One assumed deviation of 1 keeps a user with few or equal amounts from finding every new one extreme.
     deviation = F.sqrt((F.greatest(squares - logs * mean, F.lit(0)) + 1) / (count + 1))
@@ -93,7 +92,7 @@ def _contributions(transactions: DataFrame) -> DataFrame:
         F.cos(latitude) * F.sin(longitude),
         F.sin(latitude),
     )
-    sums = {name: term.cast(_SUM) for name, term in zip(_SUMS, terms)}
+    sums = {name: F.rint(term * _SCALE).cast(INTEGER) for name, term in zip(_SUMS, terms)}
     return transactions.withColumns({**sums, "last_time": F.col("transaction_time")})
 
 

@@ -94,6 +94,8 @@ class Table:
         """Add ``rows`` and return their number."""
         rows, observation = counted(conform(rows, self.schema))
         rows.write.insertInto(self.name)
+        # Rows of a stream are written by the stream's own session, which leaves this one's file listing stale.
+        self.spark.catalog.refreshTable(self.name)
         return observation.get["rows"]
 
     def replace(self, rows: DataFrame) -> None:

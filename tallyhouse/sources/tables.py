@@ -27,3 +27,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table that is a folder, as a stream of the files that land in it."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -61,7 +61,7 @@ USER_SUMMARY = Summary(
 
 def start_summary(summary: LiveSummary, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Update the summary's table after every micro-batch of the feed."""
-    return start_stream(summary.namespace, summary.definition.name, feed, summary.apply, every)
+    return start_stream(summary.namespace, summary.definition.name, feed, summary.apply, every, stateful=False)
 
 
 @query

@@ -33,14 +33,17 @@ def start_stream(
     on_batch: Callable[[DataFrame, int], object],
     every: str | None = None,
     output_mode: str = "append",
+    stateful: bool = True,
 ) -> StreamingQuery:
-    """Call ``on_batch(rows, batch_id)`` for each micro-batch. After a failure a batch may come again."""
+    """Call ``on_batch(rows, batch_id)`` for each micro-batch. After a failure a batch may come again.
+
+    The batches of a ``stateful`` stream are staged first. That runs its operators exactly once, and takes the
+    rows out of the stream's own session, in which Spark turns off the adaptive execution that splits hot keys.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Staging runs the stream's stateful operators exactly once. It also moves the rows to the caller's
-        # session, where adaptive execution is on and cached table listings follow the writes.
         with scratch_scope():
-            on_batch(materialize(batch, namespace.spark), batch_id)
+            on_batch(materialize(batch, namespace.spark) if stateful else batch, batch_id)
 
     writer = (
         stream.writeStream.queryName(namespace.qualify(name))
@@ -52,7 +55,7 @@ def start_stream(
     return _start_with_state_store(namespace, writer)
 
 
-def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries: int = 3) -> None:
+def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries: int = 2) -> None:
     """Feed recorded tables to a streaming job as they once arrived, for backfills and rehearsals.
 
     ``start`` receives one stream per table. It is started afresh for each of the ``deliveries`` and must stop

@@ -54,9 +54,9 @@ class FraudScoring:
         self._devices.seed(habits.devices)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        score = FraudModel.load(self._namespace).score()
+        score = partial(self._score, FraudModel.load(self._namespace).score())
         complete = feed.where(TRANSACTION.is_complete()).select(*SCORED_FIELDS, *_ARRIVAL)
-        return start_stream(self._namespace, "fraud_scores", complete, partial(self._score, score), every)
+        return start_stream(self._namespace, "fraud_scores", complete, score, every, stateful=False)
 
     def _score(self, score: Column, batch: DataFrame, batch_id: int) -> None:
         key = self.table.key
@@ -74,12 +74,18 @@ class FraudScoring:
         self._devices.upsert(habits.devices, batch_id=batch_id)
 
 
+def ensure_model(namespace: Namespace, stored: DataFrame, reviews: DataFrame) -> None:
+    """Unless the schema holds a fraud model already, train one on all verdicts so far and save it there."""
+    if not FraudModel.is_saved(namespace):
+        FraudModel.train(with_verdicts(stored, reviews).where("is_fraud IS NOT NULL")).save(namespace)
+
+
 @query
 def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a fraud model, then score arriving transactions against each user's live history."""
     feed, stored, reviews = read_tables(spark, data_dir, "transaction_feed", "stored_transactions", "fraud_reviews")
     namespace = Namespace.scratch(spark)
-    FraudModel.train(with_verdicts(stored, reviews).where("is_fraud IS NOT NULL")).save(namespace)
+    ensure_model(namespace, stored, reviews)
     scoring = FraudScoring(namespace, stored)
     replay(scoring.start, feed)
     return scoring.table.read().drop("batch_id")

@@ -18,16 +18,18 @@ from tallyhouse.streaming.runner import replay, start_stream
 
 def start_warehouse_load(warehouse: Warehouse, messages: DataFrame, every: str | None = None) -> StreamingQuery:
     """Run the batch load on each micro-batch. As that load is repeatable, a replayed batch changes nothing."""
-    return start_stream(
-        warehouse.namespace, "warehouse_load", messages, lambda batch, _: load_transactions(warehouse, batch), every
-    )
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        load_transactions(warehouse, batch)
+
+    return start_stream(warehouse.namespace, "warehouse_load", messages, load, every, stateful=False)
 
 
 @query
 def load_warehouse_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transaction topic into an empty warehouse, with restarts, and return its dated facts."""
     warehouse = Warehouse(Namespace.scratch(spark))
-    replay(partial(start_warehouse_load, warehouse), read_table(spark, data_dir, "transaction_messages"))
+    replay(partial(start_warehouse_load, warehouse), read_table(spark, data_dir, "transaction_messages"), deliveries=3)
     times = warehouse.times.read().withColumnRenamed("event_time", "transaction_time")
     dated = warehouse.facts.read().join(times, "transaction_time", "left")
     return dated.select(*TRANSACTION.names, "is_flagged", "day_of_week", "week_of_year")

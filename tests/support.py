@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -84,6 +86,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain`` prints it; after an action on the same object, the plan that really ran."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table, *names: str) -> list[tuple]:
     """The rows, or the named columns of them, as sorted tuples."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
