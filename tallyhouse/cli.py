@@ -10,17 +10,15 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import wall_clock
 from tallyhouse.plans.ingest.activities import load_activities
 from tallyhouse.plans.ingest.hourly import load_hours
 from tallyhouse.plans.ingest.refresh import refresh
 from tallyhouse.plans.ingest.transactions import load_in_batches
 from tallyhouse.plans.reports.views import publish_views
-from tallyhouse.plans.warehouse.upserts import export_transactions
+from tallyhouse.plans.warehouse.export import export_warehouse
 from tallyhouse.registry import all_queries
-from tallyhouse.schemas import MESSAGE, TRANSACTION
+from tallyhouse.schemas import MESSAGE
 from tallyhouse.session import build_session
 from tallyhouse.settings import Settings
 from tallyhouse.sources.synthetic import synthetic_activities, synthetic_transactions
@@ -97,11 +95,17 @@ def _refresh(spark: SparkSession, settings: Settings, arguments: Arguments) -> N
 
 
 def _export(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
-    """Upsert the warehouse's facts into the relational database."""
-    facts = settings.warehouse(spark).facts.read()
-    if arguments.since:
-        facts = facts.where(F.col("etl_updated_at") >= wall_clock(arguments.since))
-    export_transactions(settings.database(spark), facts.select(*TRANSACTION.names))
+    """Upsert the warehouse's facts and dimensions into the relational database."""
+    export_warehouse(settings.database(spark), settings.warehouse(spark), arguments.since)
+
+
+def _compact(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
+    """Compact the facts and users, and print the folders that neither uses any more. Stop loads first."""
+    warehouse = settings.warehouse(spark)
+    for table in (warehouse.facts, warehouse.users):
+        table.compact()
+        for folder in table.unused_folders():
+            print(folder)
 
 
 def _query(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
@@ -164,5 +168,6 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--data", required=True, help="the folder of input tables")
 
     add("views", _views)
-    add("export", _export).add_argument("--since", type=datetime.fromisoformat, help="only facts loaded from then on")
+    add("compact", _compact)
+    add("export", _export).add_argument("--since", type=datetime.fromisoformat, help="only rows loaded from then on")
     return parser

@@ -19,22 +19,18 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *e
 
 
 def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in the batch.
-
-    Spark can broadcast a small batch for this join, which it cannot for the outer or anti join that
-    usually follows. Narrowing the table first means it is scanned but never shuffled.
-    """
-    return stored.join(batch.select(*key), list(key), "left_semi")
+    """The stored rows whose key occurs in the batch, however often it does."""
+    return _narrowed(stored, batch.select(*key).distinct(), key)
 
 
 def unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The batch rows whose key is not stored."""
-    return batch.join(matching(stored.select(*key), batch, key), list(key), "left_anti")
+    """The batch rows, one per key, whose key is not stored."""
+    return batch.join(_narrowed(stored.select(*key), batch, key), list(key), "left_anti")
 
 
 def with_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``stored``: the stored row of the same key as a struct, or null."""
-    matches = matching(stored, batch, key).select(*key, F.struct(*stored.columns).alias("stored"))
+    """Add to a batch of one row per key ``stored``: the stored row of that key as a struct, or null."""
+    matches = _narrowed(stored, batch, key).select(*key, F.struct(*stored.columns).alias("stored"))
     return batch.join(matches, list(key), "left")
 
 
@@ -62,3 +58,9 @@ def next_ids(stored: DataFrame, column: str) -> Column:
     """Unique numbers above all stored ones. Each task counts in a range of its own, so there are gaps."""
     greatest = stored.agg(F.max(column)).first()[0]
     return F.monotonically_increasing_id() + (greatest or 0) + 1
+
+
+def _narrowed(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    # Spark can broadcast a small batch for this join, which it cannot for the outer or anti join that follows.
+    # The table is then scanned, but neither shuffled nor sorted.
+    return stored.join(batch.select(*key), list(key), "left_semi")

@@ -1,21 +1,29 @@
 """Running totals and neighbouring values in ordered groups of any size.
 
-A window partitioned by user sorts all of that user's rows in one task. Here the table is cut instead into
-even *slices* of its whole ``(keys, order)`` range, so a hot group spans as many slices as it needs. Windows
-run inside each slice, and the few groups that cross a cut take over a carry from their other slices.
+A window partitioned by user sorts all of that user's rows in one task. Here a large group is cut along its
+order into *slices*. Windows run inside each slice, and a slice takes over a *carry* from the rest of its group.
+The table is shuffled once, as for a plain window.
+
+A sample tells where to cut. It affects only how evenly the work is spread: the result is exact for any cuts.
 """
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import checkpoint
+from tallyhouse.functions.basics import computed_once, uniform_hash
+from tallyhouse.scratch import checkpoint_counting
+
+# A session setting: groups of up to about this many rows stay whole.
+SLICE_ROWS_SETTING = "spark.tallyhouse.sliceRows"
+_DEFAULT_SLICE_ROWS = 50_000
+# Beyond this many, slices grow instead of multiplying. That bounds the cuts and carries sent to every task.
+_MAX_SLICES = 2**16
+_SAMPLES_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
@@ -24,26 +32,29 @@ class Running:
 
     value: Column
     additive: bool
-    includes_row: bool
+    includes_row: bool = False
     looks_ahead: bool = False
 
-    def gather(self, name: str, group: WindowSpec, order: Sequence[str], includes_row: bool) -> Column:
-        direction = F.desc if self.looks_ahead else F.asc
-        frame = group.orderBy(*map(direction, order)).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow if includes_row else -1
-        )
-        return (F.sum(name) if self.additive else F.last(name, ignorenulls=True)).over(frame)
+    def gather(self, name: str, window: WindowSpec) -> Column:
+        """What the window's other rows on that side contribute."""
+        if not self.additive:
+            return F.expr(f"{'lead' if self.looks_ahead else 'lag'}({name}) IGNORE NULLS").over(window)
+
+        def sum_up_to(end: int) -> Column:
+            return F.zeroifnull(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, end)))
+
+        return sum_up_to(Window.unboundedFollowing) - sum_up_to(0) if self.looks_ahead else sum_up_to(-1)
 
     def summarize(self, name: str, order: Sequence[str]) -> Column:
+        """An aggregate of one slice: what it contributes to the others."""
         if self.additive:
             return F.sum(name)
         outermost = F.min_by if self.looks_ahead else F.max_by
-        return outermost(name, F.when(F.col(name).isNotNull(), F.struct(*order)))
+        return outermost(name, F.when(F.isnotnull(name), F.struct(*order)))
 
-    def combine(self, nearest_first: Sequence[str]) -> Column:
-        if self.additive:
-            return reduce(operator.add, map(F.zeroifnull, nearest_first))
-        return F.coalesce(*nearest_first)
+    def combine(self, nearer: Column, farther: Column) -> Column:
+        """Two contributions as one."""
+        return F.zeroifnull(nearer) + F.zeroifnull(farther) if self.additive else F.coalesce(nearer, farther)
 
 
 def running_sum(value: Column) -> Running:
@@ -58,59 +69,87 @@ def row_number() -> Running:
 
 def earlier_sum(value: Column) -> Running:
     """The sum over the rows before the row; 0 for the first."""
-    return Running(value, additive=True, includes_row=False)
+    return Running(value, additive=True)
 
 
 def later_sum(value: Column) -> Running:
     """The sum over the rows after the row; 0 for the last."""
-    return Running(value, additive=True, includes_row=False, looks_ahead=True)
+    return Running(value, additive=True, looks_ahead=True)
 
 
 def previous(value: Column) -> Running:
     """The nearest non-null value before the row. Wrap a value in a struct to see its nulls too."""
-    return Running(value, additive=False, includes_row=False)
+    return Running(value, additive=False)
 
 
 def following(value: Column) -> Running:
     """The nearest non-null value after the row."""
-    return Running(value, additive=False, includes_row=False, looks_ahead=True)
+    return Running(value, additive=False, looks_ahead=True)
 
 
 def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **wanted: Running) -> DataFrame:
     """Add the ``wanted`` columns, computed in ascending ``order`` (nulls first) within each group of ``keys``.
 
-    ``order`` must break all ties within a group. Without keys the whole table is one group.
+    ``order`` must break all ties within a group. Without keys the whole table is one group. ``rows`` are read
+    for the sample and the carries too, so materialize them first if they are costly to compute.
     """
+    position = F.struct(*keys, *order)
+    cuts, cut_count = _choose_cuts(rows, keys, order)
     values = rows.withColumns({name: running.value for name, running in wanted.items()})
-    ranged = values.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    slices = Observation()
-    # Spark samples the cuts anew on each evaluation, so they are pinned before being read more than once.
-    sliced = checkpoint(ranged.observe(slices, F.max("_slice").alias("last")))
-    sliced = sliced.withColumn("_piece", F.struct("_slice", *keys))
-
-    piece = Window.partitionBy("_slice", *keys)
-    result = sliced.withColumns(
-        {name: running.gather(name, piece, order, running.includes_row) for name, running in wanted.items()}
-    )
-    prefixes = [""]
-    if slices.get["last"]:
-        # At most two carries per slice exist, however large the table is.
-        result = result.join(F.broadcast(_carries(sliced, keys, order, wanted)), "_piece", "left")
-        prefixes.append("_carry.")
-    combined = [running.combine([p + name for p in prefixes]).alias(name) for name, running in wanted.items()]
-    return result.select(*rows.columns, *combined)
-
-
-def _carries(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: dict[str, Running]
-) -> DataFrame:
-    """For the first and last group of each slice, what that group's other slices contribute."""
-    if keys:
-        ends = sliced.groupBy("_slice").agg(F.array(F.min("_piece"), F.max("_piece")).alias("_ends"))
-        sliced = sliced.join(F.broadcast(ends.select(F.explode("_ends").alias("_piece"))), "_piece", "left_semi")
-    summaries = sliced.groupBy("_slice", *keys).agg(
+    sliced = _with_slice(values, position, cuts, cut_count)
+
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    gathered = {name: running.gather(name, in_slice) for name, running in wanted.items()}
+    own = {name: r.combine(F.col(name), gathered[name]) for name, r in wanted.items() if r.includes_row}
+    result = sliced.withColumns(gathered | own)
+
+    if cut_count:
+        cut_groups = _with_slice(_in_groups(values, keys, cuts), position, cuts, cut_count)
+        carries = F.broadcast(_carries(cut_groups, keys, order, wanted))
+        result = result.join(carries, F.struct(*keys, "_slice") == F.col("_owner"), "left").withColumns(
+            {name: running.combine(F.col(name), F.col("_carry")[name]) for name, running in wanted.items()}
+        )
+    return result.select(*rows.columns, *wanted)
+
+
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int]:
+    """The positions at which slices start, and their number. Small groups have none."""
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
+    spacing = min(_SAMPLES_PER_SLICE, slice_rows)
+    rate, draw = spacing / slice_rows, uniform_hash(*keys, *order)
+    sample, size = checkpoint_counting(rows.select(*keys, *order).where(draw < rate))
+    if size <= spacing:
+        return sample.limit(0), 0
+    thinned = sample.where(draw < rate * spacing * _MAX_SLICES / size)
+    rank = F.row_number().over(Window.partitionBy(*keys or [F.lit(0)]).orderBy(*order)) - 1
+    return checkpoint_counting(thinned.withColumn("_rank", rank).where(f"_rank > 0 AND _rank % {spacing} = 0"))
+
+
+def _with_slice(rows: DataFrame, position: Column, cuts: DataFrame, cut_count: int) -> DataFrame:
+    """Add ``_slice``, the number of cuts up to the row's position, by binary search."""
+    if not cut_count:
+        return rows.withColumn("_slice", F.lit(0))
+    ordered_cuts = cuts.agg(F.sort_array(F.collect_list(position))).scalar()
+    found = F.col("_slice")
+    rows = rows.withColumns({"_slice": F.lit(0), "_position": position})
+    for bit in reversed(range(cut_count.bit_length())):
+        is_passed = F.get(ordered_cuts, found + (2**bit - 1)) <= F.col("_position")
+        rows = rows.withColumn("_slice", found + F.when(is_passed, 2**bit).otherwise(0))
+    return rows.withColumn("_slice", computed_once(found)).drop("_position")
+
+
+def _in_groups(rows: DataFrame, keys: Sequence[str], cuts: DataFrame) -> DataFrame:
+    if not keys:
+        return rows
+    groups = F.broadcast(cuts.select(F.struct(*keys).alias("_group")))
+    return rows.join(groups, F.struct(*keys) == F.col("_group"), "left_semi")
+
+
+def _carries(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: dict[str, Running]) -> DataFrame:
+    """For each slice of a group, what the group's other slices contribute."""
+    summaries = sliced.groupBy(*keys, "_slice").agg(
         *(running.summarize(name, order).alias(name) for name, running in wanted.items())
     )
-    group = Window.partitionBy(*keys)
-    carry = [running.gather(name, group, ["_slice"], False).alias(name) for name, running in wanted.items()]
-    return summaries.select(F.struct("_slice", *keys).alias("_piece"), F.struct(*carry).alias("_carry"))
+    slices = Window.partitionBy(*keys or [F.lit(0)]).orderBy("_slice")
+    carry = [running.gather(name, slices).alias(name) for name, running in wanted.items()]
+    return summaries.select(F.struct(*keys, "_slice").alias("_owner"), F.struct(*carry).alias("_carry"))

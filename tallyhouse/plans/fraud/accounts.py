@@ -12,6 +12,7 @@ from tallyhouse.plans.warehouse.upserts import current_versions
 from tallyhouse.plans.warehouse.user_dimension import usable_changes
 from tallyhouse.registry import query
 from tallyhouse.schemas import TRANSACTION_ORDER
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import read_table, read_tables
 
 BLOCKED_STATUSES = ("SUSPENDED", "CLOSED")
@@ -27,7 +28,7 @@ def with_account_status(transactions: DataFrame, changes: DataFrame, users: Data
     # The stored profile has no time, which sorts it before every change.
     stored = users.selectExpr("user_id", "account_status", "'stored' AS origin")
     joined = as_of_join(
-        transactions.select("transaction_id", "user_id", "transaction_time", "status"),
+        materialize(transactions.select("transaction_id", "user_id", "transaction_time", "status")),
         changed.distinct().unionByName(stored, allowMissingColumns=True),
         ["user_id"],
         event_order=TRANSACTION_ORDER,

@@ -15,6 +15,7 @@ from tallyhouse.operators.ordered import earlier_sum, previous, running_sum, wit
 from tallyhouse.operators.sessions import session_slots, slot_of
 from tallyhouse.registry import query
 from tallyhouse.schemas import TOTAL, TRANSACTION_ORDER
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import read_table
 
 
@@ -27,10 +28,10 @@ def find_bursts(
     That costs the same however full a window gets, whereas a sliding frame re-adds the window for each row.
     """
     moment = ["user_id", "transaction_time"]
-    expiry = F.col("transaction_time") + interval(window + MICROSECOND)
+    enter_and_leave = "stack(2, transaction_time, 1, expiry, -1) AS (transaction_time, sign)"
     steps = (
-        transactions.withColumn("expiry", expiry)
-        .selectExpr("user_id", "status", "amount", "stack(2, transaction_time, 1, expiry, -1) AS (transaction_time, sign)")
+        transactions.withColumn("expiry", F.col("transaction_time") + interval(window + MICROSECOND))
+        .selectExpr("user_id", "status", "amount", enter_and_leave)
         .groupBy(*moment)
         .agg(
             F.sum("sign").alias("transactions"),
@@ -100,7 +101,7 @@ def find_new_devices(transactions: DataFrame) -> DataFrame:
     switches = with_running(
         uses, ["user_id"], TRANSACTION_ORDER, previous_device_id=previous(F.col("device_id"))
     ).where("device_id IS DISTINCT FROM previous_device_id")
-    first_uses = (
+    first_uses = materialize(
         switches.groupBy("user_id", "device_id")
         .agg(F.min(F.struct(*TRANSACTION_ORDER, "amount", "previous_device_id")).alias("first"))
         .select("user_id", "device_id", "first.*")

@@ -11,7 +11,8 @@ from tallyhouse.plans.ingest.staging import LoadReport, Quarantine, stage
 from tallyhouse.registry import query
 from tallyhouse.schemas import ACTIVITY, INTEGER
 from tallyhouse.scratch import scratch_scope
-from tallyhouse.sources.catalog import KeyedTable, Namespace
+from tallyhouse.sources.catalog import Namespace
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -19,17 +20,18 @@ logger = logging.getLogger(__name__)
 
 def activity_table(namespace: Namespace) -> KeyedTable:
     """``fact_activities``, created if absent."""
-    return KeyedTable(namespace, "fact_activities", ACTIVITY.schema(arrival_seq=INTEGER), [ACTIVITY.key])
+    return KeyedTable(namespace, "fact_activities", ACTIVITY.schema(arrival_seq=INTEGER), [ACTIVITY.key], bucketed=True)
 
 
 def load_activities(namespace: Namespace, messages: DataFrame) -> LoadReport:
     """Upsert the last-arrived valid version of each activity and quarantine the invalid messages."""
     table = activity_table(namespace)
+
+    def store(activities: DataFrame) -> int:
+        return table.upsert(newer_versions(activities, table.read(), table.key, ["arrival_seq"]))
+
     with scratch_scope():
-        batch = stage(messages, ACTIVITY)
-        if batch.rejected:
-            Quarantine(namespace, "quarantined_activities").add(batch.invalid)
-        report = batch.report(table.upsert(newer_versions(batch.valid, table.read(), table.key, ["arrival_seq"])))
+        report = stage(messages, ACTIVITY).deliver(store, Quarantine(namespace, "quarantined_activities"))
     logger.info("%s: %s", table.name, report)
     return report
 

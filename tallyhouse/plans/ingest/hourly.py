@@ -18,7 +18,8 @@ from tallyhouse.plans.warehouse.star import Warehouse
 from tallyhouse.registry import query
 from tallyhouse.schemas import BOOLEAN, INTEGER, TEXT, TIME, TRANSACTION, columns
 from tallyhouse.scratch import materialize, scratch_scope
-from tallyhouse.sources.catalog import KeyedTable, Namespace
+from tallyhouse.sources.catalog import Namespace
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.tables import read_table
 
 RUN_LOG = columns(
@@ -49,10 +50,7 @@ def load_hours(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
             batch.valid.withColumn("run_start", run_start), runs.where("succeeded").select("run_start"), ["run_start"]
         )
         entries = _log_entries(runs, loading, warehouse.facts.read())
-
-        warehouse.times.extend(loading)
-        facts = warehouse.as_facts(loading, F.col("run_start"))
-        warehouse.upsert_facts(facts, order=("etl_updated_at", "arrival_seq"))
+        warehouse.store(loading, F.col("run_start"), order=("etl_updated_at", "arrival_seq"))
         run_log.upsert(entries)
     return run_log.read()
 

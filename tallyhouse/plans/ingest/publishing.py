@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.parallel import together
 from tallyhouse.registry import query
 from tallyhouse.schemas import ACTIVITY, AMOUNT, TRANSACTION, Record
 from tallyhouse.scratch import scratch_folder
@@ -31,10 +32,12 @@ class EventTopics:
 
         Rows that have an ``arrival_seq`` keep their order.
         """
-        sent = {
-            self.transactions: self.topics.publish(self.transactions, _messages(transactions, TRANSACTION)),
-            self.activities: self.topics.publish(self.activities, _messages(activities, ACTIVITY)),
-        }
+        counts = together(
+            transactions.sparkSession,
+            lambda: self.topics.publish(self.transactions, _messages(transactions, TRANSACTION)),
+            lambda: self.topics.publish(self.activities, _messages(activities, ACTIVITY)),
+        )
+        sent = dict(zip((self.transactions, self.activities), counts))
         logger.info("Published %s", sent)
         return sent
 
@@ -59,7 +62,7 @@ class EventTopics:
 
 def _messages(rows: DataFrame, record: Record) -> DataFrame:
     order = [name for name in rows.columns if name == "arrival_seq"]
-    return rows.select(*order, F.col(record.key).alias("record_id"), encode(record))
+    return record.backfill(rows).select(*order, encode(record))
 
 
 @query

@@ -16,7 +16,7 @@ from tallyhouse.sources.tables import read_tables
 
 
 class _PlannedStop(Exception):
-    pass
+    """Ends the first load of the drill."""
 
 
 def rehearse_recovery(warehouse: Warehouse, messages: DataFrame) -> None:
@@ -24,14 +24,9 @@ def rehearse_recovery(warehouse: Warehouse, messages: DataFrame) -> None:
 
     Raises if the stop damaged the facts or the replay wrote any.
     """
-
-    def stop_after_time_rows(table: str) -> None:
-        if table == warehouse.times.name:
-            raise _PlannedStop
-
     before = _fingerprint(warehouse.facts.read())
     with suppress(_PlannedStop):
-        load_transactions(warehouse, messages, on_commit=stop_after_time_rows)
+        load_transactions(warehouse, messages, before_commit=_stop)
     if _fingerprint(warehouse.facts.read()) != before:
         raise RuntimeError("The interrupted load changed the facts")
 
@@ -40,6 +35,10 @@ def rehearse_recovery(warehouse: Warehouse, messages: DataFrame) -> None:
         raise RuntimeError("Replaying a finished load changed the facts")
 
 
+def _stop() -> None:
+    raise _PlannedStop
+
+
 def _fingerprint(rows: DataFrame) -> Row:
     return rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()
 

@@ -27,9 +27,10 @@ def forecast_week(transactions: DataFrame, cutoff: datetime, history_weeks: int
         .groupBy(floor_time(F.col("transaction_time"), HOUR).alias("hour_start"))
         .agg(F.count("*").alias("actual"))
     )
+    hour_start = wall_clock(cutoff) + interval(HOUR) * F.col("id")
     hours = checkpoint(
         transactions.sparkSession.range(-history_weeks * WEEK_HOURS, WEEK_HOURS)
-        .select((wall_clock(cutoff) + interval(HOUR) * F.col("id")).alias("hour_start"), F.floor(F.col("id") / WEEK_HOURS).alias("week"))
+        .select(hour_start.alias("hour_start"), F.floor(F.col("id") / WEEK_HOURS).alias("week"))
         .join(counts, "hour_start", "left")
         .fillna({"actual": 0})
         .withColumns(calendar_attributes("hour_start"))

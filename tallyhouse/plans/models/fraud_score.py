@@ -77,11 +77,12 @@ class FraudModel:
     @classmethod
     def load(cls, namespace: Namespace) -> FraudModel:
         """The model last saved in the schema."""
-        return cls(dict(namespace.spark.table(namespace.qualify(_MODEL_TABLE)).collect()))
+        return cls(dict(namespace.read(_MODEL_TABLE).collect()))
 
     @staticmethod
     def is_saved(namespace: Namespace) -> bool:
-        return namespace.spark.catalog.tableExists(namespace.qualify(_MODEL_TABLE))
+        """Whether the schema holds a model."""
+        return namespace.has(_MODEL_TABLE)
 
     def save(self, namespace: Namespace) -> None:
         """Store the weights as the table ``fraud_model``, where analysts can read them too."""

@@ -17,24 +17,24 @@ from tallyhouse.sources.tables import read_table, read_tables
 
 def key_census(messages: DataFrame, topic: str, record: Record) -> DataFrame:
     """The top-level keys of readable messages by JSON kind, and whether the record knows them."""
-    members = strict_json.with_members(messages, "payload", "members")
+    # Senders use few layouts, so counting the skeletons first leaves little to parse.
+    layouts = (
+        messages.select("arrival_seq", "received_at", strict_json.skeleton("payload").alias("skeleton"))
+        .distinct()
+        .groupBy("skeleton")
+        .agg(F.count("*").alias("messages"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    )
     # Of a repeated key only the last occurrence counts.
-    shape = F.expr(
+    keys = F.expr(
         f"""transform(
             if(size(array_distinct(members.key)) = size(members), members,
                filter(members, (member, i) -> array_position(reverse(members.key), member.key) = size(members) - i)),
             member -> struct({strict_json.string_of("member.key")} AS json_key,
                              {strict_json.kind_of("member.value")} AS json_kind))"""
     )
-    # Senders use few shapes, so counting shapes before unpacking their keys leaves little to unpack.
-    shapes = (
-        members.select("arrival_seq", "received_at", shape.alias("shape"))
-        .distinct()
-        .groupBy("shape")
-        .agg(F.count("*").alias("messages"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
-    )
     return (
-        shapes.select("*", F.inline("shape"), F.lit(topic).alias("topic"))
+        strict_json.with_members(layouts, "skeleton", "members")
+        .select("*", F.inline(keys), F.lit(topic).alias("topic"))
         .groupBy("topic", "json_key", "json_kind", F.col("json_key").isin(record.names).alias("known"))
         .agg(F.sum("messages").alias("messages"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
     )

@@ -13,7 +13,7 @@ from tallyhouse.operators.ordered import previous, with_running
 from tallyhouse.operators.quantiles import distribution, quantile
 from tallyhouse.registry import query
 from tallyhouse.schemas import TOTAL, TRANSACTION
-from tallyhouse.scratch import checkpoint
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import read_table
 
 
@@ -22,7 +22,7 @@ def status_moves(feed: DataFrame) -> DataFrame:
     key, order = ["transaction_id"], ["arrival_seq"]
     versions = feed.select(*key, *order, "status", "received_at").dropna().distinct()
     compared = with_running(versions, key, order, from_status=previous(F.col("status")))
-    entries = compared.where("from_status IS DISTINCT FROM status")
+    entries = materialize(compared.where("from_status IS DISTINCT FROM status"))
     timed = with_running(entries, key, order, since=previous(F.col("received_at")))
     return timed.where("from_status IS NOT NULL").select(
         "transaction_id",
@@ -35,7 +35,7 @@ def status_moves(feed: DataFrame) -> DataFrame:
 def summarize_moves(moves: DataFrame) -> DataFrame:
     """Per pair of statuses: the moves, the transactions that made them and how long they took."""
     pair = ["from_status", "to_status"]
-    moves = checkpoint(moves)
+    moves = materialize(moves)
     counts = moves.groupBy(*pair).agg(
         F.count("*").alias("moves"), F.count_distinct("transaction_id").alias("transactions")
     )

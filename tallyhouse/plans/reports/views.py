@@ -134,13 +134,13 @@ def publish_views(warehouse: Warehouse) -> list[str]:
     names = [warehouse.namespace.qualify(report.view_name) for report in REPORTS]
     for name, report in zip(names, REPORTS):
         statement = report.sql.format(facts=warehouse.facts.name, times=warehouse.times.name)
-        warehouse.namespace.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
     return names
 
 
 def read_view(warehouse: Warehouse, report: Report) -> DataFrame:
     """A published view."""
-    return warehouse.namespace.spark.table(warehouse.namespace.qualify(report.view_name))
+    return warehouse.namespace.read(report.view_name)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
@@ -205,7 +205,6 @@ def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     before = checkpoint(control_totals(warehouse)).withColumn("phase", F.lit("before"))
 
     feed = read_table(spark, data_dir, "transaction_feed").where(TRANSACTION.is_complete())
-    warehouse.times.extend(feed)
-    warehouse.upsert_facts(warehouse.as_facts(feed, F.localtimestamp()))
+    warehouse.store(feed, F.localtimestamp())
     after = control_totals(warehouse).withColumn("phase", F.lit("after"))
     return before.union(after).select("view_name", "phase", "report_rows", "num_transactions", "total_amount")

@@ -50,10 +50,8 @@ def count_active_users(visits: DataFrame, spans: Sequence[int] = (1, 7, 30)) ->
     cohorts = days.groupBy("event_date", "pause").agg(F.count("*").alias("users"), F.count_if("is_new").alias("new"))
     steps = (
         cohorts.withColumn("span", F.explode(F.lit(list(spans))))
-        .selectExpr(
-            "span",
-            "stack(2, event_date, users, new, event_date + least(pause, span), -users, NULL) AS (event_date, step, new)",
-        )
+        .withColumn("stop_date", F.col("event_date") + F.least("pause", "span"))
+        .selectExpr("span", "stack(2, event_date, users, new, stop_date, -users, NULL) AS (event_date, step, new)")
         .groupBy("span", "event_date")
         .agg(F.sum("step").alias("step"), F.sum("new").alias("new"))
     )

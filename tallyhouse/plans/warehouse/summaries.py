@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.rules import is_completed, reporting_category
 from tallyhouse.operators.batches import split_by_range
 from tallyhouse.operators.keyed import is_newer, matching, upserted, with_stored
+from tallyhouse.parallel import together
 from tallyhouse.plans.warehouse.upserts import current_versions
 from tallyhouse.registry import query
 from tallyhouse.schemas import INTEGER, TRANSACTION
 from tallyhouse.scratch import materialize, materialize_measuring, scratch_scope
-from tallyhouse.sources.catalog import KeyedTable, Namespace
+from tallyhouse.sources.catalog import Namespace
+from tallyhouse.sources.keyed_table import Change, KeyedTable
 from tallyhouse.sources.tables import read_tables
 
 
@@ -70,14 +72,17 @@ class LiveSummary:
         self.namespace = namespace
         self.definition = summary
         versioned = TRANSACTION.schema(arrival_seq=INTEGER)
-        self.facts = KeyedTable(namespace, f"{summary.name}_facts", versioned, [TRANSACTION.key])
+        self.facts = KeyedTable(namespace, f"{summary.name}_facts", versioned, [TRANSACTION.key], bucketed=True)
         schema = summary.combine(summary.rows_of(self.facts.read())).schema
         self.table = KeyedTable(namespace, summary.name, schema, summary.keys)
 
     def start_from(self, transactions: DataFrame) -> LiveSummary:
         """Begin with existing facts. A summary that has already begun is left alone."""
-        self.facts.seed(transactions.withColumn("arrival_seq", F.lit(None)))
-        self.table.seed(self.definition.combine(self.definition.rows_of(transactions)))
+        together(
+            self.namespace.spark,
+            lambda: self.facts.seed(transactions.withColumn("arrival_seq", F.lit(None))),
+            lambda: self.table.seed(self.definition.combine(self.definition.rows_of(transactions))),
+        )
         return self
 
     def apply(self, feed: DataFrame, batch_id: int) -> None:
@@ -85,11 +90,19 @@ class LiveSummary:
         with scratch_scope():
             compared = with_stored(current_versions(feed), self.facts.read(), self.facts.key)
             changes = materialize(compared.where(is_newer(["arrival_seq"])))
-            groups = self._affected_groups(changes)
-            occupied = F.col(self.definition.count) > 0
-            # Summary first: after a stop between the two, a retry still finds the same changes in the facts.
-            self.table.upsert(groups.where(occupied), delete=groups.where(~occupied), batch_id=batch_id)
-            self.facts.upsert(changes, batch_id=batch_id)
+            groups, facts = together(
+                self.namespace.spark,
+                lambda: self._prepare_groups(changes, batch_id),
+                lambda: self.facts.prepare(changes, batch_id=batch_id),
+            )
+        # Summary first: after a stop between the two, a retry still finds the same changes in the facts.
+        self.table.commit(groups)
+        self.facts.commit(facts)
+
+    def _prepare_groups(self, changes: DataFrame, batch_id: int) -> Change | None:
+        groups = self._affected_groups(changes)
+        occupied = F.col(self.definition.count) > 0
+        return self.table.prepare(groups.where(occupied), delete=groups.where(~occupied), batch_id=batch_id)
 
     def _affected_groups(self, changes: DataFrame) -> DataFrame:
         summary = self.definition

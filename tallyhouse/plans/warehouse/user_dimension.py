@@ -12,13 +12,14 @@ from tallyhouse.functions.times import wall_clock
 from tallyhouse.operators.keyed import latest_per_key, matching
 from tallyhouse.operators.ordered import following, previous, row_number, with_running
 from tallyhouse.registry import query
-from tallyhouse.schemas import INTEGER, PROFILE, TIME
+from tallyhouse.schemas import INTEGER, PROFILE, TIME, USER
 from tallyhouse.scratch import materialize, scratch_scope
-from tallyhouse.sources.catalog import KeyedTable, Namespace
+from tallyhouse.sources.catalog import Namespace
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.tables import read_tables
 
 # changed_at and arrival_seq name the change a profile came from, so that a late, older one cannot replace it.
-USERS = PROFILE.schema(etl_updated_at=TIME, changed_at=TIME, arrival_seq=INTEGER)
+USERS = USER.schema(changed_at=TIME, arrival_seq=INTEGER)
 TRACKED = ("country", "account_status", "user_type")
 
 _CHANGE_ORDER = ("changed_at", "arrival_seq")
@@ -84,7 +85,7 @@ def profile_periods(users: DataFrame, changes: DataFrame) -> DataFrame:
     state = F.struct(*TRACKED)
     compared = with_running(states, ["user_id"], ["valid_from"], before=previous(state))
     periods = with_running(
-        compared.where(~state.eqNullSafe(F.col("before"))).drop("before"),
+        materialize(compared.where(~state.eqNullSafe(F.col("before"))).drop("before")),
         ["user_id"],
         ["valid_from"],
         version_no=row_number(),

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
     DecimalType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -54,18 +55,20 @@ class Record:
         """The record's columns, followed by any ``extra`` ones."""
         return columns(**{field.name: field.type for field in self.fields}, **extra)
 
+    def backfill(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with a null column for each optional field that they lack."""
+        present = set(rows.columns)
+        absent = [field for field in self.fields if not field.required and field.name not in present]
+        return rows.withColumns({field.name: F.lit(None).cast(field.type) for field in absent})
+
     def is_complete(self) -> Column:
         """True where no required field is null."""
         return F.expr(" AND ".join(f"{field.name} IS NOT NULL" for field in self.fields if field.required))
 
     def is_storable(self) -> Column:
         """True where the record is complete and no text exceeds its limit."""
-        limits = (
-            f"coalesce(length({field.name}), 0) <= {field.max_length}"
-            for field in self.fields
-            if field.max_length
-        )
-        return self.is_complete() & F.expr(" AND ".join(limits))
+        limits = [f"coalesce(length({f.name}), 0) <= {f.max_length}" for f in self.fields if f.max_length]
+        return self.is_complete() & F.expr(" AND ".join(limits) or "true")
 
 
 def columns(**types: DataType) -> StructType:
@@ -91,6 +94,9 @@ TRANSACTION = Record(
     )
 )
 
+# A transaction as the warehouse keeps it: with the verdict of the flag rule and the time it was loaded.
+FACT = Record((*TRANSACTION.fields, Field("is_flagged", BOOLEAN), Field("etl_updated_at", TIME)))
+
 # The order in which transactions happened. Times can tie, so the id settles it.
 TRANSACTION_ORDER = ("transaction_time", "transaction_id")
 
@@ -121,6 +127,24 @@ PROFILE = Record(
     )
 )
 
+USER = Record((*PROFILE.fields, Field("etl_updated_at", TIME)))
+
+# A row of the time dimension.
+MOMENT = Record(
+    (
+        Field("time_id", INTEGER, required=True),
+        Field("event_time", TIME, required=True),
+        Field("hour", IntegerType()),
+        Field("day", IntegerType()),
+        Field("month", IntegerType()),
+        Field("year", IntegerType()),
+        Field("day_of_week", IntegerType()),
+        Field("week_of_year", IntegerType()),
+        Field("is_weekend", BOOLEAN),
+        Field("quarter", IntegerType()),
+    )
+)
+
 # A message on a topic. Delivery is at least once: messages with the same arrival_seq are copies.
 MESSAGE = columns(arrival_seq=INTEGER, received_at=TIME, payload=TEXT)
 

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.folders import NewFolder
 
@@ -29,8 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
-    """A new place in the shared folder."""
-    return NewFolder(spark, shared_folder(spark), purpose)
+    """A new folder in the shared one. It lasts as long as the enclosing :func:`scratch_scope`, or the application."""
+    folder = NewFolder(spark, shared_folder(spark), purpose)
+    scope = _scope.get()
+    if scope is None:
+        folder.remove_on_exit()
+    else:
+        scope.append(folder)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -39,21 +46,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`checkpoint`, counting the rows in the same pass."""
+    rows, observation = counted(rows)
+    return checkpoint(rows), observation.get["rows"]
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """Have the next action on ``rows`` report their number, as ``rows``."""
+    observation = Observation()
+    return rows.observe(observation, F.count("*").alias("rows")), observation
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` as a scratch table and read it back, in ``spark`` if given.
 
     Unlike a checkpoint, the table tells the planner its true size, so Spark broadcasts it only when it is
-    small, and size estimates don't compound from one pass of a loop to the next. It lasts until the
-    enclosing :func:`scratch_scope` ends, or else until the application does.
+    small, and size estimates don't compound from one pass of a loop to the next.
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder.path)
-    scope = _scope.get()
-    if scope is None:
-        folder.remove_on_exit()
-    else:
-        scope.append(folder)
+    rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -28,6 +28,7 @@ class Settings:
     activity_topic: str = "activities"
     schema: str = "dw"
     schema_location: str | None = None
+    fact_buckets: int | None = None
     batch_size: int = 0
     general_limit: int = DEFAULT_RULE.general_limit
     international_limit: int = DEFAULT_RULE.international_limit
@@ -50,7 +51,7 @@ class Settings:
         return EventTopics(topics, self.transaction_topic, self.activity_topic)
 
     def namespace(self, spark: SparkSession) -> Namespace:
-        return Namespace(spark, self.schema, self.schema_location)
+        return Namespace(spark, self.schema, self.schema_location, self.fact_buckets)
 
     def warehouse(self, spark: SparkSession) -> Warehouse:
         return Warehouse(self.namespace(spark), FlagRule(self.general_limit, self.international_limit))

@@ -1,49 +1,36 @@
-"""Parquet tables in Spark's catalog that can be appended to, replaced and upserted safely.
-
-Files are never overwritten. New rows go to a new folder, which one catalog statement then makes part of
-the table, so a job that dies half-way leaves the table as it was and running readers keep their files.
-Each table must have a single writer at a time.
-"""
+"""Schemas and plain Parquet tables in Spark's catalog. Each table must have a single writer at a time."""
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.scratch import counted, scratch_folder
 from tallyhouse.sources.folders import NewFolder, list_folder, make_folder
 
-_BASE = 0
-
-_CURRENT_ROWS = """
-    WITH changes AS (SELECT * FROM {log} WHERE change_no > 0)
-    SELECT {columns} FROM {log} LEFT ANTI JOIN changes USING ({key}) WHERE change_no = 0
-    UNION ALL
-    SELECT {columns}
-    FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY change_no DESC, is_deleted) AS age
-          FROM changes)
-    WHERE age = 1 AND NOT is_deleted
-"""
-
 
 class Namespace:
-    """A catalog schema, created if absent. Without a ``location`` it lies in Spark's warehouse folder."""
+    """A catalog schema, created if absent. Without a ``location`` it lies in Spark's warehouse folder.
 
-    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
+    Fact tables created in it are hashed into ``buckets`` files, by default one per shuffle partition.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, location: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.name = identifier(name)
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         placement = f"LOCATION {sql_text(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} {placement}")
-        self.location = spark.catalog.getDatabase(name).locationUri
+        self.location = location or spark.catalog.getDatabase(name).locationUri
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Namespace:
-        """A new, empty schema in the shared scratch folder."""
+        """A new, empty schema in the shared scratch folder, whose files last until the application ends."""
         return cls(spark, f"scratch_{uuid.uuid4().hex}", scratch_folder(spark, "schema").path)
 
     def qualify(self, name: str) -> str:
@@ -54,9 +41,17 @@ class Namespace:
         """Where the files of a table, model or stream checkpoint in the schema belong."""
         return f"{self.location}/{name}"
 
-    def create_table(self, name: str, columns: str, partitioning: str = "") -> None:
+    def has(self, name: str) -> bool:
+        """Whether the schema holds a table or view of that name."""
+        return self.spark.catalog.tableExists(self.qualify(name))
+
+    def read(self, name: str) -> DataFrame:
+        """A table or view of the schema."""
+        return self.spark.table(self.qualify(name))
+
+    def create_table(self, name: str, columns: str, layout: str = "") -> None:
         """Create an external Parquet table, unless it exists."""
-        if self.spark.catalog.tableExists(self.qualify(name)):
+        if self.has(name):
             return
         folder = self.folder(name)
         if list_folder(self.spark, folder):
@@ -66,8 +61,7 @@ class Namespace:
             )
         make_folder(self.spark, folder)
         self.spark.sql(
-            f"CREATE TABLE {self.qualify(name)} ({columns}) USING parquet {partitioning}"
-            f" LOCATION {sql_text(folder)}"
+            f"CREATE TABLE {self.qualify(name)} ({columns}) USING parquet {layout} LOCATION {sql_text(folder)}"
         )
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
@@ -85,6 +79,7 @@ class Table:
         self.name = namespace.qualify(name)
         self.schema = schema
         self._folder = namespace.folder(name)
+        self._versions: list[NewFolder] = []
         namespace.create_table(name, column_list(schema))
 
     def read(self) -> DataFrame:
@@ -99,119 +94,16 @@ class Table:
         return observation.get["rows"]
 
     def replace(self, rows: DataFrame) -> None:
-        """Switch the table to ``rows``, which may be computed from the table itself."""
-        folder = NewFolder(self.spark, f"{self._folder}_versions", "version").path
-        conform(rows, self.schema).write.parquet(folder)
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(folder)}")
-
-
-class KeyedTable:
-    """A table with one current row per key, in which an upsert writes only the rows it changes.
+        """Switch the table to ``rows``, which may be computed from the table itself, all or nothing.
 
-    Corrections reach rows of any age, so rewriting the partitions they touch would rewrite nearly the whole
-    table on every load. Instead each upsert becomes one partition of ``<name>_log``, and the view ``<name>``
-    lays those changes over the base rows in partition 0. Once ``compact_after`` changes have piled up they
-    are folded into the base. Key columns must not be null. Opening the table creates it if absent.
-    """
-
-    def __init__(
-        self, namespace: Namespace, name: str, schema: StructType, key: Sequence[str], compact_after: int = 24
-    ):
-        self.spark = namespace.spark
-        self.name = namespace.qualify(name)
-        self.schema = schema
-        self.key = list(key)
-        self._compact_after = compact_after
-        self._log = f"{self.name}_log"
-        self._folder = namespace.folder(f"{name}_log")
-        if not self.spark.catalog.tableExists(self.name):
-            log_columns = f"{column_list(schema)}, is_deleted boolean, change_no bigint"
-            namespace.create_table(f"{name}_log", log_columns, "PARTITIONED BY (change_no)")
-            current = _CURRENT_ROWS.format(log=self._log, columns=", ".join(schema.names), key=", ".join(key))
-            self.spark.sql(f"CREATE VIEW {self.name} AS {current}")
-
-    def read(self) -> DataFrame:
-        """The current rows. Read again after a write, rather than keeping the result."""
-        numbers = self._change_numbers()
-        if numbers[-1:] > [_BASE]:
-            return self.spark.table(self.name)
-        # Without changes to lay over the base, the planner can skip the view's join, or the table altogether.
-        in_base = F.col("change_no") == _BASE if numbers else F.lit(False)
-        return self.spark.table(self._log).where(in_base).select(*self.schema.names)
-
-    def is_new(self) -> bool:
-        """True until something has been written."""
-        return not self._change_numbers()
-
-    def seed(self, rows: DataFrame) -> None:
-        """Give a new table its first rows, one per key. A table that was written before is left alone."""
-        if self.is_new():
-            self._add_change(_BASE, self._write(self._log_rows(rows))[0])
-
-    def upsert(self, rows: DataFrame, delete: DataFrame | None = None, batch_id: int | None = None) -> int:
-        """Remove the keys in ``delete``, then insert or replace ``rows`` (one per key), all or nothing.
-
-        A writer that numbers its batches upwards from 0 passes ``batch_id``; a batch that the table has
-        already taken is then skipped. Returns the number of rows and removals written.
-        """
-        numbers = self._change_numbers()
-        latest = max(numbers, default=_BASE)
-        change_no = latest + 1 if batch_id is None else batch_id + 1
-        if change_no <= latest:
-            return 0
-        change = self._log_rows(rows)
-        if delete is not None:
-            removals = delete.select(*self.key, F.lit(True).alias("is_deleted"))
-            change = change.unionByName(removals, allowMissingColumns=True)
-        folder, written = self._write(change)
-        if not written:
-            folder.remove()
-            return 0
-        self._add_change(change_no, folder)
-        if len(numbers) >= self._compact_after:
-            self.compact()
-        return written
-
-    def compact(self) -> None:
-        """Fold all changes into the base.
-
-        Laying the newest changes over the new base again alters nothing, so every step leaves the table
-        right. The last change stays, emptied, as the record of which batches have been taken.
+        The version before stays for running readers. Older ones are removed if this run wrote them.
         """
-        changes = [number for number in self._change_numbers() if number != _BASE]
-        if not changes:
-            return
-        base, _ = self._write(self._log_rows(self.read()))
-        self._add_change(_BASE, base)
-        self._move_change(_BASE, base)
-        for number in changes[:-1]:
-            self.spark.sql(f"ALTER TABLE {self._log} DROP PARTITION (change_no = {number})")
-        empty = NewFolder(self.spark, self._folder, "change")
-        make_folder(self.spark, empty.path)
-        self._move_change(changes[-1], empty)
-
-    def _change_numbers(self) -> list[int]:
-        return sorted(map(int, partition_values(self.spark, self._log)))
-
-    def _log_rows(self, rows: DataFrame) -> DataFrame:
-        return conform(rows, self.schema).withColumn("is_deleted", F.lit(False))
-
-    def _write(self, rows: DataFrame) -> tuple[NewFolder, int]:
-        folder = NewFolder(self.spark, self._folder, "change")
-        rows, observation = counted(rows)
-        rows.write.parquet(folder.path)
-        return folder, observation.get["rows"]
-
-    def _add_change(self, number: int, folder: NewFolder) -> None:
-        self.spark.sql(
-            f"ALTER TABLE {self._log} ADD IF NOT EXISTS PARTITION (change_no = {number})"
-            f" LOCATION {sql_text(folder.path)}"
-        )
-
-    def _move_change(self, number: int, folder: NewFolder) -> None:
-        self.spark.sql(
-            f"ALTER TABLE {self._log} PARTITION (change_no = {number}) SET LOCATION {sql_text(folder.path)}"
-        )
+        version = NewFolder(self.spark, f"{self._folder}_versions", "version")
+        conform(rows, self.schema).write.parquet(version.path)
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(version.path)}")
+        self._versions.append(version)
+        if len(self._versions) > 2:
+            self._versions.pop(0).remove()
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -219,10 +111,9 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
 
 
-def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """Have the next action on ``rows`` report their number, as ``rows``."""
-    observation = Observation()
-    return rows.observe(observation, F.count("*").alias("rows")), observation
+def describe(spark: SparkSession, table_or_partition: str) -> dict[str, Any]:
+    """What the catalog knows of a table or one of its partitions."""
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {table_or_partition} AS JSON").collect()[0][0])
 
 
 def partition_values(spark: SparkSession, table: str) -> list[str]:

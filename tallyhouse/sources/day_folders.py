@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.keyed import upserted, with_stored
+from tallyhouse.parallel import together
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.catalog import Namespace, column_list, conform, partition_values, sql_text
 from tallyhouse.sources.folders import NewFolder, list_folder
 
 _PREFIX = "event_date="
-_CATALOG_THREADS = 8
 
 
 class DayFolderTable:
@@ -77,8 +77,7 @@ class DayFolderTable:
             changes.append("ADD " + " ".join(f"{_partition(day)} {location(day)}" for day in added))
         if emptied := old_days - new_days:
             changes.append("DROP " + ", ".join(map(_partition, emptied)))
-        with ThreadPoolExecutor(_CATALOG_THREADS) as threads:
-            list(threads.map(self.spark.sql, [f"ALTER TABLE {self.name} {change}" for change in changes]))
+        together(self.spark, *(partial(self.spark.sql, f"ALTER TABLE {self.name} {change}") for change in changes))
 
         for day in old_days & self._written.keys():
             self._written.pop(day).remove(f"{_PREFIX}{day}")

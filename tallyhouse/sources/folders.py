@@ -20,8 +20,9 @@ class NewFolder:
         file_system.delete(path, True)
 
     def remove_on_exit(self) -> None:
-        """Delete the folder when the application ends."""
+        """Create the folder now, and delete it when the application ends."""
         file_system, path = _resolve(self._spark, self.path)
+        file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.functions.basics import uniform_hash
 from tallyhouse.functions.times import interval, wall_clock
 
 # The ranges that values are drawn from, uniformly, and the shares of nulls and failures.
@@ -84,8 +85,7 @@ class _Draws:
     record: str
 
     def real(self, name: str, low: float = 0, high: float = 1) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(self._salt(name), "id"), 11)
-        return low + bits / 2**53 * (high - low)
+        return low + uniform_hash(self._salt(name), "id") * (high - low)
 
     def integer(self, name: str, low: int, high: int) -> Column:
         return low + F.pmod(F.xxhash64(self._salt(name), "id"), F.lit(high - low + 1))

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.keyed import next_ids
 from tallyhouse.schemas import MESSAGE, TIME
-from tallyhouse.sources.catalog import conform, counted
+from tallyhouse.scratch import counted
+from tallyhouse.sources.catalog import conform
 from tallyhouse.sources.folders import make_folder
 
-# Room for the partition number in the low digits of a Kafka message's arrival_seq.
-_MAX_PARTITIONS = 10_000
+# Room for the partition number in the low digits of a Kafka message's arrival_seq. The last slot is kept for
+# messages that bring their own order.
+_PARTITION_SLOTS = 10_000
+_ORDER_HEADER = "arrival_seq"
 
 
 class Topics(Protocol):
@@ -87,25 +90,28 @@ class KafkaTopics:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
 
     def _subscription(self, topic: str) -> dict[str, str]:
-        return {"subscribe": topic, "startingOffsets": "earliest", **self._connection()}
+        return {"subscribe": topic, "startingOffsets": "earliest", "includeHeaders": "true", **self._connection()}
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages as rows for Spark's Kafka sink.
+    """Messages as unkeyed rows for Spark's Kafka sink.
 
-    Kafka keeps order only within a partition. Messages that bring an order are therefore keyed by their
-    ``record_id``, and one task sends all versions of a record in sequence. Other messages go unkeyed.
+    Kafka keeps no order across partitions, so messages that bring an ``arrival_seq`` carry it in a header.
     """
+    value = F.col("payload").alias("value")
     if "arrival_seq" not in messages.columns:
-        return messages.select(F.col("payload").alias("value"))
-    ordered = messages.repartition("record_id").sortWithinPartitions("arrival_seq")
-    return ordered.select(F.col("record_id").alias("key"), F.col("payload").alias("value"))
+        return messages.select(value)
+    header = F.expr(f"named_struct('key', '{_ORDER_HEADER}', 'value', binary(string(arrival_seq)))")
+    return messages.select(value, F.array(header).alias("headers"))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as messages. ``arrival_seq`` is unique and follows each partition's order."""
+    """Rows of Spark's Kafka source as messages, ordered by their header or else by their partition's offsets."""
+    sent_order = F.expr(f"try_cast(string(get(filter(headers, h -> h.key = '{_ORDER_HEADER}'), 0).value) AS bigint)")
+    by_header = sent_order * _PARTITION_SLOTS + (_PARTITION_SLOTS - 1)
+    by_offset = F.col("offset") * _PARTITION_SLOTS + F.col("partition")
     return records.select(
-        (F.col("offset") * _MAX_PARTITIONS + F.col("partition")).alias("arrival_seq"),
+        F.coalesce(by_header, by_offset).alias("arrival_seq"),
         F.col("timestamp").cast(TIME).alias("received_at"),
         F.col("value").cast("string").alias("payload"),
     )

@@ -17,7 +17,8 @@ from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.keyed import matching, unseen
 from tallyhouse.registry import query
 from tallyhouse.schemas import AMOUNT, INTEGER, TEXT, TIME, TRANSACTION, columns
-from tallyhouse.sources.catalog import KeyedTable, Namespace
+from tallyhouse.sources.catalog import Namespace
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.streaming.runner import replay, start_stream
 

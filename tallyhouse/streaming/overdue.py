@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import interval
 from tallyhouse.operators.keyed import upserted
+from tallyhouse.parallel import together
 from tallyhouse.registry import query
 from tallyhouse.schemas import TEXT, TIME, columns
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.catalog import KeyedTable, Namespace, Table
+from tallyhouse.sources.catalog import Namespace, Table
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming.runner import replay, start_stream
 
@@ -55,13 +57,17 @@ class OverdueAlerts:
         expired = self._watchlist.read().where(is_due)
         cases = upserted(expired, changed.where("deadline IS NOT NULL"), self.table.key)
         cases = materialize(cases.withColumn("is_due", is_due))
-        in_time = "(settled_at <= deadline) IS TRUE"
-        waiting = "NOT is_due AND settled_at IS NULL"
-        # Alerts first: a transaction leaves the watchlist only once its alert is safe.
-        self.table.upsert(
-            cases.where(f"is_due AND NOT {in_time}"), delete=cases.where(f"is_due AND {in_time}"), batch_id=batch_id
+        due = cases.where("is_due")
+        in_time = F.expr("(settled_at <= deadline) IS TRUE")
+        waiting = F.expr("NOT is_due AND settled_at IS NULL")
+        alerts, watchlist = together(
+            self._namespace.spark,
+            lambda: self.table.prepare(due.where(~in_time), delete=due.where(in_time), batch_id=batch_id),
+            lambda: self._watchlist.prepare(cases.where(waiting), delete=cases.where(~waiting), batch_id=batch_id),
         )
-        self._watchlist.upsert(cases.where(waiting), delete=cases.where(f"NOT ({waiting})"), batch_id=batch_id)
+        # Alerts first: a transaction leaves the watchlist only once its alert is safe.
+        self.table.commit(alerts)
+        self._watchlist.commit(watchlist)
 
 
 @query

@@ -7,21 +7,24 @@ what has arrived and stop. Progress is saved beside the job's tables, so either
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.functions.times import epoch_micros
 from tallyhouse.operators.batches import split_by_range
+from tallyhouse.parallel import together
 from tallyhouse.scratch import materialize, scratch_folder, scratch_scope
 from tallyhouse.sources.catalog import Namespace
 
-# Without watermarks state only grows, so it belongs on disk. Settings made on the session take precedence.
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# Without watermarks state only grows, so it belongs on disk.
 STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # One store per partition of a join rather than four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -52,7 +55,7 @@ def start_stream(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(handle)
     )
-    return _start_with_state_store(namespace, writer)
+    return _start_with_state_store(namespace.spark, writer)
 
 
 def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries: int = 2) -> None:
@@ -64,10 +67,9 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries:
     spark = tables[0].sparkSession
     inboxes = [scratch_folder(spark, "inbox") for _ in tables]
     for delivery in zip(*(split_by_range(table, _arrival(table), deliveries) for table in tables)):
-        streams = []
-        for rows, inbox in zip(delivery, inboxes):
-            rows.write.mode("append").parquet(inbox.path)
-            streams.append(spark.readStream.schema(rows.schema).parquet(inbox.path))
+        arrivals = list(zip(delivery, inboxes))
+        together(spark, *(partial(rows.write.mode("append").parquet, inbox.path) for rows, inbox in arrivals))
+        streams = [spark.readStream.schema(rows.schema).parquet(inbox.path) for rows, inbox in arrivals]
         start(*streams).awaitTermination()
     for inbox in inboxes:
         inbox.remove()
@@ -77,13 +79,15 @@ def _arrival(table: DataFrame) -> Column:
     return F.col("arrival_seq") if "arrival_seq" in table.columns else epoch_micros(F.col("received_at"))
 
 
-def _start_with_state_store(namespace: Namespace, writer: DataStreamWriter) -> StreamingQuery:
-    conf = namespace.spark.conf
-    unset = [key for key in STATE_STORE if conf.get(key, None) is None]
+def _start_with_state_store(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream on the preferred state store, unless the session has chosen one, and leave no setting behind."""
+    if spark.conf.get(_PROVIDER, None):
+        return writer.start()
+    unset = [key for key in STATE_STORE if spark.conf.get(key, None) is None]
     for key in unset:
-        conf.set(key, STATE_STORE[key])
+        spark.conf.set(key, STATE_STORE[key])
     try:
         return writer.start()
     finally:
         for key in unset:
-            conf.unset(key)
+            spark.conf.unset(key)

@@ -10,12 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType
 
 from tallyhouse.operators.keyed import latest_per_key, matching, unseen
+from tallyhouse.parallel import together
 from tallyhouse.plans.models.fraud_score import SCORED_FIELDS, FraudModel, with_verdicts
 from tallyhouse.plans.models.habits import KNOWN_DEVICES, USER_HABITS, Habits, learn_habits, with_signals
 from tallyhouse.registry import query
 from tallyhouse.schemas import AMOUNT, INTEGER, TEXT, TIME, TRANSACTION, TRANSACTION_ORDER, columns
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.catalog import KeyedTable, Namespace
+from tallyhouse.sources.catalog import Namespace
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.tables import read_tables
 from tallyhouse.streaming.runner import replay, start_stream
 
@@ -33,6 +35,7 @@ SCORES = columns(
     batch_id=INTEGER,
 )
 
+_KEY = [TRANSACTION.key]
 _ARRIVAL = ["arrival_seq"]
 
 
@@ -45,13 +48,18 @@ class FraudScoring:
     """
 
     def __init__(self, namespace: Namespace, stored: DataFrame):
-        self._namespace, self._stored = namespace, stored
-        self.table = KeyedTable(namespace, "fraud_scores", SCORES, [TRANSACTION.key])
+        self._namespace = namespace
+        self.table = KeyedTable(namespace, "fraud_scores", SCORES, _KEY, bucketed=True)
+        self._history = KeyedTable(namespace, "unscored_history", columns(transaction_id=TEXT), _KEY, bucketed=True)
         self._users = KeyedTable(namespace, "user_habits", USER_HABITS, ["user_id"])
         self._devices = KeyedTable(namespace, "known_devices", KNOWN_DEVICES, ["user_id", "device_id"])
         habits = learn_habits(stored, TRANSACTION_ORDER)
-        self._users.seed(habits.users)
-        self._devices.seed(habits.devices)
+        together(
+            namespace.spark,
+            lambda: self._history.seed(stored),
+            lambda: self._users.seed(habits.users),
+            lambda: self._devices.seed(habits.devices),
+        )
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         score = partial(self._score, FraudModel.load(self._namespace).score())
@@ -59,19 +67,19 @@ class FraudScoring:
         return start_stream(self._namespace, "fraud_scores", complete, score, every, stateful=False)
 
     def _score(self, score: Column, batch: DataFrame, batch_id: int) -> None:
-        key = self.table.key
-        first_versions = latest_per_key(batch.withColumn("earliness", -F.col("arrival_seq")), key, ["earliness"])
+        first_versions = latest_per_key(batch.withColumn("earliness", -F.col("arrival_seq")), _KEY, ["earliness"])
         # Scores that an interrupted attempt at this batch wrote must not hide its transactions from the habits.
-        known = self._stored.select(*key).union(self.table.read().where(F.col("batch_id") < batch_id).select(*key))
-        new = materialize(unseen(first_versions.drop("earliness"), known, key))
+        known = self._history.read().union(self.table.read().where(F.col("batch_id") < batch_id).select(*_KEY))
+        new = materialize(unseen(first_versions.drop("earliness"), known, _KEY))
 
         earlier = Habits(*(matching(table.read(), new, table.key) for table in (self._users, self._devices)))
         scored = with_signals(new, _ARRIVAL, earlier).withColumns({"fraud_score": score, "batch_id": F.lit(batch_id)})
-        # Scores first: they must see the habits as they were before the batch.
-        self.table.upsert(scored, batch_id=batch_id)
         habits = learn_habits(new, _ARRIVAL, earlier)
-        self._users.upsert(habits.users, batch_id=batch_id)
-        self._devices.upsert(habits.devices, batch_id=batch_id)
+        # Scores first: if a retry has to compute them, it must find the habits as they were before the batch.
+        updates = {self.table: scored, self._users: habits.users, self._devices: habits.devices}
+        steps = (partial(table.prepare, rows, batch_id=batch_id) for table, rows in updates.items())
+        for table, change in zip(updates, together(self._namespace.spark, *steps)):
+            table.commit(change)
 
 
 def ensure_model(namespace: Namespace, stored: DataFrame, reviews: DataFrame) -> None:

@@ -13,7 +13,8 @@ from tallyhouse.operators.sessions import session_slots
 from tallyhouse.registry import query
 from tallyhouse.schemas import INTEGER, TIME, columns
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.catalog import KeyedTable, Namespace
+from tallyhouse.sources.catalog import Namespace
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming.runner import replay, start_stream
 

@@ -7,7 +7,12 @@ import random
 from datetime import datetime, timedelta
 
 # Around a month's end, a year's end and an hour that daylight saving skips in the test session's zone.
-ANCHORS = [datetime(2024, 11, 30, 23, 50), datetime(2024, 12, 30, 23, 50), datetime(2025, 2, 21, 23), datetime(2025, 3, 9, 2)]
+ANCHORS = [
+    datetime(2024, 11, 30, 23, 50),
+    datetime(2024, 12, 30, 23, 50),
+    datetime(2025, 2, 21, 23),
+    datetime(2025, 3, 9, 2),
+]
 # Every span that some rule takes as its limit.
 SPANS = [timedelta(seconds=seconds) for seconds in (0, 0, 60, 120, 300, 600, 1_800, 3_600, 86_400)]
 NUDGES = [timedelta(microseconds=micros) for micros in (0, 0, 0, 1, -1)]
