@@ -36,6 +36,11 @@ def is_completed() -> Column:
     return F.col("status") == "COMPLETED"
 
 
+def is_outflow() -> Column:
+    """True for transactions that take money out of an account without buying anything."""
+    return F.col("transaction_type").isin("WITHDRAWAL", "TRANSFER", "INTERNATIONAL")
+
+
 def is_successful(*activity_types: str) -> Column:
     """True for successful activities of the given types that have a user and a time."""
     return (

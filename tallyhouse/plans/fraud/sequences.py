@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.geo import distance_km, has_real_position
-from tallyhouse.functions.rules import is_completed
+from tallyhouse.functions.rules import is_completed, is_outflow
 from tallyhouse.functions.times import MICROSECOND, interval, seconds_between
-from tallyhouse.operators.joins import join_summary
+from tallyhouse.operators.joins import as_of_join, join_summary
 from tallyhouse.operators.ordered import earlier_sum, previous, running_sum, with_running
 from tallyhouse.operators.sessions import session_slots, slot_of
 from tallyhouse.registry import query
@@ -112,6 +113,42 @@ def find_new_devices(transactions: DataFrame) -> DataFrame:
     )
 
 
+def find_reactivations(transactions: DataFrame, silence: timedelta = timedelta(days=30)) -> DataFrame:
+    """Transactions that end at least ``silence`` without any of the user's, and whether the device is the same."""
+    fields = ["transaction_id", "user_id", "transaction_type", "amount", "currency", "transaction_time"]
+    timeline = transactions.select(*fields, F.nullif("device_id", F.lit("")).alias("device_id"))
+    compared = with_running(
+        timeline, ["user_id"], TRANSACTION_ORDER, before=previous(F.struct("transaction_time", "device_id"))
+    )
+    return compared.where(F.col("transaction_time") >= F.col("before.transaction_time") + interval(silence)).selectExpr(
+        *fields, "before.transaction_time AS dormant_since", "before.device_id = device_id AS same_device"
+    )
+
+
+def find_pass_throughs(
+    transactions: DataFrame, within: timedelta = timedelta(hours=24), min_share: Decimal = Decimal("0.9")
+) -> DataFrame:
+    """Completed outflows that take from ``min_share`` to all of the account's latest deposit, soon after it."""
+    account = ["user_id", "currency"]
+    moved = transactions.where(is_completed() & (F.col("amount") > 0))
+    outflows, deposits = (
+        moved.where(kind).select(*account, *TRANSACTION_ORDER, "amount")
+        for kind in (is_outflow(), F.col("transaction_type") == "DEPOSIT")
+    )
+    funded = as_of_join(
+        outflows, deposits, account, event_order=TRANSACTION_ORDER, state_order=TRANSACTION_ORDER, name="deposit"
+    ).select(
+        "transaction_id",
+        *account,
+        "amount",
+        F.col("deposit.transaction_id").alias("deposit_id"),
+        F.col("deposit.amount").alias("deposit_amount"),
+        seconds_between(F.col("deposit.transaction_time"), F.col("transaction_time")).alias("seconds_after"),
+    )
+    drains = F.col("amount").between(F.col("deposit_amount") * min_share, F.col("deposit_amount"))
+    return funded.where(drains & (F.col("seconds_after") <= within.total_seconds()))
+
+
 @query
 def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions made in rapid bursts, which the amount rule misses."""
@@ -134,3 +171,15 @@ def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_device_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first transaction from each device that an established user has not used before."""
     return find_new_devices(read_table(spark, data_dir, "stored_transactions"))
+
+
+@query
+def dormant_account_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that wake an account after 30 quiet days, as a taken-over account does."""
+    return find_reactivations(read_table(spark, data_dir, "stored_transactions"))
+
+
+@query
+def pass_through_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deposits that leave again almost whole within a day, the pattern of an account used to relay money."""
+    return find_pass_throughs(read_table(spark, data_dir, "stored_transactions"))

@@ -52,9 +52,14 @@ def score_anomalies(transactions: DataFrame) -> DataFrame:
 def _learn_surprises(binned: DataFrame) -> DataFrame:
     """One row per facet, with its few dozen bins and their surprises."""
     counts = binned.unpivot([], list(FACETS), "facet", "bin").dropna().groupBy("facet", "bin").count()
-    surprise = F.log(F.max("count").over(Window.partitionBy("facet")) / F.col("count"))
-    histograms = counts.withColumn("surprise", surprise).groupBy("facet").agg(
-        F.collect_list(F.struct("bin", "surprise")).alias("bins")
+    facet = Window.partitionBy("facet")
+    # Amount bins are narrow, so a rare one beside a full one says much less than one that stands alone.
+    nearby = F.sum("count").over(facet.orderBy("bin").rangeBetween(-1, 1))
+    histograms = (
+        counts.withColumn("density", F.col("count") + F.when(F.col("facet") == "amount", nearby).otherwise(0))
+        .withColumn("surprise", F.log(F.max("density").over(facet) / F.col("density")))
+        .groupBy("facet")
+        .agg(F.collect_list(F.struct("bin", "surprise")).alias("bins"))
     )
     return histograms.select("facet", "bins.bin", "bins.surprise")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.rules import DEFAULT_RULE, FlagRule, is_successful
+from tallyhouse.functions.rules import DEFAULT_RULE, FlagRule, is_outflow, is_successful
 from tallyhouse.functions.times import floor_time, interval
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.keyed import matching, unseen
@@ -23,7 +23,6 @@ from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.streaming.runner import replay, start_stream
 
 TAKEOVER_ACTIVITIES = ("CHANGE_PASSWORD", "ADD_CARD")
-OUTFLOW_TYPES = ("WITHDRAWAL", "TRANSFER", "INTERNATIONAL")
 
 
 class FlagAlerts:
@@ -114,7 +113,7 @@ class TakeoverAlerts:
             .withColumn("lane", F.explode(F.lit(list(range(self._lanes)))))
         )
         outflows = (
-            feed.where(TRANSACTION.is_complete() & F.col("transaction_type").isin(*OUTFLOW_TYPES))
+            feed.where(TRANSACTION.is_complete() & is_outflow())
             .select("transaction_id", "user_id", "transaction_time")
             .dropDuplicates()
             .withColumn("period", floor_time(F.col("transaction_time"), self._within))

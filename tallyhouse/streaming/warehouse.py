@@ -25,11 +25,16 @@ def start_warehouse_load(warehouse: Warehouse, messages: DataFrame, every: str |
     return start_stream(warehouse.namespace, "warehouse_load", messages, load, every, stateful=False)
 
 
+def dated_facts(warehouse: Warehouse) -> DataFrame:
+    """Every fact with the weekday and week of its time row."""
+    times = warehouse.times.read().withColumnRenamed("event_time", "transaction_time")
+    dated = warehouse.facts.read().join(times, "transaction_time", "left")
+    return dated.select(*TRANSACTION.names, "is_flagged", "day_of_week", "week_of_year")
+
+
 @query
 def load_warehouse_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transaction topic into an empty warehouse, with restarts, and return its dated facts."""
     warehouse = Warehouse(Namespace.scratch(spark))
     replay(partial(start_warehouse_load, warehouse), read_table(spark, data_dir, "transaction_messages"), deliveries=3)
-    times = warehouse.times.read().withColumnRenamed("event_time", "transaction_time")
-    dated = warehouse.facts.read().join(times, "transaction_time", "left")
-    return dated.select(*TRANSACTION.names, "is_flagged", "day_of_week", "week_of_year")
+    return dated_facts(warehouse)
