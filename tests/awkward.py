@@ -23,7 +23,7 @@ PLACES = [("24.25", "-66.25"), ("24.35", "-66.35"), ("24.5", "-66.3"), ("-0.05",
 ODD_PLACES = [("0", "0"), ("-120", "45"), ("90", "180"), (None, "10"), (None, None)]
 
 
-def awkward_tables(seed: int) -> dict[str, list[dict]]:
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     dice = random.Random(seed)
     pick = dice.choice
     ids = [f"t{number}" for number in range(260)] + ["T1", "t1 ", "", "é", "￿", "😀"]

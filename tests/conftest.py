@@ -1,3 +1,5 @@
+"""One Spark session for all tests, and the folders of input tables that they share."""
+
 from __future__ import annotations
 
 import os
@@ -8,7 +10,7 @@ from tallyhouse.plans.warehouse.star import Warehouse
 from tallyhouse.session import build_session
 from tallyhouse.sources.catalog import Namespace
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,10 +24,9 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             # Thousands of tiny queries never repay the optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -54,9 +55,8 @@ def configure(spark):
 
 
 @pytest.fixture
-def spread_out(configure):
-    """Keep even tiny tables in many partitions, as large ones would be."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def as_if_large(configure):
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")
@@ -64,9 +64,14 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
@@ -14,11 +15,20 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyhouse.operators.ordered import SLICE_ROWS_SETTING
 from tallyhouse.sources.tables import SCHEMAS
 
+# Settings under which tiny tables take the paths of large ones: many partitions, shuffled joins, sliced groups.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    SLICE_ROWS_SETTING: "5",
+}
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
@@ -86,6 +96,23 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def new_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def run_cases(request: pytest.FixtureRequest, run: Callable) -> dict[str, Future]:
+    """Call ``run`` with the parameters of each selected test that uses the requesting fixture, by test id.
+
+    Jobs on tiny tables leave most cores idle, so several run at a time.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as threads:
+        return {test.nodeid: threads.submit(run, **test.callspec.params) for test in tests}
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan as ``explain`` prints it; after an action on the same object, the plan that really ran."""
     with redirect_stdout(StringIO()) as printed:

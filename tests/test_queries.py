@@ -1,4 +1,4 @@
-"""Every named query against the SQL beside it."""
+"""Every named query against the SQL beside it, on the sample tables, on awkward rows and on no rows at all."""
 
 from __future__ import annotations
 
@@ -6,32 +6,47 @@ import re
 
 import pytest
 
+from tallyhouse.plans.models.forecast import WEEK_HOURS
 from tallyhouse.registry import all_queries, check_sql
-from tests.support import assert_same_table, physical_plan, run_sql
+from tests.support import AS_IF_LARGE, assert_same_table, new_session, physical_plan, run_cases, run_sql
 
 QUERIES = all_queries()
 CHECKED = [name for name in QUERIES if check_sql(name)]
 UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
 
 
-@pytest.mark.parametrize("name", CHECKED)
-def test_matches_its_sql_on_the_sample_tables(spark, sample_dir, name):
-    result = QUERIES[name](spark, sample_dir)
-    assert not UNSCALABLE.search(physical_plan(result))
-    assert_same_table(result, run_sql(check_sql(name), sample_dir))
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir, empty_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def query_runs(request, spark, folders):
+    def run(name: str, tables: str):
+        result = QUERIES[name](new_session(spark, AS_IF_LARGE if tables == "awkward" else {}), folders[tables])
+        assert not UNSCALABLE.search(physical_plan(result))
+        return result.toArrow()
+
+    return run_cases(request, run)
+
+
+@pytest.fixture
+def result(request, query_runs):
+    return query_runs[request.node.nodeid].result()
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", CHECKED)
-def test_matches_its_sql_on_awkward_rows(spark, awkward_dir, spread_out, name):
-    expected = run_sql(check_sql(name), awkward_dir)
-    assert expected.num_rows
-    assert_same_table(QUERIES[name](spark, awkward_dir), expected)
+def test_matches_its_sql(result, folders, name, tables):
+    expected = run_sql(check_sql(name), folders[tables])
+    assert expected.num_rows or tables != "awkward"
+    assert_same_table(result, expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in CHECKED:
-        assert_same_table(result, run_sql(check_sql(name), empty_dir))
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in CHECKED])
+def test_estimates_and_models_cope_with_poor_input(result, name, tables):
+    if name == "forecast_hourly_volume":
+        assert result.num_rows == WEEK_HOURS
     else:
-        assert result.count() == (168 if name == "forecast_hourly_volume" else 0)
+        assert (result.num_rows == 0) == (tables == "empty")
