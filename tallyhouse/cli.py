@@ -86,12 +86,12 @@ def _monitor(spark: SparkSession, settings: Settings, arguments: Arguments) -> N
 
 def _views(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
     """Create or replace the six report views."""
-    publish_views(settings.warehouse(spark))
+    publish_views(settings.warehouse(spark), settings.views_join_times)
 
 
 def _refresh(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
     """Publish events, load the warehouse and publish the views, retrying a failed stage once."""
-    refresh(settings.events(spark), settings.warehouse(spark), *_events(spark, arguments))
+    refresh(settings.events(spark), settings.warehouse(spark), *_events(spark, arguments), settings.views_join_times)
 
 
 def _export(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
@@ -159,8 +159,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--run-time", type=datetime.fromisoformat, help="the time to stamp rows with")
 
     stream, monitor, query = add("stream", _stream), add("monitor", _monitor), add("query", _query)
-    monitor.add_argument("name", choices=MONITORS)
-    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
+    monitor.add_argument("name", choices=MONITORS, metavar="NAME", help="one of the monitors below")
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the queries below")
+    for command, jobs in ((monitor, MONITORS), (query, all_queries())):
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
+        command.epilog = "\n".join(f"{name}\n    {job.__doc__}" for name, job in jobs.items())
     query.add_argument("--output", help="a new folder to write the result to, instead of showing its first rows")
     for command in (stream, monitor):
         command.add_argument("--every", help="keep running, with this trigger interval, such as '1 minute'")

@@ -15,12 +15,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
     Adaptive execution splits a skewed partition only if the join shuffles both sides itself and nothing
     after it counts on that partitioning. An aggregate on the same columns, before or after the join, would
-    share the shuffle and so rule the split out. Joining on the keys packed in a struct keeps the shuffle
-    private to the join. It also lets null keys match.
+    share the shuffle and so rule the split out. Joining on the keys' hash as well keeps the shuffle private
+    to the join, and gives its sort a cheap first key.
     """
-    packed = F.struct(*keys)
-    lookup = summary.withColumn("_key", packed).drop(*keys)
-    return rows.withColumn("_key", packed).join(lookup, "_key", how).drop("_key")
+    hashed_rows, lookup = (side.withColumn("_hash", F.hash(*keys)) for side in (rows, summary))
+    added = [name for name in summary.columns if name not in keys]
+    return hashed_rows.join(lookup, ["_hash", *keys], how).select(*rows.columns, *added)
 
 
 def as_of_join(

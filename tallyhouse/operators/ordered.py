@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.basics import computed_once, uniform_hash
 from tallyhouse.scratch import checkpoint_counting
+from tallyhouse.session import SHUFFLE_PARTITIONS
 
-# A session setting: groups of up to about this many rows stay whole.
+# A session setting: about how many rows a slice holds.
 SLICE_ROWS_SETTING = "spark.tallyhouse.sliceRows"
 _DEFAULT_SLICE_ROWS = 50_000
 # Beyond this many, slices grow instead of multiplying. That bounds the cuts and carries sent to every task.
@@ -113,16 +114,22 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **w
 
 
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int]:
-    """The positions at which slices start, and their number. Small groups have none."""
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
+    """The positions at which slices start, and their number. A group within one task's even share has none."""
+    settings = rows.sparkSession.conf
+    slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
     spacing = min(_SAMPLES_PER_SLICE, slice_rows)
     rate, draw = spacing / slice_rows, uniform_hash(*keys, *order)
-    sample, size = checkpoint_counting(rows.select(*keys, *order).where(draw < rate))
+    sample, size = checkpoint_counting(rows.select(*keys, *order).where(draw < rate).hint("rebalance"))
     if size <= spacing:
         return sample.limit(0), 0
-    thinned = sample.where(draw < rate * spacing * _MAX_SLICES / size)
-    rank = F.row_number().over(Window.partitionBy(*keys or [F.lit(0)]).orderBy(*order)) - 1
-    return checkpoint_counting(thinned.withColumn("_rank", rank).where(f"_rank > 0 AND _rank % {spacing} = 0"))
+
+    bounded_size = min(size, spacing * _MAX_SLICES)
+    even_share = bounded_size / int(settings.get(SHUFFLE_PARTITIONS))
+    group = _whole_group(keys)
+    ranked = sample.where(draw < rate * bounded_size / size).withColumns(
+        {"_rank": F.row_number().over(group.orderBy(*order)) - 1, "_size": F.count("*").over(group)}
+    )
+    return checkpoint_counting(ranked.where(f"_size > {even_share} AND _rank > 0 AND _rank % {spacing} = 0"))
 
 
 def _with_slice(rows: DataFrame, position: Column, cuts: DataFrame, cut_count: int) -> DataFrame:
@@ -150,6 +157,11 @@ def _carries(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], wante
     summaries = sliced.groupBy(*keys, "_slice").agg(
         *(running.summarize(name, order).alias(name) for name, running in wanted.items())
     )
-    slices = Window.partitionBy(*keys or [F.lit(0)]).orderBy("_slice")
+    slices = _whole_group(keys).orderBy("_slice")
     carry = [running.gather(name, slices).alias(name) for name, running in wanted.items()]
     return summaries.select(F.struct(*keys, "_slice").alias("_owner"), F.struct(*carry).alias("_carry"))
+
+
+def _whole_group(keys: Sequence[str]) -> WindowSpec:
+    """An unsliced window, for the sample and the slice summaries, which are of bounded size."""
+    return Window.partitionBy(*keys or [F.lit(0)])

@@ -91,7 +91,7 @@ def find_failure_streaks(activities: DataFrame, min_failures: int = 3) -> DataFr
 def account_status_at_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account status in force at each incoming transaction, exposing money moved on blocked accounts."""
     feed, changes, users = read_tables(spark, data_dir, "transaction_feed", "user_changes", "stored_users")
-    return with_account_status(current_versions(feed), changes, users)
+    return with_account_status(current_versions(feed, "user_id", "transaction_time", "status"), changes, users)
 
 
 @query

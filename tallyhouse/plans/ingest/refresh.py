@@ -19,7 +19,9 @@ from tallyhouse.streaming.warehouse import start_warehouse_load
 logger = logging.getLogger(__name__)
 
 
-def refresh(events: EventTopics, warehouse: Warehouse, transactions: DataFrame, activities: DataFrame) -> None:
+def refresh(
+    events: EventTopics, warehouse: Warehouse, transactions: DataFrame, activities: DataFrame, join_times: bool = True
+) -> None:
     """Run the three stages in order. A stage that fails is retried once; a second failure ends the refresh.
 
     Activities are published for other consumers, and not loaded.
@@ -30,7 +32,7 @@ def refresh(events: EventTopics, warehouse: Warehouse, transactions: DataFrame,
 
     _run_stage("publish events", lambda: events.publish(transactions, activities))
     _run_stage("load warehouse", load)
-    _run_stage("publish views", lambda: publish_views(warehouse))
+    _run_stage("publish views", lambda: publish_views(warehouse, join_times))
 
 
 def _run_stage(name: str, stage: Callable[[], object]) -> None:

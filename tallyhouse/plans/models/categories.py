@@ -16,6 +16,7 @@ from tallyhouse.functions.times import wall_clock
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.registry import query
 from tallyhouse.schemas import CATEGORIES
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.catalog import Namespace
 from tallyhouse.sources.tables import read_table
 
@@ -40,7 +41,8 @@ def predict_categories(labelled: DataFrame, transactions: DataFrame) -> DataFram
 
     informed = transactions
     for cue, rule in CUES.items():
-        evidence = labelled.groupBy(F.expr(rule).alias(cue)).agg(counts.alias(f"{cue}_counts")).dropna()
+        # Once Spark knows that the evidence is small, it joins it without shuffling the transactions.
+        evidence = materialize(labelled.groupBy(F.expr(rule).alias(cue)).agg(counts.alias(f"{cue}_counts")).dropna())
         informed = join_summary(informed.withColumn(cue, F.expr(rule)), evidence, [cue], "left")
 
     def likelihood(index: int, prior: float) -> str:

@@ -123,8 +123,8 @@ def train_and_score(namespace: Namespace, transactions: DataFrame, reviews: Data
 
     ``fraud_model_quality`` sets the model beside the fixed flag rule, on the verdicts it has not seen.
     """
-    history = materialize(with_verdicts(transactions, reviews))
     is_past = F.col("transaction_time") < wall_clock(cutoff)
+    history = materialize(with_verdicts(transactions, reviews).where(F.isnotnull("is_fraud") | ~is_past))
     FraudModel.train(history.where(is_past & (F.col("reviewed_at") < wall_clock(cutoff)))).save(namespace)
 
     scored = history.where(~is_past).withColumn("fraud_score", FraudModel.load(namespace).score())

@@ -41,4 +41,4 @@ def restatements(facts: DataFrame, incoming: DataFrame) -> DataFrame:
 def restated_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported days whose completed volume the feed changes, with the figures before and after."""
     facts, feed = read_tables(spark, data_dir, "stored_transactions", "transaction_feed")
-    return restatements(facts, current_versions(feed))
+    return restatements(facts, current_versions(feed, "currency", "status", "amount", "transaction_time"))

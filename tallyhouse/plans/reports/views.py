@@ -4,7 +4,8 @@ Each is written once, in SQL, and serves both as a published view and as a funct
 different currencies are added unconverted unless a report groups by currency.
 
 Calendar reports count only facts that have a row in the time dimension. The dimension is as large as the
-facts, so they join on the timestamp alone and derive its attributes afterwards instead of shuffling them.
+facts, so they join on the timestamp alone and derive its attributes afterwards instead of shuffling them. Where
+every fact is known to have its time row the join can be left out, and with it the only large shuffle.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from tallyhouse.sources.tables import read_table, read_tables
 
 
 class Report(NamedTuple):
-    """A statement over ``{facts}`` and perhaps ``{times}``, and the columns that hold its count and amount."""
+    """A statement over ``{facts}`` or ``{dated_facts}``, and the columns that hold its count and amount."""
 
     name: str
     sql: str
@@ -36,11 +37,17 @@ class Report(NamedTuple):
     def view_name(self) -> str:
         return f"vw_{self.name}"
 
+    def statement(self, facts: str, times: str | None) -> str:
+        """The report's SQL for the named tables. Without ``times`` every fact counts."""
+        dated_facts = f"{facts} LEFT SEMI JOIN {times} ON transaction_time = event_time" if times else facts
+        return self.sql.format(facts=facts, dated_facts=dated_facts)
+
     def over(self, facts: DataFrame, times: DataFrame | None = None) -> DataFrame:
         """The report for any tables. Facts that have no ``is_flagged`` are flagged by the default rule."""
         if "is_flagged" not in facts.columns:
             facts = facts.withColumn("is_flagged", DEFAULT_RULE.fires())
-        return facts.sparkSession.sql(self.sql, facts=facts, times=times)
+        statement = self.statement("{facts}", None if times is None else "{times}")
+        return facts.sparkSession.sql(statement, facts=facts, times=times)
 
 
 DAILY_VOLUME = Report(
@@ -48,7 +55,7 @@ DAILY_VOLUME = Report(
     """
     SELECT year(transaction_time) AS year, month(transaction_time) AS month, day(transaction_time) AS day,
            count(*) AS num_transactions, sum(amount) AS total_amount, currency, transaction_type
-    FROM {facts} LEFT SEMI JOIN {times} ON transaction_time = event_time
+    FROM {dated_facts}
     WHERE status = 'COMPLETED'
     GROUP BY ALL
     ORDER BY year, month, day, currency, transaction_type
@@ -77,7 +84,7 @@ CATEGORY_ANALYSIS = Report(
            sum(amount) AS total_amount, double(sum(amount)) / count(*) AS avg_amount,
            min(amount) AS min_amount, max(amount) AS max_amount,
            year(transaction_time) AS year, month(transaction_time) AS month
-    FROM {facts} LEFT SEMI JOIN {times} ON transaction_time = event_time
+    FROM {dated_facts}
     WHERE status = 'COMPLETED'
     GROUP BY ALL
     ORDER BY year, month, total_amount DESC, category
@@ -89,7 +96,7 @@ HOURLY_PATTERNS = Report(
     """
     SELECT hour(transaction_time) AS hour, count(*) AS num_transactions, sum(amount) AS total_amount,
            double(sum(amount)) / count(*) AS avg_transaction_size, weekday(transaction_time) >= 5 AS is_weekend
-    FROM {facts} LEFT SEMI JOIN {times} ON transaction_time = event_time
+    FROM {dated_facts}
     WHERE status = 'COMPLETED'
     GROUP BY ALL
     ORDER BY hour, is_weekend
@@ -114,7 +121,7 @@ FLAGGED_VOLUME = Report(
     """
     SELECT year(transaction_time) AS year, month(transaction_time) AS month, day(transaction_time) AS day,
            count(*) AS flagged_count, sum(amount) AS flagged_amount, transaction_type
-    FROM {facts} LEFT SEMI JOIN {times} ON transaction_time = event_time
+    FROM {dated_facts}
     WHERE is_flagged
     GROUP BY ALL
     ORDER BY year, month, day, transaction_type
@@ -126,14 +133,15 @@ FLAGGED_VOLUME = Report(
 REPORTS = (DAILY_VOLUME, USER_SUMMARY, CATEGORY_ANALYSIS, HOURLY_PATTERNS, GEOGRAPHIC_DISTRIBUTION, FLAGGED_VOLUME)
 
 
-def publish_views(warehouse: Warehouse) -> list[str]:
+def publish_views(warehouse: Warehouse, join_times: bool = True) -> list[str]:
     """Create or replace the six views in the warehouse's schema, and return their names.
 
-    The views refer to the tables by name, so they show later loads without being published again.
+    The views refer to the tables by name, so they show later loads without being published again. Loads
+    give every fact its time row, so only a warehouse that adopted facts without one needs ``join_times``.
     """
     names = [warehouse.namespace.qualify(report.view_name) for report in REPORTS]
     for name, report in zip(names, REPORTS):
-        statement = report.sql.format(facts=warehouse.facts.name, times=warehouse.times.name)
+        statement = report.statement(warehouse.facts.name, warehouse.times.name if join_times else None)
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
     return names
 

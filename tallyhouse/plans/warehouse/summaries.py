@@ -16,7 +16,7 @@ from tallyhouse.operators.keyed import is_newer, matching, upserted, with_stored
 from tallyhouse.parallel import together
 from tallyhouse.plans.warehouse.upserts import current_versions
 from tallyhouse.registry import query
-from tallyhouse.schemas import INTEGER, TRANSACTION
+from tallyhouse.schemas import INTEGER, TRANSACTION, columns
 from tallyhouse.scratch import materialize, materialize_measuring, scratch_scope
 from tallyhouse.sources.catalog import Namespace
 from tallyhouse.sources.keyed_table import Change, KeyedTable
@@ -28,10 +28,12 @@ class Summary:
     """A grouped summary of transactions.
 
     ``contributions`` maps transactions to one row for each that counts: its ``keys``, which must not be null,
-    and its value for every column that is summed or whose least or greatest value is kept.
+    and its value for every column that is summed or whose least or greatest value is kept. It may use only the
+    named ``fields``.
     """
 
     name: str
+    fields: tuple[str, ...]
     contributions: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...]
     count: str
@@ -71,7 +73,8 @@ class LiveSummary:
     def __init__(self, namespace: Namespace, summary: Summary):
         self.namespace = namespace
         self.definition = summary
-        versioned = TRANSACTION.schema(arrival_seq=INTEGER)
+        kept = {f.name: f.type for f in TRANSACTION.fields if f.name in (TRANSACTION.key, *summary.fields)}
+        versioned = columns(**kept, arrival_seq=INTEGER)
         self.facts = KeyedTable(namespace, f"{summary.name}_facts", versioned, [TRANSACTION.key], bucketed=True)
         schema = summary.combine(summary.rows_of(self.facts.read())).schema
         self.table = KeyedTable(namespace, summary.name, schema, summary.keys)
@@ -88,7 +91,7 @@ class LiveSummary:
     def apply(self, feed: DataFrame, batch_id: int) -> None:
         """Take in a batch of the feed. Batches are numbered upwards; repeating one changes nothing."""
         with scratch_scope():
-            compared = with_stored(current_versions(feed), self.facts.read(), self.facts.key)
+            compared = with_stored(current_versions(feed, *self.definition.fields), self.facts.read(), self.facts.key)
             changes = materialize(compared.where(is_newer(["arrival_seq"])))
             groups, facts = together(
                 self.namespace.spark,
@@ -142,7 +145,8 @@ def _category_contributions(transactions: DataFrame) -> DataFrame:
 
 CATEGORY_REPORT = Summary(
     "category_report",
-    _category_contributions,
+    fields=("status", "transaction_time", "category", "amount"),
+    contributions=_category_contributions,
     keys=("year", "month", "category"),
     count="num_transactions",
     sums=("total_amount",),

@@ -6,12 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing rather than sorting once every partition of one side has been measured as this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Trust the order within bucket files, so that joins need not sort the stored facts again.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # A stream runs the same few hundred generated classes in every batch.
@@ -37,3 +41,20 @@ def build_session(
     if metastore:
         builder = builder.enableHiveSupport()
     return builder.getOrCreate()
+
+
+def is_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the executors share this machine's cores and folders."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many ways to split what adaptive execution cannot resize later: table buckets and stream state.
+
+    That is the session's shuffle partitions if they were chosen, and otherwise follows from its cores.
+    """
+    if chosen := spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster that allocates executors on demand may have hardly any yet.
+    return cores if is_on_one_machine(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))

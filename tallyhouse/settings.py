@@ -29,6 +29,7 @@ class Settings:
     schema: str = "dw"
     schema_location: str | None = None
     fact_buckets: int | None = None
+    views_join_times: bool = True
     batch_size: int = 0
     general_limit: int = DEFAULT_RULE.general_limit
     international_limit: int = DEFAULT_RULE.international_limit

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.scratch import counted, scratch_folder
-from tallyhouse.sources.folders import NewFolder, list_folder, make_folder
+from tallyhouse.session import fixed_partitions
+from tallyhouse.sources.folders import NewFolder, full_path, list_folder, make_folder
 
 
 class Namespace:
@@ -23,10 +24,10 @@ class Namespace:
     def __init__(self, spark: SparkSession, name: str, location: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.name = identifier(name)
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        placement = f"LOCATION {sql_text(location)}" if location else ""
+        self.buckets = buckets or fixed_partitions(spark)
+        placement = f"LOCATION {sql_text(full_path(spark, location))}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} {placement}")
-        self.location = location or spark.catalog.getDatabase(name).locationUri
+        self.location = spark.catalog.getDatabase(name).locationUri
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Namespace:

@@ -26,6 +26,12 @@ class NewFolder:
         file_system.deleteOnExit(path)
 
 
+def full_path(spark: SparkSession, folder: str) -> str:
+    """The folder's absolute path with its scheme. The catalog would resolve a relative one differently."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.makeQualified(path).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, if absent."""
     file_system, path = _resolve(spark, folder)

@@ -18,38 +18,46 @@ _ACTIVITIES = "user_activities"
 
 
 def _flag_alerts(namespace: Namespace, data_dir: str, every: str | None) -> StreamingQuery:
+    """Add each suspicious transaction to flag_alerts, once, with the user's profile."""
     users = read_table(namespace.spark, data_dir, "stored_users")
     return FlagAlerts(namespace, users).start(stream_table(namespace.spark, data_dir, _FEED), every)
 
 
 def _failed_logins(namespace: Namespace, data_dir: str, every: str | None) -> StreamingQuery:
+    """Keep in failed_login_alerts the addresses that fail many logins within minutes."""
     return FailedLoginAlerts(namespace).start(stream_table(namespace.spark, data_dir, _ACTIVITIES), every)
 
 
 def _takeovers(namespace: Namespace, data_dir: str, every: str | None) -> StreamingQuery:
+    """Add to takeover_alerts the money that leaves soon after a password or card change."""
     feed, activities = (stream_table(namespace.spark, data_dir, name) for name in (_FEED, _ACTIVITIES))
     return TakeoverAlerts(namespace).start(feed, activities, every)
 
 
 def _overdue(namespace: Namespace, data_dir: str, every: str | None) -> StreamingQuery:
+    """Keep in overdue_alerts the transactions that were pending for more than a day."""
     return OverdueAlerts(namespace).start(stream_table(namespace.spark, data_dir, _FEED), every)
 
 
 def _sessions(namespace: Namespace, data_dir: str, every: str | None) -> StreamingQuery:
+    """Keep in activity_sessions each user's visits, told apart by inactivity."""
     return ActivitySessions(namespace).start(stream_table(namespace.spark, data_dir, _ACTIVITIES), every)
 
 
 def _hourly_volume(namespace: Namespace, data_dir: str, every: str | None) -> StreamingQuery:
+    """Keep in hourly_volume the completed transactions per hour and currency."""
     return start_summary(LiveSummary(namespace, HOURLY_VOLUME), stream_table(namespace.spark, data_dir, _FEED), every)
 
 
 def _user_summary(namespace: Namespace, data_dir: str, every: str | None) -> StreamingQuery:
+    """Keep in user_summary each user's totals, starting from the stored facts."""
     stored = read_table(namespace.spark, data_dir, "stored_transactions")
     summary = LiveSummary(namespace, USER_SUMMARY).start_from(stored)
     return start_summary(summary, stream_table(namespace.spark, data_dir, _FEED), every)
 
 
 def _fraud_scores(namespace: Namespace, data_dir: str, every: str | None) -> StreamingQuery:
+    """Add each new transaction's score to fraud_scores, first training a model if there is none."""
     stored = read_table(namespace.spark, data_dir, "stored_transactions")
     ensure_model(namespace, stored, read_table(namespace.spark, data_dir, "fraud_reviews"))
     return FraudScoring(namespace, stored).start(stream_table(namespace.spark, data_dir, _FEED), every)

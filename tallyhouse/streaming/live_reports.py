@@ -42,7 +42,8 @@ def _user_contributions(transactions: DataFrame) -> DataFrame:
 
 HOURLY_VOLUME = Summary(
     "hourly_volume",
-    _hourly_contributions,
+    fields=("status", "transaction_time", "currency", "amount"),
+    contributions=_hourly_contributions,
     keys=("hour_start", "currency"),
     count="num_transactions",
     sums=("total_amount",),
@@ -50,7 +51,8 @@ HOURLY_VOLUME = Summary(
 
 USER_SUMMARY = Summary(
     "user_summary",
-    _user_contributions,
+    fields=("user_id", "status", "transaction_type", "amount", "transaction_time"),
+    contributions=_user_contributions,
     keys=("user_id",),
     count="total_transactions",
     sums=("successful_transactions", "failed_transactions", "flagged_transactions", "total_amount"),

@@ -17,6 +17,7 @@ from tallyhouse.functions.times import epoch_micros
 from tallyhouse.operators.batches import split_by_range
 from tallyhouse.parallel import together
 from tallyhouse.scratch import materialize, scratch_folder, scratch_scope
+from tallyhouse.session import SHUFFLE_PARTITIONS, fixed_partitions
 from tallyhouse.sources.catalog import Namespace
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -81,11 +82,11 @@ def _arrival(table: DataFrame) -> Column:
 
 def _start_with_state_store(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a stream on the preferred state store, unless the session has chosen one, and leave no setting behind."""
-    if spark.conf.get(_PROVIDER, None):
-        return writer.start()
-    unset = [key for key in STATE_STORE if spark.conf.get(key, None) is None]
+    store = {} if spark.conf.get(_PROVIDER, None) else STATE_STORE
+    preferred = {**store, SHUFFLE_PARTITIONS: str(fixed_partitions(spark))}
+    unset = [key for key in preferred if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_STORE[key])
+        spark.conf.set(key, preferred[key])
     try:
         return writer.start()
     finally:

@@ -38,6 +38,9 @@ UNREADABLE = [
     '{"a": 1,}',
     "{a: 1}",
     "{1: 1}",
+    "{true: 1}",
+    GOOD[:-1] + ",}",
+    "{" + "\t|x" * 13,
     '{"a": NaN}',
     '{"a": -Infinity}',
     '{"a": 01}',
@@ -184,7 +187,8 @@ def damaged(original: dict, count: int) -> list[str]:
     pieces = ["", *'"\\{}[]:,|.-+eE0159 \t\né', "null", "true", '""', '\\"', '"x":']
     payloads = []
     for _ in range(count):
-        text = json.dumps(original | {"extra": [1.5, {"a": "b"}]}, separators=dice.choice([(",", ":"), (" , ", " : ")]))
+        extra = dice.choice([{}, {}, {"extra": [1.5, {"a": "b"}]}])
+        text = json.dumps(original | extra, separators=dice.choice([(",", ":"), (", ", ": "), (" , ", " : ")]))
         for _ in range(dice.randint(1, 2)):
             spot = dice.randrange(len(text) + 1)
             text = text[:spot] + dice.choice(pieces) + text[spot + dice.randint(0, 1) :]
@@ -195,12 +199,13 @@ def damaged(original: dict, count: int) -> list[str]:
 @pytest.mark.parametrize(
     ("record", "original"),
     [
-        (TRANSACTION, transaction("t1", user_id=1234, amount=1234.56785, latitude=-24.2499995, category=None)),
+        (TRANSACTION, transaction("t1", user_id=1234, amount=1234.56785, category=None, latitude=-24.2499995)),
         (ACTIVITY, activity("a1", "2025-03-01 12:00:00.25+01:00", platform="WEB")),
     ],
 )
 def test_damaged_payloads_decode_as_in_plain_python(spark, record, original):
-    rows = decoded(spark, damaged(original, 4_000), record)
+    in_order = {name: original[name] for name in record.names if name in original}
+    rows = decoded(spark, damaged(in_order, 8_000), record)
     for row in rows:
         sent = parse_object(row["payload"])
         values = {field.name: fitted(field, (sent or {}).get(field.name)) for field in record.fields}

@@ -75,6 +75,13 @@ def test_only_calendar_reports_drop_a_fact_that_has_no_time_row(spark):
     assert showing == [views.USER_SUMMARY, views.GEOGRAPHIC_DISTRIBUTION]
 
 
+def test_without_the_time_dimension_every_fact_counts_and_nothing_is_joined(spark):
+    facts = frame(spark, "stored_transactions", transaction("t1", amount=20_000, latitude=1, longitude=1))
+    for report in views.REPORTS:
+        assert report.over(facts).count() == 1
+        assert "Join" not in physical_plan(report.over(facts))
+
+
 def test_a_report_reads_only_the_rows_and_columns_that_it_needs(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = physical_plan(views.hourly_patterns(spark, sample_dir))

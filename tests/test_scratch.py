@@ -5,23 +5,23 @@ from __future__ import annotations
 import threading
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
 
 import pytest
 
 from tallyhouse.parallel import together
 from tallyhouse.scratch import checkpoint_counting, materialize, scratch_scope, shared_folder
+from tests.support import local_path
 
 
 def folder_of(rows) -> Path:
-    return Path(urlparse(rows.inputFiles()[0]).path).parent
+    return local_path(rows.inputFiles()[0]).parent
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     assert folder_of(materialize(spark.range(3))).parent == shared
     assert checkpoint_counting(spark.range(3))[1] == 3
-    assert Path(urlparse(spark.sparkContext.getCheckpointDir()).path).parent == shared
+    assert local_path(spark.sparkContext.getCheckpointDir()).parent == shared
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():

@@ -20,7 +20,7 @@ from tallyhouse.sources.catalog import Namespace
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming.jobs import MONITORS
-from tallyhouse.streaming.runner import STATE_STORE
+from tallyhouse.streaming.runner import STATE_STORE, start_stream
 from tallyhouse.streaming.warehouse import dated_facts, start_warehouse_load
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -184,6 +184,18 @@ def test_a_running_stream_joins_two_sessions_when_a_late_activity_lands(spark, n
     assert not any(spark.conf.get(key, None) for key in STATE_STORE)
 
 
+@pytest.mark.parametrize("stateful", [False, True])
+def test_batches_are_handled_with_the_adaptive_execution_that_splits_hot_keys(spark, namespace, tmp_path, stateful):
+    def note_setting(batch, batch_id: int) -> None:
+        settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    land(tmp_path, "user_activities", [activity("a1", None)])
+    stream, settings = stream_table(spark, str(tmp_path), "user_activities"), []
+    stream = stream.dropDuplicates() if stateful else stream
+    start_stream(namespace, "probe", stream, note_setting, stateful=stateful).awaitTermination()
+    assert settings == ["true"]
+
+
 def test_a_correction_takes_back_extremes_and_empties_groups(spark, namespace):
     stored = [transaction(f"t{amount}", amount=amount, category="FOOD") for amount in (1, 5, 9)]
     stored.append(transaction("alone", category="TRAVEL"))

@@ -13,7 +13,7 @@ from tallyhouse.schemas import INTEGER, TRANSACTION, columns
 from tallyhouse.sources.catalog import Namespace, Table, partition_values
 from tallyhouse.sources.day_folders import DayFolderTable
 from tallyhouse.sources.keyed_table import KeyedTable
-from tests.support import frame, physical_plan, rows_of, transaction
+from tests.support import frame, local_path, physical_plan, rows_of, transaction
 
 PAIRS = columns(key=INTEGER, value=INTEGER)
 
@@ -56,7 +56,7 @@ def test_a_table_can_be_replaced_from_itself_without_piling_up_versions(namespac
     for _ in range(3):
         table.replace(table.read().selectExpr("key", "value + 1 AS value"))
     assert content(table) == {0: 3, 1: 3}
-    assert len(list(Path(namespace.folder("pairs_versions")).iterdir())) == 2
+    assert len(list(local_path(namespace.folder("pairs_versions")).iterdir())) == 2
 
 
 def test_upserts_insert_replace_and_delete(table, pairs):
@@ -153,7 +153,7 @@ def test_day_folders_move_rows_and_leave_other_days_untouched(spark, namespace):
         return frame(spark, "stored_transactions", *rows)
 
     def files_of(day: int) -> set[tuple[Path, int]]:
-        files = Path(namespace.folder("by_day")).rglob(f"event_date=2025-01-0{day}/*.parquet")
+        files = local_path(namespace.folder("by_day")).rglob(f"event_date=2025-01-0{day}/*.parquet")
         return {(file, file.stat().st_mtime_ns) for file in files}
 
     table = DayFolderTable(namespace, "by_day", TRANSACTION.schema(), TRANSACTION.key, "transaction_time")
