@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import is_completed, reporting_category
 from tallyhouse.operators.batches import split_by_range
+from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.keyed import is_newer, matching, upserted, with_stored
 from tallyhouse.parallel import together
 from tallyhouse.plans.warehouse.upserts import current_versions
@@ -123,7 +124,8 @@ class LiveSummary:
         if not measured["stale"]:
             return exact
         current = summary.rows_of(upserted(self.facts.read(), changes, self.facts.key))
-        return exact.unionByName(summary.combine(matching(current, groups.where("is_stale"), summary.keys)))
+        stale = groups.where("is_stale").select(*summary.keys)
+        return exact.unionByName(summary.combine(join_summary(current, materialize(stale), summary.keys)))
 
     def _lost_an_extreme(self) -> Column:
         def held_by(role: str, name: str) -> Column:

@@ -20,6 +20,7 @@ from tallyhouse.schemas import AMOUNT, INTEGER, TEXT, TIME, TRANSACTION, columns
 from tallyhouse.sources.catalog import Namespace
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.tables import read_table, read_tables
+from tallyhouse.streaming.copies import without_copies
 from tallyhouse.streaming.runner import replay, start_stream
 
 TAKEOVER_ACTIVITIES = ("CHANGE_PASSWORD", "ADD_CARD")
@@ -49,7 +50,7 @@ class FlagAlerts:
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         suspicious = feed.where(TRANSACTION.is_complete() & self._rule.fires()).select(*self._IDENTITY)
-        return start_stream(self._namespace, "flag_alerts", suspicious.dropDuplicates(), self._add, every)
+        return start_stream(self._namespace, "flag_alerts", without_copies(suspicious), self._add, every)
 
     def _add(self, alerts: DataFrame, batch_id: int) -> None:
         profiles = matching(self._profiles, alerts, ["user_id"])
@@ -77,7 +78,7 @@ class FailedLoginAlerts:
             *self._KEY, "stack(2, activity_id, NULL, NULL, user_id) AS (activity_id, user_id)"
         )
         alerts = (
-            marks.dropDuplicates()
+            without_copies(marks)
             .groupBy(*self._KEY)
             .agg(F.count("activity_id").alias("failures"), F.count("user_id").alias("users"))
             .where(F.col("failures") >= self._min_failures)
@@ -105,17 +106,15 @@ class TakeoverAlerts:
 
     def start(self, feed: DataFrame, activities: DataFrame, every: str | None = None) -> StreamingQuery:
         opens, closes = F.col("activity_time"), F.col("activity_time") + interval(self._within)
+        changes = activities.where(is_successful(*TAKEOVER_ACTIVITIES))
+        leaving = feed.where(TRANSACTION.is_complete() & is_outflow())
         triggers = (
-            activities.where(is_successful(*TAKEOVER_ACTIVITIES))
-            .select("activity_id", "user_id", "activity_type", "activity_time")
-            .dropDuplicates()
+            without_copies(changes.select("activity_id", "user_id", "activity_type", "activity_time"))
             .withColumn("period", F.explode(F.array(*(floor_time(end, self._within) for end in (opens, closes)))))
             .withColumn("lane", F.explode(F.lit(list(range(self._lanes)))))
         )
         outflows = (
-            feed.where(TRANSACTION.is_complete() & is_outflow())
-            .select("transaction_id", "user_id", "transaction_time")
-            .dropDuplicates()
+            without_copies(leaving.select("transaction_id", "user_id", "transaction_time"))
             .withColumn("period", floor_time(F.col("transaction_time"), self._within))
             .withColumn("lane", F.pmod(F.hash("transaction_id"), F.lit(self._lanes)))
         )

@@ -16,6 +16,7 @@ from tallyhouse.scratch import materialize
 from tallyhouse.sources.catalog import Namespace
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.tables import read_table
+from tallyhouse.streaming.copies import without_copies
 from tallyhouse.streaming.runner import replay, start_stream
 
 SESSIONS = columns(user_id=INTEGER, session_start=TIME, session_end=TIME, activities=INTEGER, failed=INTEGER)
@@ -34,16 +35,13 @@ class ActivitySessions:
         self.table = KeyedTable(namespace, "activity_sessions", SESSIONS, ["user_id", "session_start"])
 
     def start(self, activities: DataFrame, every: str | None = None) -> StreamingQuery:
-        singles = (
-            activities.dropna(subset=["user_id", "activity_time"])
-            .dropDuplicates(["activity_id"])
-            .selectExpr(
-                "user_id",
-                "activity_time AS session_start",
-                "activity_time AS session_end",
-                "1 AS activities",
-                "int(success IS FALSE) AS failed",
-            )
+        timed = activities.dropna(subset=["user_id", "activity_time"])
+        singles = without_copies(timed.select("activity_id", "user_id", "activity_time", "success")).selectExpr(
+            "user_id",
+            "activity_time AS session_start",
+            "activity_time AS session_end",
+            "1 AS activities",
+            "int(success IS FALSE) AS failed",
         )
         return start_stream(self._namespace, "activity_sessions", singles, self._merge, every)
 
