@@ -23,7 +23,7 @@ from tallyhouse.session import build_session
 from tallyhouse.settings import Settings
 from tallyhouse.sources.synthetic import synthetic_activities, synthetic_transactions
 from tallyhouse.sources.tables import read_tables
-from tallyhouse.streaming.jobs import MONITORS
+from tallyhouse.streaming.jobs import MONITORS, MonitorSetup
 from tallyhouse.streaming.warehouse import start_warehouse_load
 
 Command = Callable[[SparkSession, Settings, Arguments], None]
@@ -81,7 +81,8 @@ def _stream(spark: SparkSession, settings: Settings, arguments: Arguments) -> No
 
 def _monitor(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
     """Run a live report or alert on folders of typed events as files land in them."""
-    MONITORS[arguments.name](settings.namespace(spark), arguments.data, arguments.every).awaitTermination()
+    setup = MonitorSetup(settings.namespace(spark), arguments.data, settings.flag_rule(), arguments.every)
+    MONITORS[arguments.name](setup).awaitTermination()
 
 
 def _views(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:

@@ -31,20 +31,23 @@ RUN_LOG = columns(
     inserted=INTEGER,
     fact_rows=INTEGER,
     failure_reason=TEXT,
+    first_seq=INTEGER,
+    last_seq=INTEGER,
 )
 
 
 def load_hours(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
-    """Load whole clock hours of messages, by ``received_at``, and return the run log.
+    """Load the messages in one run per clock hour of ``received_at``, and return the run log.
 
-    Hours that the log shows as succeeded are skipped. Failed hours are tried again, so they go in once their
-    messages are repaired, without undoing the runs that followed them.
+    Runs that the log shows as succeeded are skipped, and what has arrived for their hour since forms a further
+    run. Failed runs are tried again, so they go in once their messages are repaired, without undoing later hours.
     """
-    run_log = KeyedTable(warehouse.namespace, "load_runs", RUN_LOG, ["run_start"])
+    run_log = KeyedTable(warehouse.namespace, "load_runs", RUN_LOG, ["run_start", "first_seq"])
     run_start = floor_time(F.col("received_at"), HOUR)
-    done = run_log.read().where("succeeded").select("run_start")
+    done = run_log.read().where("succeeded").groupBy("run_start").agg(F.max("last_seq").alias("last_seq"))
+    is_done = (run_start == F.col("run_start")) & (F.col("arrival_seq") <= F.col("last_seq"))
     with scratch_scope():
-        batch = stage(messages.join(done, run_start == done.run_start, "left_anti"), TRANSACTION)
+        batch = stage(messages.join(done, is_done, "left_anti"), TRANSACTION)
         runs = materialize(_judge_runs(batch))
         loading = join_summary(
             batch.valid.withColumn("run_start", run_start), runs.where("succeeded").select("run_start"), ["run_start"]
@@ -64,6 +67,8 @@ def _judge_runs(batch: StagedBatch) -> DataFrame:
         F.count_if(~F.col("valid")).alias("invalid"),
         F.every("valid").alias("succeeded"),
         F.min_by(reason, F.when(~F.col("valid"), F.col("arrival_seq"))).alias("failure_reason"),
+        F.min("arrival_seq").alias("first_seq"),
+        F.max("arrival_seq").alias("last_seq"),
     )
 
 
@@ -82,4 +87,4 @@ def _log_entries(runs: DataFrame, loading: DataFrame, stored: DataFrame) -> Data
 def load_hourly_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the transaction topic hour by hour, where one bad message fails its hour, and return the run log."""
     messages = read_table(spark, data_dir, "transaction_messages")
-    return load_hours(Warehouse(Namespace.scratch(spark)), messages).drop("failure_reason")
+    return load_hours(Warehouse(Namespace.scratch(spark)), messages).drop("failure_reason", "first_seq", "last_seq")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import HOUR, floor_time
 from tallyhouse.registry import query
-from tallyhouse.schemas import ACTIVITY, MESSAGE, TRANSACTION, Record
-from tallyhouse.sources.messages import decode
+from tallyhouse.schemas import ACTIVITY, TRANSACTION, Record
+from tallyhouse.sources.messages import decode, distinct_messages
 from tallyhouse.sources.tables import read_tables
 
 
@@ -17,9 +17,8 @@ def topic_health(messages: DataFrame, topic: str, record: Record) -> DataFrame:
 
     ``rejected`` includes the ``unreadable`` ones.
     """
-    distinct = messages.groupBy(*MESSAGE.names).agg((F.count("*") - 1).alias("copies"))
     hours = (
-        decode(distinct, record)
+        decode(distinct_messages(messages), record)
         .groupBy(F.lit(topic).alias("topic"), floor_time(F.col("received_at"), HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("messages"),

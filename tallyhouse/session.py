@@ -49,12 +49,7 @@ def is_on_one_machine(spark: SparkSession) -> bool:
 
 
 def fixed_partitions(spark: SparkSession) -> int:
-    """How many ways to split what adaptive execution cannot resize later: table buckets and stream state.
-
-    That is the session's shuffle partitions if they were chosen, and otherwise follows from its cores.
-    """
-    if chosen := spark.conf.get(SHUFFLE_PARTITIONS, None):
-        return int(chosen)
-    cores = spark.sparkContext.defaultParallelism
-    # A cluster that allocates executors on demand may have hardly any yet.
-    return cores if is_on_one_machine(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    """How many ways to split what adaptive execution cannot resize later: table buckets and stream state."""
+    partitions, cores = int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism
+    # One machine gains nothing from more parts than cores, whereas a cluster may not have all its executors yet.
+    return min(partitions, cores) if is_on_one_machine(spark) else max(partitions, cores)

@@ -54,8 +54,11 @@ class Settings:
     def namespace(self, spark: SparkSession) -> Namespace:
         return Namespace(spark, self.schema, self.schema_location, self.fact_buckets)
 
+    def flag_rule(self) -> FlagRule:
+        return FlagRule(self.general_limit, self.international_limit)
+
     def warehouse(self, spark: SparkSession) -> Warehouse:
-        return Warehouse(self.namespace(spark), FlagRule(self.general_limit, self.international_limit))
+        return Warehouse(self.namespace(spark), self.flag_rule())
 
     def database(self, spark: SparkSession) -> Database:
         if not self.database_url:

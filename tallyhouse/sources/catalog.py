@@ -18,7 +18,7 @@ from tallyhouse.sources.folders import NewFolder, full_path, list_folder, make_f
 class Namespace:
     """A catalog schema, created if absent. Without a ``location`` it lies in Spark's warehouse folder.
 
-    Fact tables created in it are hashed into ``buckets`` files, by default one per shuffle partition.
+    Fact tables created in it are hashed into ``buckets`` files, by default as many as suit the session.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None, buckets: int | None = None):

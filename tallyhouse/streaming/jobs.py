@@ -2,65 +2,82 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.rules import DEFAULT_RULE, FlagRule
 from tallyhouse.plans.warehouse.summaries import LiveSummary
 from tallyhouse.sources.catalog import Namespace
 from tallyhouse.sources.tables import read_table, stream_table
 from tallyhouse.streaming.alerts import FailedLoginAlerts, FlagAlerts, TakeoverAlerts
-from tallyhouse.streaming.live_reports import HOURLY_VOLUME, USER_SUMMARY, start_summary
+from tallyhouse.streaming.live_reports import HOURLY_VOLUME, start_summary, user_summary
 from tallyhouse.streaming.overdue import OverdueAlerts
 from tallyhouse.streaming.scoring import FraudScoring, ensure_model
 from tallyhouse.streaming.sessions import ActivitySessions
 
-_FEED = "transaction_feed"
-_ACTIVITIES = "user_activities"
+
+@dataclass(frozen=True)
+class MonitorSetup:
+    """Where a monitor writes and reads, the flag rule that it applies, and its trigger interval if it keeps running."""
+
+    namespace: Namespace
+    data_dir: str
+    rule: FlagRule = DEFAULT_RULE
+    every: str | None = None
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.namespace.spark, self.data_dir, name)
+
+    def feed(self) -> DataFrame:
+        return stream_table(self.namespace.spark, self.data_dir, "transaction_feed")
+
+    def activities(self) -> DataFrame:
+        return stream_table(self.namespace.spark, self.data_dir, "user_activities")
 
 
-def _flag_alerts(namespace: Namespace, data_dir: str, every: str | None) -> StreamingQuery:
+def _flag_alerts(setup: MonitorSetup) -> StreamingQuery:
     """Add each suspicious transaction to flag_alerts, once, with the user's profile."""
-    users = read_table(namespace.spark, data_dir, "stored_users")
-    return FlagAlerts(namespace, users).start(stream_table(namespace.spark, data_dir, _FEED), every)
+    return FlagAlerts(setup.namespace, setup.table("stored_users"), setup.rule).start(setup.feed(), setup.every)
 
 
-def _failed_logins(namespace: Namespace, data_dir: str, every: str | None) -> StreamingQuery:
+def _failed_logins(setup: MonitorSetup) -> StreamingQuery:
     """Keep in failed_login_alerts the addresses that fail many logins within minutes."""
-    return FailedLoginAlerts(namespace).start(stream_table(namespace.spark, data_dir, _ACTIVITIES), every)
+    return FailedLoginAlerts(setup.namespace).start(setup.activities(), setup.every)
 
 
-def _takeovers(namespace: Namespace, data_dir: str, every: str | None) -> StreamingQuery:
+def _takeovers(setup: MonitorSetup) -> StreamingQuery:
     """Add to takeover_alerts the money that leaves soon after a password or card change."""
-    feed, activities = (stream_table(namespace.spark, data_dir, name) for name in (_FEED, _ACTIVITIES))
-    return TakeoverAlerts(namespace).start(feed, activities, every)
+    return TakeoverAlerts(setup.namespace).start(setup.feed(), setup.activities(), setup.every)
 
 
-def _overdue(namespace: Namespace, data_dir: str, every: str | None) -> StreamingQuery:
+def _overdue(setup: MonitorSetup) -> StreamingQuery:
     """Keep in overdue_alerts the transactions that were pending for more than a day."""
-    return OverdueAlerts(namespace).start(stream_table(namespace.spark, data_dir, _FEED), every)
+    return OverdueAlerts(setup.namespace).start(setup.feed(), setup.every)
 
 
-def _sessions(namespace: Namespace, data_dir: str, every: str | None) -> StreamingQuery:
+def _sessions(setup: MonitorSetup) -> StreamingQuery:
     """Keep in activity_sessions each user's visits, told apart by inactivity."""
-    return ActivitySessions(namespace).start(stream_table(namespace.spark, data_dir, _ACTIVITIES), every)
+    return ActivitySessions(setup.namespace).start(setup.activities(), setup.every)
 
 
-def _hourly_volume(namespace: Namespace, data_dir: str, every: str | None) -> StreamingQuery:
+def _hourly_volume(setup: MonitorSetup) -> StreamingQuery:
     """Keep in hourly_volume the completed transactions per hour and currency."""
-    return start_summary(LiveSummary(namespace, HOURLY_VOLUME), stream_table(namespace.spark, data_dir, _FEED), every)
+    return start_summary(LiveSummary(setup.namespace, HOURLY_VOLUME), setup.feed(), setup.every)
 
 
-def _user_summary(namespace: Namespace, data_dir: str, every: str | None) -> StreamingQuery:
+def _user_summary(setup: MonitorSetup) -> StreamingQuery:
     """Keep in user_summary each user's totals, starting from the stored facts."""
-    stored = read_table(namespace.spark, data_dir, "stored_transactions")
-    summary = LiveSummary(namespace, USER_SUMMARY).start_from(stored)
-    return start_summary(summary, stream_table(namespace.spark, data_dir, _FEED), every)
+    summary = LiveSummary(setup.namespace, user_summary(setup.rule)).start_from(setup.table("stored_transactions"))
+    return start_summary(summary, setup.feed(), setup.every)
 
 
-def _fraud_scores(namespace: Namespace, data_dir: str, every: str | None) -> StreamingQuery:
+def _fraud_scores(setup: MonitorSetup) -> StreamingQuery:
     """Add each new transaction's score to fraud_scores, first training a model if there is none."""
-    stored = read_table(namespace.spark, data_dir, "stored_transactions")
-    ensure_model(namespace, stored, read_table(namespace.spark, data_dir, "fraud_reviews"))
-    return FraudScoring(namespace, stored).start(stream_table(namespace.spark, data_dir, _FEED), every)
+    stored = setup.table("stored_transactions")
+    ensure_model(setup.namespace, stored, setup.table("fraud_reviews"))
+    return FraudScoring(setup.namespace, stored).start(setup.feed(), setup.every)
 
 
 MONITORS = {

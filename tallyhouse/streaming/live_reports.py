@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.rules import DEFAULT_RULE, is_completed
+from tallyhouse.functions.rules import DEFAULT_RULE, FlagRule, is_completed
 from tallyhouse.functions.times import HOUR, floor_time
 from tallyhouse.plans.warehouse.summaries import LiveSummary, Summary
 from tallyhouse.registry import query
@@ -28,8 +28,8 @@ def _hourly_contributions(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _user_contributions(transactions: DataFrame) -> DataFrame:
-    return transactions.withColumn("is_flagged", DEFAULT_RULE.fires()).selectExpr(
+def _user_contributions(rule: FlagRule, transactions: DataFrame) -> DataFrame:
+    return transactions.withColumn("is_flagged", rule.fires()).selectExpr(
         "user_id",
         "int(status = 'COMPLETED') AS successful_transactions",
         "int(status = 'FAILED') AS failed_transactions",
@@ -49,16 +49,19 @@ HOURLY_VOLUME = Summary(
     sums=("total_amount",),
 )
 
-USER_SUMMARY = Summary(
-    "user_summary",
-    fields=("user_id", "status", "transaction_type", "amount", "transaction_time"),
-    contributions=_user_contributions,
-    keys=("user_id",),
-    count="total_transactions",
-    sums=("successful_transactions", "failed_transactions", "flagged_transactions", "total_amount"),
-    least=("first_transaction",),
-    greatest=("latest_transaction",),
-)
+
+def user_summary(rule: FlagRule = DEFAULT_RULE) -> Summary:
+    """Each user's transactions by outcome, with their total amount and first and latest time."""
+    return Summary(
+        "user_summary",
+        fields=("user_id", "status", "transaction_type", "amount", "transaction_time"),
+        contributions=partial(_user_contributions, rule),
+        keys=("user_id",),
+        count="total_transactions",
+        sums=("successful_transactions", "failed_transactions", "flagged_transactions", "total_amount"),
+        least=("first_transaction",),
+        greatest=("latest_transaction",),
+    )
 
 
 def start_summary(summary: LiveSummary, feed: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -78,6 +81,6 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-user summary, started from the warehouse and kept live through new and corrected transactions."""
     stored, feed = read_tables(spark, data_dir, "stored_transactions", "transaction_feed")
-    summary = LiveSummary(Namespace.scratch(spark), USER_SUMMARY).start_from(stored)
+    summary = LiveSummary(Namespace.scratch(spark), user_summary()).start_from(stored)
     replay(partial(start_summary, summary), feed)
     return summary.table.read()

@@ -89,6 +89,15 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def land(data_dir: Path, table: str, rows: list[dict]) -> None:
+    """Add a file to an input table that is a folder."""
+    folder = data_dir / f"{table}.parquet"
+    folder.mkdir(exist_ok=True)
+    # Streams overlook hidden files, so none sees this one half-written.
+    pq.write_table(arrow_table(table, rows), folder / ".landing")
+    (folder / ".landing").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
 def local_path(location: str) -> Path:
     """The path of a ``file:`` location."""
     return Path(urlparse(location).path)

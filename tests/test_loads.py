@@ -41,7 +41,8 @@ def snapshot(warehouse) -> list[list[tuple]]:
 
 def test_a_load_counts_copies_once_quarantines_and_can_be_repeated(warehouse, topic):
     messages = [message(1, transaction("t1", status="PENDING")), message(2, transaction("t1")), message(3, '{"cut')]
-    assert load_transactions(warehouse, topic(*messages * 2), FIRST_RUN) == LoadReport(3, 1, 2, written=1)
+    copies = [original | {"received_at": EVENING} for original in messages]
+    assert load_transactions(warehouse, topic(*messages * 2, *copies), FIRST_RUN) == LoadReport(3, 1, 2, written=1)
     assert facts(warehouse, "status", "etl_updated_at") == [("t1", "COMPLETED", FIRST_RUN)]
     quarantined = rows_of(warehouse.namespace.read("quarantined_transactions"), "payload", "violations")
     assert quarantined == [('{"cut', [{"field": "payload", "violation": "unreadable"}])]
@@ -106,6 +107,14 @@ def test_a_failed_hour_loads_once_repaired_without_undoing_later_hours(warehouse
     assert facts(warehouse, "status", "is_flagged") == [("t1", "COMPLETED", False), ("t2", "COMPLETED", True)]
 
 
+def test_what_arrives_after_its_hour_was_loaded_forms_a_further_run(warehouse, topic):
+    early, late = message(1, transaction("t1")), message(2, transaction("t2"))
+    load_hours(warehouse, topic(early))
+    log = load_hours(warehouse, topic(early, late))
+    assert rows_of(log, "run_start", "extracted", "fact_rows") == [(NOON, 1, 1), (NOON, 1, 2)]
+    assert facts(warehouse) == [("t1",), ("t2",)]
+
+
 def test_activities_are_upserted_and_quarantined_once(namespace, topic):
     time = NOON.isoformat()
     messages = topic(
@@ -123,8 +132,10 @@ def test_a_second_upsert_of_the_same_feed_is_logged_as_unchanged(spark, warehous
     feed = frame(
         spark, "transaction_feed", version(1, "changed", amount=5, category=""), version(2, "new"), version(3, "same")
     )
-    log = rows_of(upsert_with_change_log(warehouse, feed, FIRST_RUN), "transaction_id", "outcome", "changed_fields")
+    first, repeated = (rows_of(upsert_with_change_log(warehouse, feed, FIRST_RUN)) for _ in range(2))
+    log = [entry[:3] for entry in first]
     assert log == [("changed", "updated", "amount,category"), ("new", "inserted", None), ("same", "unchanged", None)]
+    assert repeated == first
     assert rows_of(upsert_with_change_log(warehouse, feed, SECOND_RUN), "outcome") == [("unchanged",)] * 3
     assert facts(warehouse, "amount") == [("changed", 5), ("new", 10), ("same", 10), ("untouched", 10)]
 

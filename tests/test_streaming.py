@@ -6,9 +6,7 @@ import random
 from collections import Counter
 from collections.abc import Callable
 from contextlib import suppress
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
@@ -19,16 +17,16 @@ from tallyhouse.registry import check_sql
 from tallyhouse.sources.catalog import Namespace
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.tables import stream_table
-from tallyhouse.streaming.jobs import MONITORS
+from tallyhouse.streaming.jobs import MONITORS, MonitorSetup
 from tallyhouse.streaming.runner import STATE_STORE, start_stream
 from tallyhouse.streaming.warehouse import dated_facts, start_warehouse_load
 from tests.awkward import awkward_tables
 from tests.support import (
     activity,
-    arrow_table,
     assert_same_table,
     at,
     frame,
+    land,
     rows_of,
     run_cases,
     run_sql,
@@ -50,14 +48,6 @@ OUTCOMES = {
 }
 
 
-def land(data_dir: Path, table: str, rows: list[dict]) -> None:
-    folder = data_dir / f"{table}.parquet"
-    folder.mkdir(exist_ok=True)
-    # Streams overlook hidden files, so none sees this one half-written.
-    pq.write_table(arrow_table(table, rows), folder / ".landing")
-    (folder / ".landing").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
-
-
 class Crashes:
     """Kills the streams of the ``unlucky`` schemas just after each table's second commit."""
 
@@ -112,7 +102,7 @@ def rough_runs(request, spark, crashes, tmp_path_factory):
 
         def start() -> StreamingQuery:
             if job in MONITORS:
-                return MONITORS[job](namespace, str(data_dir), None)
+                return MONITORS[job](MonitorSetup(namespace, str(data_dir)))
             messages = stream_table(namespace.spark, str(data_dir), "transaction_messages")
             return start_warehouse_load(Warehouse(namespace), messages)
 
@@ -150,7 +140,7 @@ def test_order_batches_and_crashes_do_not_change_the_warehouse(rough_run, awkwar
 def test_batches_and_crashes_do_not_change_fraud_scores(spark, rough_run, job, shuffled):
     (namespace, data_dir), at_once = rough_run, Namespace.scratch(spark)
     at_once.save("fraud_model", spark.table(namespace.qualify("fraud_model")))
-    MONITORS[job](at_once, data_dir, None).awaitTermination()
+    MONITORS[job](MonitorSetup(at_once, data_dir)).awaitTermination()
     expected = at_once.read("fraud_scores").drop("batch_id")
     assert expected.where("fraud_score BETWEEN 0 AND 1").count() == expected.count() > 10
     assert_same_table(namespace.read("fraud_scores").drop("batch_id"), expected)
@@ -159,7 +149,7 @@ def test_batches_and_crashes_do_not_change_fraud_scores(spark, rough_run, job, s
 def test_an_overdue_alert_is_raised_by_the_clock_then_amended_or_withdrawn(namespace, tmp_path):
     def alerts_after(*events: tuple[str, str, str]) -> list[tuple]:
         land(tmp_path, "transaction_feed", [version(0, key, status=s, received_at=time) for key, s, time in events])
-        MONITORS["overdue"](namespace, str(tmp_path), None).awaitTermination()
+        MONITORS["overdue"](MonitorSetup(namespace, str(tmp_path))).awaitTermination()
         return rows_of(namespace.read("overdue_alerts"), "transaction_id", "settled_at")
 
     start, deadline, late = "2025-03-01T00:00:00", "2025-03-02T00:00:00", "2025-03-02T00:00:00.000001"
@@ -175,7 +165,7 @@ def test_a_running_stream_joins_two_sessions_when_a_late_activity_lands(spark, n
         return rows_of(namespace.read("activity_sessions"), "activities")
 
     land(tmp_path, "user_activities", [])
-    stream = MONITORS["sessions"](namespace, str(tmp_path), "1 second")
+    stream = MONITORS["sessions"](MonitorSetup(namespace, str(tmp_path), every="1 second"))
     try:
         assert sessions_after("10:00", "11:00") == [(1,), (1,)]
         assert sessions_after("10:30", "11:00") == [(3,)]
