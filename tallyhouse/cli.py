@@ -16,7 +16,7 @@ from tallyhouse.plans.ingest.hourly import load_hours
 from tallyhouse.plans.ingest.refresh import refresh
 from tallyhouse.plans.ingest.transactions import load_in_batches
 from tallyhouse.plans.reports.views import publish_views
-from tallyhouse.plans.warehouse.export import export_warehouse
+from tallyhouse.plans.warehouse.export import export_warehouse, upsert_into_database
 from tallyhouse.registry import all_queries
 from tallyhouse.schemas import MESSAGE
 from tallyhouse.session import build_session
@@ -30,6 +30,7 @@ Command = Callable[[SparkSession, Settings, Arguments], None]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Named queries write only scratch tables, so they are kept out of the metastore."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -73,6 +74,11 @@ def _load_users(spark: SparkSession, settings: Settings, arguments: Arguments) -
     settings.warehouse(spark).users.refresh(changes, activities, arguments.run_time or datetime.now())
 
 
+def _load_database(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
+    """Upsert the stored transactions and then the feed straight into the relational database."""
+    upsert_into_database(spark, arguments.data, settings.database(spark))
+
+
 def _stream(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
     """Load what is new on the transaction topic since the last run."""
     messages = settings.events(spark).topics.read_stream(settings.transaction_topic)
@@ -111,7 +117,8 @@ def _compact(spark: SparkSession, settings: Settings, arguments: Arguments) -> N
 
 def _query(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
     """Run a named query on a folder of input tables."""
-    result = all_queries()[arguments.name](spark, arguments.data)
+    options = {"cutoff": arguments.cutoff} if arguments.cutoff else {}
+    result = all_queries()[arguments.name](spark, arguments.data, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -165,10 +172,11 @@ def _parser() -> argparse.ArgumentParser:
     for command, jobs in ((monitor, MONITORS), (query, all_queries())):
         command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.epilog = "\n".join(f"{name}\n    {job.__doc__}" for name, job in jobs.items())
+    query.add_argument("--cutoff", type=datetime.fromisoformat, help="for a model, the time up to which it learns")
     query.add_argument("--output", help="a new folder to write the result to, instead of showing its first rows")
     for command in (stream, monitor):
         command.add_argument("--every", help="keep running, with this trigger interval, such as '1 minute'")
-    for command in (add("adopt", _adopt), load_users, monitor, query):
+    for command in (add("adopt", _adopt), add("load-database", _load_database), load_users, monitor, query):
         command.add_argument("--data", required=True, help="the folder of input tables")
 
     add("views", _views)

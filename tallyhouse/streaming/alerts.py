@@ -49,6 +49,7 @@ class FlagAlerts:
         self.table = KeyedTable(namespace, "flag_alerts", schema, list(self._IDENTITY))
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start the job on a stream of the transaction feed, or resume it."""
         suspicious = feed.where(TRANSACTION.is_complete() & self._rule.fires()).select(*self._IDENTITY)
         return start_stream(self._namespace, "flag_alerts", without_copies(suspicious), self._add, every)
 
@@ -71,6 +72,7 @@ class FailedLoginAlerts:
         self.table = KeyedTable(namespace, "failed_login_alerts", schema, self._KEY)
 
     def start(self, activities: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start the job on a stream of user activities, or resume it."""
         failures = activities.where("activity_type = 'LOGIN' AND NOT success AND ip_address IS NOT NULL")
         # Streams have no distinct count. Each failure leaves one mark for itself and one for its user, and
         # distinct marks are counted, so no state row has to hold an address's whole set of users.
@@ -105,6 +107,7 @@ class TakeoverAlerts:
         self.table = KeyedTable(namespace, "takeover_alerts", schema, ["transaction_id", "activity_id"])
 
     def start(self, feed: DataFrame, activities: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start the job on both streams, or resume it."""
         opens, closes = F.col("activity_time"), F.col("activity_time") + interval(self._within)
         changes = activities.where(is_successful(*TAKEOVER_ACTIVITIES))
         leaving = feed.where(TRANSACTION.is_complete() & is_outflow())

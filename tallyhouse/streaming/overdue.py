@@ -37,6 +37,7 @@ class OverdueAlerts:
         self._clock = Table(namespace, "overdue_clock", columns(last_received=TIME))
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start the job on a stream of the transaction feed, or resume it."""
         progress = (
             feed.dropna(subset=["transaction_id", "status"])
             .groupBy("transaction_id")

@@ -62,6 +62,7 @@ class FraudScoring:
         )
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start the job on a stream of the transaction feed, or resume it."""
         score = partial(self._score, FraudModel.load(self._namespace).score())
         complete = feed.where(TRANSACTION.is_complete()).select(*SCORED_FIELDS, *_ARRIVAL)
         return start_stream(self._namespace, "fraud_scores", complete, score, every, stateful=False)

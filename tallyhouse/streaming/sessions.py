@@ -35,6 +35,7 @@ class ActivitySessions:
         self.table = KeyedTable(namespace, "activity_sessions", SESSIONS, ["user_id", "session_start"])
 
     def start(self, activities: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start the job on a stream of user activities, or resume it."""
         timed = activities.dropna(subset=["user_id", "activity_time"])
         singles = without_copies(timed.select("activity_id", "user_id", "activity_time", "success")).selectExpr(
             "user_id",

@@ -49,9 +49,11 @@ def test_components_of_a_long_chain_a_star_and_scattered_pairs(spark):
     assert all(nodes == sorted(distances_from(component, neighbours)) for component, nodes in members.items())
 
 
-def test_nearest_sources_break_ties_towards_the_least(spark):
-    chain = [(100 + n + end, f"c{n}") for n in range(8) for end in (0, 1)]
-    links, sources = random_links() + chain, [3, 41, 77, 100, 108, 999]
+def chain_of(first: int, last: int) -> list[tuple[int, str]]:
+    return [(node + end, f"c{node}") for node in range(first, last) for end in (0, 1)]
+
+
+def assert_finds_nearest_sources(spark, links: list[tuple[int, str]], sources: list[int], **options) -> None:
     neighbours, expected = neighbours_of(links), {}
     for source in sources:
         for node, steps in distances_from(source, neighbours).items():
@@ -59,11 +61,25 @@ def test_nearest_sources_break_ties_towards_the_least(spark):
                 expected[node] = min(expected.get(node, (steps, source)), (steps // 2, source))
 
     found = nearest_sources(
-        spark.createDataFrame(links, "node long, hub string"), spark.createDataFrame(zip(sources), "node long")
+        spark.createDataFrame(links, "node long, hub string"),
+        spark.createDataFrame(zip(sources), "node long"),
+        **options,
     )
     assert rows_of(found) == [(node, *expected[node]) for node in sorted(expected)]
 
 
+def test_nearest_sources_break_ties_towards_the_least(spark):
+    assert_finds_nearest_sources(spark, random_links() + chain_of(100, 108), [3, 41, 77, 100, 108, 999])
+
+
+def test_a_deep_search_finishes_both_its_small_and_its_large_components(spark):
+    small = chain_of(2**62 + 1, 2**62 + 601)
+    large = chain_of(0, 16) + [(node, "popular") for node in range(16, 1_500)]
+    unreachable, nearly_done = chain_of(-50, -20), chain_of(-200, -169)
+    sources = [2**62 + 1, 2**62 + 601, 0, -200, -169]
+    assert_finds_nearest_sources(spark, small + large + unreachable + nearly_done, sources, max_links_per_task=1_300)
+
+
 def test_pagerank_equals_plain_power_iteration(spark):
     links, sources, damping, iterations = random_links(), [41, 77], 0.85, 12
     neighbours = neighbours_of(links)
