@@ -30,7 +30,7 @@ def score_anomalies(transactions: DataFrame) -> DataFrame:
     """Every transaction with its surprise per facet, their sum, the greatest of them and its rank from 1."""
     fields = transactions.select("user_id", *TRANSACTION_ORDER, "amount", "latitude", "longitude", "device_id")
     binned = materialize(
-        with_signals(fields, TRANSACTION_ORDER).selectExpr(
+        with_signals(fields).selectExpr(
             "transaction_id", "user_id", *(f"int({rule}) AS {facet}" for facet, rule in FACETS.items())
         )
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.rules import DEFAULT_RULE
 from tallyhouse.functions.times import wall_clock
 from tallyhouse.operators.ordered import earlier_sum, with_running
-from tallyhouse.plans.models.habits import with_signals
+from tallyhouse.plans.models.habits import learn_habits, with_device_age, with_user_signals
 from tallyhouse.registry import query
 from tallyhouse.schemas import TRANSACTION_ORDER, TRANSACTION_TYPES
 from tallyhouse.scratch import materialize, materialize_measuring
@@ -99,10 +99,16 @@ def _feature(name: str) -> Column:
     return F.expr(f"coalesce(double({FEATURES[name]}), 0D)")
 
 
-def with_verdicts(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Every transaction with its habit signals and, if it was judged, ``is_fraud`` and ``reviewed_at``."""
-    signals = with_signals(transactions.select(*SCORED_FIELDS), TRANSACTION_ORDER)
-    return signals.join(reviews.where("is_fraud IS NOT NULL"), "transaction_id", "left")
+def with_verdicts(transactions: DataFrame, reviews: DataFrame, also: Column | None = None) -> DataFrame:
+    """The judged transactions with their habit signals, ``is_fraud`` and ``reviewed_at``.
+
+    Transactions without a verdict are kept where ``also`` holds.
+    """
+    is_judged = F.isnotnull("is_fraud")
+    compared = with_user_signals(transactions.select(*SCORED_FIELDS))
+    joined = compared.join(reviews.where(is_judged), "transaction_id", "left")
+    kept = joined.where(is_judged if also is None else is_judged | also)
+    return with_device_age(kept, learn_habits(transactions).devices)
 
 
 def ranking_quality(judged: DataFrame, **scores: Column) -> DataFrame:
@@ -124,7 +130,7 @@ def train_and_score(namespace: Namespace, transactions: DataFrame, reviews: Data
     ``fraud_model_quality`` sets the model beside the fixed flag rule, on the verdicts it has not seen.
     """
     is_past = F.col("transaction_time") < wall_clock(cutoff)
-    history = materialize(with_verdicts(transactions, reviews).where(F.isnotnull("is_fraud") | ~is_past))
+    history = materialize(with_verdicts(transactions, reviews, also=~is_past))
     FraudModel.train(history.where(is_past & (F.col("reviewed_at") < wall_clock(cutoff)))).save(namespace)
 
     scored = history.where(~is_past).withColumn("fraud_score", FraudModel.load(namespace).score())

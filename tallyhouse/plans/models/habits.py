@@ -1,5 +1,14 @@
 """How a transaction compares with what its user did before it.
 
+There are four *signals*. Each depends only on what precedes the transaction, and is null where nothing does.
+
+======================  ================================================================
+``amount_deviation``    standard deviations from the user's mean, on a logarithmic scale
+``km_from_usual``       distance from the centre of the user's earlier positions
+``seconds_since_last``  time since the user's previous transaction
+``device_age_seconds``  time since the user first used the device
+======================  ================================================================
+
 Batch and streaming scoring share this code. A stream passes in the :class:`Habits` left by earlier batches,
 and gets the same signals as if all transactions had come at once.
 """
@@ -16,7 +25,7 @@ from tallyhouse.functions.geo import distance_km, has_real_position
 from tallyhouse.functions.times import seconds_between
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.ordered import earlier_sum, previous, with_running
-from tallyhouse.schemas import INTEGER, TEXT, TIME, columns
+from tallyhouse.schemas import INTEGER, TEXT, TIME, TRANSACTION_ORDER, columns
 
 # Sums are kept as whole multiples of 1 / _SCALE, so that they don't depend on the order of their terms.
 _SCALE = 10_000
@@ -38,33 +47,36 @@ def log_amount() -> Column:
     return F.log1p(F.abs("amount"))
 
 
-def learn_habits(transactions: DataFrame, order: Sequence[str], earlier: Habits | None = None) -> Habits:
-    """The habits after ``transactions``, taken in ``order``, have followed the ``earlier`` ones."""
-    users = _with_earlier(_contributions(transactions), earlier and earlier.users).groupBy("user_id").agg(
-        *(F.sum(name).alias(name) for name in _SUMS), F.max_by("last_time", F.struct(*order)).alias("last_time")
+def learn_habits(transactions: DataFrame, order: str = "transaction_time", earlier: Habits | None = None) -> Habits:
+    """The habits after ``transactions``, taken in the ``order`` of one column, have followed the ``earlier`` ones."""
+    last_time = F.coalesce(F.max_by("last_time", order), F.max("last_time"))
+    users = (
+        _with_earlier(_contributions(transactions), earlier and earlier.users)
+        .groupBy("user_id")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS), last_time.alias("last_time"))
     )
     uses = transactions.where("device_id <> ''").withColumn("first_seen", F.col("transaction_time"))
-    devices = _with_earlier(uses, earlier and earlier.devices).groupBy("user_id", "device_id").agg(
-        F.min_by("first_seen", F.struct(*order)).alias("first_seen")
+    known_since = F.min(F.when(F.isnull(order), F.col("first_seen")))
+    devices = (
+        _with_earlier(uses, earlier and earlier.devices)
+        .groupBy("user_id", "device_id")
+        .agg(F.coalesce(known_since, F.min_by("first_seen", order)).alias("first_seen"))
     )
     return Habits(users, devices)
 
 
-def with_signals(transactions: DataFrame, order: Sequence[str], earlier: Habits | None = None) -> DataFrame:
-    """Add signals that depend only on what precedes each transaction; each is null where nothing does.
+def with_signals(transactions: DataFrame) -> DataFrame:
+    """Add all four signals to a whole history."""
+    return with_device_age(with_user_signals(transactions), learn_habits(transactions).devices)
+
 
-    ======================  ================================================================
-    ``amount_deviation``    standard deviations from the user's mean, on a logarithmic scale
-    ``km_from_usual``       distance from the centre of the user's earlier positions
-    ``seconds_since_last``  time since the user's previous transaction
-    ``device_age_seconds``  time since the user first used the device
-    ======================  ================================================================
-    """
+def with_user_signals(
+    transactions: DataFrame, order: Sequence[str] = TRANSACTION_ORDER, earlier: Habits | None = None
+) -> DataFrame:
+    """Add the three signals that compare a transaction with all of the user's before it in ``order``."""
     timeline = _with_earlier(_contributions(transactions), earlier and earlier.users)
     before = {f"past_{name}": earlier_sum(F.col(name)) for name in _SUMS}
     compared = with_running(timeline, ["user_id"], order, **before, past_time=previous(F.col("last_time")))
-    devices = learn_habits(transactions, order, earlier).devices
-    compared = join_summary(compared.where("transaction_id IS NOT NULL"), devices, ["user_id", "device_id"], "left")
 
     count, logs, squares, x, y, z = (F.col(name) / _SCALE for name in before)
     mean = F.try_divide(logs, count)
@@ -72,13 +84,19 @@ def with_signals(transactions: DataFrame, order: Sequence[str], earlier: Habits
     deviation = F.sqrt((F.greatest(squares - logs * mean, F.lit(0)) + 1) / (count + 1))
     usual_place = F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
     has_places = has_real_position() & ((x != 0) | (y != 0) | (z != 0))
-    now = F.col("transaction_time")
-    return compared.select(
+    return compared.where("transaction_id IS NOT NULL").select(
         *transactions.columns,
         ((log_amount() - mean) / deviation).alias("amount_deviation"),
         F.when(has_places, distance_km(*usual_place, F.col("latitude"), F.col("longitude"))).alias("km_from_usual"),
-        seconds_between(F.col("past_time"), now).alias("seconds_since_last"),
-        F.when(count > 0, seconds_between(F.col("first_seen"), now)).alias("device_age_seconds"),
+        seconds_between(F.col("past_time"), F.col("transaction_time")).alias("seconds_since_last"),
+    )
+
+
+def with_device_age(compared: DataFrame, devices: DataFrame) -> DataFrame:
+    """Add the fourth signal to any rows of :func:`with_user_signals`, from habits that include those rows."""
+    age = seconds_between(F.col("first_seen"), F.col("transaction_time"))
+    return join_summary(compared, devices, ["user_id", "device_id"], "left").select(
+        *compared.columns, F.when(F.isnotnull("seconds_since_last"), age).alias("device_age_seconds")
     )
 
 

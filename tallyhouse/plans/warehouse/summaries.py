@@ -104,11 +104,15 @@ class LiveSummary:
         self.facts.commit(facts)
 
     def _prepare_groups(self, changes: DataFrame, batch_id: int) -> Change | None:
-        groups = self._affected_groups(changes)
-        occupied = F.col(self.definition.count) > 0
-        return self.table.prepare(groups.where(occupied), delete=groups.where(~occupied), batch_id=batch_id)
+        groups, measured = materialize_measuring(self._affected_groups(changes), stale=F.count_if("is_stale"))
+        is_empty = F.col(self.definition.count) == 0
+        rows = groups.where(~is_empty & ~F.col("is_stale")).drop("is_stale")
+        if measured["stale"]:
+            rows = rows.unionByName(self._recompute(groups.where("is_stale"), changes))
+        return self.table.prepare(rows, delete=groups.where(is_empty), batch_id=batch_id)
 
     def _affected_groups(self, changes: DataFrame) -> DataFrame:
+        """The new figures of the groups that the changes touch. In one that ``is_stale`` an extreme may be wrong."""
         summary = self.definition
         added = summary.rows_of(changes).withColumn("role", F.lit("added"))
         removed = summary.rows_of(changes.where("stored IS NOT NULL").select("stored.*")).withColumns(
@@ -116,16 +120,12 @@ class LiveSummary:
         )
         moves = added.unionByName(removed)
         stored = matching(self.table.read(), moves, summary.keys).withColumn("role", F.lit("stored"))
-        groups, measured = materialize_measuring(
-            summary.combine(moves.unionByName(stored), self._lost_an_extreme().alias("is_stale")),
-            stale=F.count_if("is_stale"),
-        )
-        exact = groups.where("NOT is_stale").drop("is_stale")
-        if not measured["stale"]:
-            return exact
+        return summary.combine(moves.unionByName(stored), self._lost_an_extreme().alias("is_stale"))
+
+    def _recompute(self, groups: DataFrame, changes: DataFrame) -> DataFrame:
+        summary = self.definition
         current = summary.rows_of(upserted(self.facts.read(), changes, self.facts.key))
-        stale = groups.where("is_stale").select(*summary.keys)
-        return exact.unionByName(summary.combine(join_summary(current, materialize(stale), summary.keys)))
+        return summary.combine(join_summary(current, materialize(groups.select(*summary.keys)), summary.keys))
 
     def _lost_an_extreme(self) -> Column:
         def held_by(role: str, name: str) -> Column:

@@ -12,9 +12,16 @@ from pyspark.sql.types import DoubleType
 from tallyhouse.operators.keyed import latest_per_key, matching, unseen
 from tallyhouse.parallel import together
 from tallyhouse.plans.models.fraud_score import SCORED_FIELDS, FraudModel, with_verdicts
-from tallyhouse.plans.models.habits import KNOWN_DEVICES, USER_HABITS, Habits, learn_habits, with_signals
+from tallyhouse.plans.models.habits import (
+    KNOWN_DEVICES,
+    USER_HABITS,
+    Habits,
+    learn_habits,
+    with_device_age,
+    with_user_signals,
+)
 from tallyhouse.registry import query
-from tallyhouse.schemas import AMOUNT, INTEGER, TEXT, TIME, TRANSACTION, TRANSACTION_ORDER, columns
+from tallyhouse.schemas import AMOUNT, INTEGER, TEXT, TIME, TRANSACTION, columns
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.catalog import Namespace
 from tallyhouse.sources.keyed_table import KeyedTable
@@ -36,7 +43,6 @@ SCORES = columns(
 )
 
 _KEY = [TRANSACTION.key]
-_ARRIVAL = ["arrival_seq"]
 
 
 class FraudScoring:
@@ -53,7 +59,7 @@ class FraudScoring:
         self._history = KeyedTable(namespace, "unscored_history", columns(transaction_id=TEXT), _KEY, bucketed=True)
         self._users = KeyedTable(namespace, "user_habits", USER_HABITS, ["user_id"])
         self._devices = KeyedTable(namespace, "known_devices", KNOWN_DEVICES, ["user_id", "device_id"])
-        habits = learn_habits(stored, TRANSACTION_ORDER)
+        habits = learn_habits(stored)
         together(
             namespace.spark,
             lambda: self._history.seed(stored),
@@ -64,7 +70,7 @@ class FraudScoring:
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job on a stream of the transaction feed, or resume it."""
         score = partial(self._score, FraudModel.load(self._namespace).score())
-        complete = feed.where(TRANSACTION.is_complete()).select(*SCORED_FIELDS, *_ARRIVAL)
+        complete = feed.where(TRANSACTION.is_complete()).select(*SCORED_FIELDS, "arrival_seq")
         return start_stream(self._namespace, "fraud_scores", complete, score, every, stateful=False)
 
     def _score(self, score: Column, batch: DataFrame, batch_id: int) -> None:
@@ -73,20 +79,24 @@ class FraudScoring:
         known = self._history.read().union(self.table.read().where(F.col("batch_id") < batch_id).select(*_KEY))
         new = materialize(unseen(first_versions.drop("earliness"), known, _KEY))
 
-        earlier = Habits(*(matching(table.read(), new, table.key) for table in (self._users, self._devices)))
-        scored = with_signals(new, _ARRIVAL, earlier).withColumns({"fraud_score": score, "batch_id": F.lit(batch_id)})
-        habits = learn_habits(new, _ARRIVAL, earlier)
+        spark = self._namespace.spark
+        lookups = (matching(table.read(), new, table.key) for table in (self._users, self._devices))
+        earlier = Habits(*together(spark, *(partial(materialize, rows) for rows in lookups)))
+        habits = learn_habits(new, "arrival_seq", earlier)
+        signals = with_device_age(with_user_signals(new, ["arrival_seq"], earlier), habits.devices)
+        scored = signals.withColumns({"fraud_score": score, "batch_id": F.lit(batch_id)})
+
         # Scores first: if a retry has to compute them, it must find the habits as they were before the batch.
         updates = {self.table: scored, self._users: habits.users, self._devices: habits.devices}
         steps = (partial(table.prepare, rows, batch_id=batch_id) for table, rows in updates.items())
-        for table, change in zip(updates, together(self._namespace.spark, *steps)):
+        for table, change in zip(updates, together(spark, *steps)):
             table.commit(change)
 
 
 def ensure_model(namespace: Namespace, stored: DataFrame, reviews: DataFrame) -> None:
     """Unless the schema holds a fraud model already, train one on all verdicts so far and save it there."""
     if not FraudModel.is_saved(namespace):
-        FraudModel.train(with_verdicts(stored, reviews).where("is_fraud IS NOT NULL")).save(namespace)
+        FraudModel.train(with_verdicts(stored, reviews)).save(namespace)
 
 
 @query

@@ -17,7 +17,7 @@ from tallyhouse.plans.models.categories import fill_categories, predict_categori
 from tallyhouse.plans.models.forecast import forecast_week
 from tallyhouse.plans.models.fraud_score import train_and_score
 from tallyhouse.plans.models.habits import with_signals
-from tallyhouse.schemas import CATEGORIES, TRANSACTION_ORDER
+from tallyhouse.schemas import CATEGORIES
 from tallyhouse.sources.catalog import Namespace
 from tallyhouse.sources.tables import read_table, read_tables
 from tests.support import assert_same_table, at, frame, rows_of, transaction
@@ -76,7 +76,7 @@ def test_signals_look_only_at_the_same_users_earlier_transactions(spark):
         transaction("u1", **home, user_id=2),
     )
     names = ["amount_deviation", "km_from_usual", "seconds_since_last", "device_age_seconds"]
-    compared = with_signals(transactions, TRANSACTION_ORDER)
+    compared = with_signals(transactions)
     signals = {key: values for key, *values in rows_of(compared, "transaction_id", *names)}
     assert signals["t1"] == signals["u1"] == [None] * 4
     assert signals["t2"] == pytest.approx([0, 0, 60, 60], abs=0.5)
