@@ -1,10 +1,19 @@
-"""User segments, by k-means on how much and how people transact."""
+"""User segments, by k-means on how much and how people transact.
+
+From a random start, k-means with few clusters often splits one real group and lumps two others together. So the
+users are first cut into many small clusters, whose few dozen centres are merged (Ward's method) to give the start.
+"""
 
 from __future__ import annotations
 
+import math
+from itertools import combinations
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import is_completed
@@ -17,6 +26,10 @@ from tallyhouse.sources.tables import read_table
 FEATURES = ("log_count", "log_amount", "payment_share", "deposit_share", "international_share")
 # Below this a standard deviation is only floating-point noise in a constant feature.
 _NO_SPREAD = 1e-12
+_CLUSTERS_PER_SEGMENT = 8
+# Refining ends once no centre moves by this many standard deviations, or after this many passes.
+_SETTLED = 0.01
+_MAX_PASSES = 20
 
 
 def behaviour_features(transactions: DataFrame) -> DataFrame:
@@ -32,15 +45,57 @@ def behaviour_features(transactions: DataFrame) -> DataFrame:
     )
 
 
-def assign_segments(users: DataFrame, segments: int = 5, attempts: int = 2) -> DataFrame:
-    """Add ``segment``, from 0. Features are weighed equally, and the tightest of several attempts is kept."""
+def assign_segments(users: DataFrame, segments: int = 5) -> DataFrame:
+    """Add ``segment``, from 0, weighing all features equally."""
     users, spreads = materialize_measuring(users, **{name: F.stddev_pop(name) for name in FEATURES})
-    scaled = [F.col(name) / spreads[name] for name in FEATURES if (spreads[name] or 0) > _NO_SPREAD]
-    if not scaled:
+    point = [F.col(name) / spreads[name] for name in FEATURES if (spreads[name] or 0) > _NO_SPREAD]
+    if not point:
         return users.withColumn("segment", F.lit(0))
-    points = users.withColumn("features", array_to_vector(F.array(*scaled)))
-    models = (KMeans(k=segments, seed=seed, predictionCol="segment").fit(points) for seed in range(attempts))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    centres = _merge_closest(_small_clusters(users, point, segments * _CLUSTERS_PER_SEGMENT), segments)
+    return users.withColumn("segment", _nearest(point, _refine(users, point, centres)))
+
+
+class _Cluster(NamedTuple):
+    size: int
+    centre: np.ndarray
+
+
+def _small_clusters(users: DataFrame, point: list[Column], count: int) -> list[_Cluster]:
+    vectors = users.select(array_to_vector(F.array(*point)).alias("features"))
+    model = KMeans(k=count, maxIter=3, seed=0).fit(vectors)
+    return [_Cluster(size, centre) for size, centre in zip(model.summary.clusterSizes, model.clusterCenters()) if size]
+
+
+def _merge_closest(clusters: list[_Cluster], count: int) -> np.ndarray:
+    """``count`` centres, found by merging again and again the two clusters whose union adds least to the error."""
+
+    def added_error(pair: tuple[_Cluster, _Cluster]) -> float:
+        a, b = pair
+        return a.size * b.size / (a.size + b.size) * math.dist(a.centre, b.centre) ** 2
+
+    while len(clusters) > count:
+        a, b = min(combinations(clusters, 2), key=added_error)
+        merged = _Cluster(a.size + b.size, np.average([a.centre, b.centre], axis=0, weights=[a.size, b.size]))
+        clusters = [cluster for cluster in clusters if cluster is not a and cluster is not b] + [merged]
+    return np.array([cluster.centre for cluster in clusters])
+
+
+def _refine(users: DataFrame, point: list[Column], centres: np.ndarray) -> np.ndarray:
+    """Move each centre to the mean of its users until they settle. Spark's own k-means takes no starting centres."""
+    for _ in range(_MAX_PASSES):
+        means = dict(users.groupBy(_nearest(point, centres)).agg(F.array(*map(F.avg, point))).collect())
+        before, centres = centres, np.array([means.get(number, centre) for number, centre in enumerate(centres)])
+        if np.abs(centres - before).max() < _SETTLED:
+            break
+    return centres
+
+
+def _nearest(point: list[Column], centres: np.ndarray) -> Column:
+    candidates = [
+        F.struct(sum((x - c) ** 2 for x, c in zip(point, centre)).alias("distance"), F.lit(number).alias("number"))
+        for number, centre in enumerate(centres.tolist())
+    ]
+    return F.array_min(F.array(*candidates))["number"]
 
 
 def describe_segments(users: DataFrame) -> DataFrame:

@@ -26,20 +26,6 @@ _BASE = 0
 # The base is rewritten only once the changes have grown to this share of it.
 _FOLD_AT_SHARE = 0.1
 
-_LATEST_CHANGES = """
-    SELECT {columns}, is_deleted
-    FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY change_no DESC, is_deleted) AS age
-          FROM {log} WHERE change_no > 0)
-    WHERE age = 1
-"""
-_CURRENT_ROWS = f"""
-    SELECT {{columns}}
-    FROM {{log}} LEFT ANTI JOIN (SELECT {{key}} FROM {{log}} WHERE change_no > 0) USING ({{key}})
-    WHERE change_no = 0
-    UNION ALL
-    SELECT {{columns}} FROM ({_LATEST_CHANGES}) WHERE NOT is_deleted
-"""
-
 
 class Change(NamedTuple):
     """Rows that are written but not yet part of their table."""
@@ -72,7 +58,6 @@ class KeyedTable:
         self._compact_after = compact_after
         self._log = f"{self.name}_log"
         self._folder = namespace.folder(f"{name}_log")
-        self._sql_names = {"log": self._log, "columns": ", ".join(schema.names), "key": ", ".join(key)}
         self._committed: list[NewFolder] = []
         if not namespace.has(name):
             self._create(namespace, name, bucketed)
@@ -146,7 +131,7 @@ class KeyedTable:
         if fold:
             self._replace(self._write(_BASE, self._log_rows(self.read())))
         else:
-            self._replace(self._write(changes[-1], self.spark.sql(_LATEST_CHANGES.format(**self._sql_names))))
+            self._replace(self._write(changes[-1], self.spark.sql(self._latest_changes())))
         for number in changes[:-1]:
             self.spark.sql(f"ALTER TABLE {self._log} DROP {_partition(number)}")
         if fold:
@@ -161,13 +146,28 @@ class KeyedTable:
         return [f"{self._folder}/{name}" for name in sorted(set(list_folder(self.spark, self._folder)) - used)]
 
     def _create(self, namespace: Namespace, name: str, bucketed: bool) -> None:
-        key = self._sql_names["key"]
+        key, names = ", ".join(self.key), ", ".join(self.schema.names)
         layout = "PARTITIONED BY (change_no)"
         if bucketed:
             layout += f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {namespace.buckets} BUCKETS"
         log_columns = f"{column_list(self.schema)}, is_deleted boolean, change_no bigint"
         namespace.create_table(f"{name}_log", log_columns, layout)
-        self.spark.sql(f"CREATE VIEW {self.name} AS {_CURRENT_ROWS.format(**self._sql_names)}")
+        self.spark.sql(
+            f"""CREATE VIEW {self.name} AS
+            SELECT {names}
+            FROM {self._log} LEFT ANTI JOIN (SELECT {key} FROM {self._log} WHERE change_no > 0) USING ({key})
+            WHERE change_no = 0
+            UNION ALL
+            SELECT {names} FROM ({self._latest_changes()}) WHERE NOT is_deleted"""
+        )
+
+    def _latest_changes(self) -> str:
+        """SQL for each changed key's last entry. Within one change a row outranks a removal."""
+        newest_first = f"PARTITION BY {', '.join(self.key)} ORDER BY change_no DESC, is_deleted"
+        return f"""
+            SELECT {", ".join(self.schema.names)}, is_deleted
+            FROM (SELECT *, row_number() OVER ({newest_first}) AS _age FROM {self._log} WHERE change_no > 0)
+            WHERE _age = 1"""
 
     def _change_numbers(self) -> list[int]:
         return sorted(map(int, partition_values(self.spark, self._log)))

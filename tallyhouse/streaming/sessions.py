@@ -52,7 +52,9 @@ class ActivitySessions:
             (F.min("session_start") - gap).alias("earliest"), (F.max("session_end") + gap).alias("latest")
         )
         within_reach = F.expr("user_id = visitor AND session_end >= earliest AND session_start <= latest")
-        reopened = materialize(self.table.read().join(reach, within_reach, "left_semi"))
+        # Nearly all stored sessions ended before anything in the batch, and need not be shuffled for the join.
+        recent = self.table.read().where(F.col("session_end") >= singles.agg(F.min("session_start") - gap).scalar())
+        reopened = materialize(recent.join(reach, within_reach, "left_semi"))
 
         totals = [F.sum(name).alias(name) for name in ("activities", "failed")]
         spans = singles.unionByName(reopened)

@@ -14,6 +14,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -151,6 +152,12 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 
 
+def area_under_curve(scored: list[tuple[bool | None, float]]) -> float:
+    """From ``verdict, score`` pairs, how often a fraud outranks a cleared transaction; a tie counts half."""
+    frauds, cleared = (np.array([score for label, score in scored if label is verdict]) for verdict in (True, False))
+    return float((np.sign(frauds[:, None] - cleared).mean() + 1) / 2)
+
+
 def _is_close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-15)

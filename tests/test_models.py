@@ -20,7 +20,7 @@ from tallyhouse.plans.models.habits import with_signals
 from tallyhouse.schemas import CATEGORIES
 from tallyhouse.sources.catalog import Namespace
 from tallyhouse.sources.tables import read_table, read_tables
-from tests.support import assert_same_table, at, frame, rows_of, transaction
+from tests.support import area_under_curve, assert_same_table, at, frame, rows_of, transaction
 
 CUTOFF = at("2025-02-01T00:00:00")
 FORECAST_CUTOFF = at("2025-02-22T00:00:00")
@@ -31,11 +31,6 @@ def history(spark, large_sample_dir):
     return read_table(spark, large_sample_dir, "stored_transactions")
 
 
-def area_under_curve(scored: list[tuple[bool | None, float]]) -> float:
-    frauds, cleared = (np.array([score for label, score in scored if label is verdict]) for verdict in (True, False))
-    return float((np.sign(frauds[:, None] - cleared).mean() + 1) / 2)
-
-
 def test_the_fraud_model_beats_the_flag_rule_on_later_verdicts(spark, namespace, history, large_sample_dir):
     scored = train_and_score(namespace, history, read_table(spark, large_sample_dir, "fraud_reviews"), CUTOFF)
     scores = rows_of(scored, "is_fraud", "fraud_score")
