@@ -45,7 +45,7 @@ def test_matches_its_sql(result, folders, name, tables):
 
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in CHECKED])
-def test_estimates_and_models_cope_with_poor_input(result, name, tables):
+def test_a_query_without_sql_copes_with_poor_input(result, name, tables):
     if name == "forecast_hourly_volume":
         assert result.num_rows == WEEK_HOURS
     else:
