@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.blocks import list_bounds
 
-_LOTS = 1 << 16
+_LOTS_PER_DOUBLING = 256
 _TOLERANCE = 1e-6
 _REMEMBERED_STEPS = 10
 
@@ -51,14 +51,14 @@ def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def lot(*columns: str | Column) -> Column:
-    """A repeatable random number for :func:`last_lot_within`."""
-    return F.pmod(F.xxhash64(*columns), F.lit(_LOTS))
+    """A repeatable random lot. Lots grow geometrically, so the first ones make a small sample of any table."""
+    return F.floor(F.log2(F.shiftrightunsigned(F.xxhash64(*columns), 2) + 1) * _LOTS_PER_DOUBLING)
 
 
 def last_lot_within(rows: DataFrame, budget: int) -> int:
     """The greatest ``lot`` up to which the rows' total ``size`` is within the budget, or -1."""
     totals = rows.groupBy("lot").agg(F.sum("size").alias("size")).toArrow()
-    sizes = np.bincount(totals["lot"].to_numpy(), totals["size"].to_numpy(), _LOTS)
+    sizes = np.bincount(totals["lot"].to_numpy(), totals["size"].to_numpy())
     return int(np.searchsorted(np.cumsum(sizes), budget, side="right")) - 1
 
 

@@ -110,7 +110,7 @@ class Vocabulary:
         self._spellings = pa.array([spellings.get(number, b"") for number in ids], pa.large_binary())
         # The space that the model puts before every text is taken off again if one of these pieces comes first.
         adds_space = library.normalize("a").startswith(_SPACE_MARK)
-        self._opens_with_space = np.array([adds_space and name.startswith(_SPACE_MARK) for name in names])
+        self.opens_word = np.array([adds_space and name.startswith(_SPACE_MARK) for name in names])
 
     def encode(self, texts: Sequence[bytes], add_start: bool, add_end: bool) -> pa.ListArray:
         """The ids of each text. Raises if the library encodes any of their words differently."""
@@ -157,7 +157,7 @@ class Vocabulary:
         texts = byte_strings(spelled.buffers()[2], places[bounds]).to_pylist()
         first_spelled = np.searchsorted(places, places[bounds[:-1]], side="right") - 1
         return [
-            valid_text(text[1:] if text and self._opens_with_space[ids[first]] else text)
+            valid_text(text[1:] if text and self.opens_word[ids[first]] else text)
             for text, first in zip(texts, first_spelled)
         ]
 
@@ -236,7 +236,7 @@ class Vocabulary:
         # Spaces that end a text would run into the next word of a line. Only the checks of whole texts cover them.
         has_letters = pc.not_equal(pc.ascii_ltrim(words, " "), "")
         words, encoded = words.filter(has_letters), encoded.filter(has_letters)
-        skipped, per_line = (1, _WORDS_PER_CHECK) if self._opens_with_space.any() else (0, 1)
+        skipped, per_line = (1, _WORDS_PER_CHECK) if self.opens_word.any() else (0, 1)
         grouped = lists(np.append(np.arange(0, len(words), per_line), len(words)), words)
         lines = [line[skipped:] for line in pc.binary_join(grouped, pa.scalar("", words.type)).to_pylist()]
         expected = pa.array(self.library.encode(lines, num_threads=1), encoded.type)

@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import pieces
 from tallyhouse.llm.decontamination import find_contamination
+from tallyhouse.llm.encoded_corpus import encode_corpus
+from tallyhouse.llm.language_model import score_corpus, train_language_model
+from tallyhouse.llm.licenses import scan_licenses
+from tallyhouse.llm.quality import score_quality, train_quality
 from tallyhouse.llm.simhash import near_duplicate_classes
 from tallyhouse.llm.substrings import remove_repeated_passages
 from tallyhouse.llm.tables import in_fold, read_corpus_table
+from tallyhouse.llm.top_k import quantized, top_inner_products
 from tallyhouse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
 TOXIC_FROM = 0.5
 _TOXICITY_TEST_FOLD = 0
+_LANGUAGE_MODEL_TEST_FOLD = 1
 
 
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -23,6 +29,19 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "n_removed", F.size("passages").alias("n_passages"), sources, "passages")
 
 
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 100, the ten others with the highest inner product, in 1024ths."""
+    vectors = read_corpus_table(spark, sf_dir, "embeddings").select("vec_id", quantized("embedding").alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be worth keeping, learnt from the corpus without labels."""
+    docs = _documents(spark, sf_dir)
+    scored = score_quality(docs, train_quality(docs))
+    return scored.select("doc_id", "score", (F.col("score") >= 0.5).alias("keep"), "weak_label")
+
+
 def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
     """The classifier learnt from the folder's labelled documents, less a fifth that is held out to test it."""
     labels = read_corpus_table(spark, sf_dir, "labels").where(~in_fold(_TOXICITY_TEST_FOLD))
@@ -47,12 +66,25 @@ def sentencepiece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The license notices in each document, and the license of the surest."""
+    scanned = scan_licenses(_documents(spark, sf_dir))
+    surest = F.get("licenses", 0)["license"].alias("license")
+    return scanned.select("doc_id", F.size("licenses").alias("n_licenses"), surest, "licenses")
+
+
 def simhash_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint and the first document of its class of near duplicates."""
     classes = near_duplicate_classes(_documents(spark, sf_dir))
     return classes.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log probability under a model learnt from four fifths of the corpus, beside a unigram one's."""
+    corpus = encode_corpus(_documents(spark, sf_dir), ~in_fold(_LANGUAGE_MODEL_TEST_FOLD), pieces.default_model())
+    return score_corpus(corpus, train_language_model(corpus))
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark text, and a digest of the items that they come from."""
     return find_contamination(_documents(spark, sf_dir), read_corpus_table(spark, sf_dir, "benchmark")).select(
