@@ -10,7 +10,9 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -154,12 +156,13 @@ class Vocabulary:
         ids, bounds = rows.flatten().to_numpy(), list_bounds(rows)
         spelled = self._spellings.take(ids)
         places = offsets(pc.binary_length(spelled).to_numpy())
-        texts = byte_strings(spelled.buffers()[2], places[bounds]).to_pylist()
-        first_spelled = np.searchsorted(places, places[bounds[:-1]], side="right") - 1
-        return [
-            valid_text(text[1:] if text and self.opens_word[ids[first]] else text)
-            for text, first in zip(texts, first_spelled)
-        ]
+        data, starts, ends = spelled.buffers()[2].to_pybytes(), places[bounds[:-1]], places[bounds[1:]]
+        is_spelled = starts < ends
+        starts[is_spelled] += self.opens_word[ids[np.searchsorted(places, starts[is_spelled], side="right") - 1]]
+        # A control id spells nothing, but the bytes on its two sides form no character together.
+        breaks = places[1:][np.diff(places) == 0].tolist()
+        runs = ([a, *breaks[bisect_left(breaks, a) : bisect_left(breaks, b)], b] for a, b in zip(starts, ends))
+        return ["".join(valid_text(data[start:end]) for start, end in pairwise(cuts)) for cuts in runs]
 
     def _merge_together(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Work off the agendas of all short words. Each word's place then holds its pieces, followed by -1.
