@@ -8,7 +8,6 @@ a join key, and the longer chains prune the joined candidates before the full di
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import reduce
 from itertools import accumulate, repeat
 from operator import and_, or_
@@ -16,7 +15,7 @@ from operator import and_, or_
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.blocks import annotate, attach, unused_name, utf8
@@ -87,20 +86,24 @@ def near_links(fingerprints: DataFrame, max_distance: int = 2, max_bucket: int =
     if not 0 <= max_distance <= 7:
         raise ValueError("max_distance must be from 0 to 7")
     is_crowded = F.col("count") > max(max_bucket, 4**max_distance)
-    members, keys, links = fingerprints.select("fingerprint", F.lit(0).alias("parent")), {0: 0}, []
-    while keys:
-        chains = [(parent, chain) for parent, fixed in keys.items() for chain in ring_chains(fixed, max_distance)]
-        # One row per way down the rings, whatever the data: 5, 25, 125 and so on at a distance of 2.
-        table = F.broadcast(_chain_table(fingerprints.sparkSession, chains))
-        keyed = members.join(table, "parent").selectExpr("fingerprint", "chain", "fingerprint & masks[0] AS key")
+    members, parents, links = fingerprints.select("fingerprint", F.lit(0).alias("parent")), [0], []
+    while parents:
+        # One chain per way down the rings, whatever the size of the data: 5, 25, 125 and so on at a distance of 2.
+        rings = [ring_chains(fixed, max_distance) for fixed in parents]
+        chains, starts = [chain for ring in rings for chain in ring], len(rings[0])
+        masks = _masks_by_budget(chains)
+        own_chains = F.expr(f"explode(sequence(parent * {starts}, (parent + 1) * {starts} - 1))")
+        keyed = members.select("fingerprint", own_chains.alias("chain"))
+        keyed = keyed.withColumn("key", masks[0].bitwiseAND(F.col("fingerprint")))
         sizes, measured = materialize_measuring(
             keyed.groupBy("chain", "key").count().where("count > 1"),
-            crowded=F.collect_set(F.when(is_crowded, F.col("chain"))),
+            crowded=F.sort_array(F.collect_set(F.when(is_crowded, F.col("chain")))),
         )
         placed = materialize(join_summary(keyed, sizes, ["chain", "key"]))
-        links.append(_links_in_buckets(placed.where(~is_crowded), table, max_distance))
-        members = placed.where(is_crowded).selectExpr("fingerprint", "chain AS parent")
-        keys = {number: chains[number][1][0] for number in sorted(measured["crowded"])}
+        links.append(_links_in_buckets(placed.where(~is_crowded), masks))
+        parent = F.array_position(F.lit(measured["crowded"]).cast("array<int>"), F.col("chain")).cast("int") - 1
+        members = placed.where(is_crowded).select("fingerprint", parent.alias("parent"))
+        parents = [chains[number][0] for number in measured["crowded"]]
     return reduce(DataFrame.union, links)
 
 
@@ -116,17 +119,17 @@ def ring_chains(fixed: int, max_distance: int) -> list[list[int]]:
     return chains
 
 
-def _chain_table(spark: SparkSession, chains: Iterable[tuple[int, list[int]]]) -> DataFrame:
-    parents, masks = zip(*chains)
-    signed = np.array(masks, np.uint64).view(np.int64).tolist()
-    return spark.createDataFrame(pa.table({"chain": range(len(masks)), "parent": parents, "masks": signed}))
+def _masks_by_budget(chains: list[list[int]]) -> list[Column]:
+    """For each budget, the mask of the row's ``chain``."""
+    signed = np.array(chains, np.uint64).view(np.int64)
+    return [F.expr(f"array({', '.join(f'{mask}L' for mask in masks)})[chain]") for masks in signed.T]
 
 
-def _links_in_buckets(members: DataFrame, chains: DataFrame, max_distance: int) -> DataFrame:
+def _links_in_buckets(members: DataFrame, masks: list[Column]) -> DataFrame:
+    """Test ever longer chains. The last is the whole ring, and so the full Hamming distance."""
     left, right = (members.select("chain", "key", F.col("fingerprint").alias(end)) for end in "ab")
-    budgets = [F.expr(f"bit_count((a ^ b) & masks[{budget}]) <= {budget}") for budget in range(1, max_distance)]
-    is_link = reduce(and_, [F.expr("a < b"), *budgets, F.expr("bit_count(a ^ b)") <= max_distance])
-    return left.join(chains, "chain").join(right, ["chain", "key"]).where(is_link).select("a", "b")
+    checks = (F.bit_count(F.expr("a ^ b").bitwiseAND(mask)) <= budget for budget, mask in enumerate(masks) if budget)
+    return left.join(right, ["chain", "key"]).where(reduce(and_, checks, F.expr("a < b"))).select("a", "b")
 
 
 def _with_components(firsts: DataFrame, max_distance: int) -> DataFrame:
