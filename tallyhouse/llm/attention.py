@@ -109,7 +109,7 @@ class Network:
 
 
 class Trainer:
-    """Improves a network in place: Adam for the dense layers, and RMSProp by row for the embeddings that a step uses."""
+    """Improves a network in place: Adam for the dense layers, and RMSProp by row for the embeddings in use."""
 
     def __init__(self, network: Network, rate: float):
         self._network, self._rate, self._steps = network, rate, 0

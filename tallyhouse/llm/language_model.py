@@ -174,7 +174,7 @@ def _frequency_classes(weights: np.ndarray, vocabulary: Vocabulary, count: int)
 
 
 def _learn(model: LanguageModel, shares: tuple[float, float], rate: float, rows: Iterable[dict]) -> np.ndarray:
-    """Train on a stretch of each block's training tokens. Returns the change times its pieces, and then their number."""
+    """Train on a stretch of each block's training tokens. Returns the change times its pieces, then their number."""
     network, context = Network(model.sizes, model.parameters.copy()), model.sizes.context
     trainer, pieces = Trainer(network, rate), 0
     for block in map(Block, rows):

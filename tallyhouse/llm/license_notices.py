@@ -19,11 +19,11 @@ _CREATIVE_COMMONS = (
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 )
-_BSD_CLAUSES = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-    that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice,
-    this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
-    copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
-    provided with the distribution."""
+_BSD_CLAUSES = """Redistribution and use in source and binary forms, with or without modification, are permitted
+    provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
+    notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
+    above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+    materials provided with the distribution."""
 _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
     endorse or promote products derived from this software without specific prior written permission."""
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated

@@ -57,8 +57,8 @@ def scan_licenses(
 
     ``notices`` are pairs of a license and its wording; case and punctuation don't count, and a wording shorter than a
     shingle is one shingle. A text that holds ``min_containment`` of a wording's shingles, within 1.25 times its length,
-    is missed with a chance of at most ``max_miss_rate``. No other text matches. Where similar licenses match in the same
-    place, the highest containment wins, then the longest match, then the first name.
+    is missed with a chance of at most ``max_miss_rate``. No other text matches. Where similar licenses match in the
+    same place, the highest containment wins, then the longest match, then the first name.
 
     A null or wordless text gets an empty list, and a null or wordless wording is ignored. Every row is scanned,
     repeated or not, and no rows give no rows. Nothing is shuffled.

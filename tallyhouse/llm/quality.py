@@ -107,8 +107,8 @@ def train_quality(
 ) -> QualityModel:
     """Learn from ``text`` alone. The label model sees the votes on all rows, gathered as one count per vote pattern.
 
-    The scorer is fitted on a repeatable random sample of whole texts, of at most ``max_sample_bytes`` in all. Null texts
-    are empty, and each repeated row counts. With no rows, every text scores 0.5.
+    The scorer is fitted on a repeatable random sample of whole texts, of at most ``max_sample_bytes`` in all. Null
+    texts are empty, and each repeated row counts. With no rows, every text scores 0.5.
     """
 
     def vote(texts: pa.Array) -> list:

@@ -50,9 +50,9 @@ class PassageRules:
     """What counts as a repeated passage, and how it is looked for. Lengths are in words.
 
     A passage has at least ``min_words``, of which the share ``min_identity`` equals the source. Seeds have
-    ``seed_words`` and lie at most ``seed_spacing`` apart: closer ones find more heavily edited passages, and longer ones
-    meet by chance less often. Chaining charges ``gap_cost`` per skipped word, and a gap of more than ``max_gap_edits``
-    edits ends a passage.
+    ``seed_words`` and lie at most ``seed_spacing`` apart: closer ones find more heavily edited passages, and longer
+    ones meet by chance less often. Chaining charges ``gap_cost`` per skipped word, and a gap of more than
+    ``max_gap_edits`` edits ends a passage.
     """
 
     min_words: int = 50

@@ -152,7 +152,8 @@ def _resolve(block: _QueryBlock, doubtful: DataFrame, vectors: DataFrame) -> Dat
         return [queries, np.repeat(ids.to_numpy(), np.diff(bounds)), np.concatenate(list(scores))]
 
     askers = doubtful.groupBy("vec_id").agg(F.collect_list("query").alias("askers"))
-    return map_blocks(vectors.join(askers, "vec_id").select("vector", "vec_id", "askers"), _SCORES, score_block, 1 << 17)
+    wanted = vectors.join(askers, "vec_id").select("vector", "vec_id", "askers")
+    return map_blocks(wanted, _SCORES, score_block, block_bytes=1 << 17)
 
 
 def _kth_scores(scores: DataFrame, queries: int, k: int) -> np.ndarray:

@@ -105,10 +105,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         described.groupBy(*described.columns).count(), repeated=F.count_if(F.expr("is_full AND count > 1"))
     )
     # A response counts only from the microsecond after its own date.
-    responses = captures.where("is_full AND url IS NOT NULL AND time IS NOT NULL").withColumn("since", F.col("time") + 1)
+    responses = captures.where("is_full AND url IS NOT NULL AND time IS NOT NULL")
     paired = as_of_join(
         captures.where("NOT is_full"),
-        responses.drop("is_full", "target_uri"),
+        responses.withColumn("since", F.col("time") + 1).drop("is_full", "target_uri"),
         ["url"],
         event_order=("time", "capture"),
         state_order=("since", "capture"),

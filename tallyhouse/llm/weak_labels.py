@@ -33,7 +33,7 @@ class LabelModel(NamedTuple):
 def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
     """Run expectation-maximisation until it settles, on distinct rows of votes and how many items got each.
 
-    It starts from the guess that any objection marks a bad item, which decides which of the two classes is the good one.
+    It starts from the guess that any objection marks a bad item, which decides which class is the good one.
     """
     cast = np.eye(3)[votes]
     is_good = (votes != BAD).all(axis=1).astype(float)

@@ -26,6 +26,10 @@ def split(text: str | None) -> list[bytes]:
     return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
 
 
+def places_of(run: list, sequence: list) -> list[int]:
+    return [at for at in range(len(sequence)) if run and sequence[at : at + len(run)] == run]
+
+
 @settings(database=None, deadline=None)
 @given(SYMBOLS, st.sampled_from([1, 2**29]))
 def test_suffixes_are_sorted(symbols, scale):
@@ -38,7 +42,7 @@ def test_suffixes_are_sorted(symbols, scale):
 def test_the_index_locates_every_occurrence(symbols, phrases, sample_every):
     text = [*symbols, 3]
     padded = np.array([[PADDING] * (4 - len(phrase)) + phrase for phrase in phrases], int).reshape(-1, 4)
-    expected = [(n, at) for n, phrase in enumerate(phrases) for at in range(len(text)) if text[at:][: len(phrase)] == phrase]
+    expected = [(n, at) for n, run in enumerate(phrases) for at in places_of(run, text)]
     assert sorted(zip(*FMIndex(np.array(text), sample_every).find(padded))) == expected
 
 
@@ -52,11 +56,11 @@ def test_hits_and_items_equal_brute_force(spark, limits):
     texts = [*ODD_TEXTS, *(babble(dice.randrange(60)) for _ in range(150)), prose(1, 30_000) + " two-words"]
     items = [*((n, babble(dice.randint(7, 14))) for n in range(5, 14)), (1, None), (2, "?!"), (3, "two words")]
     items += [(None, "one"), (4, "same " * 12), items[0], (99, items[0][1])]
-    windows = [(item_id, split(text)[n : n + 10]) for item_id, text in items for n in range(max(len(split(text)) - 9, 1))]
+    windows = [(item, split(text)[n : n + 10]) for item, text in items for n in range(max(len(split(text)) - 9, 1))]
 
     expected = {}
     for doc_id, words in enumerate(map(split, texts)):
-        hits = [(item, at, run) for item, run in windows if run for at in range(len(words)) if words[at : at + len(run)] == run]
+        hits = [(item, at, run) for item, run in windows for at in places_of(run, words)]
         covered = {at + step for _, at, run in hits for step in range(len(run))}
         expected[doc_id] = len(words), len(covered), sorted({str(item) for item, _, _ in hits if item is not None})
     found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, items), **limits)
@@ -65,7 +69,8 @@ def test_hits_and_items_equal_brute_force(spark, limits):
 
 def test_only_the_hit_words_are_cut_and_no_window_spans_two_documents(spark):
     texts = ["Été: what IS\nthis? Stays.", "What is this", "what is", "this", None]
-    cleaned = remove_contamination(documents(spark, enumerate(texts)).coalesce(1), benchmark(spark, [(1, "what is this")]))
+    docs = documents(spark, enumerate(texts)).coalesce(1)
+    cleaned = remove_contamination(docs, benchmark(spark, [(1, "what is this")]))
     assert by_id(cleaned, "text") == dict(enumerate(["Été: ? Stays.", "", *texts[2:]]))
 
 

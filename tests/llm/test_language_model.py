@@ -48,7 +48,8 @@ def test_gradients_equal_finite_differences():
         return -Network(sizes, parameters).log_probabilities(windows, classes).sum() / math.log(2)
 
     slopes = [(bits(point + step) - bits(point - step)) / 2e-6 for step in 1e-6 * np.eye(len(point))]
-    assert np.concatenate(Network(sizes, point).gradients(windows, classes), axis=None) == pytest.approx(slopes, abs=1e-5)
+    found = Network(sizes, point).gradients(windows, classes)
+    assert np.concatenate(found, axis=None) == pytest.approx(slopes, abs=1e-5)
 
 
 def test_overlapping_windows_score_each_piece_once_from_its_own_past_alone(corpus, model):

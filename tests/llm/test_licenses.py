@@ -26,7 +26,7 @@ def test_there_are_just_enough_bands_for_the_miss_rate(similarity, rows):
 
 
 def test_every_notice_is_found_anywhere_and_taken_for_no_similar_one(spark):
-    texts = [f"{prose(n, 7 * n)}\n# {wording.upper()} {prose(-n, n % 3 * 20)}" for n, (_, wording) in enumerate(NOTICES)]
+    texts = [f"{prose(n, 7 * n)}\n# {text.upper()} {prose(-n, n % 3 * 20)}" for n, (_, text) in enumerate(NOTICES)]
     found = by_id(scan_licenses(documents(spark, enumerate(texts))), "licenses")
     for number, (name, _) in enumerate(NOTICES):
         assert [tuple(notice.values())[:3] for notice in found[number]] == [(name, 1.0, 7 * number)]

@@ -75,7 +75,8 @@ OUTCOMES = [
     (revisit("bad date", "a", 5, TAG, warc_date="soon"), "no_original"),
 ]
 STORED = [TAG, ("Content-Length", "9"), ("Set-Cookie", "a"), ("Set-Cookie", "b"), ("Server", "s"), ("X-Hop", "old")]
-FRESH = [TAG, ("content-length", "0"), ("set-cookie", "c"), ("Connection", "close, X-Hop"), ("X-Hop", "new"), ("Age", "1")]
+OF_ONE_HOP = [("Connection", "close, X-Hop"), ("X-Hop", "new")]
+FRESH = [TAG, ("content-length", "0"), ("set-cookie", "c"), *OF_ONE_HOP, ("Age", "1")]
 
 
 @pytest.fixture(scope="module")
