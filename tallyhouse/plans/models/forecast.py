@@ -19,14 +19,18 @@ from tallyhouse.sources.tables import read_table
 WEEK_HOURS = 168
 
 
-def forecast_week(transactions: DataFrame, cutoff: datetime, history_weeks: int = 12) -> DataFrame:
+def forecast_week(transactions: DataFrame, cutoff: datetime) -> DataFrame:
     """The week from ``cutoff``, a full hour: its ``forecast`` completed transactions per hour, learned from
-    the preceding ``history_weeks``, beside the ``actual`` ones and those of ``last_week``."""
+    all that came before, beside the ``actual`` ones and those of ``last_week``."""
+    if (cutoff - datetime.min) % HOUR:
+        raise ValueError("The cutoff must be a full hour")
     counts = checkpoint(
         transactions.where(is_completed())
         .groupBy(floor_time(F.col("transaction_time"), HOUR).alias("hour_start"))
         .agg(F.count("*").alias("actual"))
     )
+    first_day = counts.agg(F.min(F.to_date("hour_start"))).first()[0] or cutoff.date()
+    history_weeks = max((cutoff.date() - first_day).days, 0) // 7 + 1
     hour_start = wall_clock(cutoff) + interval(HOUR) * F.col("id")
     hours = checkpoint(
         transactions.sparkSession.range(-history_weeks * WEEK_HOURS, WEEK_HOURS)
@@ -35,7 +39,7 @@ def forecast_week(transactions: DataFrame, cutoff: datetime, history_weeks: int
         .fillna({"actual": 0})
         .withColumns(calendar_attributes("hour_start"))
         # Days before the first transaction are no evidence of quiet days.
-        .withColumn("was_open", F.to_date("hour_start") >= counts.agg(F.min(F.to_date("hour_start"))).scalar())
+        .withColumn("was_open", F.to_date("hour_start") >= F.expr(f"DATE '{first_day}'"))
     )
     history = hours.where("week < 0 AND was_open")
 

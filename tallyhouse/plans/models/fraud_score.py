@@ -81,8 +81,8 @@ class FraudModel:
 
     @staticmethod
     def is_saved(namespace: Namespace) -> bool:
-        """Whether the schema holds a model."""
-        return namespace.has(_MODEL_TABLE)
+        """Whether the schema holds a model. A save that was interrupted leaves its table empty."""
+        return namespace.has(_MODEL_TABLE) and not namespace.read(_MODEL_TABLE).isEmpty()
 
     def save(self, namespace: Namespace) -> None:
         """Store the weights as the table ``fraud_model``, where analysts can read them too."""

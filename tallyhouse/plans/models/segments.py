@@ -27,9 +27,9 @@ FEATURES = ("log_count", "log_amount", "payment_share", "deposit_share", "intern
 # Below this a standard deviation is only floating-point noise in a constant feature.
 _NO_SPREAD = 1e-12
 _CLUSTERS_PER_SEGMENT = 8
-# Refining ends once no centre moves by this many standard deviations, or after this many passes.
+# Clustering ends once no centre moves by this many standard deviations. Every pass lowers the error, so it does end.
 _SETTLED = 0.01
-_MAX_PASSES = 20
+_UNLIMITED_PASSES = 2**31 - 1
 
 
 def behaviour_features(transactions: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ class _Cluster(NamedTuple):
 
 def _small_clusters(users: DataFrame, point: list[Column], count: int) -> list[_Cluster]:
     vectors = users.select(array_to_vector(F.array(*point)).alias("features"))
-    model = KMeans(k=count, maxIter=3, seed=0).fit(vectors)
+    model = KMeans(k=count, maxIter=_UNLIMITED_PASSES, tol=_SETTLED, seed=0).fit(vectors)
     return [_Cluster(size, centre) for size, centre in zip(model.summary.clusterSizes, model.clusterCenters()) if size]
 
 
@@ -82,12 +82,11 @@ def _merge_closest(clusters: list[_Cluster], count: int) -> np.ndarray:
 
 def _refine(users: DataFrame, point: list[Column], centres: np.ndarray) -> np.ndarray:
     """Move each centre to the mean of its users until they settle. Spark's own k-means takes no starting centres."""
-    for _ in range(_MAX_PASSES):
+    while True:
         means = dict(users.groupBy(_nearest(point, centres)).agg(F.array(*map(F.avg, point))).collect())
         before, centres = centres, np.array([means.get(number, centre) for number, centre in enumerate(centres)])
         if np.abs(centres - before).max() < _SETTLED:
-            break
-    return centres
+            return centres
 
 
 def _nearest(point: list[Column], centres: np.ndarray) -> Column:

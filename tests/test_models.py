@@ -15,7 +15,7 @@ from tallyhouse.plans.models import segments
 from tallyhouse.plans.models.anomalies import FACETS, score_anomalies
 from tallyhouse.plans.models.categories import fill_categories, predict_categories
 from tallyhouse.plans.models.forecast import forecast_week
-from tallyhouse.plans.models.fraud_score import train_and_score
+from tallyhouse.plans.models.fraud_score import FraudModel, train_and_score
 from tallyhouse.plans.models.habits import with_signals
 from tallyhouse.schemas import CATEGORIES
 from tallyhouse.sources.catalog import Namespace
@@ -111,6 +111,23 @@ def test_the_forecast_beats_last_week_without_seeing_the_week_itself(history):
     assert_same_table(blind.drop("actual"), forecast.drop("actual"))
 
 
+def test_the_forecast_learns_from_the_oldest_rows_too(history):
+    recent = history.where(F.col("transaction_time") >= wall_clock(at("2024-11-20")))
+    whole, partial = (rows_of(forecast_week(rows, FORECAST_CUTOFF), "forecast") for rows in (history, recent))
+    assert not np.allclose(whole, partial)
+
+
+def test_a_forecast_from_within_an_hour_is_refused(history):
+    with pytest.raises(ValueError, match="full hour"):
+        forecast_week(history, FORECAST_CUTOFF + timedelta(minutes=30))
+
+
+def test_a_model_whose_save_was_interrupted_does_not_count_as_saved(spark, namespace):
+    with pytest.raises(Exception, match="made-up crash"):
+        namespace.save("fraud_model", spark.sql("SELECT double(raise_error('made-up crash')) AS weight"))
+    assert namespace.has("fraud_model") and not FraudModel.is_saved(namespace)
+
+
 def test_a_steady_rhythm_is_forecast_exactly_and_no_history_as_zero(spark):
     def traffic(hour) -> int:
         return (1 if hour.weekday() > 4 else 2) * (hour.hour // 8)
@@ -129,7 +146,7 @@ def test_segments_are_tight_and_each_user_is_nearest_their_own(history):
     labels, points = table[:, 0].astype(int), table[:, 1:] / table[:, 1:].std(axis=0)
     means = np.array([points[labels == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
-    assert (distances.argmin(axis=1) == labels).mean() > 0.97
+    assert (distances.argmin(axis=1) == labels).mean() > 0.99
     assert ((points - means[labels]) ** 2).sum() < 0.5 * ((points - points.mean(axis=0)) ** 2).sum()
     assert rows_of(segments.describe_segments(users), "segment", "users") == sorted(Counter(labels).items())
 
