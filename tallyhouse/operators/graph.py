@@ -6,19 +6,15 @@ is only a hot join key. Every pass is written to shared storage, where a lost ex
 
 from __future__ import annotations
 
-from collections import defaultdict
 from functools import reduce
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.scratch import materialize, materialize_measuring
 
-_HOPS_BETWEEN_SPLITS = 16
 _ITERATIONS_PER_QUERY = 10
 
 
@@ -58,74 +54,28 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def nearest_sources(links: DataFrame, sources: DataFrame, max_links_per_task: int = 1_000_000) -> DataFrame:
+def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Breadth-first search from all ``sources`` at once, where nodes that share a hub are neighbours.
 
     ``links`` holds distinct ``node, hub`` pairs and ``sources`` distinct nodes. Returns each reachable
     ``node`` with its ``hops`` and the least ``source`` at that distance.
 
-    Each hop costs a pass over the links, which a long, thin chain would repeat for a handful of nodes. So a deep
-    search stops now and then to split what it has not reached into components. Those of at most
-    ``max_links_per_task`` links are each finished in one task, and the others go on hop by hop.
+    Each hop is one pass. A hub hands all its nodes on at once, so its links then leave and later passes shrink.
     """
     shared_hubs = links.groupBy("hub").count().where("count > 1").select("hub")
     links = materialize(join_summary(links, shared_hubs, ["hub"]))
     levels = [materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))]
-    finished = []
-    for hops in count(1):
-        if hops % _HOPS_BETWEEN_SPLITS == 0:
-            remaining = _remaining_components(links, levels)
-            is_small = F.col("links") <= max_links_per_task
-            finished.append(_search_each_component(remaining.where(is_small), levels[0].schema))
-            links = remaining.where(~is_small).select("node", "hub")
-        level, measured = materialize_measuring(_next_level(links, levels, hops), nodes=F.count("*"))
-        if not measured["nodes"]:
-            break
-        levels.append(level)
-    return reduce(DataFrame.union, levels + finished)
-
-
-def _next_level(links: DataFrame, levels: list[DataFrame], hops: int) -> DataFrame:
     least_source = F.min("source").alias("source")
-    hubs = join_summary(links, levels[-1], ["node"]).groupBy("hub").agg(least_source)
-    neighbours = join_summary(links, hubs, ["hub"]).groupBy("node").agg(least_source)
-    # In an undirected graph, a neighbour that was reached before lies in one of the last two levels.
-    reached = neighbours.join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti")
-    return reached.select("node", F.lit(hops).alias("hops"), "source")
-
-
-def _remaining_components(links: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The links that the last level can still reach, each with its ``component`` and that one's number of ``links``.
-
-    Nodes of the last level come with their ``hops`` and ``source``.
-    """
-    remaining = materialize(links.join(reduce(DataFrame.union, levels[:-1]), "node", "left_anti"))
-    owners = remaining.groupBy("hub").agg(F.min("node").alias("b"))
-    components = connected_components(join_summary(remaining, owners, ["hub"]).selectExpr("node AS a", "b"))
-    placed = materialize(join_summary(remaining, components.join(levels[-1], "node", "left"), ["node"]))
-    sizes = placed.groupBy("component").agg(F.count("*").alias("links"), F.count("hops").alias("entries"))
-    return materialize(join_summary(placed, sizes.where("entries > 0"), ["component"]))
-
-
-def _search_each_component(links: DataFrame, schema: StructType) -> DataFrame:
-    def search(component: pd.DataFrame) -> pd.DataFrame:
-        hubs_of, nodes_of = defaultdict(list), defaultdict(set)
-        for node, hub in zip(component["node"], component["hub"]):
-            hubs_of[node].append(hub)
-            nodes_of[hub].add(node)
-        entries = component[component["hops"] >= 0].drop_duplicates("node").sort_values("source")
-        # The queue stays in order of distance and then source, so the first visit to a node is the right one.
-        queue, seen = list(zip(entries["node"], entries["hops"], entries["source"])), set(entries["node"])
-        for node, hops, source in queue:
-            for hub in hubs_of[node]:
-                unseen = nodes_of.pop(hub, set()) - seen
-                seen |= unseen
-                queue.extend((other, hops + 1, source) for other in unseen)
-        return pd.DataFrame(queue[len(entries) :], columns=["node", "hops", "source"])
-
-    # A null would turn its column into floating point, which cannot hold every 64-bit id.
-    filled = links.withColumns({"hops": F.coalesce("hops", F.lit(-1)), "source": F.coalesce("source", "node")})
-    return filled.groupBy("component").applyInPandas(search, schema)
+    for hops in count(1):
+        hubs = join_summary(links, levels[-1], ["node"]).groupBy("hub").agg(least_source)
+        # Nodes of earlier levels have no links left.
+        onward = join_summary(links, levels[-1].select("node"), ["node"], "left_anti")
+        onward, measured = materialize_measuring(join_summary(onward, hubs, ["hub"], "left"), reached=F.count("source"))
+        if not measured["reached"]:
+            return reduce(DataFrame.union, levels)
+        level = onward.where("source IS NOT NULL").groupBy("node").agg(F.lit(hops).alias("hops"), least_source)
+        levels.append(materialize(level))
+        links = onward.where("source IS NULL").drop("source")
 
 
 def personalized_pagerank(links: DataFrame, sources: DataFrame, damping: float, iterations: int) -> DataFrame:

@@ -24,17 +24,20 @@ def confirmed_fraud_users(transactions: DataFrame, reviews: DataFrame) -> DataFr
 def group_by_shared_devices(uses: DataFrame) -> DataFrame:
     """Each user of the ``user_id, device_id`` rows with the group that chains of shared devices put them in."""
     uses = materialize(uses.where("user_id IS NOT NULL").select("user_id", "device_id").distinct())
-    # A device is represented by its least user, who is linked to all its others.
-    devices = materialize(uses.where("device_id <> ''").groupBy("device_id").agg(F.min("user_id").alias("owner")))
-    edges = join_summary(uses, devices, ["device_id"]).selectExpr("user_id AS a", "owner AS b")
-    components = connected_components(edges).withColumnRenamed("node", "user_id")
+    # A device is represented by its least user, who is linked to all its others. Most devices have no others.
+    devices = (
+        uses.where("device_id <> ''")
+        .groupBy("device_id")
+        .agg(F.min("user_id").alias("owner"), F.count("*").alias("users"))
+    )
+    edges = join_summary(uses, devices.where("users > 1"), ["device_id"]).selectExpr("user_id AS a", "owner AS b")
+    components = connected_components(edges).selectExpr("node AS user_id", "0 AS devices", "component")
 
-    owned = uses.selectExpr("user_id", "0 AS devices").union(devices.selectExpr("owner", "1"))
+    everyone = components.union(uses.selectExpr("user_id", "0", "NULL")).union(devices.selectExpr("owner", "1", "NULL"))
     members = materialize(
-        owned.groupBy("user_id")
-        .agg(F.sum("devices").alias("devices"))
-        .join(components, "user_id", "left")
-        .withColumn("component", F.coalesce("component", "user_id"))
+        everyone.groupBy("user_id").agg(
+            F.sum("devices").alias("devices"), F.coalesce(F.max("component"), "user_id").alias("component")
+        )
     )
     groups = members.groupBy("component").agg(
         F.min("user_id").alias("group_id"),

@@ -53,7 +53,7 @@ def chain_of(first: int, last: int) -> list[tuple[int, str]]:
     return [(node + end, f"c{node}") for node in range(first, last) for end in (0, 1)]
 
 
-def assert_finds_nearest_sources(spark, links: list[tuple[int, str]], sources: list[int], **options) -> None:
+def assert_finds_nearest_sources(spark, links: list[tuple[int, str]], sources: list[int]) -> None:
     neighbours, expected = neighbours_of(links), {}
     for source in sources:
         for node, steps in distances_from(source, neighbours).items():
@@ -61,9 +61,7 @@ def assert_finds_nearest_sources(spark, links: list[tuple[int, str]], sources: l
                 expected[node] = min(expected.get(node, (steps, source)), (steps // 2, source))
 
     found = nearest_sources(
-        spark.createDataFrame(links, "node long, hub string"),
-        spark.createDataFrame(zip(sources), "node long"),
-        **options,
+        spark.createDataFrame(links, "node long, hub string"), spark.createDataFrame(zip(sources), "node long")
     )
     assert rows_of(found) == [(node, *expected[node]) for node in sorted(expected)]
 
@@ -72,12 +70,10 @@ def test_nearest_sources_break_ties_towards_the_least(spark):
     assert_finds_nearest_sources(spark, random_links() + chain_of(100, 108), [3, 41, 77, 100, 108, 999])
 
 
-def test_a_deep_search_finishes_both_its_small_and_its_large_components(spark):
-    small = chain_of(2**62 + 1, 2**62 + 601)
-    large = chain_of(0, 16) + [(node, "popular") for node in range(16, 1_500)]
-    unreachable, nearly_done = chain_of(-50, -20), chain_of(-200, -169)
-    sources = [2**62 + 1, 2**62 + 601, 0, -200, -169]
-    assert_finds_nearest_sources(spark, small + large + unreachable + nearly_done, sources, max_links_per_task=1_300)
+def test_a_search_follows_a_chain_of_forty_hops_into_a_crowd(spark):
+    long, unreachable = chain_of(2**62, 2**62 + 40), chain_of(-50, -20)
+    crowd = chain_of(0, 16) + [(node, "popular") for node in range(16, 1_500)]
+    assert_finds_nearest_sources(spark, long + crowd + unreachable + chain_of(-200, -169), [2**62, 0, -200, -169])
 
 
 def test_pagerank_equals_plain_power_iteration(spark):
