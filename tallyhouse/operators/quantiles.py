@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import later_sum, running_sum, with_running
+from tallyhouse.scratch import materialize
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -20,7 +21,7 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     ``occurrences`` counts the rows that have the value, ``at_most`` those that don't exceed it and
     ``above`` the rest of the group.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("occurrences"))
+    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("occurrences")))
     occurrences = F.col("occurrences")
     return with_running(counts, keys, [value], at_most=running_sum(occurrences), above=later_sum(occurrences))
 

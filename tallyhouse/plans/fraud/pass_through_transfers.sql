@@ -1,11 +1,9 @@
-WITH moved AS (SELECT * FROM stored_transactions WHERE status = 'COMPLETED' AND amount > 0),
-deposits AS (
-    SELECT * FROM moved WHERE transaction_type = 'DEPOSIT'
-    QUALIFY row_number() OVER (PARTITION BY user_id, currency, transaction_time ORDER BY transaction_id DESC) = 1
-)
-SELECT o.transaction_id, o.user_id, o.currency, o.amount, d.transaction_id AS deposit_id, d.amount AS deposit_amount,
-       (epoch_us(o.transaction_time) - epoch_us(d.transaction_time)) / 1e6 AS seconds_after
-FROM moved o
-ASOF JOIN deposits d ON o.user_id = d.user_id AND o.currency = d.currency AND o.transaction_time >= d.transaction_time
-WHERE o.transaction_type IN ('WITHDRAWAL', 'TRANSFER', 'INTERNATIONAL')
-  AND seconds_after <= 86400 AND o.amount BETWEEN 0.9 * d.amount AND d.amount
+WITH moved AS (SELECT * FROM stored_transactions WHERE status = 'COMPLETED' AND amount > 0)
+SELECT d.transaction_id AS deposit_id, d.user_id, d.currency, d.transaction_time AS deposit_time,
+       d.amount AS deposit_amount, count(*) AS outflows, sum(o.amount)::DECIMAL(29, 4) AS outflow_amount
+FROM moved d
+JOIN moved o ON o.user_id = d.user_id AND o.currency = d.currency
+            AND o.transaction_time BETWEEN d.transaction_time AND d.transaction_time + INTERVAL 24 HOURS
+WHERE d.transaction_type = 'DEPOSIT' AND o.transaction_type IN ('WITHDRAWAL', 'TRANSFER', 'INTERNATIONAL')
+GROUP BY ALL
+HAVING sum(o.amount) >= 0.9 * d.amount

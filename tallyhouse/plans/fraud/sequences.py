@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.geo import distance_km, has_real_position
 from tallyhouse.functions.rules import is_completed, is_outflow
-from tallyhouse.functions.times import MICROSECOND, interval, seconds_between
-from tallyhouse.operators.joins import as_of_join, join_summary
-from tallyhouse.operators.ordered import earlier_sum, previous, running_sum, with_running
+from tallyhouse.functions.times import interval, seconds_between
+from tallyhouse.operators.joins import join_summary
+from tallyhouse.operators.ordered import earlier_sum, previous, with_running
 from tallyhouse.operators.sessions import session_slots, slot_of
+from tallyhouse.operators.spans import span_totals
 from tallyhouse.registry import query
 from tallyhouse.schemas import TOTAL, TRANSACTION_ORDER
 from tallyhouse.scratch import materialize
@@ -23,35 +24,21 @@ from tallyhouse.sources.tables import read_table
 def find_bursts(
     transactions: DataFrame, window: timedelta = timedelta(minutes=10), min_count: int = 5
 ) -> DataFrame:
-    """Transactions with at least ``min_count`` of the user's in the ``window`` up to them, ends included.
-
-    Each transaction enters a running total at its own time and leaves it just after the window has passed.
-    That costs the same however full a window gets, whereas a sliding frame re-adds the window for each row.
-    """
-    moment = ["user_id", "transaction_time"]
-    enter_and_leave = "stack(2, transaction_time, 1, expiry, -1) AS (transaction_time, sign)"
-    steps = (
-        transactions.withColumn("expiry", F.col("transaction_time") + interval(window + MICROSECOND))
-        .selectExpr("user_id", "status", "amount", enter_and_leave)
-        .groupBy(*moment)
-        .agg(
-            F.sum("sign").alias("transactions"),
-            F.expr("sum(if(status = 'FAILED', sign, 0))").alias("failed"),
-            F.expr("sum(if(sign > 0, amount, -amount))").alias("amount"),
-        )
-    )
-    windows = with_running(
-        steps,
+    """Transactions with at least ``min_count`` of the user's in the ``window`` up to them, ends included."""
+    windows = span_totals(
+        transactions,
         ["user_id"],
-        ["transaction_time"],
-        window_count=running_sum(F.col("transactions")),
-        window_failed=running_sum(F.col("failed")),
-        window_amount=running_sum(F.col("amount")),
+        TRANSACTION_ORDER,
+        F.struct("transaction_id"),
+        before=window,
+        window_count=F.lit(1),
+        window_failed=F.expr("int(status = 'FAILED')"),
+        window_amount=F.col("amount"),
     )
-    bursts = windows.where(F.col("window_count") >= min_count).select(
-        *moment, "window_count", "window_failed", F.col("window_amount").cast(TOTAL)
+    return windows.where(F.col("window_count") >= min_count).select(
+        *("transaction_id", "user_id", "transaction_time", "window_count", "window_failed"),
+        F.col("window_amount").cast(TOTAL),
     )
-    return join_summary(transactions.select("transaction_id", *moment), bursts, moment)
 
 
 def find_duplicate_charges(transactions: DataFrame, gap: timedelta = timedelta(seconds=60)) -> DataFrame:
@@ -128,25 +115,29 @@ def find_reactivations(transactions: DataFrame, silence: timedelta = timedelta(d
 def find_pass_throughs(
     transactions: DataFrame, within: timedelta = timedelta(hours=24), min_share: Decimal = Decimal("0.9")
 ) -> DataFrame:
-    """Completed outflows that take from ``min_share`` to all of the account's latest deposit, soon after it."""
-    account = ["user_id", "currency"]
-    moved = transactions.where(is_completed() & (F.col("amount") > 0))
-    outflows, deposits = (
-        moved.where(kind).select(*account, *TRANSACTION_ORDER, "amount")
-        for kind in (is_outflow(), F.col("transaction_type") == "DEPOSIT")
+    """Deposits after which at least ``min_share`` of their amount leaves the account, in one go or in parts.
+
+    Only completed, positive amounts in the deposit's currency count, from its own time until ``within`` later.
+    """
+    is_deposit = F.col("transaction_type") == "DEPOSIT"
+    followed = span_totals(
+        transactions.where(is_completed() & (F.col("amount") > 0) & (is_deposit | is_outflow())),
+        ["user_id", "currency"],
+        TRANSACTION_ORDER,
+        F.when(is_deposit, F.struct("transaction_id", "amount")),
+        after=within,
+        outflows=F.when(is_outflow(), 1),
+        outflow_amount=F.when(is_outflow(), F.col("amount")),
     )
-    funded = as_of_join(
-        outflows, deposits, account, event_order=TRANSACTION_ORDER, state_order=TRANSACTION_ORDER, name="deposit"
-    ).select(
-        "transaction_id",
-        *account,
-        "amount",
-        F.col("deposit.transaction_id").alias("deposit_id"),
-        F.col("deposit.amount").alias("deposit_amount"),
-        seconds_between(F.col("deposit.transaction_time"), F.col("transaction_time")).alias("seconds_after"),
+    return followed.where(F.col("outflow_amount") >= F.col("amount") * min_share).select(
+        F.col("transaction_id").alias("deposit_id"),
+        "user_id",
+        "currency",
+        F.col("transaction_time").alias("deposit_time"),
+        F.col("amount").alias("deposit_amount"),
+        "outflows",
+        F.col("outflow_amount").cast(TOTAL),
     )
-    drains = F.col("amount").between(F.col("deposit_amount") * min_share, F.col("deposit_amount"))
-    return funded.where(drains & (F.col("seconds_after") <= within.total_seconds()))
 
 
 @query
