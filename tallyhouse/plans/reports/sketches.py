@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import is_completed, reporting_category
 from tallyhouse.functions.times import each_period, period_start
+from tallyhouse.operators.joins import join_summary
 from tallyhouse.registry import query
-from tallyhouse.schemas import AMOUNT, TOTAL
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.catalog import Namespace
 from tallyhouse.sources.tables import read_table
 
@@ -20,6 +22,8 @@ SKETCH_BITS = 14
 PERCENTILE_ACCURACY = 10_000
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 HEAVY_HITTER_FIELDS = ("user_id", "merchant_id", "device_id", "ip_address")
+_COUNTERS_PER_CANDIDATE = 8
+_MERGERS = 512
 
 
 def daily_user_sketches(transactions: DataFrame) -> DataFrame:
@@ -44,29 +48,60 @@ def estimate_users(sketches: DataFrame, levels: Sequence[str] = ("day", "week",
 
 
 def amount_percentiles(transactions: DataFrame) -> DataFrame:
-    """Typical and extreme amounts per month, currency and type, over all statuses."""
-    # The sketch works in doubles, which can round a very large amount past its type or its group's range.
-    estimates = F.percentile_approx(F.col("amount").cast(TOTAL), list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    return transactions.groupBy(
-        period_start("transaction_time", "month").alias("month_start"), "currency", "transaction_type"
-    ).agg(
-        F.count("*").alias("num_transactions"),
-        *(
-            F.least(F.greatest(estimates[index], F.min("amount")), F.max("amount")).cast(AMOUNT).alias(name)
-            for index, name in enumerate(PERCENTILES)
-        ),
+    """Typical and extreme amounts per month, currency and type, over all statuses. Each is a real amount.
+
+    The sketch works in doubles, of which one can stand for over a thousand large amounts. So a second pass counts those
+    amounts singly and all others in between, and takes the one whose rank is nearest.
+    """
+    group = ["month_start", "currency", "transaction_type"]
+    amounts = transactions.select(period_start("transaction_time", "month").alias("month_start"), *group[1:], "amount")
+    rough = F.col("amount").cast("double")
+    sketch = F.percentile_approx(rough, list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+    estimates = amounts.groupBy(*group).agg(*(sketch[index].alias(name) for index, name in enumerate(PERCENTILES)))
+    cells = (
+        join_summary(amounts, materialize(estimates), group)
+        .groupBy(
+            *group,
+            *PERCENTILES,
+            sum((rough > F.col(name)).cast("int") for name in PERCENTILES).alias("estimates_below"),
+            F.when(rough.isin(*map(F.col, PERCENTILES)), F.col("amount")).alias("amount"),
+        )
+        .count()
+        .withColumns(
+            {
+                "at_most": F.sum("count").over(Window.partitionBy(*group).orderBy("estimates_below", "amount")),
+                "num_transactions": F.sum("count").over(Window.partitionBy(*group)),
+            }
+        )
     )
 
+    def nearest(name: str, share: float) -> Column:
+        candidate = F.when(rough == F.col(name), F.col("amount"))
+        is_high_enough = F.col("at_most") >= share * F.col("num_transactions")
+        return F.coalesce(F.min(F.when(is_high_enough, candidate)), F.max(candidate)).alias(name)
+
+    return cells.groupBy(*group, "num_transactions").agg(*(nearest(*entry) for entry in PERCENTILES.items()))
+
+
+def frequent_candidates(rows: DataFrame, fields: Sequence[str], share: float) -> DataFrame:
+    """One row with, per field, at most ``2 / share`` values, among them all that fill that share of its non-null rows.
+
+    Every input split keeps a Misra-Gries summary. They are merged in two stages, so that no task reads them all.
+    """
+    count = math.ceil(2 / share)
+    tracked = _COUNTERS_PER_CANDIDATE * count
+    summaries = (f"approx_top_k_accumulate({f}, {tracked}) FILTER (WHERE {f} IS NOT NULL) AS {f}" for f in fields)
+    merged = (f"approx_top_k_estimate(approx_top_k_combine({f}, {tracked}), {count}).item AS {f}" for f in fields)
+    by_merger = rows.select(*fields, (F.spark_partition_id() % _MERGERS).alias("merger")).groupBy("merger")
+    return by_merger.agg(*map(F.expr, summaries)).selectExpr(*merged)
+
 
 def heavy_hitters(rows: DataFrame, fields: Sequence[str], share: float = 0.004) -> DataFrame:
     """The values that fill at least ``share`` of a field's non-null rows, with their counts.
 
-    A first pass keeps a Misra-Gries summary per field: ``2 / share`` candidates at most, among them every
-    heavy value. A second pass counts just those, so the many light values are never shuffled.
+    A second pass counts just the :func:`frequent_candidates`, so the many light values are never shuffled.
     """
-    # One summary per core rather than per input split keeps the final merge small.
-    per_core = rows.select(*fields).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    candidates = per_core.freqItems(list(fields), share / 2).first()
+    candidates = frequent_candidates(rows, fields, share).first()
     observations = [
         F.struct(
             F.lit(field).alias("field"),
