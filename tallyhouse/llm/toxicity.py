@@ -22,6 +22,8 @@ from tallyhouse.scratch import materialize, materialize_measuring
 _HASH_BITS = 22
 _CHARACTERS_AT_ONCE = 1 << 18
 _PRIOR = 0.1
+# Common n-grams lean slightly one way with great certainty, and would only fill the rows.
+_MIN_RATIO = 1.0
 
 
 class NgramFeatures(NamedTuple):
@@ -32,12 +34,18 @@ class NgramFeatures(NamedTuple):
     ratios: np.ndarray
 
     def of(self, texts: Sequence[bytes]) -> SparseRows:
-        """One row per text, holding the ratio of each known n-gram that occurs in it."""
-        is_known = np.zeros(1 << _HASH_BITS, bool)
-        is_known[self.hashes] = True
-        found = [_distinct(part[is_known[part]] for part in _ngrams(text, self.lengths)) for text in texts]
-        columns = np.searchsorted(self.hashes, np.concatenate(found))
-        return SparseRows(offsets([len(row) for row in found]), columns, self.ratios[columns])
+        """One row per text: for each known n-gram in it, the ratio times one plus the log of its occurrences."""
+        column_of = np.full(1 << _HASH_BITS, -1, np.int32)
+        column_of[self.hashes] = np.arange(len(self.hashes))
+        is_known, width = column_of >= 0, max(len(self.hashes), 1)
+        found = [
+            column_of[part[is_known[part]]] + np.int64(row * width)
+            for row, text in enumerate(texts)
+            for part in _ngrams(text, self.lengths)
+        ]
+        cells, counts = np.unique(np.concatenate(found), return_counts=True)
+        bounds, columns = np.searchsorted(cells, np.arange(len(texts) + 1) * width), cells % width
+        return SparseRows(bounds, columns, self.ratios[columns] * (1 + np.log(counts, dtype=np.float32)))
 
 
 class ToxicityModel(NamedTuple):
@@ -52,8 +60,8 @@ def train_toxicity(
     labels: DataFrame,
     ngram_lengths: range = range(3, 6),
     max_features: int = 1 << 15,
-    min_evidence: float = 15.0,
-    penalty: float = 10.0,
+    min_evidence: float = 10.0,
+    penalty: float = 3.0,
     max_examples: int = 200_000,
     max_entries: int = 5_000_000,
 ) -> ToxicityModel:
@@ -114,7 +122,8 @@ def _choose_features(examples: DataFrame, lengths: range, max_features: int, min
     evidence = 2 * sum(F.col(name) * F.log(F.greatest(name, F.lit(1)) / occurrences / shares[name]) for name in shares)
     # The two pseudo-counts are shared out like the real ones, so that a rare n-gram leans to neither class.
     ratio = F.log((F.col("toxic") / shares["toxic"] + 2) / (F.col("clean") / shares["clean"] + 2))
-    chosen = counts.where(evidence >= min_evidence).orderBy(evidence.desc(), "ngram").limit(max_features)
+    is_telling = (evidence >= min_evidence) & (F.abs(ratio) >= _MIN_RATIO)
+    chosen = counts.where(is_telling).orderBy(evidence.desc(), "ngram").limit(max_features)
     table = chosen.select("ngram", ratio.cast("float").alias("ratio")).toArrow().sort_by("ngram")
     return NgramFeatures(lengths, table["ngram"].to_numpy().astype(np.uint32), table["ratio"].to_numpy())
 
@@ -129,7 +138,7 @@ def _ngrams(text: bytes, lengths: range) -> Iterator[np.ndarray]:
         for length in range(1, lengths[-1] + 1):
             rolling = (rolling[:-1] + points[length - 1 :]) * SPREAD
             if length in lengths:
-                found.append(rolling >> (64 - _HASH_BITS))
+                found.append(rolling[:_CHARACTERS_AT_ONCE] >> (64 - _HASH_BITS))
         yield np.concatenate(found).view(np.int64)
 
 
