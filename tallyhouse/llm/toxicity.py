@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.blocks import annotate, lists, offsets, utf8
+from tallyhouse.llm.blocks import annotate, lists, utf8
 from tallyhouse.llm.linear import LinearModel, SparseRows, collect_examples, fit_logistic, last_lot_within, lot
 from tallyhouse.llm.words import BY_PUNCTUATION, SPREAD
 from tallyhouse.scratch import materialize, materialize_measuring
