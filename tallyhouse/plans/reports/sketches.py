@@ -13,7 +13,7 @@ from tallyhouse.functions.times import each_period, period_start
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.registry import query
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.catalog import Namespace
+from tallyhouse.sources.catalog import Namespace, sql_text
 from tallyhouse.sources.tables import read_table
 
 # 2**14 HyperLogLog registers: at most 16 kB per sketch, for a standard error of 0.8%.
@@ -84,16 +84,22 @@ def amount_percentiles(transactions: DataFrame) -> DataFrame:
 
 
 def frequent_candidates(rows: DataFrame, fields: Sequence[str], share: float) -> DataFrame:
-    """One row with, per field, at most ``2 / share`` values, among them all that fill that share of its non-null rows.
+    """Per ``field`` at most ``3 / share`` values as text, among them all that fill that share of its non-null rows.
 
     Every input split keeps a Misra-Gries summary. They are merged in two stages, so that no task reads them all.
+    A value that a first-stage merger doesn't pass on has under a third of the share there, so a heavy one keeps enough.
     """
-    count = math.ceil(2 / share)
-    tracked = _COUNTERS_PER_CANDIDATE * count
-    summaries = (f"approx_top_k_accumulate({f}, {tracked}) FILTER (WHERE {f} IS NOT NULL) AS {f}" for f in fields)
-    merged = (f"approx_top_k_estimate(approx_top_k_combine({f}, {tracked}), {count}).item AS {f}" for f in fields)
+    count = math.ceil(3 / share)
+    summaries = ", ".join(
+        f"'{name}', approx_top_k(string({name}), {count}, {_COUNTERS_PER_CANDIDATE * count})"
+        f" FILTER (WHERE {name} IS NOT NULL)"
+        for name in fields
+    )
     by_merger = rows.select(*fields, (F.spark_partition_id() % _MERGERS).alias("merger")).groupBy("merger")
-    return by_merger.agg(*map(F.expr, summaries)).selectExpr(*merged)
+    passed_on = by_merger.agg(F.explode(F.expr(f"map({summaries})")).alias("field", "top"))
+    totals = passed_on.select("field", F.inline("top")).groupBy("field", "item").agg(F.sum("count").alias("count"))
+    commonest = F.slice(F.sort_array(F.collect_list(F.struct("count", "item")), asc=False), 1, count)
+    return totals.groupBy("field").agg(commonest["item"].alias("values"))
 
 
 def heavy_hitters(rows: DataFrame, fields: Sequence[str], share: float = 0.004) -> DataFrame:
@@ -101,17 +107,15 @@ def heavy_hitters(rows: DataFrame, fields: Sequence[str], share: float = 0.004)
 
     A second pass counts just the :func:`frequent_candidates`, so the many light values are never shuffled.
     """
-    candidates = frequent_candidates(rows, fields, share).first()
-    observations = [
-        F.struct(
-            F.lit(field).alias("field"),
-            F.when(F.col(field).isin(values), F.col(field).cast("string")).alias("field_value"),
-            F.isnotnull(field).alias("is_present"),
-        )
-        for field, values in zip(fields, candidates)
-    ]
+    candidates = dict(frequent_candidates(rows, fields, share).collect())
+
+    def observe(field: str) -> Column:
+        listed = ", ".join(["NULL", *map(sql_text, candidates.get(field, []))])
+        value = F.expr(f"if(string({field}) IN ({listed}), string({field}), NULL)")
+        return F.struct(F.lit(field).alias("field"), value.alias("field_value"), F.isnotnull(field).alias("is_present"))
+
     counts = (
-        rows.select(F.inline(F.array(*observations)))
+        rows.select(F.inline(F.array(*map(observe, fields))))
         .groupBy("field", "field_value")
         .agg(F.count_if("is_present").alias("approx_count"))
         .withColumn("field_rows", F.sum("approx_count").over(Window.partitionBy("field")))
