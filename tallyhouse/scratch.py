@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -18,13 +17,15 @@ _scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch_scope", default
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. A local session without one gets a folder in its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not is_on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tallyhouse-")
+        fallback = NewFolder(spark, spark.conf.get("spark.sql.warehouse.dir"), "scratch")
+        fallback.remove_on_exit()
+        folder = fallback.path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -60,13 +60,20 @@ def as_if_large(configure):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def samples_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def sample_dir(samples_root) -> str:
+    return os.path.join(samples_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(samples_root) -> str:
+    return os.path.join(samples_root, "sf0.1")
 
 
 @pytest.fixture(scope="session")
