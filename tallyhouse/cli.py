@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import secrets
 from argparse import Namespace as Arguments
@@ -11,18 +12,22 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.arrivals import MESSAGES
 from tallyhouse.plans.ingest.activities import load_activities
+from tallyhouse.plans.ingest.backlog import load_capped
 from tallyhouse.plans.ingest.hourly import load_hours
 from tallyhouse.plans.ingest.refresh import refresh
-from tallyhouse.plans.ingest.transactions import load_in_batches
+from tallyhouse.plans.ingest.repairs import replay_repairs
 from tallyhouse.plans.reports.views import publish_views
-from tallyhouse.plans.warehouse.export import export_warehouse, upsert_into_database
+from tallyhouse.plans.warehouse.erasure import closed_accounts, erase_users, personal_tables
+from tallyhouse.plans.warehouse.export import export_star, upsert_into_database
 from tallyhouse.registry import all_queries
 from tallyhouse.schemas import MESSAGE
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, fixed_partitions
 from tallyhouse.settings import Settings
+from tallyhouse.sources.dumps import read_dump, write_dump
 from tallyhouse.sources.synthetic import synthetic_activities, synthetic_transactions
-from tallyhouse.sources.tables import read_tables
+from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.streaming.jobs import MONITORS, MonitorSetup
 from tallyhouse.streaming.warehouse import start_warehouse_load
 
@@ -53,7 +58,7 @@ def _adopt(spark: SparkSession, settings: Settings, arguments: Arguments) -> Non
 def _load(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
     """Load transaction messages into the warehouse."""
     messages = _messages(spark, settings, arguments, settings.transaction_topic)
-    load_in_batches(settings.warehouse(spark), messages, settings.batch_size, arguments.run_time, arguments.strict)
+    load_capped(settings.warehouse(spark), messages, settings.batch_size, arguments.run_time, arguments.strict)
 
 
 def _load_hourly(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
@@ -63,6 +68,18 @@ def _load_hourly(spark: SparkSession, settings: Settings, arguments: Arguments)
         raise SystemExit(f"{failed} hourly runs have failed; see {settings.schema}.load_runs")
 
 
+def _replay(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
+    """Load the quarantined transactions that their senders have repaired."""
+    repairs = read_table(spark, arguments.data, "repaired_messages")
+    replay_repairs(settings.warehouse(spark), repairs, arguments.run_time or datetime.now(), arguments.of)
+
+
+def _dump(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
+    """Write transaction messages as JSON Lines files, in their order of arrival."""
+    messages = _messages(spark, settings, arguments, settings.transaction_topic)
+    write_dump(messages, arguments.output, fixed_partitions(spark))
+
+
 def _load_activities(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
     """Load user-activity messages into their table."""
     load_activities(settings.namespace(spark), _messages(spark, settings, arguments, settings.activity_topic))
@@ -82,7 +99,7 @@ def _load_database(spark: SparkSession, settings: Settings, arguments: Arguments
 def _stream(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
     """Load what is new on the transaction topic since the last run."""
     messages = settings.events(spark).topics.read_stream(settings.transaction_topic)
-    start_warehouse_load(settings.warehouse(spark), messages, arguments.every).awaitTermination()
+    start_warehouse_load(settings.warehouse(spark), messages, arguments.every, settings.batch_size).awaitTermination()
 
 
 def _monitor(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
@@ -98,27 +115,42 @@ def _views(spark: SparkSession, settings: Settings, arguments: Arguments) -> Non
 
 def _refresh(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
     """Publish events, load the warehouse and publish the views, retrying a failed stage once."""
-    refresh(settings.events(spark), settings.warehouse(spark), *_events(spark, arguments), settings.views_join_times)
+    events, warehouse = settings.events(spark), settings.warehouse(spark)
+    refresh(events, warehouse, *_events(spark, arguments), settings.views_join_times, settings.batch_size)
 
 
 def _export(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
-    """Upsert the warehouse's facts and dimensions into the relational database."""
-    export_warehouse(settings.database(spark), settings.warehouse(spark), arguments.since)
+    """Send the new and changed rows of the facts and dimensions to the relational database."""
+    export_star(settings.database(spark), settings.warehouse(spark), arguments.since)
 
 
 def _compact(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
-    """Compact the facts and users, and print the folders that neither uses any more. Stop loads first."""
+    """Compact the facts and dimensions, and print the folders that they no longer use. Stop loads first."""
     warehouse = settings.warehouse(spark)
-    for table in (warehouse.facts, warehouse.users):
+    for table in (warehouse.facts, warehouse.times, warehouse.users):
         table.compact()
         for folder in table.unused_folders():
             print(folder)
 
 
+def _erase(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
+    """Erase closed accounts' personal details, and print the replaced folders that must now be deleted."""
+    warehouse = settings.warehouse(spark)
+    tables = personal_tables(warehouse)
+    erase_users(tables, closed_accounts(warehouse.users.read()))
+    for table in tables.values():
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _query(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
     """Run a named query on a folder of input tables."""
-    options = {"cutoff": arguments.cutoff} if arguments.cutoff else {}
-    result = all_queries()[arguments.name](spark, arguments.data, **options)
+    run = all_queries()[arguments.name]
+    accepted = inspect.signature(run).parameters
+    if arguments.cutoff and "cutoff" not in accepted:
+        raise SystemExit(f"{arguments.name} takes no --cutoff")
+    offered = {"cutoff": arguments.cutoff, "rule": settings.flag_rule()}
+    result = run(spark, arguments.data, **{name: offered[name] for name in accepted if offered.get(name)})
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -136,6 +168,8 @@ def _events(spark: SparkSession, arguments: Arguments) -> list[DataFrame]:
 
 
 def _messages(spark: SparkSession, settings: Settings, arguments: Arguments, topic: str) -> DataFrame:
+    if arguments.dump:
+        return read_dump(spark, arguments.dump)
     if arguments.source:
         return spark.read.schema(MESSAGE).parquet(arguments.source)
     return settings.events(spark).topics.read(topic)
@@ -161,9 +195,14 @@ def _parser() -> argparse.ArgumentParser:
 
     load, load_users = add("load", _load), add("load-users", _load_users)
     load.add_argument("--strict", action="store_true", help="fail on an invalid message instead of quarantining it")
-    for command in (load, add("load-hourly", _load_hourly), add("load-activities", _load_activities)):
-        command.add_argument("--source", help="a Parquet table of messages to read, instead of the topic")
-    for command in (load, load_users):
+    replay, dump = add("replay", _replay), add("dump", _dump)
+    replay.add_argument("--of", default=MESSAGES, help="the repaired messages' source, as the quarantine names it")
+    dump.add_argument("--output", required=True, help="a new folder to write the files to")
+    for command in (load, add("load-hourly", _load_hourly), add("load-activities", _load_activities), dump):
+        origin = command.add_mutually_exclusive_group()
+        origin.add_argument("--source", help="a Parquet table of messages to read, instead of the topic")
+        origin.add_argument("--dump", help="a folder of JSON Lines files to read, instead of the topic")
+    for command in (load, load_users, replay):
         command.add_argument("--run-time", type=datetime.fromisoformat, help="the time to stamp rows with")
 
     stream, monitor, query = add("stream", _stream), add("monitor", _monitor), add("query", _query)
@@ -176,10 +215,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="a new folder to write the result to, instead of showing its first rows")
     for command in (stream, monitor):
         command.add_argument("--every", help="keep running, with this trigger interval, such as '1 minute'")
-    for command in (add("adopt", _adopt), add("load-database", _load_database), load_users, monitor, query):
+    for command in (add("adopt", _adopt), add("load-database", _load_database), load_users, replay, monitor, query):
         command.add_argument("--data", required=True, help="the folder of input tables")
 
     add("views", _views)
     add("compact", _compact)
+    add("erase", _erase)
     add("export", _export).add_argument("--since", type=datetime.fromisoformat, help="only rows loaded from then on")
     return parser

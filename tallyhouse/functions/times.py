@@ -22,6 +22,12 @@ def wall_clock(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
+def time_text(time: str) -> Column:
+    """A time as ``YYYY-MM-DD hh:mm:ss.ffffff``."""
+    text = F.col(time).cast("string")
+    return F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
+
+
 def interval(duration: timedelta) -> Column:
     """A duration literal, to add to or subtract from a time."""
     return F.expr(f"INTERVAL {duration // MICROSECOND} MICROSECONDS")

@@ -41,12 +41,12 @@ def is_newer(order: Sequence[str]) -> Column:
 
 
 def newer_versions(
-    versions: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
+    versions: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str], wins: Column | None = None
 ) -> DataFrame:
-    """What an upsert must write: each key's last version, where that is later than the stored one."""
+    """What an upsert must write: each key's last version, where that ``wins``, by default by being the later one."""
     latest = latest_per_key(versions.select(*stored.columns), key, order)
     positions = matching(stored, versions, key).select(*key, F.struct(*order).alias("stored"))
-    return latest.join(positions, list(key), "left").where(is_newer(order)).drop("stored")
+    return latest.join(positions, list(key), "left").where(is_newer(order) if wins is None else wins).drop("stored")
 
 
 def upserted(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -54,12 +54,6 @@ def upserted(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFra
     return stored.join(batch.select(*key), list(key), "left_anti").unionByName(batch.select(*stored.columns))
 
 
-def next_ids(stored: DataFrame, column: str) -> Column:
-    """Unique numbers above all stored ones. Each task counts in a range of its own, so there are gaps."""
-    greatest = stored.agg(F.max(column)).first()[0]
-    return F.monotonically_increasing_id() + (greatest or 0) + 1
-
-
 def _narrowed(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     # Spark can broadcast a small batch for this join, which it cannot for the outer or anti join that follows.
     # The table is then scanned, but neither shuffled nor sorted.

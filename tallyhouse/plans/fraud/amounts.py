@@ -111,9 +111,9 @@ def find_unusual_amounts(transactions: DataFrame, min_history: int = 12, spreads
 
 
 @query
-def flag_suspicious_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_suspicious_transactions(spark: SparkSession, data_dir: str, rule: FlagRule = DEFAULT_RULE) -> DataFrame:
     """Apply the suspicious-transaction rule to the whole history and say which part of it fired."""
-    return explain_flags(read_table(spark, data_dir, "stored_transactions"))
+    return explain_flags(read_table(spark, data_dir, "stored_transactions"), rule)
 
 
 @query

@@ -6,10 +6,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.keyed import newer_versions
+from tallyhouse.operators.arrivals import ARRIVAL, later_arrivals
 from tallyhouse.plans.ingest.staging import LoadReport, Quarantine, stage
 from tallyhouse.registry import query
-from tallyhouse.schemas import ACTIVITY, INTEGER
+from tallyhouse.schemas import ACTIVITY
 from tallyhouse.scratch import scratch_scope
 from tallyhouse.sources.catalog import Namespace
 from tallyhouse.sources.keyed_table import KeyedTable
@@ -20,7 +20,7 @@ logger = logging.getLogger(__name__)
 
 def activity_table(namespace: Namespace) -> KeyedTable:
     """``fact_activities``, created if absent."""
-    return KeyedTable(namespace, "fact_activities", ACTIVITY.schema(arrival_seq=INTEGER), [ACTIVITY.key], bucketed=True)
+    return KeyedTable(namespace, "fact_activities", ACTIVITY.schema(**ARRIVAL), [ACTIVITY.key], bucketed=True)
 
 
 def load_activities(namespace: Namespace, messages: DataFrame) -> LoadReport:
@@ -28,7 +28,7 @@ def load_activities(namespace: Namespace, messages: DataFrame) -> LoadReport:
     table = activity_table(namespace)
 
     def store(activities: DataFrame) -> int:
-        return table.upsert(newer_versions(activities, table.read(), table.key, ["arrival_seq"]))
+        return table.upsert(later_arrivals(activities, table.read(), table.key))
 
     with scratch_scope():
         report = stage(messages, ACTIVITY).deliver(store, Quarantine(namespace, "quarantined_activities"))
@@ -41,4 +41,4 @@ def load_activity_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw user-activity topic into a keyed table and return that table."""
     namespace = Namespace.scratch(spark)
     load_activities(namespace, read_table(spark, data_dir, "activity_messages"))
-    return activity_table(namespace).read().drop("arrival_seq")
+    return activity_table(namespace).read().select(*ACTIVITY.names)

@@ -6,14 +6,16 @@ own messages, and a fact ends up as the last successful run that carried it left
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import HOUR, floor_time
+from tallyhouse.functions.times import HOUR, epoch_micros, floor_time, wall_clock
 from tallyhouse.operators.joins import join_summary
-from tallyhouse.operators.keyed import unseen
+from tallyhouse.operators.keyed import unseen, upserted
 from tallyhouse.operators.ordered import running_sum, with_running
-from tallyhouse.plans.ingest.staging import StagedBatch, stage
+from tallyhouse.plans.ingest.staging import StagedBatch, TakenMessages, stage
 from tallyhouse.plans.warehouse.star import Warehouse
 from tallyhouse.registry import query
 from tallyhouse.schemas import BOOLEAN, INTEGER, TEXT, TIME, TRANSACTION, columns
@@ -31,30 +33,36 @@ RUN_LOG = columns(
     inserted=INTEGER,
     fact_rows=INTEGER,
     failure_reason=TEXT,
-    first_seq=INTEGER,
-    last_seq=INTEGER,
+    run_no=INTEGER,
 )
+_RUN = ["run_start", "run_no"]
 
 
 def load_hours(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     """Load the messages in one run per clock hour of ``received_at``, and return the run log.
 
-    Runs that the log shows as succeeded are skipped, and what has arrived for their hour since forms a further
+    Messages that a successful run took are skipped, and all others of its hour, whatever their numbers, form a further
     run. Failed runs are tried again, so they go in once their messages are repaired, without undoing later hours.
+    ``fact_rows`` is the running sum of what the logged runs inserted.
     """
-    run_log = KeyedTable(warehouse.namespace, "load_runs", RUN_LOG, ["run_start", "first_seq"])
-    run_start = floor_time(F.col("received_at"), HOUR)
-    done = run_log.read().where("succeeded").groupBy("run_start").agg(F.max("last_seq").alias("last_seq"))
-    is_done = (run_start == F.col("run_start")) & (F.col("arrival_seq") <= F.col("last_seq"))
+    run_log = KeyedTable(warehouse.namespace, "load_runs", RUN_LOG, _RUN)
+    taken = TakenMessages(warehouse.namespace, "hourly_messages", run_start=TIME, run_no=INTEGER)
+    # An entry counts only once its run is logged, which is the last step.
+    done = run_log.read().where("succeeded").select(*_RUN)
     with scratch_scope():
-        batch = stage(messages.join(done, is_done, "left_anti"), TRANSACTION)
-        runs = materialize(_judge_runs(batch))
-        loading = join_summary(
-            batch.valid.withColumn("run_start", run_start), runs.where("succeeded").select("run_start"), ["run_start"]
-        )
+        batch = stage(taken.others(messages, taken.read().join(done, _RUN, "left_semi")), TRANSACTION)
+        earlier = done.groupBy("run_start").agg(F.max("run_no").alias("run_no"))
+        numbered = _judge_runs(batch).join(earlier, "run_start", "left")
+        runs = materialize(numbered.withColumn("run_no", F.zeroifnull("run_no") + 1))
+        valid = batch.valid.withColumn("run_start", floor_time(F.col("received_at"), HOUR))
+        loading = join_summary(valid, runs.where("succeeded").select(*_RUN), ["run_start"])
         entries = _log_entries(runs, loading, warehouse.facts.read())
-        warehouse.store(loading, F.col("run_start"), order=("etl_updated_at", "arrival_seq"))
-        run_log.upsert(entries)
+        # Between hourly runs the later hour wins, whatever the numbers of the messages.
+        rank = F.coalesce("arrival_rank", epoch_micros(F.col("run_start")))
+        warehouse.store(loading.withColumn("arrival_rank", rank), wall_clock(datetime.now()))
+        taken.append(loading)
+        whole_log = upserted(run_log.read().drop("fact_rows"), entries, _RUN)
+        run_log.upsert(with_running(whole_log, [], _RUN, fact_rows=running_sum(F.col("inserted"))))
     return run_log.read()
 
 
@@ -67,8 +75,6 @@ def _judge_runs(batch: StagedBatch) -> DataFrame:
         F.count_if(~F.col("valid")).alias("invalid"),
         F.every("valid").alias("succeeded"),
         F.min_by(reason, F.when(~F.col("valid"), F.col("arrival_seq"))).alias("failure_reason"),
-        F.min("arrival_seq").alias("first_seq"),
-        F.max("arrival_seq").alias("last_seq"),
     )
 
 
@@ -79,12 +85,11 @@ def _log_entries(runs: DataFrame, loading: DataFrame, stored: DataFrame) -> Data
     entries = runs.join(inserts, "run_start", "left").withColumns(
         {"inserted": F.zeroifnull("count"), "loaded": F.expr("if(succeeded, extracted, 0)")}
     )
-    totals = with_running(materialize(entries), [], ["run_start"], added=running_sum(F.col("inserted")))
-    return totals.withColumn("fact_rows", F.col("added") + stored.count())
+    return materialize(entries)
 
 
 @query
 def load_hourly_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the transaction topic hour by hour, where one bad message fails its hour, and return the run log."""
     messages = read_table(spark, data_dir, "transaction_messages")
-    return load_hours(Warehouse(Namespace.scratch(spark)), messages).drop("failure_reason", "first_seq", "last_seq")
+    return load_hours(Warehouse(Namespace.scratch(spark)), messages).drop("failure_reason", "run_no")

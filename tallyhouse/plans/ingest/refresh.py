@@ -20,15 +20,20 @@ logger = logging.getLogger(__name__)
 
 
 def refresh(
-    events: EventTopics, warehouse: Warehouse, transactions: DataFrame, activities: DataFrame, join_times: bool = True
+    events: EventTopics,
+    warehouse: Warehouse,
+    transactions: DataFrame,
+    activities: DataFrame,
+    join_times: bool = True,
+    cap: int = 0,
 ) -> None:
     """Run the three stages in order. A stage that fails is retried once; a second failure ends the refresh.
 
-    Activities are published for other consumers, and not loaded.
+    Activities are published for other consumers, and not loaded. A ``cap`` limits the messages per load.
     """
 
     def load() -> None:
-        start_warehouse_load(warehouse, events.topics.read_stream(events.transactions)).awaitTermination()
+        start_warehouse_load(warehouse, events.topics.read_stream(events.transactions), cap=cap).awaitTermination()
 
     _run_stage("publish events", lambda: events.publish(transactions, activities))
     _run_stage("load warehouse", load)

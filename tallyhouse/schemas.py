@@ -35,6 +35,7 @@ class Field:
     type: DataType
     required: bool = False
     max_length: int | None = None
+    unique: bool = False
 
 
 @dataclass(frozen=True)
@@ -117,13 +118,13 @@ ACTIVITY = Record(
 PROFILE = Record(
     (
         Field("user_id", INTEGER, required=True),
-        Field("username", TEXT),
-        Field("email", TEXT),
-        Field("country", TEXT),
-        Field("account_status", TEXT),
+        Field("username", TEXT, max_length=255),
+        Field("email", TEXT, max_length=255),
+        Field("country", TEXT, max_length=100),
+        Field("account_status", TEXT, max_length=50),
         Field("registration_date", TIME),
         Field("last_login", TIME),
-        Field("user_type", TEXT),
+        Field("user_type", TEXT, max_length=50),
     )
 )
 
@@ -133,7 +134,7 @@ USER = Record((*PROFILE.fields, Field("etl_updated_at", TIME)))
 MOMENT = Record(
     (
         Field("time_id", INTEGER, required=True),
-        Field("event_time", TIME, required=True),
+        Field("event_time", TIME, required=True, unique=True),
         Field("hour", IntegerType()),
         Field("day", IntegerType()),
         Field("month", IntegerType()),

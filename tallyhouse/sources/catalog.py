@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Mapping
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,6 +17,10 @@ from tallyhouse.session import fixed_partitions
 from tallyhouse.sources.folders import NewFolder, full_path, list_folder, make_folder
 
 
+class WriteConflict(RuntimeError):
+    """Another writer changed the table after this one had read it. Nothing of this write is in the table."""
+
+
 class Namespace:
     """A catalog schema, created if absent. Without a ``location`` it lies in Spark's warehouse folder.
 
@@ -122,6 +128,17 @@ def partition_values(spark: SparkSession, table: str) -> list[str]:
     return [row.partition.partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
 
 
+def add_partitions(spark: SparkSession, table: str, locations: Mapping[str, str]) -> None:
+    """Make folders part of a table in one statement, which fails whole if one of the partitions exists."""
+    clauses = " ".join(f"{partition} LOCATION {sql_text(folder)}" for partition, folder in locations.items())
+    try:
+        spark.sql(f"ALTER TABLE {table} ADD {clauses}")
+    except AnalysisException as error:
+        if error.getCondition() == "PARTITIONS_ALREADY_EXIST":
+            raise WriteConflict(f"Another writer got to {table} first: {error}") from error
+        raise
+
+
 def column_list(schema: StructType) -> str:
     """The schema as the column list of a ``CREATE TABLE``."""
     return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)

@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.scratch import counted
-from tallyhouse.sources.catalog import Namespace, column_list, conform, describe, partition_values, sql_text
+from tallyhouse.sources.catalog import (
+    Namespace,
+    add_partitions,
+    column_list,
+    conform,
+    describe,
+    partition_values,
+    sql_text,
+)
 from tallyhouse.sources.folders import NewFolder, list_folder, make_folder
 
 _BASE = 0
@@ -84,8 +92,8 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None, batch_id: int | None = None) -> int:
         """Remove the keys in ``delete``, then insert or replace ``rows`` (one per key), all or nothing.
 
-        A writer that numbers its batches upwards from 0 passes ``batch_id``; a batch that the table has
-        already taken is then skipped. Returns the number of rows and removals written.
+        A writer that numbers its batches upwards from 0 passes ``batch_id``. The last batch is then skipped if it
+        comes again, and an earlier one that brings rows is refused. Returns the number of rows and removals written.
         """
         return self.commit(self.prepare(rows, delete, batch_id))
 
@@ -93,12 +101,14 @@ class KeyedTable:
         """The slow half of :meth:`upsert`, which readers don't see. None if there is nothing to change."""
         latest = max(self._change_numbers(), default=_BASE)
         number = latest + 1 if batch_id is None else batch_id + 1
-        if number <= latest:
+        if number == latest:
             return None
         entries = self._log_rows(rows)
         if delete is not None:
             removals = delete.select(*self.key, F.lit(True).alias("is_deleted"))
             entries = entries.unionByName(removals, allowMissingColumns=True)
+        if number < latest and not entries.isEmpty():
+            raise ValueError(f"{self.name} has taken batch {latest - 1}, so it cannot take batch {batch_id}")
         change = self._write(number, entries)
         if not change.rows:
             change.folder.remove()
@@ -114,8 +124,8 @@ class KeyedTable:
             self.compact()
         return change.rows
 
-    def compact(self) -> None:
-        """Merge the changes into one or, once they are many beside the base, fold them into it.
+    def compact(self, fold: bool = False) -> None:
+        """Merge the changes into one, or ``fold`` them into the base, as happens anyway once they are many.
 
         Laying the newest changes over their own result alters nothing, so every step leaves the table right.
         The last change keeps its number, as the record of which batches have been taken. Replaced folders stay
@@ -125,9 +135,8 @@ class KeyedTable:
         if not changes:
             return
         self._remove_own_unused_folders()
-        sizes = self.spark.table(self._log).selectExpr("count_if(change_no = 0)", "count_if(change_no > 0)")
-        base_rows, changed_rows = sizes.first()
-        fold = changed_rows >= _FOLD_AT_SHARE * base_rows
+        are_many = f"count_if(change_no > 0) >= {_FOLD_AT_SHARE} * count_if(change_no = 0)"
+        fold = fold or self.spark.table(self._log).selectExpr(are_many).first()[0]
         if fold:
             self._replace(self._write(_BASE, self._log_rows(self.read())))
         else:
@@ -139,6 +148,11 @@ class KeyedTable:
             make_folder(self.spark, emptied.folder.path)
             self._replace(emptied)
 
+    def purge(self) -> None:
+        """Leave no replaced row in the table's files, and delete at once the replaced folders that this run wrote."""
+        self.compact(fold=True)
+        self._remove_own_unused_folders()
+
     def unused_folders(self) -> list[str]:
         """Folders that compactions and interrupted writes left behind, for a retention job to delete."""
         partitions = (describe(self.spark, f"{self._log} {_partition(n)}") for n in self._change_numbers())
@@ -190,8 +204,7 @@ class KeyedTable:
         return Change(number, folder, observation.get["rows"])
 
     def _add(self, change: Change) -> None:
-        location = sql_text(change.folder.path)
-        self.spark.sql(f"ALTER TABLE {self._log} ADD {_partition(change.number)} LOCATION {location}")
+        add_partitions(self.spark, self._log, {_partition(change.number): change.folder.path})
         self._committed.append(change.folder)
 
     def _replace(self, change: Change) -> None:

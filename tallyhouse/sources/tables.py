@@ -9,6 +9,7 @@ from tallyhouse.schemas import ACTIVITY, BOOLEAN, INTEGER, MESSAGE, PROFILE, TEX
 SCHEMAS = {
     "transaction_messages": MESSAGE,
     "activity_messages": MESSAGE,
+    "repaired_messages": columns(repair_seq=INTEGER, received_at=TIME, arrival_seq=INTEGER, payload=TEXT),
     "transaction_feed": TRANSACTION.schema(arrival_seq=INTEGER, received_at=TIME),
     "user_activities": ACTIVITY.schema(received_at=TIME),
     "user_changes": PROFILE.schema(changed_at=TIME, arrival_seq=INTEGER, received_at=TIME),

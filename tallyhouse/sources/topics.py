@@ -9,16 +9,16 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.keyed import next_ids
+from tallyhouse.operators.key_ranges import KeyRange
 from tallyhouse.schemas import MESSAGE, TIME
 from tallyhouse.scratch import counted
+from tallyhouse.session import fixed_partitions
 from tallyhouse.sources.catalog import conform
 from tallyhouse.sources.folders import make_folder
 
-# Room for the partition number in the low digits of a Kafka message's arrival_seq. The last slot is kept for
-# messages that bring their own order.
-_PARTITION_SLOTS = 10_000
-_ORDER_HEADER = "arrival_seq"
+# A Kafka message's arrival_seq holds its partition above this many bits of offset.
+_OFFSET_BITS = 48
+_ORDER_HEADERS = ("arrival_rank", "arrival_seq")
 
 
 class Topics(Protocol):
@@ -48,7 +48,9 @@ class FolderTopics:
     def publish(self, topic: str, messages: DataFrame) -> int:
         if "arrival_seq" not in messages.columns:
             make_folder(self.spark, self._folder(topic))
-            messages = messages.withColumn("arrival_seq", next_ids(self.read(topic), "arrival_seq"))
+            last = self.read(topic).agg(F.zeroifnull(F.max("arrival_seq"))).first()[0]
+            parts = fixed_partitions(self.spark)
+            messages = messages.coalesce(parts).withColumn("arrival_seq", KeyRange(last + 1).numbering(parts))
         messages, observation = counted(conform(messages.withColumn("received_at", F.localtimestamp()), MESSAGE))
         messages.write.mode("append").parquet(self._folder(topic))
         return observation.get["rows"]
@@ -96,22 +98,33 @@ class KafkaTopics:
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as unkeyed rows for Spark's Kafka sink.
 
-    Kafka keeps no order across partitions, so messages that bring an ``arrival_seq`` carry it in a header.
+    Kafka keeps no order across partitions, so messages that bring an ``arrival_seq`` carry it in a header, and in
+    another the one time at which they all count as sent. That time is an odd number of microseconds, and so never
+    equals one of Kafka's own.
     """
     value = F.col("payload").alias("value")
     if "arrival_seq" not in messages.columns:
         return messages.select(value)
-    header = F.expr(f"named_struct('key', '{_ORDER_HEADER}', 'value', binary(string(arrival_seq)))")
-    return messages.select(value, F.array(header).alias("headers"))
+    headers = [F.expr(f"named_struct('key', '{name}', 'value', binary(string({name})))") for name in _ORDER_HEADERS]
+    stamped = messages.withColumn("arrival_rank", F.unix_micros(F.now()).bitwiseOR(1))
+    return stamped.select(value, F.array(*headers).alias("headers"))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as messages, ordered by their header or else by their partition's offsets."""
-    sent_order = F.expr(f"try_cast(string(get(filter(headers, h -> h.key = '{_ORDER_HEADER}'), 0).value) AS bigint)")
-    by_header = sent_order * _PARTITION_SLOTS + (_PARTITION_SLOTS - 1)
-    by_offset = F.col("offset") * _PARTITION_SLOTS + F.col("partition")
+    """Rows of Spark's Kafka source as messages, ordered by timestamp, partition and offset.
+
+    Messages with order headers are placed by the time in those, and their numbers rank them only among each other.
+    """
+    rank, number = (
+        F.expr(f"try_cast(string(get(filter(headers, h -> h.key = '{name}'), 0).value) AS bigint)")
+        for name in _ORDER_HEADERS
+    )
+    is_ordered = rank.isNotNull() & number.isNotNull()
+    position = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
     return records.select(
-        F.coalesce(by_header, by_offset).alias("arrival_seq"),
+        F.when(is_ordered, number).otherwise(position).alias("arrival_seq"),
         F.col("timestamp").cast(TIME).alias("received_at"),
         F.col("value").cast("string").alias("payload"),
+        F.when(is_ordered, rank).otherwise(F.unix_micros("timestamp")).alias("arrival_rank"),
+        F.lit("kafka").alias("source"),
     )

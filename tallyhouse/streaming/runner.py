@@ -7,7 +7,7 @@ what has arrived and stop. Progress is saved beside the job's tables, so either
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from tallyhouse.scratch import materialize, scratch_folder, scratch_scope
 from tallyhouse.session import SHUFFLE_PARTITIONS, fixed_partitions
 from tallyhouse.sources.catalog import Namespace
 
+_STREAM_ID = "sql.streaming.queryId"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 # Without watermarks state only grows, so it belongs on disk.
 STATE_STORE = {
@@ -38,14 +39,30 @@ def start_stream(
     every: str | None = None,
     output_mode: str = "append",
     stateful: bool = True,
+    may_restart: bool = False,
 ) -> StreamingQuery:
     """Call ``on_batch(rows, batch_id)`` for each micro-batch. After a failure a batch may come again.
 
     The batches of a ``stateful`` stream are staged first. That runs its operators exactly once, and takes the
     rows out of the stream's own session, in which Spark turns off the adaptive execution that splits hot keys.
+
+    A stream that has lost its saved progress numbers its batches anew, and its tables would skip them as repeats. So
+    unless it ``may_restart``, the view ``<name>_stream`` records its id, and a stream with another id fails.
     """
 
+    @cache
+    def admit(stream_id: str) -> None:
+        record = f"{name}_stream"
+        namespace.spark.sql(f"CREATE VIEW IF NOT EXISTS {namespace.qualify(record)} AS SELECT '{stream_id}' AS id")
+        if namespace.read(record).first().id != stream_id:
+            raise RuntimeError(
+                f"The tables of {namespace.qualify(name)} were written by a stream whose progress is gone. Restore its"
+                f" progress folder, or start over without the tables and the view {record}."
+            )
+
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if not may_restart:
+            admit(namespace.spark.sparkContext.getLocalProperty(_STREAM_ID))
         with scratch_scope():
             on_batch(materialize(batch, namespace.spark) if stateful else batch, batch_id)
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.plans.ingest.transactions import load_transactions
+from tallyhouse.plans.ingest.backlog import load_capped
 from tallyhouse.plans.warehouse.star import Warehouse
 from tallyhouse.registry import query
 from tallyhouse.schemas import TRANSACTION
@@ -16,13 +16,18 @@ from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming.runner import replay, start_stream
 
 
-def start_warehouse_load(warehouse: Warehouse, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Run the batch load on each micro-batch. As that load is repeatable, a replayed batch changes nothing."""
+def start_warehouse_load(
+    warehouse: Warehouse, messages: DataFrame, every: str | None = None, cap: int = 0
+) -> StreamingQuery:
+    """Run the batch load on each micro-batch, on at most ``cap`` messages at a time if that is not 0.
+
+    As that load is repeatable, a replayed batch changes nothing, and nor does starting over without the saved progress.
+    """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        load_transactions(warehouse, batch)
+        load_capped(warehouse, batch, cap)
 
-    return start_stream(warehouse.namespace, "warehouse_load", messages, load, every, stateful=False)
+    return start_stream(warehouse.namespace, "warehouse_load", messages, load, every, stateful=False, may_restart=True)
 
 
 def dated_facts(warehouse: Warehouse) -> DataFrame:

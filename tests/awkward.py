@@ -95,7 +95,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     times = sorted({row["transaction_time"] for row in stored[10:]} | {datetime(1969, 12, 31, 23, 59, 59, 5)})
     busy_ids = ids[:60] + ids[-6:] + ["t5"] * 25
     feed = [with_gaps(transaction(pick(busy_ids))) for _ in range(220)] + [transaction("t2") | {"currency": "EURO"}]
-    return {
+    tables = {
         "stored_transactions": [row | {"etl_updated_at": pick([ANCHORS[0], None])} for row in stored],
         "stored_times": [{"time_id": 5 * n - 9, "event_time": moment} for n, moment in enumerate(times)],
         "stored_users": [profile(user) | {"etl_updated_at": ANCHORS[0]} for user in (7, -3, 0, 1, 11, 99, 2**62)],
@@ -109,3 +109,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "transaction_messages": delivered([as_message(transaction(pick(busy_ids))) for _ in range(150)]),
         "activity_messages": delivered([as_message(with_gaps(activity(pick(busy_ids)))) for _ in range(100)]),
     }
+    numbers = sorted({row["arrival_seq"] for row in tables["transaction_messages"]})
+    tries = delivered([as_message(with_gaps(transaction(pick(busy_ids)))) for _ in range(250)])
+    targets = {row["arrival_seq"]: pick([*numbers, -1_000, None]) for row in tries}
+    tables["repaired_messages"] = [
+        row | {"repair_seq": row["arrival_seq"], "arrival_seq": targets[row["arrival_seq"]]} for row in tries
+    ]
+    tables["stored_users"].append(profile(12) | {"account_status": "CLOSED"})
+    return tables

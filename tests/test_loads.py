@@ -5,21 +5,27 @@ The broken payloads are made up for the tests.
 
 from __future__ import annotations
 
+import json
 from decimal import Decimal
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.plans.ingest import refresh as refresh_module
 from tallyhouse.plans.ingest.activities import activity_table, load_activities
+from tallyhouse.plans.ingest.backlog import batch_reports, load_backlog
 from tallyhouse.plans.ingest.hourly import load_hours
 from tallyhouse.plans.ingest.publishing import EventTopics
 from tallyhouse.plans.ingest.refresh import refresh
+from tallyhouse.plans.ingest.repairs import replay_repairs
 from tallyhouse.plans.ingest.staging import LoadReport
-from tallyhouse.plans.ingest.transactions import InvalidBatchError, load_in_batches, load_transactions
+from tallyhouse.plans.ingest.transactions import InvalidBatchError, load_transactions
+from tallyhouse.plans.warehouse.erasure import erase_users, personal_tables
 from tallyhouse.plans.warehouse.upserts import upsert_with_change_log
+from tallyhouse.sources.dumps import read_dump
 from tallyhouse.sources.topics import FolderTopics
-from tests.support import activity, at, frame, message, rows_of, transaction, version
+from tests.support import activity, at, frame, local_path, message, rows_of, transaction, version
 
 FIRST_RUN, SECOND_RUN = at("2025-03-15T00:00:00"), at("2025-03-15T01:00:00")
 NOON, EVENING = at("2025-03-01T12:00:00"), at("2025-03-01T18:00:00")
@@ -69,6 +75,14 @@ def test_the_flag_judges_the_unrounded_amount_and_ignores_the_senders_own(wareho
     assert facts(warehouse, "amount", "is_flagged") == [("just over", 10000, True), ("negative", -20000, False)]
 
 
+def test_the_flag_sees_every_written_digit(warehouse, topic):
+    over = ["10000." + "0" * 23 + "1", "1." + "0" * 60 + "1e4", "1" + "0" * 30 + "1E-27"]
+    not_over = ["10000." + "0" * 30, "9999." + "9" * 30, "1e4", "1e-30", "-10000." + "0" * 23 + "1"]
+    payloads = (json.dumps(transaction(amount, amount="?")).replace('"?"', amount) for amount in over + not_over)
+    load_transactions(warehouse, topic(*(message(n, payload) for n, payload in enumerate(payloads))))
+    assert dict(facts(warehouse, "is_flagged")) == {amount: amount in over for amount in over + not_over}
+
+
 def test_a_strict_load_writes_nothing_if_one_message_is_invalid(warehouse, topic):
     messages = topic(message(1, transaction("t1")), message(2, transaction("t2", currency="EURO")))
     with pytest.raises(InvalidBatchError, match="1 of 2 messages.*2: currency too_long"):
@@ -90,10 +104,14 @@ def test_a_load_that_stops_before_the_facts_keeps_the_old_ones_and_its_time_keys
 
 def test_capped_loads_cover_the_whole_backlog(warehouse, topic):
     messages = [message(10 * n, transaction(f"t{n % 2}", amount=n)) for n in range(5)]
-    reports = load_in_batches(warehouse, topic(*messages, messages[0]), size=3)
-    assert [report.extracted for report in reports] == [3, 2]
+    load_backlog(warehouse, topic(*messages, messages[0]), cap=3)
     assert facts(warehouse, "amount") == [("t0", 4), ("t1", 3)]
 
+    load_backlog(warehouse, topic(*messages, message(5, transaction("late")), message(6, "{")), cap=3)
+    load_backlog(warehouse, topic(*messages), cap=3)
+    assert rows_of(batch_reports(warehouse.namespace)) == [(1, 3, 0, 3), (2, 2, 0, 2), (3, 2, 1, 1)]
+    assert facts(warehouse, "amount") == [("late", 10), ("t0", 4), ("t1", 3)]
+
 
 def test_a_failed_hour_loads_once_repaired_without_undoing_later_hours(warehouse, topic):
     ten, eleven = "2025-03-01T10:59:59.999999", "2025-03-01T11:00:00"
@@ -107,14 +125,65 @@ def test_a_failed_hour_loads_once_repaired_without_undoing_later_hours(warehouse
     assert facts(warehouse, "status", "is_flagged") == [("t1", "COMPLETED", False), ("t2", "COMPLETED", True)]
 
 
-def test_what_arrives_after_its_hour_was_loaded_forms_a_further_run(warehouse, topic):
-    early, late = message(1, transaction("t1")), message(2, transaction("t2"))
+def test_what_arrives_after_its_hour_was_loaded_forms_a_further_run_whatever_its_number(warehouse, topic):
+    early, late = message(10, transaction("t1")), message(5, transaction("t2"))
     load_hours(warehouse, topic(early))
     log = load_hours(warehouse, topic(early, late))
     assert rows_of(log, "run_start", "extracted", "fact_rows") == [(NOON, 1, 1), (NOON, 1, 2)]
     assert facts(warehouse) == [("t1",), ("t2",)]
 
 
+def test_an_hourly_load_applies_a_correction_to_a_fact_that_a_plain_load_stamped(warehouse, topic):
+    pending = message(1, transaction("t1", status="PENDING"), "2025-03-01T10:05:00")
+    load_transactions(warehouse, topic(pending), at("2025-03-01T10:10:00"))
+    load_hours(warehouse, topic(message(2, transaction("t1"), "2025-03-01T10:30:00")))
+    load_transactions(warehouse, topic(pending))
+    assert facts(warehouse, "status") == [("t1", "COMPLETED")]
+
+
+def test_a_rerun_leaves_the_hourly_log_as_it_was(warehouse, topic):
+    messages = topic(message(1, "{", "2025-03-01T10:00:00"), message(2, transaction("t1")))
+    first = rows_of(load_hours(warehouse, messages), "run_start", "inserted", "fact_rows")
+    assert first == [(at("2025-03-01T10:00:00"), 0, 0), (NOON, 1, 1)]
+    assert rows_of(load_hours(warehouse, messages), "run_start", "inserted", "fact_rows") == first
+
+
+def test_a_dump_of_any_writer_is_ordered_by_file_and_line_and_loads_once(spark, warehouse, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    lines = [json.dumps(transaction("t1", amount=amount)) for amount in range(12)]
+    (tmp_path / "a b+.jsonl").write_text("\r\n".join(lines[:9]) + "\r\n")
+    (tmp_path / "a!.jsonl").write_text("\n".join(["", *lines[9:]]))
+    reports = [load_transactions(warehouse, read_dump(spark, str(tmp_path))) for _ in range(2)]
+    assert reports == [LoadReport(13, 1, 12, written=1), LoadReport(13, 1, 12, written=0)]
+    assert facts(warehouse, "amount", "arrival_seq") == [("t1", 11, 13)]
+    quarantined = warehouse.namespace.read("quarantined_transactions")
+    ((origin, *line),) = rows_of(quarantined, "origin", "arrival_seq", "payload")
+    assert origin.endswith("/a!.jsonl") and line == [10, ""]
+
+
+def test_a_repair_leaves_the_quarantine_without_undoing_a_later_version(spark, warehouse, topic):
+    load_transactions(warehouse, topic(*(message(n, "{") for n in (1, 3, 4)), message(2, transaction("t1"))))
+    tries = [(1, transaction("t1", amount=1)), (3, transaction("t3", amount=1)), (3, transaction("t3")), (3, "[")]
+    repairs = frame(spark, "repaired_messages", *(message(*sent) | {"repair_seq": n} for n, sent in enumerate(tries)))
+    assert rows_of(replay_repairs(warehouse, repairs, FIRST_RUN)) == [(1, 0, "t1"), (3, 2, "t3")]
+    assert facts(warehouse, "amount") == [("t1", 10), ("t3", 10)]
+    replayed = snapshot(warehouse)
+    assert replay_repairs(warehouse, repairs, SECOND_RUN).isEmpty() and snapshot(warehouse) == replayed
+    assert rows_of(warehouse.namespace.read("quarantined_transactions"), "arrival_seq") == [(4,)]
+
+
+def test_erased_details_remain_in_no_file(spark, warehouse, topic):
+    others = [transaction(f"other{n}", user_id=2, device_id="kept") for n in range(50)]
+    warehouse.adopt(frame(spark, "stored_transactions", transaction("t1", device_id="old"), *others))
+    load_transactions(warehouse, topic(message(1, transaction("t1", device_id="new"))))
+    for _ in range(2):
+        report = erase_users(personal_tables(warehouse), spark.range(1, 2).toDF("user_id"))
+        assert report == {"users": 0, "facts": 1, "activities": 0}
+        files = local_path(warehouse.namespace.folder("fact_transactions_log")).rglob("*.parquet")
+        devices = [device for file in files for device in pq.read_table(file)["device_id"].to_pylist()]
+        assert sorted(devices, key=bool) == [None] + ["kept"] * 50
+
+
 def test_activities_are_upserted_and_quarantined_once(namespace, topic):
     time = NOON.isoformat()
     messages = topic(
@@ -140,6 +209,14 @@ def test_a_second_upsert_of_the_same_feed_is_logged_as_unchanged(spark, warehous
     assert facts(warehouse, "amount") == [("changed", 5), ("new", 10), ("same", 10), ("untouched", 10)]
 
 
+def test_a_row_that_differs_is_never_logged_as_unchanged(spark, warehouse, topic):
+    load_transactions(warehouse, topic(message(900, transaction("t1", status="PENDING"))))
+    feeds = [frame(spark, "transaction_feed", row) for row in (version(5, "t1"), version(4, "t1", status="FAILED"))]
+    logs = [upsert_with_change_log(warehouse, feed, time) for feed, time in zip(feeds, (FIRST_RUN, SECOND_RUN))]
+    assert [rows_of(log, "outcome") for log in logs] == [[("updated",)], [("superseded",)]]
+    assert facts(warehouse, "status") == [("t1", "COMPLETED")]
+
+
 def test_neither_a_repeated_nor_a_late_older_change_alters_a_user(spark, warehouse):
     def change(arrival_seq: int, changed_at: str, country: str) -> dict:
         return {"user_id": 1, "arrival_seq": arrival_seq, "changed_at": changed_at, "country": country}

@@ -89,7 +89,15 @@ def test_of_two_competing_writers_the_second_fails(table, pairs):
 def test_a_batch_is_taken_once_even_after_compaction(table, pairs):
     assert table.upsert(pairs(range(2), 1), batch_id=4) == 2
     table.compact()
-    assert [table.upsert(pairs(range(2), 2), batch_id=batch_id) for batch_id in (3, 4)] == [0, 0]
+    assert table.upsert(pairs(range(2), 2), batch_id=4) == 0
+    assert content(table) == {0: 1, 1: 1}
+
+
+def test_rows_under_an_earlier_batch_number_are_refused_rather_than_dropped(table, pairs):
+    table.upsert(pairs(range(2), 1), batch_id=5)
+    with pytest.raises(ValueError, match="cannot take batch 0"):
+        table.upsert(pairs(range(3), 2), batch_id=0)
+    assert table.upsert(pairs(range(0), 2), batch_id=0) == 0
     assert content(table) == {0: 1, 1: 1}
 
 

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime
+import re
+from datetime import date, datetime
 
 import pytest
 
+from tallyhouse.plans.ingest.overlaps import resolve_overlapping_loads
+from tallyhouse.plans.warehouse import time_dimension
 from tallyhouse.plans.warehouse.time_dimension import TimeDimension, extend_time_dimension
+from tallyhouse.registry import check_sql
+from tallyhouse.sources.catalog import WriteConflict
 from tallyhouse.sources.tables import read_tables
-from tests.support import rows_of
+from tests.support import assert_same_table, frame, physical_plan, rows_of, run_sql, transaction
 
 
 def attributes(time: datetime) -> tuple:
@@ -42,3 +47,63 @@ def test_a_second_run_adds_no_row_and_changes_no_key(spark, namespace, sample_di
         return rows_of(dimension.read())
 
     assert run() == run()
+
+
+def on(spark, *times: str):
+    return frame(spark, "stored_transactions", *(transaction("t", transaction_time=time) for time in times))
+
+
+def test_a_batch_reads_only_its_own_days(spark, namespace, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    dimension = TimeDimension(namespace)
+    dimension.extend(on(spark, "2025-01-02", "2025-02-01", "2025-02-02", "2025-02-02T08:00", "2025-03-02"))
+    probe = dimension.on_days([date(2025, 2, 2)])
+    assert probe.count() == 2
+    assert re.search(r"PartitionFilters: \[[^]]*= 202502.*PushedFilters: \[[^]]*EqualTo\(day,2\)", physical_plan(probe))
+
+
+def test_keys_go_on_densely_without_a_scan_however_many_tasks_give_them(spark, namespace, monkeypatch):
+    monkeypatch.setattr(time_dimension, "widest_free_range", None)
+    monkeypatch.setattr(time_dimension, "_ROWS_PER_TASK", 7)
+    for month in (1, 2):
+        TimeDimension(namespace).extend(on(spark, *(f"2025-0{month}-{day:02}" for day in range(1, 29))))
+    assert rows_of(TimeDimension(namespace).read(), "time_id") == [(key,) for key in range(1, 57)]
+
+
+def test_new_keys_take_a_free_range_when_the_top_is_in_use(spark, namespace):
+    stored = [-(2**63), 5, 2**63 - 2, 2**63 - 1]
+    dimension = TimeDimension(namespace)
+    rows = ({"time_id": key, "event_time": f"2025-01-0{day}"} for day, key in enumerate(stored, 1))
+    dimension.adopt(frame(spark, "stored_times", *rows))
+    assert [dimension.extend(on(spark, "2025-01-01", f"2025-02-0{day}", f"2025-03-0{day}")) for day in (1, 2)] == [2, 2]
+    keys = {key for (key,) in rows_of(dimension.read(), "time_id")}
+    assert len(keys) == 8 and keys > set(stored)
+
+
+def test_of_two_overlapping_writers_the_second_fails_and_leaves_nothing(spark, namespace):
+    dimension = TimeDimension(namespace)
+    first, second = (dimension.prepare(on(spark, time)) for time in ("2025-01-01", "2025-02-01"))
+    dimension.commit(first)
+    with pytest.raises(WriteConflict):
+        dimension.commit(second)
+    assert rows_of(dimension.read(), "time_id", "month") == [(1, 1)] and not dimension.unused_folders()
+
+
+def test_compaction_merges_files_and_keeps_rows_and_keys(spark, namespace):
+    dimension = TimeDimension(namespace)
+    for day in range(1, 5):
+        dimension.extend(on(spark, f"2025-01-0{day}"))
+        if day % 2 == 0:
+            dimension.compact()
+            assert len(dimension.read().inputFiles()) == 1
+    assert rows_of(dimension.read(), "time_id", "day") == [(day, day) for day in range(1, 5)]
+    assert len(dimension.unused_folders()) == 5
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_overlapping_loads_end_as_if_run_in_turn(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    rows = resolve_overlapping_loads(spark, data_dir).toArrow()
+    assert_same_table(rows.drop("time_id"), run_sql(check_sql("overlapped_time_rows"), data_dir))
+    keys = rows_of(rows, "time_id", "stored_time_id")
+    assert len(dict(keys).keys() - {None}) == len(keys) and all(stored in (None, key) for key, stored in keys)

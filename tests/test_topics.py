@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.rules import DEFAULT_RULE
+from tallyhouse.operators.arrivals import ARRIVAL
 from tallyhouse.plans.ingest.publishing import publish_topics
+from tallyhouse.plans.ingest.transactions import load_transactions
 from tallyhouse.schemas import ACTIVITY, TRANSACTION
 from tallyhouse.sources import synthetic
 from tallyhouse.sources.messages import decode, encode
 from tallyhouse.sources.synthetic import synthetic_activities, synthetic_transactions
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.topics import FolderTopics, from_kafka_records, to_kafka_records
-from tests.support import assert_same_table, at, rows_of
+from tests.support import assert_same_table, at, rows_of, transaction
 
 NOW = at("2025-03-15T12:00:00")
 
@@ -55,6 +57,16 @@ def test_a_folder_topic_numbers_later_messages_higher(spark, tmp_path):
     assert list(messages.values()) == ["first"] * 20 + ["second"] * 20
 
 
+def kafka_records(spark, *records: tuple):
+    """Made-up rows of Spark's Kafka source."""
+    columns = "value binary, headers array<struct<key string, value binary>>, partition int, offset long, hour int"
+    return spark.createDataFrame(records, columns).withColumn("timestamp", F.timestamp_seconds(F.col("hour") * 3600))
+
+
+def in_arrival_order(records) -> list[str | None]:
+    return [payload for *_, payload in rows_of(from_kafka_records(records), *ARRIVAL, "payload")]
+
+
 def test_kafka_messages_are_unkeyed_and_keep_their_order_across_partitions(spark):
     sent = to_kafka_records(spark.range(-2, 3).selectExpr("id AS arrival_seq", "'é' || id AS payload"))
     assert sent.columns == ["value", "headers"]
@@ -62,17 +74,20 @@ def test_kafka_messages_are_unkeyed_and_keep_their_order_across_partitions(spark
     delivered = sent.selectExpr(
         "binary(value) AS value", "headers", "abs(hash(value) % 7) AS partition", "0L AS offset", "now() AS timestamp"
     )
-    payloads = [payload for _, payload in rows_of(from_kafka_records(delivered), "arrival_seq", "payload")]
-    assert payloads == ["é-2", "é-1", "é0", "é1", "é2"]
+    assert in_arrival_order(delivered) == ["é-2", "é-1", "é0", "é1", "é2"]
+
+
+def test_kafka_messages_of_other_senders_follow_their_time_partition_and_offset(spark):
+    tied = [(b"later", None, 0, 8, 1), (b"first", [], 0, 7, 1), (None, [("trace", b"1")], 1, 0, 1)]
+    assert in_arrival_order(kafka_records(spark, (b"last", None, 0, 1, 2), *tied)) == ["first", "later", None, "last"]
 
 
-def test_kafka_messages_of_other_senders_follow_their_offsets(spark):
-    records = spark.createDataFrame(
-        [(b"later", None, 0, 8), (b"earlier", [], 0, 7), (None, [("trace", b"1")], 1, 8)],
-        "value binary, headers array<struct<key string, value binary>>, partition int, offset long",
-    ).withColumn("timestamp", F.now())
-    messages = dict(rows_of(from_kafka_records(records), "arrival_seq", "payload"))
-    assert list(messages.values()) == ["earlier", "later", None]
+@pytest.mark.parametrize("order", [1, -1], ids=["in order", "reversed"])
+def test_a_later_correction_on_a_lagging_kafka_partition_wins(spark, warehouse, order):
+    pending, completed = (json.dumps(transaction("t1", status=status)).encode() for status in ("PENDING", "COMPLETED"))
+    for record in [(pending, None, 0, 900, 10), (completed, None, 1, 40, 15)][::order]:
+        load_transactions(warehouse, from_kafka_records(kafka_records(spark, record)))
+    assert rows_of(warehouse.facts.read(), "status") == [("COMPLETED",)]
 
 
 @pytest.mark.parametrize(("make", "record"), [(synthetic_transactions, TRANSACTION), (synthetic_activities, ACTIVITY)])
