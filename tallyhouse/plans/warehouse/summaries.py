@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import is_completed, reporting_category
@@ -28,9 +28,8 @@ from tallyhouse.sources.tables import read_tables
 class Summary:
     """A grouped summary of transactions.
 
-    ``contributions`` maps transactions to one row for each that counts: its ``keys``, which must not be null,
-    and its value for every column that is summed or whose least or greatest value is kept. It may use only the
-    named ``fields``.
+    ``contributions`` maps transactions to one row for each that counts: its ``keys`` and its value for every column
+    that is summed or whose least or greatest value is kept, none of them null. It may use only the named ``fields``.
     """
 
     name: str
@@ -47,8 +46,8 @@ class Summary:
         return (self.count, *self.sums)
 
     @property
-    def extremes(self) -> dict[str, Callable[[Column | str], Column]]:
-        return {**dict.fromkeys(self.least, F.min), **dict.fromkeys(self.greatest, F.max)}
+    def extremes(self) -> tuple[str, ...]:
+        return (*self.least, *self.greatest)
 
     def rows_of(self, transactions: DataFrame) -> DataFrame:
         """Each counted transaction as a summary of itself alone."""
@@ -56,36 +55,38 @@ class Summary:
         measures = [name for name in contributions.columns if name not in self.keys]
         return contributions.select(*self.keys, F.lit(1).alias(self.count), *measures)
 
-    def combine(self, rows: DataFrame, *extra: Column) -> DataFrame:
-        """Merge summary rows of the same group."""
-        measures = [name for name in rows.columns if name in self.totals or name in self.extremes]
-        merged = [self.extremes.get(name, F.sum)(name).alias(name) for name in measures]
-        return rows.groupBy(*self.keys).agg(*merged, *extra)
-
 
 class LiveSummary:
-    """A summary table, with the current version of every transaction behind it in ``<name>_facts``.
+    """The view ``<name>``, over ``<name>_groups`` and the current version of every transaction in ``<name>_facts``.
 
-    A batch adds what its new versions contribute and subtracts what the versions they replace did, so it
-    shuffles and writes only its own rows and groups. A least or greatest value cannot be subtracted: groups
-    that lose theirs, and only those, are recomputed from the facts.
+    A batch adds what its new versions contribute and subtracts what the versions they replace did, so it shuffles
+    and writes only its own rows and groups. A least or greatest value cannot be subtracted, so each group keeps its
+    ``reserve`` outermost values, and the next of them takes over. Only a group that has lost its whole reserve and
+    still has other transactions is recomputed from the facts.
     """
 
-    def __init__(self, namespace: Namespace, summary: Summary):
+    def __init__(self, namespace: Namespace, summary: Summary, reserve: int = 32):
         self.namespace = namespace
         self.definition = summary
+        self._reserve = reserve
         kept = {f.name: f.type for f in TRANSACTION.fields if f.name in (TRANSACTION.key, *summary.fields)}
         versioned = columns(**kept, arrival_seq=INTEGER)
         self.facts = KeyedTable(namespace, f"{summary.name}_facts", versioned, [TRANSACTION.key], bucketed=True)
-        schema = summary.combine(summary.rows_of(self.facts.read())).schema
-        self.table = KeyedTable(namespace, summary.name, schema, summary.keys)
+        rows = summary.rows_of(self.facts.read())
+        self._groups = KeyedTable(namespace, f"{summary.name}_groups", self._from_scratch(rows).schema, summary.keys)
+        shown = ", ".join(f"{name}[0] AS {name}" if name in summary.extremes else name for name in rows.columns)
+        view = namespace.qualify(summary.name)
+        namespace.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS SELECT {shown} FROM {self._groups.name}")
+
+    def read(self) -> DataFrame:
+        return self.namespace.read(self.definition.name)
 
     def start_from(self, transactions: DataFrame) -> LiveSummary:
         """Begin with existing facts. A summary that has already begun is left alone."""
         together(
             self.namespace.spark,
             lambda: self.facts.seed(transactions.withColumn("arrival_seq", F.lit(None))),
-            lambda: self.table.seed(self.definition.combine(self.definition.rows_of(transactions))),
+            lambda: self._groups.seed(self._from_scratch(self.definition.rows_of(transactions))),
         )
         return self
 
@@ -100,40 +101,67 @@ class LiveSummary:
                 lambda: self.facts.prepare(changes, batch_id=batch_id),
             )
         # Summary first: after a stop between the two, a retry still finds the same changes in the facts.
-        self.table.commit(groups)
+        self._groups.commit(groups)
         self.facts.commit(facts)
 
     def _prepare_groups(self, changes: DataFrame, batch_id: int) -> Change | None:
-        groups, measured = materialize_measuring(self._affected_groups(changes), stale=F.count_if("is_stale"))
-        is_empty = F.col(self.definition.count) == 0
-        rows = groups.where(~is_empty & ~F.col("is_stale")).drop("is_stale")
-        if measured["stale"]:
-            rows = rows.unionByName(self._recompute(groups.where("is_stale"), changes))
-        return self.table.prepare(rows, delete=groups.where(is_empty), batch_id=batch_id)
-
-    def _affected_groups(self, changes: DataFrame) -> DataFrame:
-        """The new figures of the groups that the changes touch. In one that ``is_stale`` an extreme may be wrong."""
         summary = self.definition
-        added = summary.rows_of(changes).withColumn("role", F.lit("added"))
-        removed = summary.rows_of(changes.where("stored IS NOT NULL").select("stored.*")).withColumns(
-            {"role": F.lit("removed"), **{name: -F.col(name) for name in summary.totals}}
+        added, removed = map(summary.rows_of, (changes, changes.where("stored IS NOT NULL").select("stored.*")))
+        moves = added.withColumn("sign", F.lit(1)).union(removed.withColumn("sign", F.lit(-1)))
+        is_empty = F.col(summary.count) == 0
+        is_stale = ~is_empty & reduce(operator.or_, (F.size(name) == 0 for name in summary.extremes), F.lit(False))
+        groups, measured = materialize_measuring(
+            self._merged(moves, matching(self._groups.read(), moves, summary.keys)), stale=F.count_if(is_stale)
         )
-        moves = added.unionByName(removed)
-        stored = matching(self.table.read(), moves, summary.keys).withColumn("role", F.lit("stored"))
-        return summary.combine(moves.unionByName(stored), self._lost_an_extreme().alias("is_stale"))
+        rows = groups.where(~is_empty & ~is_stale)
+        if measured["stale"]:
+            rows = rows.unionByName(self._recompute(groups.where(is_stale), changes))
+        return self._groups.prepare(rows, delete=groups.where(is_empty), batch_id=batch_id)
 
     def _recompute(self, groups: DataFrame, changes: DataFrame) -> DataFrame:
         summary = self.definition
         current = summary.rows_of(upserted(self.facts.read(), changes, self.facts.key))
-        return summary.combine(join_summary(current, materialize(groups.select(*summary.keys)), summary.keys))
+        return self._from_scratch(join_summary(current, materialize(groups.select(*summary.keys)), summary.keys))
+
+    def _from_scratch(self, rows: DataFrame) -> DataFrame:
+        summary = self.definition
+        reserves = {name: F.col(name)["added"] for name in summary.extremes}
+        return self._net(rows.withColumn("sign", F.lit(1))).withColumns(reserves)
+
+    def _net(self, moves: DataFrame) -> DataFrame:
+        """Per group, the signed totals of the moves and, for each extreme, the outermost ``added`` and ``removed``."""
+        summary, keys = self.definition, self.definition.keys
+        rows = moves.select(*keys, "sign", *summary.totals)
+        measures = [F.sum(F.expr(f"if(sign > 0, {name}, -{name})")).alias(name) for name in summary.totals]
+        for name in summary.extremes:
+            inwards = Window.partitionBy(*keys, "sign").orderBy(name if name in summary.least else F.desc(name))
+            # Spark applies this limit before the shuffle too, so a busy group is no burden.
+            ranked = moves.select(*keys, "sign", name, F.row_number().over(inwards).alias("rank"))
+            rows = rows.unionByName(ranked.where(F.col("rank") <= self._reserve).drop("rank"), allowMissingColumns=True)
+            sides = (F.collect_list(F.when(F.col("sign") == sign, F.col(name))) for sign in (1, -1))
+            added, removed = (F.sort_array(side, asc=name in summary.least) for side in sides)
+            measures.append(F.struct(added.alias("added"), removed.alias("removed")).alias(name))
+        return rows.groupBy(*keys).agg(*measures)
+
+    def _merged(self, moves: DataFrame, stored: DataFrame) -> DataFrame:
+        summary = self.definition
+        packed = stored.select(*summary.keys, F.struct(*summary.totals, *summary.extremes).alias("stored"))
+        totals = {name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in summary.totals}
+        reserves = {name: self._next_reserve(name) for name in summary.extremes}
+        return self._net(moves).join(packed, list(summary.keys), "left").withColumns(totals | reserves).drop("stored")
+
+    def _next_reserve(self, name: str) -> Column:
+        """A reserve may skip no value, so it takes none from beyond its end unless it holds the whole group."""
+        is_least, old = name in self.definition.least, F.col(f"stored.{name}")
+        has_all = old.isNull() | (F.size(old) == F.col(f"stored.{self.definition.count}"))
+        is_within = operator.le if is_least else operator.ge
+        added = F.filter(F.col(name)["added"], lambda value: has_all | is_within(value, F.element_at(old, -1)))
 
-    def _lost_an_extreme(self) -> Column:
-        def held_by(role: str, name: str) -> Column:
-            extreme = self.definition.extremes[name]
-            return extreme(F.when(F.col("role") == role, F.col(name))).eqNullSafe(extreme(name))
+        def without_one(values: Column, value: Column) -> Column:
+            return F.filter(values, lambda _, index: index != F.array_position(values, value) - 1)
 
-        lost = (held_by("removed", name) & ~held_by("added", name) for name in self.definition.extremes)
-        return reduce(operator.or_, lost, F.lit(False)) & (F.sum(self.definition.count) > 0)
+        kept = F.aggregate(F.col(name)["removed"], F.coalesce(old, F.array()), without_one)
+        return F.slice(F.sort_array(F.concat(kept, added), asc=is_least), 1, self._reserve)
 
 
 def _category_contributions(transactions: DataFrame) -> DataFrame:
@@ -164,4 +192,4 @@ def refresh_category_report(spark: SparkSession, data_dir: str, batches: int = 3
     report = LiveSummary(Namespace.scratch(spark), CATEGORY_REPORT).start_from(stored)
     for batch_id, batch in enumerate(split_by_range(feed, F.col("arrival_seq"), batches)):
         report.apply(batch, batch_id)
-    return report.table.read()
+    return report.read()

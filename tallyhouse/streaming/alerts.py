@@ -17,6 +17,7 @@ from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.keyed import matching, unseen
 from tallyhouse.registry import query
 from tallyhouse.schemas import AMOUNT, INTEGER, TEXT, TIME, TRANSACTION, columns
+from tallyhouse.session import fixed_partitions
 from tallyhouse.sources.catalog import Namespace
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.tables import read_table, read_tables
@@ -94,13 +95,19 @@ class FailedLoginAlerts:
 class TakeoverAlerts:
     """``takeover_alerts``: money leaving an account ``within`` a short time of a password or card change.
 
-    The streams meet on the user, the period and one of several ``lanes``. Periods keep an event from being
-    compared with the user's whole past, and lanes spread a busy user's period over several tasks. Neither
-    setting may change once the job has run.
+    The streams meet on the user, the period and a lane. Periods keep an event from being compared with the user's
+    whole past. Most users have one lane, but one who fills more than a task's share of the ``history`` gets enough
+    lanes to spread over the cluster. The join's state depends on both, so ``within`` may not change once the job has
+    run, and the lanes are fixed in ``takeover_lanes`` when it first starts.
     """
 
-    def __init__(self, namespace: Namespace, within: timedelta = timedelta(hours=1), lanes: int = 4):
-        self._namespace, self._within, self._lanes = namespace, within, lanes
+    def __init__(self, namespace: Namespace, history: DataFrame, within: timedelta = timedelta(hours=1)):
+        self._namespace, self._within = namespace, within
+        lanes = KeyedTable(namespace, "takeover_lanes", columns(user_id=INTEGER, lanes=INTEGER), ["user_id"])
+        if lanes.is_new():
+            lanes.seed(busy_user_lanes(history, fixed_partitions(namespace.spark)))
+        entries = ", ".join(f"{user}L, {count}" for user, count in lanes.read().collect())
+        self._lanes = F.expr(f"coalesce(map({entries})[user_id], 1)" if entries else "1")
         schema = columns(
             transaction_id=TEXT, activity_id=TEXT, user_id=INTEGER, activity_type=TEXT, activity_time=TIME
         )
@@ -114,12 +121,12 @@ class TakeoverAlerts:
         triggers = (
             without_copies(changes.select("activity_id", "user_id", "activity_type", "activity_time"))
             .withColumn("period", F.explode(F.array(*(floor_time(end, self._within) for end in (opens, closes)))))
-            .withColumn("lane", F.explode(F.lit(list(range(self._lanes)))))
+            .withColumn("lane", F.explode(F.sequence(F.lit(0), self._lanes - 1)))
         )
         outflows = (
             without_copies(leaving.select("transaction_id", "user_id", "transaction_time"))
             .withColumn("period", floor_time(F.col("transaction_time"), self._within))
-            .withColumn("lane", F.pmod(F.hash("transaction_id"), F.lit(self._lanes)))
+            .withColumn("lane", F.pmod(F.hash("transaction_id"), self._lanes))
         )
         alerts = (
             outflows.join(triggers, ["user_id", "period", "lane"])
@@ -133,6 +140,13 @@ class TakeoverAlerts:
         self.table.upsert(unseen(alerts.distinct(), self.table.read(), self.table.key), batch_id=batch_id)
 
 
+def busy_user_lanes(events: DataFrame, tasks: int) -> DataFrame:
+    """The fewer than ``tasks`` users with more than one task's share of the events, and how many shares each has."""
+    counts = events.where("user_id IS NOT NULL").groupBy("user_id").count()
+    shares = F.ceil(F.col("count") * tasks / counts.agg(F.sum("count")).scalar())
+    return counts.select("user_id", shares.alias("lanes")).where("lanes > 1")
+
+
 @query
 def stream_flag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each suspicious transaction as it arrives, with the user's profile and no repeats."""
@@ -153,6 +167,7 @@ def stream_failed_login_windows(spark: SparkSession, data_dir: str) -> DataFrame
 @query
 def stream_takeover_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money leaving an account soon after its password or card changed, caught by joining both streams."""
-    alerts = TakeoverAlerts(Namespace.scratch(spark))
-    replay(alerts.start, *read_tables(spark, data_dir, "transaction_feed", "user_activities"))
+    feed, activities = read_tables(spark, data_dir, "transaction_feed", "user_activities")
+    alerts = TakeoverAlerts(Namespace.scratch(spark), feed)
+    replay(alerts.start, feed, activities)
     return alerts.table.read()

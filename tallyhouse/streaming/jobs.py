@@ -49,7 +49,8 @@ def _failed_logins(setup: MonitorSetup) -> StreamingQuery:
 
 def _takeovers(setup: MonitorSetup) -> StreamingQuery:
     """Add to takeover_alerts the money that leaves soon after a password or card change."""
-    return TakeoverAlerts(setup.namespace).start(setup.feed(), setup.activities(), setup.every)
+    alerts = TakeoverAlerts(setup.namespace, setup.table("stored_transactions"))
+    return alerts.start(setup.feed(), setup.activities(), setup.every)
 
 
 def _overdue(setup: MonitorSetup) -> StreamingQuery:

@@ -74,7 +74,7 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live completed volume per hour and currency, taking back what later versions correct or reverse."""
     volume = LiveSummary(Namespace.scratch(spark), HOURLY_VOLUME)
     replay(partial(start_summary, volume), read_table(spark, data_dir, "transaction_feed"))
-    return volume.table.read()
+    return volume.read()
 
 
 @query
@@ -83,4 +83,4 @@ def stream_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, feed = read_tables(spark, data_dir, "stored_transactions", "transaction_feed")
     summary = LiveSummary(Namespace.scratch(spark), user_summary()).start_from(stored)
     replay(partial(start_summary, summary), feed)
-    return summary.table.read()
+    return summary.read()

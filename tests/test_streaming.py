@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from collections.abc import Callable
 from contextlib import suppress
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,6 +18,7 @@ from tallyhouse.registry import check_sql
 from tallyhouse.sources.catalog import Namespace
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.tables import stream_table
+from tallyhouse.streaming.alerts import busy_user_lanes
 from tallyhouse.streaming.jobs import MONITORS, MonitorSetup
 from tallyhouse.streaming.runner import STATE_STORE, start_stream
 from tallyhouse.streaming.warehouse import dated_facts, start_warehouse_load
@@ -94,7 +96,7 @@ def rough_runs(request, spark, crashes, tmp_path_factory):
         data_dir.mkdir()
         tables = awkward_tables()
         for name, rows in tables.items():
-            rows.sort(key=lambda row: row.get("arrival_seq", 0))
+            rows.sort(key=lambda row: row.get("arrival_seq") or 0)
             if shuffled:
                 random.Random(job).shuffle(rows)
             if name not in STREAMED:
@@ -194,4 +196,33 @@ def test_a_correction_takes_back_extremes_and_empties_groups(spark, namespace):
     batch = frame(spark, "transaction_feed", *corrections, version(3, "alone", status="FAILED"))
     for batch_id in (0, 0, 1):
         report.apply(batch, batch_id)
-        assert rows_of(report.table.read()) == [(2025, 3, "FOOD", 2, 11, 5, 6)]
+        assert rows_of(report.read()) == [(2025, 3, "FOOD", 2, 11, 5, 6)]
+
+
+def test_a_lost_extreme_is_replaced_from_the_reserve_until_that_runs_out(spark, namespace, monkeypatch):
+    amounts = dict(enumerate([1, 2, 2, 4, 5, 6, 7, 9]))
+    stored = frame(spark, "stored_transactions", *(transaction(f"t{n}", amount=a) for n, a in amounts.items()))
+    report = LiveSummary(namespace, CATEGORY_REPORT, reserve=2).start_from(stored)
+    monkeypatch.setattr(report, "_recompute", rescans := Mock(wraps=report._recompute))
+    batches = [({0: 3, 7: 6}, 0), ({8: 8}, 0), ({1: 5}, 1), ({2: 5, 8: 5}, 1)]
+    for batch_id, (corrections, expected_rescans) in enumerate(batches):
+        versions = (version(batch_id, f"t{n}", amount=amount) for n, amount in corrections.items())
+        report.apply(frame(spark, "transaction_feed", *versions), batch_id)
+        amounts |= corrections
+        values = amounts.values()
+        assert rows_of(report.read())[0][3:] == (len(values), sum(values), min(values), max(values))
+        assert rescans.call_count == expected_rescans
+
+
+def test_a_monitor_that_has_lost_its_progress_fails_instead_of_skipping_rows(namespace, tmp_path, monkeypatch):
+    land(tmp_path, "transaction_feed", [version(1, "t1")])
+    MONITORS["hourly-volume"](MonitorSetup(namespace, str(tmp_path))).awaitTermination()
+    land(tmp_path, "transaction_feed", [version(2, "t2")])
+    monkeypatch.setattr(namespace, "location", str(tmp_path / "elsewhere"))
+    with pytest.raises(StreamingQueryException, match="progress is gone"):
+        MONITORS["hourly-volume"](MonitorSetup(namespace, str(tmp_path))).awaitTermination()
+
+
+def test_only_busy_users_get_lanes_and_more_on_a_larger_cluster(spark):
+    events = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS user_id")
+    assert [rows_of(busy_user_lanes(events, tasks)) for tasks in (2, 8, 3_000)] == [[], [(-1, 3)], [(-1, 1_000)]]
