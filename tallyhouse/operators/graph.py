@@ -6,24 +6,57 @@ is only a hot join key. Every pass is written to shared storage, where a lost ex
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.scratch import materialize, materialize_measuring
 
+_BATCHES_AT_ONCE = 200
 _ITERATIONS_PER_QUERY = 10
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the undirected ``a, b`` edges with a ``component``: one of its nodes.
+    """Label each ``node`` of the undirected ``a, b`` edges between integers with a ``component``: one of its nodes.
 
-    This is randomized contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
-    ICDE 2020). Every node merges into whichever of its neighbours, or itself, has the least hash. The graph
-    shrinks by a constant factor per pass whatever its shape, and finished components leave it.
+    As in a partial aggregate, every task first merges what its own edges connect. Only the nodes that several tasks saw
+    then give edges, between the merged nodes, for the passes over the whole graph.
+    """
+    spread = edges.where("a <> b").selectExpr("bigint(a) AS a", "bigint(b) AS b").hint("rebalance", "b")
+    merged = materialize(_merged_within_tasks(spread))
+    firsts = merged.groupBy("node").agg(F.min("a").alias("b"))
+    labels = _contract(join_summary(merged, firsts, ["node"]).select("a", "b"))
+    return _relabel(firsts.toDF("node", "component"), "component", labels)
+
+
+def _merged_within_tasks(edges: DataFrame) -> DataFrame:
+    """Per bounded run of a task's edges, every ``node`` with ``a``, the least node that the run connects it to."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while run := list(islice(batches, _BATCHES_AT_ONCE)):
+            nodes, ends = np.unique(np.hstack([np.array(batch.columns) for batch in run]), return_inverse=True)
+            roots = np.arange(len(nodes))
+            while (ends := ends[:, ends[0] != ends[1]]).size:
+                np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+                while (roots[roots] != roots).any():
+                    roots = roots[roots]
+                ends = roots[ends]
+            yield pa.record_batch({"node": nodes, "a": nodes[roots]})
+
+    return edges.mapInArrow(merge, "node long, a long")
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    """Randomized contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+
+    Every node merges into whichever of its neighbours, or itself, has the least hash. The graph shrinks by a constant
+    factor per pass whatever its shape, and finished components leave it.
     """
     merges = []
     for seed in count():
