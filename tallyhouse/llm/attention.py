@@ -11,7 +11,10 @@ import numpy as np
 from tallyhouse.llm.blocks import offsets
 
 # Clipping logits keeps their exponentials finite, and costs less than subtracting each row's maximum.
-_MAX_LOGIT = 50
+_MAX_LOGIT = 48
+# Without these two, Adam drives settled logits apart for ever, until their odds are subnormal and slow to compute with.
+_WEIGHT_DECAY = 0.05
+_NEGLIGIBLE_SLOPE = 0.05
 
 
 @dataclass(frozen=True)
@@ -121,17 +124,19 @@ class Trainer:
         self._steps += 1
         self._mean += 0.1 * (by_dense - self._mean)
         self._square += 0.01 * (by_dense**2 - self._square)
-        spread = np.sqrt(self._square / (1 - 0.99**self._steps)) + 1e-6
+        spread = np.sqrt(self._square / (1 - 0.99**self._steps)) + _NEGLIGIBLE_SLOPE
+        self._network.dense *= 1 - self._rate * _WEIGHT_DECAY
         self._network.dense -= self._rate / (1 - 0.9**self._steps) * self._mean / spread
 
         width, is_used = by_tokens.shape[1], np.bincount(windows.ravel()) > 0
         rows, slots = np.flatnonzero(is_used), np.cumsum(is_used) - 1
         cells = np.arange(len(rows) * width).reshape(-1, width).take(slots.take(windows.ravel()), axis=0)
-        by_rows = np.zeros((len(rows), width), np.float32)
-        np.add.at(by_rows.ravel(), cells.ravel(), by_tokens.ravel())
+        by_rows = np.bincount(cells.ravel(), by_tokens.ravel()).astype(np.float32).reshape(-1, width)
         self._row_square[rows] = square = 0.99 * self._row_square[rows] + _row_sums(by_rows**2) / width
         self._row_weight[rows] = weight = 0.99 * self._row_weight[rows] + 1
-        self._network.embeddings[rows] -= by_rows * (self._rate / (np.sqrt(square / weight) + 1e-6))[:, None]
+        by_rows *= (self._rate / (np.sqrt(square / weight) + _NEGLIGIBLE_SLOPE))[:, None]
+        embeddings = self._network.embeddings
+        embeddings[rows] = embeddings.take(rows, axis=0) * (1 - self._rate * _WEIGHT_DECAY) - by_rows
 
 
 def _layer_shapes(sizes: Architecture) -> list[tuple[int, int]]:

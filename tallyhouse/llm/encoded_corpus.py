@@ -7,37 +7,35 @@ documents as numbers into that lexicon. Corpus-wide word counts then need to mov
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.blocks import list_bounds, lists, map_blocks, offsets, utf8
+from tallyhouse.llm.blocks import arrow_layout, list_bounds, lists, map_blocks, offsets, record_batch, utf8
 from tallyhouse.llm.pieces import Vocabulary, valid_text
 from tallyhouse.llm.words import split_words
-from tallyhouse.scratch import materialize_measuring
+from tallyhouse.operators.joins import join_summary
+from tallyhouse.scratch import materialize
 
 _BLOCK = """
     doc_ids array<long>, is_training array<boolean>, n_tokens array<long>, codes binary,
-    lexicon_size long, lexicon binary, counts binary, pieces binary, piece_lengths binary
+    lexicon binary, counts binary, pieces binary, piece_lengths binary
 """
-_TOTALS = "block long, places binary, totals binary, tokens long, distinct_tokens long"
+_ENTRIES = "word binary, block long, place int, count long"
 # The columns that Block reads.
 BLOCK_COLUMNS = "is_training", "n_tokens", "codes", "pieces", "piece_lengths"
 
 
 class EncodedCorpus(NamedTuple):
-    """Stored blocks, the vocabulary of their pieces, and the total length of their lexicons."""
+    """Stored blocks, and the vocabulary of their pieces."""
 
     blocks: DataFrame
     vocabulary: Vocabulary
-    lexicon_entries: int
 
 
 class Block:
@@ -53,7 +51,7 @@ class Block:
         return self._spellings.take(codes)
 
 
-def encode_corpus(docs: DataFrame, is_training: Column, model_path: str, block_bytes: int = 8 << 20) -> EncodedCorpus:
+def encode_corpus(docs: DataFrame, is_training: Column, model_path: str, block_bytes: int = 4 << 20) -> EncodedCorpus:
     """Store ``doc_id`` and the tokens of ``text``: its words, split at white space with A to Z lowered, then an end.
 
     A null text is empty. Rows for which ``is_training`` is false or null are not learnt from.
@@ -73,7 +71,6 @@ def encode_corpus(docs: DataFrame, is_training: Column, model_path: str, block_b
             learns.to_pylist(),
             sizes,
             pack(codes),
-            len(words.lexicon) + 1,
             zstandard.compress(lexicon, 1),
             pack(np.bincount(learnt, minlength=len(words.lexicon) + 1)),
             pack(np.append(spelled.flatten().to_numpy(), vocabulary.end_id)),
@@ -83,65 +80,49 @@ def encode_corpus(docs: DataFrame, is_training: Column, model_path: str, block_b
 
     inputs = docs.select(utf8("text"), F.col("doc_id").cast("long"), is_training.eqNullSafe(True))
     blocks = map_blocks(inputs, _BLOCK, encode_block, block_bytes).withColumn("block", F.monotonically_increasing_id())
-    blocks, measured = materialize_measuring(blocks, entries=F.sum("lexicon_size"))
-    return EncodedCorpus(blocks, vocabulary, measured["entries"] or 0)
+    return EncodedCorpus(materialize(blocks), vocabulary)
 
 
-def training_counts(corpus: EncodedCorpus, bucket_entries: int = 500_000) -> tuple[DataFrame, int, int]:
-    """How often the tokens of each ``block`` occur in all training documents; and all and distinct training tokens.
+def training_counts(corpus: EncodedCorpus) -> DataFrame:
+    """Each ``word`` of the training documents with its ``total`` count. The end token is the empty word."""
+    return _lexicon_entries(corpus).where("count > 0").groupBy("word").agg(F.sum("count").alias("total"))
 
-    The lexicons are hashed into buckets of about ``bucket_entries``. However common a word is, it has one entry per
-    block, so no bucket is hot. :func:`lexicon_totals` reads a block's ``totals``.
-    """
-    buckets = corpus.lexicon_entries // bucket_entries + 1
 
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in each_row(batches):
-            words = zstandard.decompress(row["lexicon"]).split(b" ")
-            homes = np.fromiter(map(xxhash.xxh32_intdigest, words), np.int64) % buckets
-            order = np.sort(homes << 32 | np.arange(len(words))) & 0xFFFFFFFF
-            words, counts, homes = np.array(words, object)[order], unpack(row["counts"])[order], homes[order]
-            cuts = np.flatnonzero(np.diff(homes, prepend=-1, append=-1))
-            parts = [slice(*ends) for ends in pairwise(cuts)]
-            yield pa.record_batch(
-                {
-                    "bucket": homes[cuts[:-1]],
-                    "block": [row["block"]] * len(parts),
-                    "places": [pack(np.diff(order[part], prepend=0)) for part in parts],
-                    "words": [zstandard.compress(b" ".join(words[part].tolist()), 1) for part in parts],
-                    "counts": [pack(counts[part]) for part in parts],
-                }
-            )
-
-    def add_up(bucket: pa.Table) -> pa.Table:
-        joined = pa.array(map(zstandard.decompress, bucket["words"].to_pylist()), pa.large_binary())
-        words = pc.split_pattern(joined, " ")
-        codes = words.flatten().dictionary_encode().indices.to_numpy()
-        totals = np.zeros(codes.max() + 1, np.int64)
-        np.add.at(totals, codes, np.concatenate(list(map(unpack, bucket["counts"].to_pylist())), dtype=np.int64))
-        replies = [pack(part) for part in np.split(totals[codes], list_bounds(words)[1:-1])]
-        is_first = np.arange(len(bucket)) == 0
-        sums = {"tokens": is_first * totals.sum(), "distinct_tokens": is_first * np.count_nonzero(totals)}
-        return pa.table({"block": bucket["block"], "places": bucket["places"], "totals": replies, **sums})
-
-    dealt = corpus.blocks.select("block", "lexicon", "counts").mapInArrow(
-        deal, "bucket long, block long, places binary, words binary, counts binary"
-    )
-    replies, sums = materialize_measuring(
-        dealt.groupBy("bucket").applyInArrow(add_up, _TOTALS), tokens=F.sum("tokens"), distinct=F.sum("distinct_tokens")
-    )
-    by_block = replies.groupBy("block").agg(F.collect_list(F.struct("places", "totals")).alias("totals"))
-    return by_block, sums["tokens"] or 0, sums["distinct"] or 0
-
-
-def lexicon_totals(totals: list[dict]) -> np.ndarray:
-    """A block's counts from :func:`training_counts`, in the order of its lexicon."""
-    places = np.concatenate([np.cumsum(unpack(part["places"]), dtype=np.int64) for part in totals])
-    ordered = np.empty(len(places), np.int64)
-    ordered[places] = np.concatenate([unpack(part["totals"]) for part in totals], dtype=np.int64)
+def counts_by_block(corpus: EncodedCorpus, counts: DataFrame) -> DataFrame:
+    """For each ``block`` with a counted word, the ``totals`` of its lexicon, which :func:`lexicon_totals` reads."""
+
+    def pack_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks, *columns = (column.to_numpy() for column in batch.columns)
+            firsts = np.flatnonzero(np.diff(blocks, prepend=-1))
+            places, totals = (list(map(pack, np.split(column, firsts[1:]))) for column in columns)
+            yield pa.record_batch({"block": blocks[firsts], "places": places, "totals": totals})
+
+    known = join_summary(_lexicon_entries(corpus).drop("count"), counts, ["word"]).drop("word")
+    packed = known.sortWithinPartitions("block").mapInArrow(pack_entries, "block long, places binary, totals binary")
+    return packed.groupBy("block").agg(F.collect_list(F.struct("places", "totals")).alias("totals"))
+
+
+def lexicon_totals(totals: list[dict] | None, size: int) -> np.ndarray:
+    """A block's counts in the order of its lexicon, which has ``size`` entries."""
+    ordered = np.zeros(size, np.int64)
+    for part in totals or []:
+        ordered[unpack(part["places"])] = unpack(part["totals"])
     return ordered
 
 
+def _lexicon_entries(corpus: EncodedCorpus) -> DataFrame:
+    layout = arrow_layout(_ENTRIES)
+
+    def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            words = pc.split_pattern(pa.array([zstandard.decompress(row["lexicon"])]), " ").flatten()
+            places = np.arange(len(words))
+            yield record_batch([words, np.full_like(places, row["block"]), places, unpack(row["counts"])], layout)
+
+    return corpus.blocks.select("block", "lexicon", "counts").mapInArrow(entries, _ENTRIES)
+
+
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """The rows one at a time, as each may be large."""
     return (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch)))

@@ -20,22 +20,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.attention import Architecture, Network, Trainer
-from tallyhouse.llm.blocks import arrow_layout, list_bounds, ranges, record_batch
+from tallyhouse.llm.blocks import arrow_layout, list_bounds, offsets, ranges, record_batch
 from tallyhouse.llm.encoded_corpus import (
     BLOCK_COLUMNS,
     Block,
     EncodedCorpus,
+    counts_by_block,
     each_row,
     lexicon_totals,
     training_counts,
     unpack,
 )
 from tallyhouse.llm.pieces import Vocabulary
+from tallyhouse.llm.steps import run_step
 
 # For each leg, the share of the training tokens learnt by its end and the learning rate. The early legs are short, as
 # networks that part ways before they have learnt anything in common don't average well.
 SCHEDULE = ((0.02, 1e-2), (0.15, 1e-2), (0.55, 6e-3), (1.0, 2e-3))
 _TOKENS_PER_STEP = 2048
+_SCORED_BLOCKS = """
+    block long, doc_ids array<long>, is_training array<boolean>, n_tokens array<long>, codes binary,
+    scores array<double>, n_pieces array<long>
+"""
 _SCORES = """
     doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double,
     score double, n_pieces long
@@ -115,30 +121,46 @@ def score_corpus(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
     A null or wordless text is the end token alone. Rows with null or repeated ids are scored like any others, no
     other input column is read, and no rows give no rows.
     """
-    totals, tokens, distinct = training_counts(corpus)
+    spark = corpus.blocks.sparkSession
+    words = run_step(spark, training_counts, corpus)
+    tokens, distinct = words.agg(F.zeroifnull(F.sum("total")), F.count("*")).first()
     layout = arrow_layout(_SCORES)
 
-    def score_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_baseline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
-            block, counts = Block(row), lexicon_totals(row["totals"])
+            codes, starts = unpack(row["codes"]), offsets(row["n_tokens"])[:-1]
+            counts = lexicon_totals(row["totals"], size=int(codes.max()) + 1)
             base = np.log10((counts + 0.5) / (tokens + 0.5 * (distinct + 1)))
-            spelled = block.pieces(block.codes)
-            bounds = list_bounds(spelled)[block.bounds]
-            logs = model.log_probabilities(spelled.flatten().to_numpy(), bounds)
             columns = (
                 row["doc_ids"],
-                ~block.is_training,
+                np.logical_not(row["is_training"]),
                 row["n_tokens"],
-                np.add.reduceat((counts > 0).take(block.codes), block.bounds[:-1], dtype=np.int64),
-                [tokens] * len(block.is_training),
-                np.add.reduceat(base.take(block.codes), block.bounds[:-1]),
-                np.add.reduceat(logs, bounds[:-1], dtype=np.float64) / np.log(10),
-                np.diff(bounds),
+                np.add.reduceat((counts > 0).take(codes), starts, dtype=np.int64),
+                [tokens] * len(starts),
+                np.add.reduceat(base.take(codes), starts),
+                row["scores"],
+                row["n_pieces"],
             )
             yield record_batch(columns, layout)
 
-    blocks = corpus.blocks.join(totals, "block").select("doc_ids", "totals", *BLOCK_COLUMNS)
-    return blocks.mapInArrow(score_blocks, _SCORES)
+    totals = run_step(spark, counts_by_block, corpus, words)
+    return _scored_blocks(corpus, model).join(totals, "block", "left").mapInArrow(add_baseline, _SCORES)
+
+
+def _scored_blocks(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
+    layout = arrow_layout(_SCORED_BLOCKS)
+
+    def score_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            block = Block(row)
+            spelled = block.pieces(block.codes)
+            bounds = list_bounds(spelled)[block.bounds]
+            logs = model.log_probabilities(spelled.flatten().to_numpy(), bounds)
+            row["scores"] = np.add.reduceat(logs, bounds[:-1], dtype=np.float64) / np.log(10)
+            row["n_pieces"] = np.diff(bounds)
+            yield record_batch([[row[name]] for name in layout.names], layout)
+
+    return corpus.blocks.select("block", "doc_ids", *BLOCK_COLUMNS).mapInArrow(score_blocks, _SCORED_BLOCKS)
 
 
 def _sum_over_tasks(blocks: DataFrame, compute: Callable[[Iterable[dict]], np.ndarray], size: int) -> np.ndarray:

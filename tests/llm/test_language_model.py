@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.attention import Architecture, Network
 from tallyhouse.llm.blocks import offsets
-from tallyhouse.llm.encoded_corpus import encode_corpus, lexicon_totals, training_counts
+from tallyhouse.llm.encoded_corpus import encode_corpus
 from tallyhouse.llm.language_model import score_corpus, train_language_model
 from tallyhouse.llm.pieces import default_model
 from tests.llm.support import ODD_TEXTS, documents
@@ -89,9 +89,7 @@ def test_the_unigram_columns_equal_plain_python(corpus, scores):
         assert row.n_pieces == len(corpus.vocabulary.library.encode(b" ".join(text[:-1]))) + 1 and row.score < 0
 
 
-def test_word_counts_do_not_depend_on_the_number_of_buckets(corpus):
-    def counted(bucket_entries: int):
-        totals, *sums = training_counts(corpus, bucket_entries)
-        return {row.block: lexicon_totals(row.totals).tolist() for row in totals.collect()}, sums
-
-    assert counted(3) == counted(10**6)
+def test_without_training_documents_nothing_is_known_and_all_pieces_are_alike(spark):
+    unlearnt = encode_corpus(documents(spark, [(1, "the sea")]), F.lit(None), default_model())
+    (row,) = score_corpus(unlearnt, train_language_model(unlearnt)).collect()
+    assert row == (1, True, 3, 0, 0, 0, pytest.approx(-3 * math.log10(unlearnt.vocabulary.size)), 3)
