@@ -46,7 +46,7 @@ ROWS = [*enumerate(ODD_TEXTS), (20, prose(1, 60_000)), (21, "x" * 30_000), *[(30
 @pytest.fixture(scope="module")
 def runs(request, spark):
     def run(operator: str, case: str) -> pa.Table:
-        docs = documents(spark, [] if case == "empty" else ROWS)
+        docs = documents(spark, {"odd": ROWS, "blank": ROWS[:2], "empty": []}[case])
         return OPERATORS[operator](docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine")))).toArrow()
 
     return run_cases(request, run)
@@ -72,7 +72,7 @@ def test_every_row_gets_a_result_and_repeated_rows_the_same(result, operator, ca
         assert {row[name] for row in rows for name in ("count", "size", "digest", "a.b")} == {"mine"}
 
 
-@pytest.mark.parametrize("case", ["empty"])
+@pytest.mark.parametrize("case", ["blank", "empty"])
 @pytest.mark.parametrize("operator", OPERATORS)
-def test_no_rows_give_no_rows(result, operator, case):
-    assert result.num_rows == 0
+def test_a_table_without_words_or_without_rows_is_no_error(result, operator, case):
+    assert result.num_rows == (2 if case == "blank" else 0)

@@ -20,7 +20,8 @@ from tests.support import area_under_curve, assert_same_table, rows_of, run_case
 
 STAGES = dict(corpus_pipeline.STAGES)
 PASSAGE, INSULTS = prose("passage", 60), "you stupid idiot, pathetic moron and worthless disgusting clown"
-ODD_ROWS = [(1, None), (2, ""), (None, prose(1, 40)), (4, prose(2, 50_000)), *[(5, prose(3, 60))] * 2]
+# The long text repeats a short one, since 50,000 random words would spell parts of insults by chance.
+ODD_ROWS = [(1, None), (2, ""), (None, prose(1, 40)), (4, f"{prose(2, 40)} " * 1_250), *[(5, prose(3, 60))] * 2]
 
 
 @pytest.mark.parametrize("query", [queries.nearest_embeddings, queries.benchmark_contamination])
@@ -61,8 +62,9 @@ def test_each_stage_takes_out_what_is_planted_for_it_and_nothing_else(spark, sam
     assert docs.where("n_chars = length(text) AND decodes_exactly AND ids[n_tokens - 1] = 2").count() == 3
 
 
-def test_the_whole_pipeline_keeps_most_documents_and_leaves_no_benchmark_text(spark, sample_dir):
-    result = corpus_pipeline.run(spark, sample_dir)
+def test_the_whole_pipeline_keeps_most_documents_and_leaves_no_benchmark_text(spark, sample_dir, tmp_path):
+    corpus_pipeline.main([sample_dir, f"{tmp_path}/tokens"])
+    result = spark.read.parquet(f"{tmp_path}/tokens")
     assert 0.7 < result.count() / read_corpus_table(spark, sample_dir, "documents").count() < 0.9
     assert_same_table(corpus_pipeline.cut_benchmark_text(spark, result, sample_dir), result)
 
