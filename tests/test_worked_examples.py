@@ -211,7 +211,7 @@ example(
 example(
     "fraud_risk_propagation",
     "user_id is_source links risk",
-    # Every two rounds, the two users share 0.85 squared of what they had, and the source gains 0.15.
+    # Every two iterations, the two users share 0.85 squared of what they had, and the source gains 0.15.
     [
         (1, True, 1, (shared := 0.7225 / 2 * (0.15 / 0.2775 + 0.1275 / 0.2775 * 0.7225**9)) + 0.15),
         (2, False, 1, shared),
