@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.blocks import attach, list_bounds, map_blocks, utf8
 from tallyhouse.llm.chaining import Match, align_chain, collinear_chains
+from tallyhouse.llm.steps import run_step
 from tallyhouse.llm.words import BY_SPACE, SPREAD, cut_words, merge_spans, shingle_hashes, split_words
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.scratch import materialize
@@ -80,17 +81,7 @@ def with_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     """
     doc_id, digest = F.col("doc_id").cast("long"), F.hash(utf8("text"))
     texts = docs.select(utf8("text").alias("text"), doc_id.alias("doc_id")).where("doc_id IS NOT NULL")
-    seeds = materialize(map_blocks(texts, _SEEDS, partial(_minimizers, rules)))
-    anchor = F.struct("start", "source_doc_id", "source_start")
-    anchors = _join_first_occurrences(seeds).groupBy("doc_id").agg(F.collect_set(anchor).alias("anchors"))
-    leads = materialize(map_blocks(anchors.select("anchors", "doc_id"), _LEADS, partial(_leads, rules), 1 << 20))
-
-    work = texts.join(leads.join(_source_tiles(leads, texts), "doc_id", "left"), "doc_id")
-    work = work.select("text", "doc_id", F.hash("text"), "chains", "tiles", "dense")
-    aligned = materialize(map_blocks(work, _ALIGNED, partial(_align, rules)))
-    found = aligned.select("doc_id", "digest", F.inline("passages")).unionByName(_exact_remainder(aligned))
-    passages = F.sort_array(F.collect_set(F.struct(*_PASSAGE_FIELDS))).alias("passages")
-    marked = attach(docs, materialize(found.groupBy("doc_id", "digest").agg(passages)), doc_id, digest)
+    marked = attach(docs, run_step(docs.sparkSession, _passages_by_text, texts, rules), doc_id, digest)
     return marked.withColumn("passages", F.coalesce("passages", F.array().cast(_PASSAGES)))
 
 
@@ -102,6 +93,23 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     return cut_words(with_repeated_passages(docs, rules), F.col("passages"), BY_SPACE)
 
 
+def _passages_by_text(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    leads = run_step(texts.sparkSession, _chain_seeds, texts, rules)
+    work = texts.join(leads.join(_source_tiles(leads, texts), "doc_id", "left"), "doc_id")
+    work = work.select("text", "doc_id", F.hash("text"), "chains", "tiles", "dense")
+    aligned = materialize(map_blocks(work, _ALIGNED, partial(_align, rules)))
+    found = aligned.select("doc_id", "digest", F.inline("passages")).unionByName(_exact_remainder(aligned))
+    passages = F.sort_array(F.collect_set(F.struct(*_PASSAGE_FIELDS))).alias("passages")
+    return found.groupBy("doc_id", "digest").agg(passages)
+
+
+def _chain_seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    seeds = materialize(map_blocks(texts, _SEEDS, partial(_minimizers, rules)))
+    anchor = F.struct("start", "source_doc_id", "source_start")
+    anchors = _join_first_occurrences(seeds).groupBy("doc_id").agg(F.collect_set(anchor).alias("anchors"))
+    return map_blocks(anchors.select("anchors", "doc_id"), _LEADS, partial(_leads, rules), block_bytes=1 << 20)
+
+
 def _join_first_occurrences(seeds: DataFrame) -> DataFrame:
     """The occurrences of the seeds that several documents have, each with the place of the first."""
     firsts = seeds.where("is_first").groupBy("seed").agg(
@@ -109,7 +117,8 @@ def _join_first_occurrences(seeds: DataFrame) -> DataFrame:
         F.min_by("start", "doc_id").alias("source_start"),
         F.max("doc_id").alias("last_doc_id"),
     )
-    return join_summary(seeds, firsts.where("source_doc_id < last_doc_id").drop("last_doc_id"), ["seed"])
+    shared = materialize(firsts.where("source_doc_id < last_doc_id").drop("last_doc_id"))
+    return join_summary(seeds.drop("is_first"), shared, ["seed"])
 
 
 def _source_tiles(leads: DataFrame, texts: DataFrame) -> DataFrame:
