@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.blocks import annotate, attach, unused_name, utf8
+from tallyhouse.llm.steps import run_step
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.scratch import materialize, materialize_measuring
@@ -49,7 +50,7 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, max_distance
     """
     prints = materialize(with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"))
     firsts = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-    placed = materialize(_with_components(firsts, max_distance))
+    placed = run_step(docs.sparkSession, _with_components, firsts, max_distance)
     names = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     labels = join_summary(placed, names, ["component"]).select("fingerprint", "component_id")
     return join_summary(prints, labels, ["fingerprint"])
@@ -64,7 +65,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     prints = with_fingerprints(docs.select(identity.alias("row"), "text"), shingle_words)
     rows = prints.groupBy("fingerprint", "row").count()
     firsts = materialize(rows.groupBy("fingerprint").agg(F.min(F.struct("row", "count")).alias("first")))
-    classes = _with_components(firsts, max_distance).groupBy("component").agg(F.min("first").alias("first"))
+    placed = run_step(docs.sparkSession, _with_components, firsts, max_distance)
+    classes = placed.groupBy("component").agg(F.min("first").alias("first"))
     tie = unused_name()
     keepers, measured = materialize_measuring(
         classes.selectExpr("first.row.doc_id", "first.row.digest", f"IF(first.count > 1, component, NULL) AS {tie}"),

@@ -20,8 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.blocks import list_bounds, map_blocks
+from tallyhouse.llm.steps import run_step
 from tallyhouse.scratch import materialize
 
+_RESULTS = "query_id long, rank int, vec_id long, score long"
 _SCORES = "query int, vec_id long, score long"
 _NO_SCORE = -(2**62)
 _SCORES_AT_ONCE = 1 << 20
@@ -50,13 +52,13 @@ def top_inner_products(
     shorter vector is padded with zeros. Other columns are ignored, and an empty table gives no rows. The job fails
     rather than overflow if the lengths of two vectors multiply to 2**62.
     """
+    spark, results = vectors.sparkSession, []
     # A copy of a vector that more than k smaller ids also have can be in no result, so a flood of copies ends here.
     vectors = materialize(_best(_usable(vectors), ["vector"], [F.col("vec_id")], k + 1).select("vector", "vec_id"))
-    results = [vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long").limit(0)]
     waiting = _usable(queries).toLocalIterator()
     while block := list(islice(waiting, queries_per_block)):
-        results.append(materialize(_search(_QueryBlock(block, slices, skip_own_id), vectors, k)))
-    return reduce(DataFrame.union, results)
+        results.append(run_step(spark, _search, _QueryBlock(block, slices, skip_own_id), vectors, k))
+    return reduce(DataFrame.union, results) if results else spark.createDataFrame([], _RESULTS)
 
 
 class _QueryBlock:
