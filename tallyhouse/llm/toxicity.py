@@ -24,6 +24,8 @@ _CHARACTERS_AT_ONCE = 1 << 18
 _PRIOR = 0.1
 # Common n-grams lean slightly one way with great certainty, and would only fill the rows.
 _MIN_RATIO = 1.0
+# However often an n-gram repeats, it counts as fewer occurrences than this. Else a harmless one could outweigh all.
+_SATURATION = 3
 
 
 class NgramFeatures(NamedTuple):
@@ -34,7 +36,7 @@ class NgramFeatures(NamedTuple):
     ratios: np.ndarray
 
     def of(self, texts: Sequence[bytes]) -> SparseRows:
-        """One row per text: for each known n-gram in it, the ratio times one plus the log of its occurrences."""
+        """One row per text: for each known n-gram in it, the ratio times a saturating count."""
         column_of = np.full(1 << _HASH_BITS, -1, np.int32)
         column_of[self.hashes] = np.arange(len(self.hashes))
         is_known, width = column_of >= 0, max(len(self.hashes), 1)
@@ -45,7 +47,7 @@ class NgramFeatures(NamedTuple):
         ]
         cells, counts = np.unique(np.concatenate(found), return_counts=True)
         bounds, columns = np.searchsorted(cells, np.arange(len(texts) + 1) * width), cells % width
-        return SparseRows(bounds, columns, self.ratios[columns] * (1 + np.log(counts, dtype=np.float32)))
+        return SparseRows(bounds, columns, self.ratios[columns] * _SATURATION * counts / (counts + _SATURATION - 1))
 
 
 class ToxicityModel(NamedTuple):
