@@ -18,11 +18,11 @@ def split_by_range(rows: DataFrame, position: Column, parts: int) -> list[DataFr
     return [rows.where(position.between(start, end - 1)) for start, end in pairwise(cuts)]
 
 
-def with_batch_numbers(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+def with_batch_numbers(rows: DataFrame, order: str | Sequence[str], size: int) -> DataFrame:
     """Add ``batch_no``, from 1, for batches of ``size`` rows in a unique ``order``; 0 means a single batch."""
     if size < 0:
         raise ValueError("The batch size cannot be negative")
     if size == 0:
         return rows.withColumn("batch_no", F.lit(1).cast("bigint"))
-    numbered = with_running(rows, [], order, batch_no=row_number())
+    numbered = with_running(rows, [], [order] if isinstance(order, str) else order, batch_no=row_number())
     return numbered.withColumn("batch_no", F.expr(f"(batch_no - 1) DIV {size} + 1"))
