@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -30,6 +31,13 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_without_the_setting_uses_its_warehouse_folder(spark, tmp_path):
+    context = Mock(master="local[2]", getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": str(tmp_path)}
+    session = SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert Path(shared_folder(session)).parent == tmp_path
+
+
 def test_a_scope_removes_its_own_tables_even_after_a_failure(spark):
     outside = materialize(spark.range(3))
     with pytest.raises(ZeroDivisionError), scratch_scope():
