@@ -34,7 +34,7 @@ def random_links() -> list[tuple[int, str]]:
     return sorted(scattered | {(node, "popular") for node in range(40, 90)})
 
 
-def test_components_of_a_long_chain_a_star_and_scattered_pairs(spark):
+def test_components_of_a_long_chain_a_star_and_scattered_pairs(spark, as_if_large):
     dice = random.Random(6)
     chain = [(n, n + 1) for n in range(-2_000, 0)]
     star = [(2**62, n) for n in range(1_000, 1_300)]
