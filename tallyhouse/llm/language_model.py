@@ -25,14 +25,12 @@ from tallyhouse.llm.encoded_corpus import (
     BLOCK_COLUMNS,
     Block,
     EncodedCorpus,
-    counts_by_block,
     each_row,
     lexicon_totals,
     training_counts,
     unpack,
 )
 from tallyhouse.llm.pieces import Vocabulary
-from tallyhouse.llm.steps import run_step
 
 # For each leg, the share of the training tokens learnt by its end and the learning rate. The early legs are short, as
 # networks that part ways before they have learnt anything in common don't average well.
@@ -121,15 +119,13 @@ def score_corpus(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
     A null or wordless text is the end token alone. Rows with null or repeated ids are scored like any others, no
     other input column is read, and no rows give no rows.
     """
-    spark = corpus.blocks.sparkSession
-    words = run_step(spark, training_counts, corpus)
-    tokens, distinct = words.agg(F.zeroifnull(F.sum("total")), F.count("*")).first()
+    totals, tokens, distinct = training_counts(corpus)
     layout = arrow_layout(_SCORES)
 
     def add_baseline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
             codes, starts = unpack(row["codes"]), offsets(row["n_tokens"])[:-1]
-            counts = lexicon_totals(row["totals"], size=int(codes.max()) + 1)
+            counts = lexicon_totals(row["totals"])
             base = np.log10((counts + 0.5) / (tokens + 0.5 * (distinct + 1)))
             columns = (
                 row["doc_ids"],
@@ -143,7 +139,6 @@ def score_corpus(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
             )
             yield record_batch(columns, layout)
 
-    totals = run_step(spark, counts_by_block, corpus, words)
     return _scored_blocks(corpus, model).join(totals, "block", "left").mapInArrow(add_baseline, _SCORES)
 
 
