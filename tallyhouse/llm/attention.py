@@ -22,14 +22,16 @@ class Architecture:
     """The sizes of the network. The defaults are small enough to learn from and score every token on CPUs.
 
     A window has ``context`` tokens, of which the first ``overlap`` repeat the window before when scoring. The network
-    predicts which of ``classes`` groups of pieces comes next.
+    predicts which of ``classes`` groups of pieces comes next. The output layer's table of neighbouring pieces tells
+    the ``common_pieces`` apart, and pools the others by class.
     """
 
     context: int = 16
     overlap: int = 4
     width: int = 16
     hidden: int = 32
-    classes: int = 48
+    classes: int = 16
+    common_pieces: int = 1024
 
     def __post_init__(self):
         if not 0 <= self.overlap < self.context:
@@ -41,10 +43,13 @@ class Network:
 
     With one head, the query and key projections act only through their product, ``affinity``, and the value projection
     only through ``from_context``. Logits are to base 2. The last hidden unit rests at 1, and so is the output's bias.
+
+    ``priors`` are fixed odds of the classes after each input token. The network's odds multiply them, so all of its
+    capacity goes to what the earlier tokens add.
     """
 
-    def __init__(self, sizes: Architecture, parameters: np.ndarray):
-        self.parameters = parameters
+    def __init__(self, sizes: Architecture, parameters: np.ndarray, priors: np.ndarray):
+        self.parameters, self._priors = parameters, priors
         shapes = _layer_shapes(sizes)
         *layers, embeddings = np.split(parameters, offsets([rows * columns for rows, columns in shapes])[1:])
         self.positions, self.affinity, self.from_token, self.from_context, self.output = map(np.reshape, layers, shapes)
@@ -54,24 +59,24 @@ class Network:
         self._resting = np.tile(np.eye(sizes.hidden, dtype=parameters.dtype)[-1], (sizes.context, 1))
 
     @classmethod
-    def untrained(cls, sizes: Architecture, inputs: int, class_shares: np.ndarray) -> Network:
-        """A repeatable random network that starts out predicting the classes' overall shares."""
-        count = sum(rows * columns for rows, columns in _layer_shapes(sizes)) + inputs * sizes.width
-        network = cls(sizes, np.random.default_rng(0).normal(0, sizes.width**-0.5, count).astype(np.float32))
-        network.from_token[:, -1] = network.from_context[:, -1] = network.output[:-1] = 0
-        network.output[-1] = np.log2(class_shares)
+    def untrained(cls, sizes: Architecture, priors: np.ndarray) -> Network:
+        """A repeatable random network that starts out predicting just the ``priors``."""
+        count = sum(rows * columns for rows, columns in _layer_shapes(sizes)) + len(priors) * sizes.width
+        network = cls(sizes, np.random.default_rng(0).normal(0, sizes.width**-0.5, count).astype(np.float32), priors)
+        network.from_token[:, -1] = network.from_context[:, -1] = network.output[:] = 0
         return network
 
     def log_probabilities(self, windows: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The natural log probabilities of the ``classes`` that follow the last places of each window."""
-        tokens, *_, contexts = self._attend(windows, classes.shape[1])
-        _, odds = self._predict(tokens[:, -classes.shape[1] :], contexts)
+        asking = classes.shape[1]
+        tokens, *_, contexts = self._attend(windows, asking)
+        _, odds = self._predict(windows[:, -asking:], tokens[:, -asking:], contexts)
         return np.log(odds.take(_cells(classes, odds)) / _row_sums(odds))
 
     def gradients(self, windows: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The slope of the summed loss in bits by the ``dense`` parameters, and by each input token's embedding."""
         tokens, keys, queries, weights, contexts = self._attend(windows, windows.shape[1])
-        hidden, by_logits = self._predict(tokens, contexts)
+        hidden, by_logits = self._predict(windows, tokens, contexts)
         by_logits *= 1 / _row_sums(by_logits)[..., None]
         by_logits.ravel()[_cells(classes, by_logits)] -= 1
         by_hidden = by_logits @ self.output.T.copy()
@@ -103,12 +108,14 @@ class Network:
         weights /= weights @ np.ones_like(self._visible)
         return tokens, keys, queries, weights, weights @ tokens
 
-    def _predict(self, tokens: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _predict(self, inputs: np.ndarray, tokens: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hidden layer and the unnormalized odds of the classes."""
         hidden = tokens @ self.from_token
         hidden += contexts @ self.from_context
         np.maximum(hidden, self._resting[: hidden.shape[1]], out=hidden)
-        return hidden, _exponentiate(hidden @ self.output)
+        odds = _exponentiate(hidden @ self.output)
+        odds *= self._priors.take(inputs, axis=0)
+        return hidden, odds
 
 
 class Trainer:

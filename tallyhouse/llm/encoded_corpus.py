@@ -48,6 +48,10 @@ class Block:
         self.codes = unpack(row["codes"])
         self._spellings = lists(offsets(unpack(row["piece_lengths"])), unpack(row["pieces"]))
 
+    def training_codes(self) -> np.ndarray:
+        """The tokens of the training documents, one document after the other."""
+        return self.codes[np.repeat(self.is_training, np.diff(self.bounds))]
+
     def pieces(self, codes: np.ndarray) -> pa.ListArray:
         """The piece ids of each of the given tokens."""
         return self._spellings.take(codes)

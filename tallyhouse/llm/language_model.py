@@ -2,7 +2,9 @@
 
 The network predicts the class of the next subword piece, and corpus counts give the piece within its class (Goodman,
 "Classes for fast maximum entropy training", 2001). That is a proper distribution over the whole vocabulary, at a
-small part of the cost of a full softmax.
+small part of the cost of a full softmax. The counts are of neighbouring pieces, so they also connect the last piece
+directly to the output (as in Mikolov et al., "Strategies for training large scale neural network language models",
+2011), and the small network need not spend itself on learning to spell.
 
 Training passes once over every training token, in a few legs. In each leg all tasks start from the same parameters and
 learn from their own partitions, and the results are averaged.
@@ -30,7 +32,7 @@ from tallyhouse.llm.encoded_corpus import (
     training_counts,
     unpack,
 )
-from tallyhouse.llm.pieces import Vocabulary
+from tallyhouse.llm.piece_classes import PieceGroups
 
 # For each leg, the share of the training tokens learnt by its end and the learning rate. The early legs are short, as
 # networks that part ways before they have learnt anything in common don't average well.
@@ -47,13 +49,15 @@ _SCORES = """
 
 
 class LanguageModel(NamedTuple):
-    """A network, and for each piece id its embedding row, its class and its natural log share of that class."""
+    """A network with its priors, each piece id's embedding row and class, and the shares within the classes."""
 
     sizes: Architecture
     parameters: np.ndarray
+    priors: np.ndarray
     rows: np.ndarray
     classes: np.ndarray
-    log_shares: np.ndarray
+    groups: PieceGroups
+    pair_log_shares: np.ndarray
 
     def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log probability of every piece of some documents, each of which closes with the end id.
@@ -65,14 +69,15 @@ class LanguageModel(NamedTuple):
         stride = context - overlap
         further = np.maximum(-(-(np.diff(bounds) - context) // stride), 0)
         later_starts = np.repeat(bounds[:-1], further) + ranges(np.ones_like(further), further) * stride
-        network, result = Network(self.sizes, self.parameters), self.log_shares.take(ids)
-        inputs = np.roll(self.rows.take(ids), 1)
+        network = Network(self.sizes, self.parameters, self.priors)
+        result = self.pair_log_shares.take(self.groups.pairs(ids)) + self.groups.log_shares.take(ids)
+        inputs, targets = np.roll(self.rows.take(ids), 1), self.classes.take(ids)
 
         def score_windows(starts: np.ndarray, ends: np.ndarray, unscored: int) -> None:
             for batch in _batches(len(starts), context):
                 places = starts[batch, None] + np.arange(context)
                 windows, places = inputs.take(places, mode="clip"), places[:, unscored:]
-                logs = network.log_probabilities(windows, self.classes.take(ids.take(places, mode="clip")))
+                logs = network.log_probabilities(windows, targets.take(places, mode="clip"))
                 is_inside = places < ends[batch, None]
                 result[places[is_inside]] += logs[is_inside]
 
@@ -91,19 +96,20 @@ def train_language_model(
     pieces = corpus.vocabulary.size
     lexicons = corpus.blocks.select("pieces", "piece_lengths", "counts")
     counts = _sum_over_tasks(lexicons, partial(_count_pieces, pieces), pieces)
-    weights = counts + 0.5
-    classes = _frequency_classes(weights, corpus.vocabulary, sizes.classes)
-    class_weights = np.bincount(classes, weights)
-    # The pieces that training never sees share one embedding.
-    rows = (np.cumsum(counts > 0) * (counts > 0)).astype(np.int32)
-    network = Network.untrained(sizes, rows.max() + 1, class_weights / weights.sum())
-    log_shares = np.log(weights / class_weights[classes], dtype=np.float32)
-    model = LanguageModel(sizes, network.parameters, rows, classes, log_shares)
+    groups = PieceGroups.of(counts, corpus.vocabulary.opens_word, sizes.classes, sizes.common_pieces)
+    blocks = corpus.blocks.select(*BLOCK_COLUMNS)
+    pair_counts = _sum_over_tasks(blocks, partial(_count_pairs, groups), groups.pair_cells)
+    class_shares, pair_log_shares = groups.next_shares(pair_counts)
+    # The pieces that training never sees share the embedding of their slot.
+    labels = np.where(counts > 0, np.arange(pieces), pieces + groups.slots)
+    _, members, rows = np.unique(labels, return_index=True, return_inverse=True)
+    priors, classes = class_shares[groups.slots[members]], groups.classes[groups.slots]
+    parameters = Network.untrained(sizes, priors).parameters
+    model = LanguageModel(sizes, parameters, priors, rows.astype(np.int32), classes, groups, pair_log_shares)
 
     learnt = 0.0
     for share, rate in schedule:
-        leg = partial(_learn, model, (learnt, share), rate)
-        sums = _sum_over_tasks(corpus.blocks.select(*BLOCK_COLUMNS), leg, len(model.parameters) + 1)
+        sums = _sum_over_tasks(blocks, partial(_learn, model, (learnt, share), rate), len(parameters) + 1)
         model = model._replace(parameters=(model.parameters + sums[:-1] / max(sums[-1], 1)).astype(np.float32))
         learnt = share
     return model
@@ -178,24 +184,19 @@ def _count_pieces(pieces: int, rows: Iterable[dict]) -> np.ndarray:
     return counts
 
 
-def _frequency_classes(weights: np.ndarray, vocabulary: Vocabulary, count: int) -> np.ndarray:
-    """Deal the pieces into classes of similar weight, commonest first, keeping apart those that open a word."""
-    order = np.lexsort((-weights, vocabulary.opens_word))
-    reached, classes, start = np.cumsum(weights[order]), np.empty(len(weights), np.int64), 0
-    for left in range(count, 0, -1):
-        before = reached[start] - weights[order[start]]
-        end = np.searchsorted(reached, before + (reached[-1] - before) / left, side="right")
-        end = min(max(end, start + 1), len(weights) - left + 1)
-        classes[order[start:]], start = count - left, end
-    return classes
+def _count_pairs(groups: PieceGroups, rows: Iterable[dict]) -> np.ndarray:
+    counts = np.zeros(groups.pair_cells, np.int64)
+    for block in map(Block, rows):
+        np.add.at(counts, groups.pairs(block.pieces(block.training_codes()).flatten().to_numpy()), 1)
+    return counts
 
 
 def _learn(model: LanguageModel, shares: tuple[float, float], rate: float, rows: Iterable[dict]) -> np.ndarray:
     """Train on a stretch of each block's training tokens. Returns the change times its pieces, then their number."""
-    network, context = Network(model.sizes, model.parameters.copy()), model.sizes.context
+    network, context = Network(model.sizes, model.parameters.copy(), model.priors), model.sizes.context
     trainer, pieces = Trainer(network, rate), 0
     for block in map(Block, rows):
-        codes = block.codes[np.repeat(block.is_training, np.diff(block.bounds))]
+        codes = block.training_codes()
         start, end = (round(share * len(codes)) for share in shares)
         ids = block.pieces(codes[start:end]).flatten().to_numpy()
         # Documents are packed end to end, and the last window is filled up from the start.

@@ -14,7 +14,9 @@ from tallyhouse.llm.attention import Architecture, Network
 from tallyhouse.llm.blocks import offsets
 from tallyhouse.llm.encoded_corpus import encode_corpus, lexicon_totals, training_counts
 from tallyhouse.llm.language_model import score_corpus, train_language_model
+from tallyhouse.llm.piece_classes import PieceGroups
 from tallyhouse.llm.pieces import default_model
+from tallyhouse.llm.tables import in_fold, read_corpus_table
 from tests.llm.support import ODD_TEXTS, documents
 
 # The last word of each made-up sentence follows from its first, so the previous word alone cannot predict it.
@@ -42,34 +44,62 @@ def scores(corpus, model):
 def test_gradients_equal_finite_differences():
     dice, sizes = np.random.default_rng(2), Architecture(context=5, overlap=1, width=3, hidden=4, classes=6)
     windows, classes = np.arange(10).reshape(2, 5), dice.integers(6, size=(2, 5))
-    point = dice.normal(size=len(Network.untrained(sizes, 10, np.ones(6)).parameters))
+    priors = dice.dirichlet(np.ones(6), 10)
+    point = dice.normal(size=len(Network.untrained(sizes, priors).parameters))
 
     def bits(parameters: np.ndarray) -> float:
-        return -Network(sizes, parameters).log_probabilities(windows, classes).sum() / math.log(2)
+        return -Network(sizes, parameters, priors).log_probabilities(windows, classes).sum() / math.log(2)
 
     slopes = [(bits(point + step) - bits(point - step)) / 2e-6 for step in 1e-6 * np.eye(len(point))]
-    found = Network(sizes, point).gradients(windows, classes)
+    found = Network(sizes, point, priors).gradients(windows, classes)
     assert np.concatenate(found, axis=None) == pytest.approx(slopes, abs=1e-5)
 
 
 def test_overlapping_windows_score_each_piece_once_from_its_own_past_alone(corpus, model):
     dice, end, sizes = np.random.default_rng(3), corpus.vocabulary.end_id, model.sizes
     texts = [[*dice.choice(np.flatnonzero(model.rows), length), end] for length in (0, 14, 15, 16, 27, 28, 70)]
-    network, stride, expected = Network(sizes, model.parameters), sizes.context - sizes.overlap, []
+    network, stride, expected = Network(sizes, model.parameters, model.priors), sizes.context - sizes.overlap, []
     for ids in texts:
         for place, piece in enumerate(ids):
             past = [end, *ids][max(place - sizes.overlap, 0) // stride * stride : place + 1]
             window = model.rows[past + [0] * (sizes.context - len(past))][None]
             logs = network.log_probabilities(window, np.full(window.shape, model.classes[piece]))
-            expected.append(logs[0, len(past) - 1] + model.log_shares[piece])
+            in_class = model.pair_log_shares[tuple(model.groups.slots[[past[-1], piece]])]
+            expected.append(logs[0, len(past) - 1] + in_class + model.groups.log_shares[piece])
     found = model.log_probabilities(np.concatenate(texts), offsets(list(map(len, texts))))
     assert found == pytest.approx(expected, abs=1e-3)
 
 
-def test_the_probabilities_of_all_pieces_add_up_to_one(corpus, model):
-    size = corpus.vocabulary.size
-    ids = np.stack([np.arange(size), np.full(size, corpus.vocabulary.end_id)], axis=1).ravel()
-    assert np.exp(model.log_probabilities(ids, 2 * np.arange(size + 1))[::2]).sum() == pytest.approx(1, abs=1e-4)
+@pytest.mark.parametrize("start", ["", "red is the", "zebra"])
+def test_the_probabilities_of_all_next_pieces_add_up_to_one(corpus, model, start):
+    size, past = corpus.vocabulary.size, corpus.vocabulary.library.encode(start)
+    ids = np.array([[*past, piece, corpus.vocabulary.end_id] for piece in range(size)])
+    logs = model.log_probabilities(ids.ravel(), ids.shape[1] * np.arange(size + 1)).reshape(ids.shape)
+    assert np.exp(logs[:, -2]).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_pieces_beyond_the_common_ones_are_pooled_by_class_and_still_counted():
+    ids = np.array([0, 1, 0, 1, 0, 2, 3, 4, 0, 1])
+    groups = PieceGroups.of(np.bincount(ids, minlength=6), np.zeros(6, bool), classes=2, common_pieces=2)
+    assert groups.slots.tolist() == [1, 2, 0, 0, 0, 0] and groups.classes.tolist() == [1, 0, 1]
+    class_shares, log_shares = groups.next_shares(np.bincount(groups.pairs(ids), minlength=groups.pair_cells))
+    shares = (class_shares[:, groups.classes] * np.exp(log_shares))[:, groups.slots] * np.exp(groups.log_shares)
+    assert shares.sum(axis=1) == pytest.approx(1)
+    # Piece 1 follows three of the four uses of piece 0, which has two kinds of successor. Overall it weighs 3.5 in 13.
+    assert shares[groups.slots[0], 1] == pytest.approx((3 + 3 * 3.5 / 13) / (4 + 3))
+
+
+def test_on_held_out_prose_attention_beats_both_its_own_pair_counts_and_the_word_unigram(spark, large_sample_dir):
+    prose = encode_corpus(read_corpus_table(spark, large_sample_dir, "documents"), ~in_fold(1), default_model())
+    trained = train_language_model(prose)
+    counts_alone = trained._replace(parameters=Network.untrained(trained.sizes, trained.priors).parameters)
+
+    def per_word(model) -> tuple[float, float]:
+        held_out = score_corpus(prose, model).where("held_out")
+        return held_out.selectExpr("sum(score) / sum(n_tokens)", "sum(base_score) / sum(n_tokens)").first()
+
+    score, base = per_word(trained)
+    assert score > max(base, per_word(counts_alone)[0] + 0.1)
 
 
 def test_the_model_learns_to_look_back_and_beats_the_unigram_on_held_out_text(scores):
