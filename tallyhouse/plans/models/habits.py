@@ -47,6 +47,11 @@ def log_amount() -> Column:
     return F.log1p(F.abs("amount"))
 
 
+def amount_deviation() -> Column:
+    """The first signal, for the ``amount`` beside a user's ``usual_log_amount`` and ``log_amount_spread``."""
+    return (log_amount() - F.col("usual_log_amount")) / F.col("log_amount_spread")
+
+
 def learn_habits(transactions: DataFrame, order: str = "transaction_time", earlier: Habits | None = None) -> Habits:
     """The habits after ``transactions``, taken in the ``order`` of one column, have followed the ``earlier`` ones."""
     last_time = F.coalesce(F.max_by("last_time", order), F.max("last_time"))
@@ -73,7 +78,10 @@ def with_signals(transactions: DataFrame) -> DataFrame:
 def with_user_signals(
     transactions: DataFrame, order: Sequence[str] = TRANSACTION_ORDER, earlier: Habits | None = None
 ) -> DataFrame:
-    """Add the three signals that compare a transaction with all of the user's before it in ``order``."""
+    """Add the three signals that compare a transaction with all of the user's before it in ``order``.
+
+    The two inputs of :func:`amount_deviation` are added too, so that a corrected amount can be compared later.
+    """
     timeline = _with_earlier(_contributions(transactions), earlier and earlier.users)
     before = {f"past_{name}": earlier_sum(F.col(name)) for name in _SUMS}
     compared = with_running(timeline, ["user_id"], order, **before, past_time=previous(F.col("last_time")))
@@ -84,9 +92,11 @@ def with_user_signals(
     deviation = F.sqrt((F.greatest(squares - logs * mean, F.lit(0)) + 1) / (count + 1))
     usual_place = F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
     has_places = has_real_position() & ((x != 0) | (y != 0) | (z != 0))
-    return compared.where("transaction_id IS NOT NULL").select(
+    usual_amounts = {"usual_log_amount": mean, "log_amount_spread": deviation}
+    return compared.where("transaction_id IS NOT NULL").withColumns(usual_amounts).select(
         *transactions.columns,
-        ((log_amount() - mean) / deviation).alias("amount_deviation"),
+        *usual_amounts,
+        amount_deviation().alias("amount_deviation"),
         F.when(has_places, distance_km(*usual_place, F.col("latitude"), F.col("longitude"))).alias("km_from_usual"),
         seconds_between(F.col("past_time"), F.col("transaction_time")).alias("seconds_since_last"),
     )

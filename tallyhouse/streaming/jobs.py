@@ -75,7 +75,7 @@ def _user_summary(setup: MonitorSetup) -> StreamingQuery:
 
 
 def _fraud_scores(setup: MonitorSetup) -> StreamingQuery:
-    """Add each new transaction's score to fraud_scores, first training a model if there is none."""
+    """Score new transactions and their corrections in fraud_scores, first training a model if there is none."""
     stored = setup.table("stored_transactions")
     ensure_model(setup.namespace, stored, setup.table("fraud_reviews"))
     return FraudScoring(setup.namespace, stored).start(setup.feed(), setup.every)

@@ -16,6 +16,7 @@ from tallyhouse.plans.models.habits import (
     KNOWN_DEVICES,
     USER_HABITS,
     Habits,
+    amount_deviation,
     learn_habits,
     with_device_age,
     with_user_signals,
@@ -34,23 +35,31 @@ SCORES = columns(
     arrival_seq=INTEGER,
     transaction_time=TIME,
     amount=AMOUNT,
+    usual_log_amount=DoubleType(),
+    log_amount_spread=DoubleType(),
     amount_deviation=DoubleType(),
     km_from_usual=DoubleType(),
     seconds_since_last=DoubleType(),
     device_age_seconds=DoubleType(),
     fraud_score=DoubleType(),
+    latest_seq=INTEGER,
+    latest_amount=AMOUNT,
+    latest_score=DoubleType(),
     batch_id=INTEGER,
 )
 
 _KEY = [TRANSACTION.key]
+_FIRST_VERSION = [name for name in SCORES.names if not name.startswith("latest_")]
+_CORRECTED = ["arrival_seq", "transaction_type", "status", "amount"]
 
 
 class FraudScoring:
     """``fraud_scores``: each new transaction's score, with the signals behind it.
 
-    A transaction is scored once, in its first complete version, against everything its user had done by then:
-    the ``stored`` history and all earlier arrivals. Later versions and corrections to stored transactions are
-    not new spending, and are passed over. The model is the one saved in the schema when the stream starts.
+    A transaction gets its ``fraud_score`` in its first complete version, against everything its user had done by then:
+    the ``stored`` history and all earlier arrivals. ``latest_score`` follows the type, status and amount of its latest
+    version, judged by those same habits. A correction is not new spending, so it changes no habit, and the stored
+    transactions get no score. The model is the one saved in the schema when the stream starts.
     """
 
     def __init__(self, namespace: Namespace, stored: DataFrame):
@@ -84,7 +93,9 @@ class FraudScoring:
         earlier = Habits(*together(spark, *(partial(materialize, rows) for rows in lookups)))
         habits = learn_habits(new, "arrival_seq", earlier)
         signals = with_device_age(with_user_signals(new, ["arrival_seq"], earlier), habits.devices)
-        scored = signals.withColumns({"fraud_score": score, "batch_id": F.lit(batch_id)})
+        first_scores = signals.withColumns({"fraud_score": score, "batch_id": F.lit(batch_id)}).select(*_FIRST_VERSION)
+        standing = matching(self.table.read(), batch, _KEY).unionByName(first_scores, allowMissingColumns=True)
+        scored = _with_latest_scores(standing, batch, score)
 
         # Scores first: if a retry has to compute them, it must find the habits as they were before the batch.
         updates = {self.table: scored, self._users: habits.users, self._devices: habits.devices}
@@ -93,6 +104,19 @@ class FraudScoring:
             table.commit(change)
 
 
+def _with_latest_scores(scores: DataFrame, batch: DataFrame, score: Column) -> DataFrame:
+    """Score the batch's last version of each scored transaction, unless a still later one has been scored."""
+    latest = latest_per_key(batch.select(*_KEY, *_CORRECTED), _KEY, ["arrival_seq"])
+    versions = scores.withColumn("first", F.struct(*_FIRST_VERSION)).drop(*_CORRECTED).join(latest, _KEY)
+    newer = versions.where("latest_seq IS NULL OR arrival_seq > latest_seq")
+    return newer.withColumn("amount_deviation", amount_deviation()).select(
+        "first.*",
+        F.col("arrival_seq").alias("latest_seq"),
+        F.col("amount").alias("latest_amount"),
+        score.alias("latest_score"),
+    )
+
+
 def ensure_model(namespace: Namespace, stored: DataFrame, reviews: DataFrame) -> None:
     """Unless the schema holds a fraud model already, train one on all verdicts so far and save it there."""
     if not FraudModel.is_saved(namespace):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 from collections.abc import Callable
@@ -12,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.plans.models.fraud_score import FraudModel
 from tallyhouse.plans.warehouse.star import Warehouse
 from tallyhouse.plans.warehouse.summaries import CATEGORY_REPORT, LiveSummary
 from tallyhouse.registry import check_sql
@@ -21,6 +23,7 @@ from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming.alerts import busy_user_lanes
 from tallyhouse.streaming.jobs import MONITORS, MonitorSetup
 from tallyhouse.streaming.runner import STATE_STORE, start_stream
+from tallyhouse.streaming.scoring import FraudScoring
 from tallyhouse.streaming.warehouse import dated_facts, start_warehouse_load
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -148,6 +151,25 @@ def test_batches_and_crashes_do_not_change_fraud_scores(spark, rough_run, job, s
     assert_same_table(namespace.read("fraud_scores").drop("batch_id"), expected)
 
 
+def test_a_corrected_amount_is_scored_again_by_the_habits_that_its_first_version_met(spark, namespace, tmp_path):
+    def scores_after(*versions: dict) -> list[tuple]:
+        land(tmp_path, "transaction_feed", list(versions))
+        scoring.start(stream_table(spark, str(tmp_path), "transaction_feed")).awaitTermination()
+        return rows_of(scoring.table.read(), "transaction_id", "fraud_score", "latest_amount", "latest_score")
+
+    FraudModel({"intercept": 0.0, "above_habit": 1.0}).save(namespace)
+    stored = frame(spark, "stored_transactions", transaction("stored"), transaction("other", user_id=2))
+    scoring = FraudScoring(namespace, stored)
+    # With this one weight, the odds of fraud are one more than the deviation from the usual amount of 10.
+    odds = 1 + math.log(19_001 / 11) * math.sqrt(2)
+    even, high = (pytest.approx(score, abs=1e-3) for score in (0.5, odds / (odds + 1)))
+    usual, raised = (even, 10, even), (even, 19_000, high)
+    assert scores_after(version(1, "a")) == [("a", *usual)]
+    assert scores_after(version(5, "a", amount=19_000), version(6, "stored", amount=19_000)) == [("a", *raised)]
+    outdated, at_once = version(3, "a", amount=20), [version(7, "b", user_id=2), version(8, "b", amount=19_000)]
+    assert scores_after(outdated, *at_once) == [("a", *raised), ("b", *raised)]
+
+
 def test_an_overdue_alert_is_raised_by_the_clock_then_amended_or_withdrawn(namespace, tmp_path):
     def alerts_after(*events: tuple[str, str, str]) -> list[tuple]:
         land(tmp_path, "transaction_feed", [version(0, key, status=s, received_at=time) for key, s, time in events])
