@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.scratch import scratch_folder, scratch_scope
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Threads share a session's settings, so each session has its number of running steps, and the value before the first.
+_running: dict[SparkSession, tuple[int, str]] = {}
+_lock = Lock()
 
 
 def run_step(spark: SparkSession, step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
@@ -27,10 +32,17 @@ def tidying_up(spark: SparkSession) -> Iterator[None]:
 
     Spark would otherwise keep those until its garbage collector happens to run.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    with _lock:
+        steps, before = _running.get(spark) or (0, spark.conf.get(SHUFFLE_CLEANUP))
+        spark.conf.set(SHUFFLE_CLEANUP, True)
+        _running[spark] = steps + 1, before
     try:
         with scratch_scope():
             yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _lock:
+            steps, _ = _running.pop(spark)
+            if steps > 1:
+                _running[spark] = steps - 1, before
+            else:
+                spark.conf.set(SHUFFLE_CLEANUP, before)
