@@ -49,12 +49,8 @@ def encode(
     """
     vocabulary = Vocabulary(model_path)
 
-    def encode_block(column: pa.Array) -> list:
-        texts = column.to_pylist()
-        ids = vocabulary.encode(texts, add_start, add_end)
-        expected = vocabulary.library.encode(texts[::check_every], add_bos=add_start, add_eos=add_end, num_threads=1)
-        _require(ids[::check_every].equals(pa.array(expected, ids.type)), "encodes a text")
-        return [ids]
+    def encode_block(texts: pa.Array) -> list:
+        return [_checked_ids(vocabulary, texts, add_start, add_end, check_every)]
 
     return annotate(docs, "ids array<int>", encode_block, utf8("text"))
 
@@ -70,14 +66,37 @@ def decode(rows: DataFrame, model_path: str, name: str = "decoded", check_every:
 
     def decode_block(ids: pa.ListArray) -> list:
         ids = lists(list_bounds(ids), ids.flatten().fill_null(vocabulary.end_id))
-        texts = vocabulary.decode(ids)
-        expected = [vocabulary.library.decode(row) if row else "" for row in ids[::check_every].to_pylist()]
-        _require(texts[::check_every] == expected, "decodes a text")
-        return [texts]
+        return [_checked_texts(vocabulary, ids, check_every)]
 
     return annotate(rows, f"`{name}` string", decode_block, F.col("ids").cast("array<int>"))
 
 
+def round_trip(docs: DataFrame, model_path: str, name: str = "decoded", check_every: int = 64) -> DataFrame:
+    """:func:`encode` with an end id, then :func:`decode`. Doing both at once saves every task a Python process."""
+    vocabulary = Vocabulary(model_path)
+
+    def convert_block(texts: pa.Array) -> list:
+        ids = _checked_ids(vocabulary, texts, add_start=False, add_end=True, check_every=check_every)
+        return [ids, _checked_texts(vocabulary, ids, check_every)]
+
+    return annotate(docs, f"ids array<int>, `{name}` string", convert_block, utf8("text"))
+
+
+def _checked_ids(vocabulary: Vocabulary, block: pa.Array, add_start: bool, add_end: bool, check_every: int) -> pa.Array:
+    texts = block.to_pylist()
+    ids = vocabulary.encode(texts, add_start, add_end)
+    expected = vocabulary.library.encode(texts[::check_every], add_bos=add_start, add_eos=add_end, num_threads=1)
+    _require(ids[::check_every].equals(pa.array(expected, ids.type)), "encodes a text")
+    return ids
+
+
+def _checked_texts(vocabulary: Vocabulary, ids: pa.ListArray, check_every: int) -> list[str]:
+    texts = vocabulary.decode(ids)
+    expected = [vocabulary.library.decode(row) if row else "" for row in ids[::check_every].to_pylist()]
+    _require(texts[::check_every] == expected, "decodes a text")
+    return texts
+
+
 class Vocabulary:
     """A model's pieces as lookup tables. A symbol is a piece id, or ``size`` plus a code point that has no piece."""
 

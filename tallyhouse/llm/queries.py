@@ -57,8 +57,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of piece ids, with digests of the ids and of the text decoded from them."""
-    model = pieces.default_model()
-    return pieces.decode(pieces.encode(_documents(spark, sf_dir), model).drop("text"), model).select(
+    return pieces.round_trip(_documents(spark, sf_dir), pieces.default_model()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

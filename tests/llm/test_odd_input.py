@@ -35,6 +35,7 @@ OPERATORS = {
     "quality": lambda docs: score_quality(docs, train_quality(docs)),
     "toxicity": lambda docs: score_toxicity(docs, train_toxicity(docs, docs.withColumn("toxic", F.col("doc_id") % 2))),
     "pieces": lambda docs: pieces.decode(pieces.encode(docs, pieces.default_model()), pieces.default_model()),
+    "round trip": lambda docs: pieces.round_trip(docs, pieces.default_model()),
     "licenses": scan_licenses,
     "simhash": near_duplicate_classes,
     "language model": language_scores,

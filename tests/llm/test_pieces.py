@@ -61,3 +61,9 @@ def test_tables_of_texts_make_the_round_trip(spark):
 def test_null_lists_and_null_ids_spell_nothing(spark):
     rows = table(spark, enumerate([None, [], [None, 264]]), doc_id=pa.int64(), ids=pa.list_(pa.int64()))
     assert by_id(pieces.decode(rows, pieces.default_model()), "decoded") == {0: "", 1: "", 2: "a"}
+
+
+def test_a_round_trip_equals_encoding_and_then_decoding(spark):
+    docs, model = documents(spark, enumerate(ODD_TEXTS)), pieces.default_model()
+    in_two_steps = pieces.decode(pieces.encode(docs, model), model)
+    assert sorted(pieces.round_trip(docs, model, check_every=1).collect()) == sorted(in_two_steps.collect())
