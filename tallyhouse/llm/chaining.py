@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
+from tallyhouse.llm.words import SPREAD
+
 # An alignment gains 1 for a matching word and loses this much for an edit, so it grows where four words in five match.
 _EDIT_COST = 3
+# So it pays to go past an edit only for this many matching words in a row, and with those an alignment ends.
+END_WORDS = _EDIT_COST + 1
 # It is abandoned once it has fallen this far below its best score.
 _MAX_DROP = 20
 _NO_CHAIN = (float("-inf"), -1)
@@ -67,6 +72,34 @@ class PrefixMaxima:
         return best
 
 
+def run_hashes(words: np.ndarray) -> np.ndarray:
+    """A hash of every run of ``END_WORDS`` words."""
+    rolling = np.zeros(len(words) + 1, np.uint64)
+    for skipped in range(END_WORDS):
+        rolling = (rolling[:-1] + words[skipped:]) * SPREAD
+    return rolling
+
+
+def maximal_matches(words: np.ndarray, source: np.ndarray, min_span: int) -> list[Match]:
+    """All exact matches of ``END_WORDS`` or more that can't be lengthened, or none if they span under ``min_span``."""
+    own, theirs = run_hashes(words), run_hashes(source)
+    starts = _places_among(own, theirs)
+    if not len(starts) or starts[-1] + END_WORDS - starts[0] < min_span:
+        return []
+    by_word_before, matches = defaultdict(lambda: defaultdict(list)), []
+    for place in _places_among(theirs, own).tolist():
+        by_word_before[theirs.item(place)][source.item(place - 1) if place else None].append(place)
+    for start in starts.tolist():
+        for before, places in by_word_before[own.item(start)].items():
+            if not start or before != words.item(start - 1):
+                for place in places:
+                    room = min(len(words) - start, len(source) - place)
+                    differs = words[start : start + room] != source[place : place + room]
+                    if length := int(differs.argmax()) if differs.any() else room:
+                        matches.append(Match(start, place, length))
+    return matches
+
+
 def collinear_chains(matches: Sequence[Match], gap_cost: float) -> list[list[Match]]:
     """Deal the matches into chains that advance in both texts, the best chain first, in O(n log n).
 
@@ -128,6 +161,11 @@ def edit_distance(left: np.ndarray, right: np.ndarray, limit: int) -> int | None
     return None
 
 
+def _places_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    ordered = np.sort(others)
+    return np.flatnonzero(ordered.take(ordered.searchsorted(values), mode="clip") == values if len(others) else [])
+
+
 def _close_gaps(words: np.ndarray, source: np.ndarray, chain: Sequence[Match], max_edits: int) -> list[Alignment]:
     cores = []
     for match in chain:

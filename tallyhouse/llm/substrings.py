@@ -1,6 +1,6 @@
 """Removing passages that repeat across documents, word for word or nearly, by seeding, chaining and aligning.
 
-1. Every document gives its minimizers as seeds: of each run of word k-mers, the one with the least hash.
+1. Every run of a few words is a seed. Seeds are so short that no passage within the rules can have lost them all.
 2. Each occurrence of a seed is joined to the seed's first occurrence only, so a passage that a billion documents share
    makes a billion matches rather than their square.
 3. A document's matches with each source are chained collinearly.
@@ -11,29 +11,30 @@
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.blocks import attach, list_bounds, map_blocks, utf8
-from tallyhouse.llm.chaining import Match, align_chain, collinear_chains
+from tallyhouse.llm.chaining import END_WORDS, Alignment, Match, align_chain, collinear_chains, maximal_matches
+from tallyhouse.llm.seeds import first_matches
 from tallyhouse.llm.steps import run_step
-from tallyhouse.llm.words import BY_SPACE, SPREAD, cut_words, merge_spans, shingle_hashes, split_words
+from tallyhouse.llm.words import BY_SPACE, cut_words, merge_spans, shingle_hashes, split_words
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.scratch import materialize
 
 _TILE_WORDS = 128
 _PASSAGE_FIELDS = "start", "end", "source_doc_id", "source_start", "source_end", "edits"
 _PASSAGES = "array<struct<start: int, end: int, source_doc_id: long, source_start: int, source_end: int, edits: int>>"
-_SEEDS = "doc_id long, seed long, start int, is_first boolean"
 _LEADS = """
     doc_id long,
     chains array<struct<source_doc_id: long, matches: array<array<int>>>>,
@@ -51,15 +52,16 @@ class PassageRules:
     """What counts as a repeated passage, and how it is looked for. Lengths are in words.
 
     A passage has at least ``min_words``, of which the share ``min_identity`` equals the source. Seeds have
-    ``seed_words`` and lie at most ``seed_spacing`` apart: closer ones find more heavily edited passages, and longer
-    ones meet by chance less often. Chaining charges ``gap_cost`` per skipped word, and a gap of more than
-    ``max_gap_edits`` edits ends a passage.
+    ``seed_words`` and lie at most ``seed_spacing`` apart. Ten edits cut 50 words into at most 11 runs, one of which has
+    four words, so by default every passage keeps a seed. Longer or sparser seeds cost less, and miss some edited
+    passages. Chaining charges ``gap_cost`` per skipped word, and a gap of more than ``max_gap_edits`` edits ends a
+    passage.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 5
-    seed_spacing: int = 12
+    seed_words: int = 4
+    seed_spacing: int = 1
     gap_cost: float = 0.05
     max_gap_edits: int = 12
 
@@ -73,8 +75,8 @@ def with_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
 
     Each has ``start`` and ``end`` in words, the same for its source, and the ``edits`` between the two. Words are
     split at white space and compared without the case of A to Z. Outside the passages, no run of ``min_words`` words
-    occurs in two documents. An edited passage is found if it keeps two seeds of its source, which is the likelier the
-    longer and the less edited it is. Repeats within one document don't count.
+    occurs in two documents. An edited passage ends where the words beyond agree no better than three in four, and must
+    have ``min_words`` without such ragged ends. Repeats within one document don't count.
 
     Null, empty and short texts and rows with a null id have no passages and are no source. Rows that share an id are
     not compared with each other, so repeated rows get equal results. No rows give no rows.
@@ -104,10 +106,8 @@ def _passages_by_text(texts: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _chain_seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    seeds = materialize(map_blocks(texts, _SEEDS, partial(_minimizers, rules)))
-    anchor = F.struct("start", "source_doc_id", "source_start")
-    anchors = _join_first_occurrences(seeds).groupBy("doc_id").agg(F.collect_set(anchor).alias("anchors"))
-    return map_blocks(anchors.select("anchors", "doc_id"), _LEADS, partial(_leads, rules), block_bytes=1 << 20)
+    matches = first_matches(texts, rules.seed_words, rules.seed_spacing, rules.min_words * rules.min_identity)
+    return map_blocks(materialize(matches), _LEADS, partial(_leads, rules), block_bytes=1 << 20)
 
 
 def _join_first_occurrences(seeds: DataFrame) -> DataFrame:
@@ -146,58 +146,62 @@ def _exact_remainder(aligned: DataFrame) -> DataFrame:
     return joined.select("doc_id", "digest", *_PASSAGE_FIELDS)
 
 
-def _minimizers(rules: PassageRules, texts: pa.Array, doc_ids: pa.Array) -> list:
-    words = split_words(texts.to_pylist())
-    owners, kmers = words.text_of_each(), shingle_hashes(words.hashes(), rules.seed_words)
-    runs = max(len(kmers) - rules.seed_spacing + 1, 0)
-    shifts = [slice(shift, shift + runs) for shift in range(rules.seed_spacing)]
-    least = reduce(np.minimum, (kmers[shift] for shift in shifts))
-    in_one_text = owners[:runs] == owners[len(owners) - runs :]
-    is_seed = np.zeros(len(kmers), bool)
-    for shift in shifts:
-        is_seed[shift] |= (kmers[shift] == least) & in_one_text
-    places = np.flatnonzero(is_seed)
-    places = places[np.diff(words.bounds)[owners[places]] >= rules.min_words * rules.min_identity]
-    seeds, owners = kmers[places], owners[places]
-    is_first = ~pd.Index(seeds + owners.astype(np.uint64) * SPREAD).duplicated()
-    return [doc_ids.take(owners), seeds.view(np.int64), places - words.bounds[owners], is_first]
-
-
-def _leads(rules: PassageRules, anchor_lists: pa.Array, doc_ids: pa.Array) -> list:
+def _leads(rules: PassageRules, match_lists: pa.Array, doc_ids: pa.Array) -> list:
     """For each document worth reading again: its chains, the tiles they touch, and where its shared seeds are dense."""
-    anchors = list(zip(*(field.to_numpy().tolist() for field in anchor_lists.flatten().flatten())))
-    rows = []
-    for doc_id, (first, last) in zip(doc_ids.to_pylist(), pairwise(list_bounds(anchor_lists).tolist())):
-        own = sorted(anchors[first:last])
-        chains = [
-            (source, chain)
-            for source, matches in _matches(rules, (anchor for anchor in own if anchor[1] != doc_id)).items()
-            if sum(match.length for match in matches) >= 2 * rules.seed_words
-            for chain in collinear_chains(matches, rules.gap_cost)
-            if sum(match.length for match in chain) >= 2 * rules.seed_words
-        ]
+    *fields, sources = (field.to_numpy().tolist() for field in match_lists.flatten().flatten())
+    matches, slack, rows = list(zip(map(Match, *fields), sources)), rules.seed_spacing - 1, []
+    for doc_id, (first, last) in zip(doc_ids.to_pylist(), pairwise(list_bounds(match_lists).tolist())):
+        earlier = [(match, source) for match, source in matches[first:last] if source != doc_id]
+        borrowed = merge_spans((match.start, match.end) for match, _ in earlier)
+        starts, by_source = [match.start for match, _ in earlier], defaultdict(list)
+        for start, end in _stretches(rules, borrowed, rules.min_words):
+            for match, source in earlier[bisect_left(starts, start) : bisect_left(starts, end)]:
+                by_source[source].append(match)
+        chains = [(source, chain) for source, own in by_source.items() for chain in _chains(rules, own)]
         # A word-for-word passage has seeds at most the spacing apart, and as near to both of its ends.
-        covered = merge_spans((start - rules.seed_spacing + 1, start + 1) for start, _, _ in own)
-        dense = [(max(start, 0), end + rules.seed_spacing + rules.seed_words - 2) for start, end in covered]
-        dense = [(start, end) for start, end in dense if end - start >= rules.min_words]
+        covered = merge_spans((max(match.start - slack, 0), match.end + slack) for match, _ in matches[first:last])
+        dense = [(start, end) for start, end in covered if end - start >= rules.min_words]
         if chains or dense:
             wanted = {(source, tile) for source, chain in chains for tile in _tiles_of(rules, chain)}
             rows.append((doc_id, chains, sorted(wanted), dense))
     return list(zip(*rows)) or [[]] * 4
 
 
-def _matches(rules: PassageRules, anchors: Iterable[tuple[int, int, int]]) -> dict[int, list[Match]]:
-    """Each source's matches, where neighbouring seeds at the same shift make one match."""
-    by_source, latest = defaultdict(list), {}
-    for start, source, source_start in anchors:
-        line, end = (source, source_start - start), start + rules.seed_words
-        match = latest.get(line)
-        if match and end - match[0] - match[2] <= rules.seed_spacing:
-            match[2] = end - match[0]
+def _stretches(rules: PassageRules, spans: Iterable[tuple[int, int]], length: float) -> list[tuple[int, int]]:
+    """Where a passage of ``length`` or more can lie, given the ordered spans of the seeds that earlier documents have.
+
+    If all runs of ``END_WORDS`` are seeds, a passage begins and ends in a span, and edits broke all the seeds between
+    its spans. So each word earns its share of an edit, each gap spends some, and a passage can't end at a loss.
+    """
+    if rules.seed_spacing > 1 or not 1 < rules.seed_words <= END_WORDS:
+        return merge_spans((max(start - rules.min_words, 0), end + rules.min_words) for start, end in spans)
+    stretches, starts, debts, spent, reached = [], [], [], 0.0, 0
+    for start, end in spans:
+        broken = start - reached + rules.seed_words - 1
+        if broken > (rules.max_gap_edits + 1) * rules.seed_words:
+            starts, debts = [], []
         else:
-            latest[line] = [start, source_start, rules.seed_words]
-            by_source[source].append(latest[line])
-    return {source: [Match(*match) for match in matches] for source, matches in by_source.items()}
+            spent += _least_cost(broken, rules.seed_words, rules.min_identity)
+        starts.append(start)
+        debts.append(max([spent - (1 - rules.min_identity) * start, *debts[-1:]]))
+        first = starts[bisect_left(debts, spent - (1 - rules.min_identity) * end - 1e-6)]
+        if end - first >= length:
+            stretches.append((first, end))
+        reached = end
+    return merge_spans(stretches)
+
+
+@cache
+def _least_cost(seeds: int, seed_words: int, min_identity: float) -> float:
+    """The edits that break so many seeds in a row. A deletion breaks one less, but the longer source earns for it."""
+    return min(
+        deletions * min_identity + max(math.ceil((seeds - deletions * (seed_words - 1)) / seed_words), 0)
+        for deletions in range(seeds + 1)
+    )
+
+
+def _chains(rules: PassageRules, matches: list[Match]) -> list[list[Match]]:
+    return collinear_chains(matches, rules.gap_cost) if len(matches) > 1 else [matches]
 
 
 def _tiles_of(rules: PassageRules, chain: list[Match]) -> range:
@@ -240,14 +244,50 @@ def _passages(rules: PassageRules, words: np.ndarray, chains: list[dict], tiles:
         chain = [match._replace(source_start=match.source_start - skipped) for match in chain]
         # If several texts share an id, a match may belong to another of them.
         chain = [match for match in chain if match.end <= len(words) and match.source_end <= len(source)]
-        for found in align_chain(words, source, chain, rules.max_gap_edits):
-            is_new = not is_found[found.start : found.end].all()
-            if is_new and found.end - found.start >= rules.min_words and found.identity >= rules.min_identity:
+        for found in _alignments_near(rules, words, source, chain) if chain else []:
+            if not is_found[found.start : found.end].all():
                 is_found[found.start : found.end] = True
                 source_range = skipped + found.source_start, skipped + found.source_end
                 yield found.start, found.end, source_id, *source_range, found.edits
 
 
+def _alignments_near(rules: PassageRules, words: np.ndarray, source: np.ndarray, chain: list[Match]) -> list[Alignment]:
+    """The chain's passages. Failing those, its surroundings are matched anew, for the seeds that others own."""
+    if chain[-1].end - chain[0].start >= rules.min_words and (found := list(_alignments(rules, words, source, chain))):
+        return found
+    start = max(chain[0].start - 2 * rules.min_words, 0)
+    found = _compare(rules, words[start : chain[-1].end + 2 * rules.min_words], source)
+    return [part._replace(start=start + part.start, end=start + part.end) for part in found]
+
+
+def _compare(rules: PassageRules, words: np.ndarray, source: np.ndarray) -> Iterator[Alignment]:
+    """The passages that two pieces of text have in common, from all their matches."""
+    matches = maximal_matches(words, source, rules.min_words)
+    is_found = np.zeros(len(words), bool)
+    for chain in _chains(rules, matches) if matches else []:
+        if not is_found[chain[0].start : chain[-1].end].all():
+            for found in _alignments(rules, words, source, chain):
+                is_found[found.start : found.end] = True
+                yield found
+
+
+def _alignments(rules: PassageRules, words: np.ndarray, source: np.ndarray, chain: list[Match]) -> Iterator[Alignment]:
+    """The chain's alignments that are passages. If one has too many edits, each of its matches is tried alone."""
+    for found in align_chain(words, source, chain, rules.max_gap_edits):
+        if found.end - found.start < rules.min_words:
+            continue
+        if found.identity >= rules.min_identity:
+            yield found
+        elif len(chain) > 1:
+            reached = found.start
+            for match in chain:
+                if reached <= match.start < found.end:
+                    (part,) = align_chain(words, source, [match], rules.max_gap_edits)
+                    reached = part.end
+                    if part.end - part.start >= rules.min_words and part.identity >= rules.min_identity:
+                        yield part
+
+
 def _open_windows(rules: PassageRules, words: np.ndarray, dense: list[list[int]], passages: list[tuple]) -> tuple:
     """As seeds, the full-length windows in the dense regions that don't lie wholly inside passages."""
     length = rules.min_words

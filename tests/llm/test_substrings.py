@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.llm.chaining import Match, collinear_chains, edit_distance
 from tallyhouse.llm.substrings import PassageRules, remove_repeated_passages
-from tests.llm.support import documents, prose, words
+from tests.llm.support import by_id, documents, prose, words
 
 GAP_COST = 0.25
 
@@ -127,3 +127,22 @@ def test_in_a_patchwork_corpus_no_window_stays_twice_and_every_passage_is_real(s
         assert row.text.split() == [word for word, stays in zip(own, is_kept) if stays]
         windows.update({tuple(own[at : at + 20]) for at in range(len(own) - 19) if is_kept[at : at + 20].all()})
     assert set(windows.values()) == {1}
+
+
+def changed(passage: list[str], places) -> list[str]:
+    # The damage is made up for the tests.
+    return [f"{word}-changed" if place in places else word for place, word in enumerate(passage)]
+
+
+def test_passages_at_the_least_identity_are_found_although_no_five_words_in_a_row_survive(spark):
+    originals = [words(f"original {number}", 54) for number in range(20)]
+    copies = [changed(passage, range(4, 54, 5)) for passage in originals]
+    rows = [(doc_id, around(doc_id, *passage)) for doc_id, passage in enumerate(originals + copies)]
+    found = by_id(remove_repeated_passages(documents(spark, rows).repartition(3)), "n_removed")
+    assert found == {doc_id: 54 * (doc_id >= 20) for doc_id in range(40)}
+
+
+def test_a_single_seed_of_the_source_starts_an_alignment(spark):
+    texts = SCRAPS[:49], SCRAPS[:50], changed(SCRAPS[:50], [25])
+    rows = [(doc_id, around(doc_id, *text)) for doc_id, text in enumerate(texts)]
+    assert by_id(remove_repeated_passages(documents(spark, rows)), "n_removed") == {0: 0, 1: 0, 2: 50}
