@@ -80,19 +80,28 @@ def run_hashes(words: np.ndarray) -> np.ndarray:
     return rolling
 
 
-def maximal_matches(words: np.ndarray, source: np.ndarray, min_span: int) -> list[Match]:
-    """All exact matches of ``END_WORDS`` or more that can't be lengthened, or none if they span under ``min_span``."""
+def maximal_matches(words: np.ndarray, source: np.ndarray, min_words: int, min_identity: float) -> list[Match]:
+    """The exact matches of ``END_WORDS`` or more that can't be lengthened, wherever a passage is possible.
+
+    Two runs of one repeated word match at every shift, so they are lined up only by their starts and by their ends.
+    """
     own, theirs = run_hashes(words), run_hashes(source)
-    starts = _places_among(own, theirs)
-    if not len(starts) or starts[-1] + END_WORDS - starts[0] < min_span:
+    starts = np.flatnonzero(_is_among(own, theirs))
+    if not len(starts) or starts[-1] + END_WORDS - starts[0] < min_words:
+        return []
+    starts = _within_passages(starts, _is_among(words, source), min_words, min_identity)
+    if not len(starts):
         return []
     by_word_before, matches = defaultdict(lambda: defaultdict(list)), []
-    for place in _places_among(theirs, own).tolist():
+    for place in np.flatnonzero(_is_among(theirs, own[starts])).tolist():
         by_word_before[theirs.item(place)][source.item(place - 1) if place else None].append(place)
+    own_repeats, their_repeats = _repeats_ahead(words), _repeats_ahead(source)
     for start in starts.tolist():
+        own_before, repeats = words.item(start - 1) if start else -1, own_repeats.item(start)
         for before, places in by_word_before[own.item(start)].items():
-            if not start or before != words.item(start - 1):
-                for place in places:
+            is_inside_run = repeats >= END_WORDS and words.item(start) in (before, own_before)
+            for place in places if before != own_before else []:
+                if not is_inside_run or repeats == their_repeats.item(place):
                     room = min(len(words) - start, len(source) - place)
                     differs = words[start : start + room] != source[place : place + room]
                     if length := int(differs.argmax()) if differs.any() else room:
@@ -161,9 +170,26 @@ def edit_distance(left: np.ndarray, right: np.ndarray, limit: int) -> int | None
     return None
 
 
-def _places_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+def _is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    if not len(others):
+        return np.zeros(len(values), bool)
     ordered = np.sort(others)
-    return np.flatnonzero(ordered.take(ordered.searchsorted(values), mode="clip") == values if len(others) else [])
+    return ordered.take(ordered.searchsorted(values), mode="clip") == values
+
+
+def _within_passages(starts: np.ndarray, is_known: np.ndarray, min_words: int, min_identity: float) -> np.ndarray:
+    """The seeds of the long enough stretches, from seed to seed, of whose words the source has enough in any order."""
+    balance = np.concatenate([[0], np.cumsum(is_known - min_identity)])
+    debts = np.maximum.accumulate(-balance[starts])
+    firsts = starts.take(debts.searchsorted(-balance[starts + END_WORDS] - 1e-6), mode="clip")
+    firsts[starts + END_WORDS - firsts < min_words] = len(is_known)
+    return starts[np.minimum.accumulate(firsts[::-1])[::-1] <= starts]
+
+
+def _repeats_ahead(words: np.ndarray) -> np.ndarray:
+    ends = np.flatnonzero(np.append(words[1:] != words[:-1], True))
+    places = np.arange(len(words))
+    return ends[ends.searchsorted(places)] + 1 - places
 
 
 def _close_gaps(words: np.ndarray, source: np.ndarray, chain: Sequence[Match], max_edits: int) -> list[Alignment]:

@@ -7,6 +7,8 @@
 4. Each chain is aligned, for which it fetches only the tiles of the source that it touches.
 5. A seed's first occurrence may lie in a document that has only a scrap of the passage. So wherever shared seeds
    are dense and no passage was found, every window of full passage length is joined as a seed too.
+6. For edited passages behind such scraps, the regions still open are joined on pairs of seeds that lie a passage apart,
+   which no scrap has. A region is aligned with each pair's first owner, and if it stays open, with all earlier owners.
 """
 
 from __future__ import annotations
@@ -21,14 +23,22 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.blocks import attach, list_bounds, map_blocks, utf8
-from tallyhouse.llm.chaining import END_WORDS, Alignment, Match, align_chain, collinear_chains, maximal_matches
+from tallyhouse.llm.blocks import attach, list_bounds, map_blocks, ranges, utf8
+from tallyhouse.llm.chaining import (
+    END_WORDS,
+    Alignment,
+    Match,
+    align_chain,
+    collinear_chains,
+    maximal_matches,
+    run_hashes,
+)
 from tallyhouse.llm.seeds import first_matches
 from tallyhouse.llm.steps import run_step
-from tallyhouse.llm.words import BY_SPACE, cut_words, merge_spans, shingle_hashes, split_words
+from tallyhouse.llm.words import BY_SPACE, SPREAD, cut_words, merge_spans, shingle_hashes, split_words
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.scratch import materialize
 
@@ -39,12 +49,18 @@ _LEADS = """
     doc_id long,
     chains array<struct<source_doc_id: long, matches: array<array<int>>>>,
     wanted array<struct<source_doc_id: long, tile: int>>,
-    dense array<array<int>>
+    dense array<array<int>>,
+    borrowed array<array<int>>
 """
 _ALIGNED = f"""
     doc_id long, digest int, passages {_PASSAGES},
-    seed array<long>, start array<int>, end array<int>, is_first array<boolean>
+    seed array<long>, start array<int>, end array<int>, is_first array<boolean>,
+    regions array<struct<offset: int, words: binary, is_seed: binary>>
 """
+_SEED_PAIRS = "doc_id long, digest int, offset int, key long, asks boolean"
+_COMPARED = f"doc_id long, digest int, offset int, passages {_PASSAGES}, is_settled boolean"
+_REGION = "doc_id", "digest", "offset"
+_SOURCE_REGION = "source_doc_id", "source_digest", "source_offset"
 
 
 @dataclass(frozen=True)
@@ -98,11 +114,21 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 def _passages_by_text(texts: DataFrame, rules: PassageRules) -> DataFrame:
     leads = run_step(texts.sparkSession, _chain_seeds, texts, rules)
     work = texts.join(leads.join(_source_tiles(leads, texts), "doc_id", "left"), "doc_id")
-    work = work.select("text", "doc_id", F.hash("text"), "chains", "tiles", "dense")
+    work = work.select("text", "doc_id", F.hash("text"), "chains", "tiles", "dense", "borrowed")
     aligned = materialize(map_blocks(work, _ALIGNED, partial(_align, rules)))
     found = aligned.select("doc_id", "digest", F.inline("passages")).unionByName(_exact_remainder(aligned))
-    passages = F.sort_array(F.collect_set(F.struct(*_PASSAGE_FIELDS))).alias("passages")
-    return found.groupBy("doc_id", "digest").agg(passages)
+    found = found.unionByName(_edited_remainder(aligned, rules))
+    passages = F.sort_array(F.collect_set(F.struct(*_PASSAGE_FIELDS)))
+    return found.groupBy("doc_id", "digest").agg(_without_nested(passages).alias("passages"))
+
+
+def _without_nested(passages: Column) -> Column:
+    """Of ordered passages, those that reach further than all before them, as two searches can find the same words."""
+
+    def add(kept: Column, passage: Column) -> Column:
+        return F.when(passage["end"] <= F.array_max(kept["end"]), kept).otherwise(F.array_append(kept, passage))
+
+    return F.aggregate(passages, F.array().cast(_PASSAGES), add)
 
 
 def _chain_seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
@@ -146,6 +172,71 @@ def _exact_remainder(aligned: DataFrame) -> DataFrame:
     return joined.select("doc_id", "digest", *_PASSAGE_FIELDS)
 
 
+def _edited_remainder(aligned: DataFrame, rules: PassageRules) -> DataFrame:
+    """The passages between open regions. First owners settle a much-copied passage before all pairs are made."""
+    regions = aligned.select("doc_id", "digest", F.inline("regions"))
+    keys = map_blocks(regions.select("words", "is_seed", *_REGION), _SEED_PAIRS, partial(_seed_pairs, rules), 1 << 17)
+    keys = materialize(keys)
+    owners = keys.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    keys = materialize(join_summary(keys, owners.where("first_id < last_id"), ["key"]))
+    if keys.isEmpty():
+        return aligned.select("doc_id", "digest", F.inline("passages")).limit(0)
+    words = regions.join(keys.select(*_REGION).distinct(), list(_REGION), "semi").select(*_REGION, "words")
+    words = materialize(words.distinct())
+
+    def compare(askers: DataFrame, sources: DataFrame) -> DataFrame:
+        sources = sources.select("key", *_REGION).toDF("key", *_SOURCE_REGION)
+        pairs = askers.join(sources, "key").where("source_doc_id < doc_id").select(*_REGION, *_SOURCE_REGION).distinct()
+        pairs = join_summary(pairs, words, _REGION)
+        pairs = join_summary(pairs, words.toDF(*_SOURCE_REGION, "source"), _SOURCE_REGION)
+        work = pairs.select("words", "source", *_REGION, "source_doc_id", "source_offset")
+        # Few bytes make much work here, so the pairs are spread however small they are.
+        work = work.repartition(2 * work.sparkSession.sparkContext.defaultParallelism, "doc_id", "source_doc_id")
+        return materialize(map_blocks(work, _COMPARED, partial(_compare_regions, rules)))
+
+    askers = keys.where("asks AND doc_id > first_id")
+    early = compare(askers, keys.where("doc_id = first_id"))
+    askers = askers.join(early.where("is_settled").select(*_REGION), list(_REGION), "anti")
+    late = compare(askers, keys.where("doc_id > first_id"))
+    return early.union(late).select("doc_id", "digest", F.inline("passages"))
+
+
+def _seed_pairs(rules: PassageRules, regions: pa.Array, masks: pa.Array, *names: pa.Array) -> list:
+    """Keys for all that could be a passage's opening seed and the first of its seeds to end ``min_words`` later.
+
+    The source's side of a passage can be shorter, so a region also offers nearer pairs, without asking for them.
+    """
+    near = math.ceil(rules.min_words * rules.min_identity - 1e-6) - END_WORDS
+    far = (rules.min_words + (rules.max_gap_edits + 1) * END_WORDS) / rules.min_identity
+    keys, asks = [], []
+    for words, is_seed in zip(regions.to_pylist(), masks.to_pylist()):
+        places = np.flatnonzero(np.frombuffer(is_seed, bool))
+        seeds = run_hashes(np.frombuffer(words, np.uint32))[places]
+        firsts = places.searchsorted(places + near)
+        counts = places.searchsorted(places + far, side="right") - firsts
+        left, right = np.repeat(np.arange(len(places)), counts), ranges(firsts, counts)
+        distinct, codes = np.unique((seeds[left] ^ seeds[left] >> 32) * SPREAD + seeds[right], return_inverse=True)
+        is_long = places[right] + END_WORDS - places[left] >= rules.min_words
+        keys.append(distinct.view(np.int64))
+        asks.append(np.bincount(codes[is_long], minlength=len(distinct)) > 0)
+    rows = np.repeat(np.arange(len(keys)), list(map(len, keys)))
+    return [*(name.take(rows) for name in names), np.concatenate(keys), np.concatenate(asks)]
+
+
+def _compare_regions(rules: PassageRules, *columns: pa.Array) -> list:
+    rows = []
+    for own, theirs, doc_id, digest, offset, source_id, skipped in zip(*(column.to_pylist() for column in columns)):
+        words, source = np.frombuffer(own, np.uint32), np.frombuffer(theirs, np.uint32)
+        passages = [
+            (offset + start, offset + end, source_id, skipped + source_start, skipped + source_end, edits)
+            for start, end, source_start, source_end, edits in _compare(rules, words, source)
+        ]
+        if passages:
+            is_settled = merge_spans(passage[:2] for passage in passages) == [(offset, offset + len(words))]
+            rows.append((doc_id, digest, offset, passages, is_settled))
+    return list(zip(*rows)) or [[]] * 5
+
+
 def _leads(rules: PassageRules, match_lists: pa.Array, doc_ids: pa.Array) -> list:
     """For each document worth reading again: its chains, the tiles they touch, and where its shared seeds are dense."""
     *fields, sources = (field.to_numpy().tolist() for field in match_lists.flatten().flatten())
@@ -161,10 +252,10 @@ def _leads(rules: PassageRules, match_lists: pa.Array, doc_ids: pa.Array) -> lis
         # A word-for-word passage has seeds at most the spacing apart, and as near to both of its ends.
         covered = merge_spans((max(match.start - slack, 0), match.end + slack) for match, _ in matches[first:last])
         dense = [(start, end) for start, end in covered if end - start >= rules.min_words]
-        if chains or dense:
+        if chains or dense or _stretches(rules, borrowed, rules.min_words * rules.min_identity):
             wanted = {(source, tile) for source, chain in chains for tile in _tiles_of(rules, chain)}
-            rows.append((doc_id, chains, sorted(wanted), dense))
-    return list(zip(*rows)) or [[]] * 4
+            rows.append((doc_id, chains, sorted(wanted), dense, borrowed))
+    return list(zip(*rows)) or [[]] * 5
 
 
 def _stretches(rules: PassageRules, spans: Iterable[tuple[int, int]], length: float) -> list[tuple[int, int]]:
@@ -225,15 +316,16 @@ def _cut_tiles(texts: pa.Array, doc_ids: pa.Array, tile_lists: pa.Array) -> list
 
 def _align(rules: PassageRules, texts: pa.Array, doc_ids: pa.Array, digests: pa.Array, *leads: pa.Array) -> list:
     rows = []
-    for words, chains, tiles, dense in zip(_word_hashes(texts), *(column.to_pylist() for column in leads)):
+    for words, chains, tiles, dense, borrowed in zip(_word_hashes(texts), *(column.to_pylist() for column in leads)):
         passages = list(_passages(rules, words.astype(np.uint32), chains, tiles or []))
-        rows.append((passages, *_open_windows(rules, words, dense, passages)))
+        regions = _open_regions(rules, words.astype(np.uint32), borrowed, passages)
+        rows.append((passages, *_open_windows(rules, words, dense, passages), regions))
     return [doc_ids, digests, *zip(*rows)]
 
 
 def _passages(rules: PassageRules, words: np.ndarray, chains: list[dict], tiles: list[dict]) -> Iterator[tuple]:
     fetched = {(tile["source_doc_id"], tile["tile"]): tile["words"] for tile in tiles}
-    is_found = np.zeros(len(words), bool)
+    is_found, compared = np.zeros(len(words), bool), set()
     for lead in sorted(chains, key=lambda lead: sum(length for *_, length in lead["matches"]), reverse=True):
         source_id, chain = lead["source_doc_id"], [Match(*match) for match in lead["matches"]]
         if is_found[max(chain[0].start - rules.min_words, 0) : chain[-1].end + rules.min_words].all():
@@ -244,25 +336,26 @@ def _passages(rules: PassageRules, words: np.ndarray, chains: list[dict], tiles:
         chain = [match._replace(source_start=match.source_start - skipped) for match in chain]
         # If several texts share an id, a match may belong to another of them.
         chain = [match for match in chain if match.end <= len(words) and match.source_end <= len(source)]
-        for found in _alignments_near(rules, words, source, chain) if chain else []:
+        is_long = chain and chain[-1].end - chain[0].start >= rules.min_words
+        alignments = list(_alignments(rules, words, source, chain)) if is_long else []
+        if chain and not alignments:
+            # The chain lacks the seeds that other documents had first, so its surroundings are matched anew.
+            start = max(chain[0].start - 2 * rules.min_words, 0) // _TILE_WORDS * _TILE_WORDS
+            end = ((chain[-1].end + 2 * rules.min_words) // _TILE_WORDS + 1) * _TILE_WORDS
+            if (place := (source_id, numbers, start, end)) not in compared:
+                compared.add(place)
+                nearby = _compare(rules, words[start:end], source)
+                alignments = [part._replace(start=start + part.start, end=start + part.end) for part in nearby]
+        for found in alignments:
             if not is_found[found.start : found.end].all():
                 is_found[found.start : found.end] = True
                 source_range = skipped + found.source_start, skipped + found.source_end
                 yield found.start, found.end, source_id, *source_range, found.edits
 
 
-def _alignments_near(rules: PassageRules, words: np.ndarray, source: np.ndarray, chain: list[Match]) -> list[Alignment]:
-    """The chain's passages. Failing those, its surroundings are matched anew, for the seeds that others own."""
-    if chain[-1].end - chain[0].start >= rules.min_words and (found := list(_alignments(rules, words, source, chain))):
-        return found
-    start = max(chain[0].start - 2 * rules.min_words, 0)
-    found = _compare(rules, words[start : chain[-1].end + 2 * rules.min_words], source)
-    return [part._replace(start=start + part.start, end=start + part.end) for part in found]
-
-
 def _compare(rules: PassageRules, words: np.ndarray, source: np.ndarray) -> Iterator[Alignment]:
     """The passages that two pieces of text have in common, from all their matches."""
-    matches = maximal_matches(words, source, rules.min_words)
+    matches = maximal_matches(words, source, rules.min_words, rules.min_identity)
     is_found = np.zeros(len(words), bool)
     for chain in _chains(rules, matches) if matches else []:
         if not is_found[chain[0].start : chain[-1].end].all():
@@ -302,3 +395,26 @@ def _open_windows(rules: PassageRules, words: np.ndarray, dense: list[list[int]]
     is_first = np.zeros(len(seeds), bool)
     is_first[np.unique(seeds, return_index=True)[1]] = True
     return seeds, starts, starts + length, is_first
+
+
+def _open_regions(rules: PassageRules, words: np.ndarray, borrowed: list[list[int]], passages: list[tuple]) -> list:
+    """The stretches around borrowed seeds that no passage covers: each one's offset, words and where seeds start."""
+    is_seed, slack = np.zeros(max(len(words) - END_WORDS + 1, 0), bool), rules.seed_spacing - 1
+    for start, end in borrowed:
+        is_seed[max(start - slack, 0) : max(end + slack - END_WORDS + 1, 0)] = True
+    if passages:
+        is_open, is_near, reach = is_seed.copy(), np.zeros_like(is_seed), rules.min_words - END_WORDS
+        for start, end in merge_spans(passage[:2] for passage in passages):
+            is_open[start : end - END_WORDS + 1] = False
+        for start, end in _seed_spans(is_open):
+            is_near[max(start - reach, 0) : end - END_WORDS + 1 + reach] = True
+        is_seed &= is_near
+    return [
+        (start, words[start:end].tobytes(), is_seed[start : end - END_WORDS + 1].tobytes())
+        for start, end in _stretches(rules, _seed_spans(is_seed), rules.min_words * rules.min_identity)
+    ]
+
+
+def _seed_spans(is_seed: np.ndarray) -> list[tuple[int, int]]:
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], is_seed, [False]])))
+    return merge_spans(zip(edges[::2].tolist(), (edges[1::2] + END_WORDS - 1).tolist()))

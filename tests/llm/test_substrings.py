@@ -146,3 +146,13 @@ def test_a_single_seed_of_the_source_starts_an_alignment(spark):
     texts = SCRAPS[:49], SCRAPS[:50], changed(SCRAPS[:50], [25])
     rows = [(doc_id, around(doc_id, *text)) for doc_id, text in enumerate(texts)]
     assert by_id(remove_repeated_passages(documents(spark, rows)), "n_removed") == {0: 0, 1: 0, 2: 50}
+
+
+def test_an_edited_copy_is_found_behind_scraps_and_behind_texts_that_have_all_its_seeds(spark):
+    passage, texts = words("behind", 60), [SCRAPS[:49], SCRAPS[3:], SCRAPS, changed(SCRAPS, [26])]
+    texts += [passage[:32], passage[28:]]
+    texts += [[*passage[:32], *words(f"filler {number}", 20), *passage[28:]] for number in range(3)]
+    texts += [passage, changed(passage, [15, 45])]
+    rows = [(doc_id, around(doc_id, *text)) for doc_id, text in enumerate(texts)]
+    found = remove_repeated_passages(documents(spark, rows).repartition(3)).where("n_removed > 0").collect()
+    assert {row.doc_id: row.passages for row in found} == {3: [(30, 82, 2, 30, 82, 1)], 10: [(30, 90, 9, 30, 90, 2)]}
