@@ -75,7 +75,8 @@ def train_toxicity(
     up in a long text. The weights are fitted on as many examples as have ``max_entries`` features in all.
 
     Labels that are null, have a null id or contradict each other are ignored, and a repeated label counts once. Each
-    row of a labelled id is an example. With no example at all, every text scores 0.1.
+    row of a labelled id is an example. With no example at all, every text scores 0.1. If there are examples but
+    ``max_entries`` admits none, that is a ``ValueError``.
     """
     usable = labels.select("doc_id", F.col("toxic").try_cast("int").alias("toxic")).where("toxic IN (0, 1)").dropna()
     agreed = usable.groupBy("doc_id").agg(F.avg("toxic").alias("target")).where("target IN (0, 1)")
@@ -88,9 +89,12 @@ def train_toxicity(
         return [lists(rows.bounds, rows.columns), lists(rows.bounds, rows.values)]
 
     described = annotate(examples, "columns array<int>, values array<float>", describe, utf8("text"))
-    size = (F.size("columns") + 1).alias("size")
-    described = materialize(described.select("columns", "values", "target", lot("doc_id").alias("lot"), size))
+    # The sample has the least hashes of the id, which unsalted would all fall into a few coarse lots.
+    size, drawn = (F.size("columns") + 1).alias("size"), lot(F.lit("weights"), "doc_id").alias("lot")
+    described = materialize(described.select("columns", "values", "target", drawn, size))
     rows, targets = collect_examples(described.where(F.col("lot") <= last_lot_within(described, max_entries)))
+    if not len(targets) and not described.isEmpty():
+        raise ValueError(f"There are labelled texts, but max_entries={max_entries} admits none of them")
     return ToxicityModel(features, fit_logistic(rows, targets, len(features.hashes), penalty, _PRIOR))
 
 

@@ -99,3 +99,11 @@ def test_unusable_labels_teach_nothing(spark):
     docs = documents(spark, ((seed, remark(seed)) for seed in range(3)))
     model = train_toxicity(docs, labels(spark, [(0, 1), (0, 0), (1, None), (2, 7), (None, 1), (9, 1)]))
     assert list(by_id(score_toxicity(docs, model), "score").values()) == pytest.approx([0.1] * 3, abs=1e-3)
+
+
+def test_a_small_sample_of_many_labels_is_learnt_from_and_an_empty_one_is_refused(spark):
+    docs = spark.range(200_000).selectExpr("id AS doc_id", "'zhwyck' AS text", "1 AS toxic")
+    model = train_toxicity(docs, docs, max_examples=100, max_entries=50)
+    assert score_toxicity(docs.limit(1), model).first().score > 0.9
+    with pytest.raises(ValueError, match="admits none"):
+        train_toxicity(docs, docs, max_examples=100, max_entries=0)
