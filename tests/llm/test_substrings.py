@@ -7,10 +7,12 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.llm import substrings
 from tallyhouse.llm.chaining import Match, collinear_chains, edit_distance
 from tallyhouse.llm.substrings import PassageRules, remove_repeated_passages
 from tests.llm.support import by_id, documents, prose, words
@@ -156,3 +158,34 @@ def test_an_edited_copy_is_found_behind_scraps_and_behind_texts_that_have_all_it
     rows = [(doc_id, around(doc_id, *text)) for doc_id, text in enumerate(texts)]
     found = remove_repeated_passages(documents(spark, rows).repartition(3)).where("n_removed > 0").collect()
     assert {row.doc_id: row.passages for row in found} == {3: [(30, 82, 2, 30, 82, 1)], 10: [(30, 90, 9, 30, 90, 2)]}
+
+
+def test_turns_and_blocks_of_any_size_find_the_same_passages(spark, monkeypatch):
+    frame = words("frame", 64)
+    texts = [[*frame[:32], *words(f"filling {number}", 16), *frame[32:]] for number in range(12)]
+    texts += [frame[16:48], frame, changed(frame, [15, 45]), FUZZY, EDITED]
+    rows = [(doc_id, around(doc_id, *text)) for doc_id, text in enumerate(texts)]
+    monkeypatch.setattr(substrings, "_LEAST_TURN_BYTES", 1 << 18)
+    monkeypatch.setattr(substrings, "_TILE_BYTES", 1 << 13)
+    monkeypatch.setattr(substrings, "_BLOCK_REGIONS", 3)
+    found = remove_repeated_passages(documents(spark, rows)).where("n_removed > 0").collect()
+    assert {row.doc_id: row.passages for row in found} == {
+        14: [(30, 94, 13, 30, 94, 2)],
+        16: [(30, 30 + len(EDITED), 15, 30, 230, levenshtein(FUZZY, EDITED))],
+    }
+
+
+def test_texts_that_share_only_a_frame_are_not_aligned_with_each_other(monkeypatch):
+    texts = [np.r_[0:32, 100 * number : 100 * number + 30, 32:64].astype(np.uint32) for number in range(1, 201)]
+    texts += [texts[70]] * 50
+    members = [
+        {"doc_id": doc_id, "digest": 0, "offset": 0, "asks": asks, "words": text.tobytes(), "spans": None}
+        | dict.fromkeys(substrings._MEETING, 0)
+        for doc_id, text in enumerate(texts)
+        for asks in (False, True)
+    ]
+    calls, compare = [], substrings._compare
+    monkeypatch.setattr(substrings, "_compare", lambda *arguments: calls.append(1) or compare(*arguments))
+    doc_ids, _, passages = substrings._compare_followers(PassageRules(), pa.Table.from_pylist(members))
+    assert dict(zip(doc_ids, passages)) == dict.fromkeys(range(200, 250), [(0, 94, 70, 0, 94, 0)])
+    assert len(calls) == 50
