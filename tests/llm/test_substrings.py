@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import substrings
+from tallyhouse.llm.blocks import utf8
 from tallyhouse.llm.chaining import Match, collinear_chains, edit_distance
 from tallyhouse.llm.substrings import PassageRules, remove_repeated_passages
 from tests.llm.support import by_id, documents, prose, words
@@ -189,3 +190,23 @@ def test_texts_that_share_only_a_frame_are_not_aligned_with_each_other(monkeypat
     doc_ids, _, passages = substrings._compare_followers(PassageRules(), pa.Table.from_pylist(members))
     assert dict(zip(doc_ids, passages)) == dict.fromkeys(range(200, 250), [(0, 94, 70, 0, 94, 0)])
     assert len(calls) == 50
+
+
+def test_seeds_that_each_come_from_another_document_fetch_no_source(spark):
+    phrases = [words(f"phrase {number}", 4) for number in range(20)]
+    texts = [around(number, *phrase) for number, phrase in enumerate(phrases)]
+    texts += [" ".join(f"{' '.join(phrase)} own-{number}" for number, phrase in enumerate(phrases))]
+    texts += [around(21, *FUZZY[100:104]), around(22, *FUZZY), around(23, *FUZZY)]
+    rows = documents(spark, enumerate(texts)).select(utf8("text").alias("text"), "doc_id")
+    leads = substrings._chain_seeds(rows, sum(map(len, texts)), PassageRules()).collect()
+    assert {(row.doc_id, tile.source_doc_id) for row in leads for tile in row.wanted} == {(23, 22)}
+
+
+def test_passages_with_the_fewest_close_seeds_are_found_although_each_seed_has_another_first_owner(spark):
+    edits = range(4, 54, 5), [5, 9, 13, 17, 21, 28, 32, 36, 40, 44], [7, 11, 15, 19, 23, 27, 31, 35, 39, 43]
+    originals = [words(f"sparse {number}", length) for number, length in enumerate((54, 50, 50))]
+    texts = [passage[start : start + 4] for passage in originals for start in range(len(passage) - 3)]
+    texts += originals + list(map(changed, originals, edits))
+    rows = [(doc_id, around(doc_id, *text)) for doc_id, text in enumerate(texts)]
+    found = by_id(remove_repeated_passages(documents(spark, rows).repartition(5)), "n_removed")
+    assert [found[doc_id] for doc_id, _ in rows] == [0] * (len(rows) - 3) + [54, 50, 50]
