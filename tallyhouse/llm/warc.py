@@ -188,6 +188,8 @@ def _fields(content: bytes, start: int, end: int) -> tuple[list[tuple[str, str]]
     """The ``name: value`` lines between an opening line and the next blank one, and where the body starts."""
     blank = _BLANK_LINE.search(content, start, end)
     body = blank.end() if blank else end
-    lines = _FOLD.sub(" ", content[start:body].decode(errors="replace")).split("\n")[1:]
-    parts = (line.partition(":") for line in lines)
+    head = content[start:body].decode(errors="replace")
+    if "\n " in head or "\n\t" in head:
+        head = _FOLD.sub(" ", head)
+    parts = [line.partition(":") for line in head.split("\n")[1:]]
     return [(name.strip(), value.strip()) for name, colon, value in parts if colon], body

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import warc
 from tallyhouse.llm.warc import RECORDS, canonical_url, parse_records, resolve_revisits
 from tests.llm.support import table
 from tests.support import rows_of
@@ -128,3 +129,10 @@ def test_a_much_visited_url_is_sliced_and_still_finds_each_latest_response(spark
 
 def test_no_records_give_no_rows(spark):
     assert resolve_revisits(parse_records(table(spark, [], content=pa.binary()))).isEmpty()
+
+
+def test_only_headers_with_a_folded_line_are_searched_for_folds(monkeypatch):
+    folded, plain = b"HTTP/1.1 200 OK\nA: 1\n\tmore\n\n", b"HTTP/1.1 200 OK\r\nA: 1 more\r\n\r\n"
+    assert warc._fields(folded, 0, len(folded)) == ([("A", "1 more")], len(folded))
+    monkeypatch.setattr(warc, "_FOLD", None)
+    assert warc._fields(plain, 0, len(plain)) == ([("A", "1 more")], len(plain))
