@@ -210,3 +210,27 @@ def test_passages_with_the_fewest_close_seeds_are_found_although_each_seed_has_a
     rows = [(doc_id, around(doc_id, *text)) for doc_id, text in enumerate(texts)]
     found = by_id(remove_repeated_passages(documents(spark, rows).repartition(5)), "n_removed")
     assert [found[doc_id] for doc_id, _ in rows] == [0] * (len(rows) - 3) + [54, 50, 50]
+
+
+def test_text_that_repeats_itself_is_cut_whole_by_a_few_passages(spark):
+    rows = [(1, around(1, *["tick", "tock"] * 60)), (2, around(2, *["tick", "tock"] * 600))]
+    (row,) = remove_repeated_passages(documents(spark, rows)).where("n_removed > 0").collect()
+    assert (row.doc_id, row.text, row.n_removed) == (2, around(2), 1200)
+    assert len(row.passages) <= 2 * 1200 / 120
+
+
+def test_an_edited_copy_fetches_no_source_that_has_just_one_of_its_seeds(spark):
+    texts = [around(number, *FUZZY[start : start + 4]) for number, start in enumerate(range(1, 190, 10))]
+    texts += [around(19, *FUZZY), around(20, *changed(FUZZY, range(10, 200, 20)))]
+    rows = documents(spark, enumerate(texts)).select(utf8("text").alias("text"), "doc_id")
+    leads = substrings._chain_seeds(rows, sum(map(len, texts)), PassageRules()).collect()
+    assert {(row.doc_id, tile.source_doc_id) for row in leads for tile in row.wanted} == {(20, 19)}
+
+
+def test_a_source_that_borrows_all_other_seeds_is_fetched_wherever_its_sections_end(spark):
+    texts = []
+    for skipped in 990, 1090, 1130, 2040:
+        passage = words(f"after {skipped}", 50)
+        texts += [passage[:49], words(f"filler {skipped}", skipped - 30) + passage, changed(passage, [25])]
+    rows = [(doc_id, around(doc_id, *text)) for doc_id, text in enumerate(texts)]
+    assert by_id(remove_repeated_passages(documents(spark, rows)), "n_removed") == dict(enumerate([0, 0, 50] * 4))
