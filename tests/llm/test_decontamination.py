@@ -11,9 +11,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.llm import decontamination
 from tallyhouse.llm.decontamination import find_contamination, remove_contamination
 from tallyhouse.llm.fm_index import PADDING, FMIndex, suffix_array
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table
+from tests.support import physical_plan
 
 SYMBOLS = st.lists(st.integers(1, 3), min_size=1, max_size=40).flatmap(lambda run: st.sampled_from([run, run * 5]))
 
@@ -77,3 +79,11 @@ def test_only_the_hit_words_are_cut_and_no_window_spans_two_documents(spark):
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents(spark, [(1, "two words")]), benchmark(spark, []))
     assert by_id(found, "n_words", "n_hit", "item_ids", "spans") == {1: (2, 0, [], [])}
+
+
+def test_one_python_process_searches_the_last_part_and_cuts_the_hits_of_all_parts(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_BENCHMARK_BYTES", 8)
+    docs = documents(spark, [(1, "one two, three four, five"), (2, None)])
+    cleaned = remove_contamination(docs, benchmark(spark, [(1, "one two"), (2, "three four")]))
+    assert physical_plan(cleaned).count("ArrowEvalPython") == 1
+    assert by_id(cleaned, "text", "n_removed") == {1: (", , five", 4), 2: (None, 0)}
