@@ -86,4 +86,4 @@ def test_one_python_process_searches_the_last_part_and_cuts_the_hits_of_all_part
     docs = documents(spark, [(1, "one two, three four, five"), (2, None)])
     cleaned = remove_contamination(docs, benchmark(spark, [(1, "one two"), (2, "three four")]))
     assert physical_plan(cleaned).count("ArrowEvalPython") == 1
-    assert by_id(cleaned, "text", "n_removed") == {1: (", , five", 4), 2: (None, 0)}
+    assert by_id(cleaned, "text", "n_removed") == {1: (", five", 4), 2: (None, 0)}
