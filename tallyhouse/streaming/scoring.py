@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType
 
-from tallyhouse.operators.keyed import latest_per_key, matching, unseen
+from tallyhouse.operators.keyed import latest_per_key, matching
 from tallyhouse.parallel import together
 from tallyhouse.plans.models.fraud_score import SCORED_FIELDS, FraudModel, with_verdicts
 from tallyhouse.plans.models.habits import (
@@ -85,8 +85,10 @@ class FraudScoring:
     def _score(self, score: Column, batch: DataFrame, batch_id: int) -> None:
         first_versions = latest_per_key(batch.withColumn("earliness", -F.col("arrival_seq")), _KEY, ["earliness"])
         # Scores that an interrupted attempt at this batch wrote must not hide its transactions from the habits.
-        known = self._history.read().union(self.table.read().where(F.col("batch_id") < batch_id).select(*_KEY))
-        new = materialize(unseen(first_versions.drop("earliness"), known, _KEY))
+        scored_before = self.table.read().where(F.col("batch_id") < batch_id).select(*_KEY)
+        # Against keys that are already grouped into more partitions than it has buckets, the history would be shuffled.
+        known = self._history.read().union(scored_before).join(batch.select(*_KEY), _KEY, "left_semi")
+        new = materialize(first_versions.drop("earliness").join(known, _KEY, "left_anti"))
 
         spark = self._namespace.spark
         lookups = (matching(table.read(), new, table.key) for table in (self._users, self._devices))

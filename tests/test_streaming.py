@@ -17,6 +17,7 @@ from tallyhouse.plans.models.fraud_score import FraudModel
 from tallyhouse.plans.warehouse.star import Warehouse
 from tallyhouse.plans.warehouse.summaries import CATEGORY_REPORT, LiveSummary
 from tallyhouse.registry import check_sql
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.catalog import Namespace
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.tables import stream_table
@@ -32,6 +33,7 @@ from tests.support import (
     at,
     frame,
     land,
+    physical_plan,
     rows_of,
     run_cases,
     run_sql,
@@ -248,3 +250,19 @@ def test_a_monitor_that_has_lost_its_progress_fails_instead_of_skipping_rows(nam
 def test_only_busy_users_get_lanes_and_more_on_a_larger_cluster(spark):
     events = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS user_id")
     assert [rows_of(busy_user_lanes(events, tasks)) for tasks in (2, 8, 3_000)] == [[], [(-1, 3)], [(-1, 1_000)]]
+
+
+def test_scoring_a_batch_does_not_shuffle_the_stored_history(spark, namespace, configure, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        "tallyhouse.streaming.scoring.materialize", lambda rows: plans.append(physical_plan(rows)) or materialize(rows)
+    )
+    FraudModel({"intercept": 0.0}).save(namespace)
+    scoring = FraudScoring(namespace, frame(spark, "stored_transactions", transaction("stored")))
+    configure({"spark.sql.shuffle.partitions": "12", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for arrivals in [version(1, "a")], [version(2, "b"), version(3, "stored")]:
+        land(tmp_path, "transaction_feed", arrivals)
+        scoring.start(stream_table(spark, str(tmp_path), "transaction_feed")).awaitTermination()
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line and "unscored_history" in line]
+    assert scans and all("Bucketed: true" in scan for scan in scans)
+    assert rows_of(scoring.table.read(), "transaction_id") == [("a",), ("b",)]
