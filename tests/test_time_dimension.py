@@ -107,3 +107,11 @@ def test_overlapping_loads_end_as_if_run_in_turn(request, spark, tables):
     assert_same_table(rows.drop("time_id"), run_sql(check_sql("overlapped_time_rows"), data_dir))
     keys = rows_of(rows, "time_id", "stored_time_id")
     assert len(dict(keys).keys() - {None}) == len(keys) and all(stored in (None, key) for key, stored in keys)
+
+
+def test_a_load_that_one_task_could_hold_still_uses_idle_cores(spark, namespace):
+    times = spark.range(100_000).selectExpr("timestampadd(SECOND, id, timestamp_ntz '2025-01-01') AS transaction_time")
+    dimension = TimeDimension(namespace)
+    assert dimension.extend(times) == dimension.read().select("time_id").distinct().count() == 100_000
+    files = dimension.read().selectExpr("input_file_name()").distinct().count()
+    assert files == min(2, spark.sparkContext.defaultParallelism)
