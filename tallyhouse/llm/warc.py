@@ -8,13 +8,15 @@ sections 3.2 and 4.3.4).
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.blocks import map_blocks
+from tallyhouse.llm.blocks import list_bounds, map_blocks, offsets
 from tallyhouse.operators.joins import as_of_join, join_summary
 from tallyhouse.scratch import materialize, materialize_measuring
 
@@ -30,10 +32,15 @@ _PROTECTED_HEADERS = """
     proxy-authenticate proxy-authentication-info proxy-authorization proxy-connection
 """.split()
 _URL = r"^\s*<?([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#>\s]+)([^?#>]*?)(?:\?([^#>]*?))?(?:#.*?)?>?\s*$"
+# Most addresses need nothing but their fragment taken off.
+_PLAIN_URL = r"^https?://[a-z0-9.-]++(?<!\.)(?!.*/\.)/[\w/.%~-]*+(?:#[!-~]*+)?\z"
 _TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|gclid|fbclid)(=|$)"
 _RECORD_START = re.compile(rb"^WARC/\d\.\d+\r?\n", re.MULTILINE)
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
+_FOLDED_LINE = re.compile(rb"\n[ \t]")
+_PADDING = " \t\r\v\f\x1c\x1d\x1e\x1f"
+_LENGTH_LINE = re.compile(f"\n[{_PADDING}]*+(?i:content-length)[{_PADDING}]*+:(.*)".encode())
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})")
 
 
@@ -46,7 +53,12 @@ def parse_records(archives: DataFrame, column: str = "content") -> DataFrame:
 
     def parse_block(contents: pa.Array) -> list:
         records = [record for content in contents.to_pylist() for record in _records(content or b"")]
-        return list(zip(*records)) or [[]] * (len(_WARC_FIELDS) + 3)
+        if not records:
+            return [[]] * (len(_WARC_FIELDS) + 3)
+        warc_heads, is_cut, statuses, http_heads, payloads = zip(*records)
+        *fields, truncated = _last_values(_split_heads(warc_heads), _WARC_FIELDS)
+        truncated = pc.if_else(pa.array(is_cut), truncated.fill_null("unspecified"), truncated)
+        return [*fields, truncated, statuses, _split_heads(http_heads), payloads]
 
     return map_blocks(archives.select(F.col(column).cast("binary")), RECORDS, parse_block)
 
@@ -57,7 +69,13 @@ def canonical_url(url: Column) -> Column:
     Scheme and host are lower-cased. The user, default port, fragment and tracking parameters go, dot segments are
     resolved, and the other parameters are sorted.
     """
-    scheme, host, path, query = (F.regexp_extract(url, _URL, part) for part in range(1, 5))
+    # No part can hold a "#". As the argument of a function the parts are matched once, however often they are used.
+    parts = F.split(F.regexp_replace(url, f"{_URL}|(?s:.+)", "$1#$2#$3#$4"), "#")
+    rebuilt = F.transform(F.array(parts), lambda found: _joined_url(*(F.get(found, part) for part in range(4))))[0]
+    return F.when(url.rlike(_PLAIN_URL), F.substring_index(url, "#", 1)).otherwise(rebuilt)
+
+
+def _joined_url(scheme: Column, host: Column, path: Column, query: Column) -> Column:
     origin = F.lower(F.concat(scheme, F.lit("://"), host))
     origin = F.regexp_replace(origin, r"^(?:(http:.*?)\.?(?::80)?|(https:.*?)\.?(?::443)?)$", "$1$2")
 
@@ -67,7 +85,7 @@ def canonical_url(url: Column) -> Column:
 
     segments = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
     resolved = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/")
-    path = F.when(url.contains("/."), resolved).otherwise(path)
+    path = F.when(path.contains("/."), resolved).otherwise(path)
     kept = F.filter(F.split(query, "&"), lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING_PARAMETER))
     parameters = F.nullif(F.array_join(F.sort_array(kept), "&"), F.lit(""))
     return F.when(scheme != "", F.concat_ws("?", F.concat(origin, F.regexp_replace(path, "^$", "/")), parameters))
@@ -113,7 +131,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         event_order=("time", "capture"),
         state_order=("since", "capture"),
         name="original",
-    ).withColumn("outcome", _outcome())
+    )
+    # Spark works out an expression with a lambda anew for every use, so those that are used often become columns first.
+    paired = paired.withColumns({"names": _names("headers"), "old_names": _names("original.headers")})
+    paired = paired.withColumns(_validators() | {"protected": _protected_names()}).withColumn("outcome", _outcome())
 
     is_resolved = F.col("outcome") == "resolved"
     revisits = paired.select(
@@ -124,7 +145,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "outcome",
         F.col("original.capture.record_id").alias("original_record_id"),
         F.timestamp_micros("original.time").alias("original_date"),
-        F.when(is_resolved, _merged_headers(F.col("original.headers"), F.col("headers"))).alias("headers"),
+        F.when(is_resolved, _merged_headers()).alias("headers"),
         # An unresolved revisit asks for its own payload, which is absent. That spreads them better than a null key.
         F.when(is_resolved, F.col("original.capture")).otherwise(F.col("capture")).alias("source"),
         (is_resolved & (F.col("original.count") > 1)).alias("has_copies"),
@@ -136,9 +157,20 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return resolved.drop("capture", "source", "has_copies")
 
 
+def _names(headers: str) -> Column:
+    return F.transform(headers, lambda header: F.lower(header["name"]))
+
+
+def _validators() -> dict[str, Column]:
+    return {
+        age + column: F.trim(F.get(headers, F.array_position(f"{age}names", name).cast("int") - 1)["value"])
+        for age, headers in (("", "headers"), ("old_", "original.headers"))
+        for column, name in (("tag", "etag"), ("modified", "last-modified"))
+    }
+
+
 def _outcome() -> Column:
-    tag, modified = (_header(F.col("headers"), name) for name in ("etag", "last-modified"))
-    old_tag, old_modified = (_header(F.col("original.headers"), name) for name in ("etag", "last-modified"))
+    tag, modified, old_tag, old_modified = map(F.col, ("tag", "modified", "old_tag", "old_modified"))
     # A weak tag also selects a response with the same strong tag, but not the other way about.
     same_tag = (tag == old_tag) | (tag == F.concat(F.lit("W/"), old_tag))
     agrees = F.when(tag.isNotNull(), same_tag).otherwise(modified == old_modified)
@@ -150,40 +182,71 @@ def _outcome() -> Column:
     )
 
 
-def _header(headers: Column, name: str) -> Column:
-    return F.trim(F.get(F.filter(headers, lambda header: F.lower(header["name"]) == name), 0)["value"])
-
-
-def _merged_headers(stored: Column, fresh: Column) -> Column:
-    connections = F.filter(fresh, lambda header: F.lower(header["name"]) == "connection")["value"]
+def _protected_names() -> Column:
+    connections = F.filter("headers", lambda header: F.lower(header["name"]) == "connection")["value"]
     of_this_hop = F.split(F.trim(F.lower(F.array_join(connections, ","))), r"\s*,\s*")
-    protected = F.concat(F.lit(_PROTECTED_HEADERS), of_this_hop)
-    updates = F.filter(fresh, lambda header: ~F.array_contains(protected, F.lower(header["name"])))
+    extended = F.when(F.array_contains("names", "connection"), F.concat(F.lit(_PROTECTED_HEADERS), of_this_hop))
+    return extended.otherwise(F.lit([*_PROTECTED_HEADERS, ""]))
 
-    def stays(header: Column) -> Column:
-        name = F.lower(header["name"])
-        is_sent = F.exists(fresh, lambda other: F.lower(other["name"]).eqNullSafe(name))
-        return ~is_sent | F.array_contains(protected, name)
 
-    return F.concat(F.filter(stored, stays), updates)
+def _merged_headers() -> Column:
+    def stays(_: Column, number: Column) -> Column:
+        name = F.get("old_names", number)
+        return ~F.exists("names", lambda sent: sent.eqNullSafe(name)) | F.array_contains("protected", name)
+
+    updates = F.filter("headers", lambda _, number: ~F.array_contains("protected", F.get("names", number)))
+    return F.concat(F.filter("original.headers", stays), updates)
 
 
 def _records(content: bytes) -> Iterator[tuple]:
-    position = 0
+    """Each record's own head, whether it is cut short, its HTTP status and head, and its payload."""
+    position, size = 0, len(content)
     while start := _RECORD_START.search(content, position):
-        named, position = _fields(content, start.start(), len(content))
-        fields = {name.lower(): value for name, value in named}
-        length = fields.get("content-length", "")
+        warc_head, position = _plain_head(content, start.start(), size)
+        lengths = _LENGTH_LINE.findall(warc_head)
+        length = lengths[-1].decode().strip() if lengths else ""
         end = position + int(length) if length.isdecimal() else position
-        if end > len(content) or not length.isdecimal():
-            fields.setdefault("warc-truncated", "unspecified")
-        status, headers = _STATUS_LINE.match(content, position, end), None
+        status, http_head = _STATUS_LINE.match(content, position, end), None
         if status:
-            headers, position = _fields(content, position, end)
-        yield *map(fields.get, _WARC_FIELDS), status and int(status[1]), headers, content[position:end]
+            http_head, position = _plain_head(content, position, end)
+        is_cut = end > size or not length.isdecimal()
+        yield warc_head, is_cut, status and int(status[1]), http_head, content[position:end]
         position = end
 
 
+def _plain_head(content: bytes, start: int, end: int) -> tuple[bytes, int]:
+    """The lines up to the next blank one, unfolded and padded with ASCII only, and where the body starts."""
+    blank = _BLANK_LINE.search(content, start, end)
+    body = blank.end() if blank else end
+    head = content[start:body]
+    if not head.isascii() or _FOLDED_LINE.search(head):
+        head = "".join(f"\n{name}:{value}" for name, value in _fields(content, start, end)[0]).encode()
+    return head, body
+
+
+def _split_heads(heads: Sequence[bytes | None]) -> pa.ListArray:
+    """:func:`_fields` for many plain heads at once."""
+    texts = pa.array(heads, pa.binary()).cast(pa.string())
+    lines = pc.split_pattern(texts.fill_null(""), "\n")
+    parts, bounds = pc.split_pattern(lines.flatten(), ":", max_splits=1), list_bounds(lines)
+    places, pieces = list_bounds(parts), pc.ascii_trim(parts.flatten(), _PADDING)
+    is_field = np.diff(places) == 2
+    is_field[bounds[:-1]] = False
+    names = places[:-1][is_field]
+    fields = pa.StructArray.from_arrays([pieces.take(names), pieces.take(names + 1)], ["name", "value"])
+    return pa.ListArray.from_arrays(pa.array(offsets(is_field)[bounds], pa.int32()), fields, mask=texts.is_null())
+
+
+def _last_values(heads: pa.ListArray, wanted: Sequence[str]) -> list[pa.Array]:
+    """For each of the ``wanted`` names, the value of each head's last field of that name, or null."""
+    names, values = heads.flatten().flatten()
+    kinds = pc.index_in(pc.ascii_lower(names), pa.array(wanted)).fill_null(len(wanted)).to_numpy()
+    rows = np.repeat(np.arange(len(heads)), np.diff(list_bounds(heads)))
+    lasts = np.full(len(heads) * (len(wanted) + 1), -1)
+    np.maximum.at(lasts, rows * (len(wanted) + 1) + kinds, np.arange(len(names)))
+    return [values.take(pa.array(last, mask=last < 0)) for last in lasts.reshape(len(heads), -1).T[:-1]]
+
+
 def _fields(content: bytes, start: int, end: int) -> tuple[list[tuple[str, str]], int]:
     """The ``name: value`` lines between an opening line and the next blank one, and where the body starts."""
     blank = _BLANK_LINE.search(content, start, end)

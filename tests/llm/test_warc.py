@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import warc
 from tallyhouse.llm.warc import RECORDS, canonical_url, parse_records, resolve_revisits
 from tests.llm.support import table
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 NOT_MODIFIED = "http://netpreserve.org/warc/1.1/revisit/server-not-modified"
 TAG, WEAK_TAG, MONDAY = ("ETag", '"1"'), ("etag", 'W/"1"'), ("Last-Modified", "Mon, 02 Dec 2024 00:00:00 GMT")
@@ -136,3 +136,28 @@ def test_only_headers_with_a_folded_line_are_searched_for_folds(monkeypatch):
     assert warc._fields(folded, 0, len(folded)) == ([("A", "1 more")], len(folded))
     monkeypatch.setattr(warc, "_FOLD", None)
     assert warc._fields(plain, 0, len(plain)) == ([("A", "1 more")], len(plain))
+
+
+def test_heads_that_are_split_together_have_the_fields_that_each_has_alone():
+    # The damaged heads are made up for the test.
+    dice = random.Random(2)
+    scraps = [b"a", b"B", b":", b": ", b"\n", b"\r\n", b" ", b"\t", b"\x1c", b"\xff", "\xa0".encode(), b"\nc:"]
+    heads = [b"".join(dice.choices(scraps, k=dice.randrange(12))) for _ in range(5000)]
+    split = warc._split_heads([None, *(warc._plain_head(head, 0, len(head))[0] for head in heads)]).to_pylist()
+    alone = (warc._fields(head, 0, len(head))[0] for head in heads)
+    assert split == [None, *([{"name": name, "value": value} for name, value in fields] for fields in alone)]
+
+
+def test_an_address_is_taken_apart_once_at_most(spark):
+    expected = {
+        "https://a.example/b.html#c": "https://a.example/b.html",
+        "https://a.example./b": "https://a.example/b",
+        "https://a.example/b/../c": "https://a.example/c",
+        "https://a.example/./c": "https://a.example/c",
+        "https://a.example#c/d": "https://a.example/",
+        "a#b#c#d": None,
+        "": None,
+    }
+    urls = table(spark, zip(expected), url=pa.string()).repartition(2).select("url", canonical_url(F.col("url")))
+    assert physical_plan(urls.toDF("url", "canonical")).count("[A-Za-z0-9+.-]") == 1
+    assert dict(urls.collect()) == expected
