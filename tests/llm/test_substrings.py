@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import substrings
+from tallyhouse.llm import seeds, substrings
 from tallyhouse.llm.blocks import utf8
-from tallyhouse.llm.chaining import Match, collinear_chains, edit_distance
+from tallyhouse.llm.chaining import END_WORDS, Match, collinear_chains, edit_distance, maximal_matches
 from tallyhouse.llm.substrings import PassageRules, remove_repeated_passages
+from tallyhouse.llm.words import hash_words, merge_spans, subtract_spans
 from tests.llm.support import by_id, documents, prose, words
 
 GAP_COST = 0.25
@@ -234,3 +236,65 @@ def test_a_source_that_borrows_all_other_seeds_is_fetched_wherever_its_sections_
         texts += [passage[:49], words(f"filler {skipped}", skipped - 30) + passage, changed(passage, [25])]
     rows = [(doc_id, around(doc_id, *text)) for doc_id, text in enumerate(texts)]
     assert by_id(remove_repeated_passages(documents(spark, rows)), "n_removed") == dict(enumerate([0, 0, 50] * 4))
+
+
+def test_sources_with_the_same_words_are_compared_once(monkeypatch):
+    texts = [np.r_[0:4, 55:3:-1, 56:60]] * 100 + [np.r_[0:60]] * 3
+    members = [
+        {"doc_id": doc_id, "digest": 0, "offset": 0, "asks": doc_id == 102, "spans": None}
+        | {"words": text.astype(np.uint32).tobytes()}
+        | dict.fromkeys(substrings._MEETING, 0)
+        for doc_id, text in enumerate(texts)
+    ]
+    calls, compare = [], substrings._compare
+    monkeypatch.setattr(substrings, "_compare", lambda *arguments: calls.append(1) or compare(*arguments))
+    doc_ids, _, passages = substrings._compare_followers(PassageRules(), pa.Table.from_pylist(members))
+    assert dict(zip(doc_ids, passages)) == {102: [(0, 60, 100, 0, 60, 0)]}
+    assert len(calls) == 2
+
+
+STUTTERS = st.lists(st.tuples(st.integers(0, 2), st.integers(1, 7)), max_size=8)
+
+
+@settings(database=None, deadline=None)
+@given(STUTTERS, STUTTERS)
+def test_all_maximal_matches_are_found_and_runs_of_a_word_line_up_by_their_starts_and_ends(own, theirs):
+    left, right = ([word for word, times in runs for _ in range(times)] for runs in (own, theirs))
+    expected = []
+    for start, place in product(range(len(left)), range(len(right))):
+        length, before = len(commonprefix([left[start:], right[place:]])), ([-1, *left][start], [-2, *right][place])
+        repeats = [len(commonprefix([rest, [left[start]] * len(rest)])) for rest in (left[start:], right[place:])]
+        is_shifted = repeats[0] >= END_WORDS and left[start] in before and repeats[0] != repeats[1]
+        if length >= END_WORDS and before[0] != before[1] and not is_shifted:
+            expected.append((start, place, length))
+    assert sorted(maximal_matches(np.array(left, np.uint32), np.array(right, np.uint32), END_WORDS, 0)) == expected
+
+
+def test_word_hashes_tell_apart_words_of_any_length_that_differ_in_any_byte():
+    distinct = [b"a" * length for length in range(1, 40)]
+    for word, odd in product(tuple(distinct), (b"b", b"\0")):
+        distinct += [word[:at] + odd + word[at + 1 :] for at in range(len(word))]
+    bounds, hashes = hash_words([b" ".join(distinct), b"", b"\t\n".join(distinct[::-1]).upper()])
+    assert bounds.tolist() == [0, len(distinct), len(distinct), 2 * len(distinct)]
+    assert hashes.tolist() == hashes[::-1].tolist()
+    assert len(set(hashes.astype(np.uint32))) == len(distinct)
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 3)), max_size=20))
+def test_repeated_hashes_point_to_their_first_although_others_share_their_low_bits(halves):
+    keys = [high << 62 | low for high, low in halves]
+    expected = [(position, keys.index(key)) for position, key in enumerate(keys) if keys.index(key) < position]
+    assert list(zip(*seeds.repeated(np.array(keys, np.uint64)))) == expected
+
+
+@pytest.mark.parametrize("column", [[], [7, -3], [2**31 - 1], [2**31], [1, -(2**31)], [2**63 - 1, -(2**63), 0]])
+def test_packed_columns_keep_numbers_of_any_size(column):
+    assert seeds.unpack(seeds.pack(column, column[::-1]), 2).tolist() == [column, column[::-1]]
+
+
+@settings(database=None, deadline=None)
+@given(*[st.sets(st.integers(0, 20))] * 2)
+def test_subtracting_spans_leaves_exactly_the_places_outside_the_holes(places, holes):
+    spans, taken, rest = (merge_spans((at, at + 1) for at in some) for some in (places, holes, places - holes))
+    assert subtract_spans(spans, taken) == rest
