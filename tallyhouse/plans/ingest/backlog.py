load_in_batches: stop rescanning the warehouse for every batch

Symptom: A capped load read the stored facts and time rows once per batch, and deduplicated the topic three times.
Evidence: With 250,000 messages, 900,000 stored facts and four batches, each batch read and shuffled about a million fact keys and a million time rows.
Fix: Decode the backlog and find its missing timestamps once, so that a batch is compared only with time rows added since. The search for later versions skips adopted facts, which have no version.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1922 -> 1737 s, shuffle 5.49 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 3.22 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 473 -> 370 MB; at 6 GB of input CPU 5748 -> 5052 s, shuffle 34.33 -> 28.09 GB, spill 0.00 -> 0.00 GB, read 31.90 -> 17.91 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 1812 -> 1718 s, shuffle 5.46 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 5.64 -> 3.21 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 473 -> 370 MB.

@@ -5,20 +5,21 @@ from __future__ import annotations
 import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.arrivals import ARRIVAL
 from tallyhouse.operators.batches import with_batch_numbers
 from tallyhouse.operators.joins import join_summary
-from tallyhouse.plans.ingest.staging import TakenMessages, stage
+from tallyhouse.operators.keyed import unseen
+from tallyhouse.plans.ingest.staging import StagedBatch, TakenMessages, stage
 from tallyhouse.plans.ingest.transactions import load_staged, load_transactions
 from tallyhouse.plans.warehouse.star import Warehouse
+from tallyhouse.plans.warehouse.time_dimension import UnseenTimes
 from tallyhouse.registry import query
 from tallyhouse.schemas import BOOLEAN, FACT, INTEGER, TEXT, TRANSACTION
-from tallyhouse.scratch import materialize, materialize_measuring, scratch_scope
+from tallyhouse.scratch import materialize_split, scratch_scope
 from tallyhouse.sources.catalog import Namespace
-from tallyhouse.sources.messages import distinct_messages
 from tallyhouse.sources.tables import read_tables
 
 DEFAULT_CAP = 1000
@@ -33,21 +34,37 @@ def load_backlog(
 ) -> None:
     """Load the messages not yet taken, earliest first, at most ``cap`` at a time; 0 for no cap.
 
-    Each batch is noted in ``batched_messages`` once its facts are in, under a number that goes on from earlier runs.
+    The backlog is decoded, and its timestamps are looked up, once for all batches. Each batch is noted in
+    ``batched_messages`` once its facts are in, under a number that goes on from earlier runs.
     """
     taken = batched_messages(warehouse.namespace)
     done = taken.read().agg(F.zeroifnull(F.max("batch_no"))).first()[0]
     with scratch_scope():
-        waiting = materialize(taken.others(distinct_messages(messages)))
-        # From a sorted copy each load reads only its own range, instead of the whole topic again.
-        backlog, measured = materialize_measuring(
-            with_batch_numbers(waiting, list(ARRIVAL), cap).sortWithinPartitions("batch_no"), last=F.max("batch_no")
+        waiting, seen = stage(messages, TRANSACTION, taken), Observation()
+        numbered = with_batch_numbers(waiting.rows, list(ARRIVAL), cap).observe(
+            seen, F.max("batch_no").alias("last"), F.collect_set(F.to_date("transaction_time")).alias("days")
         )
-        for number in range(1, (measured["last"] or 0) + 1):
-            with scratch_scope():
-                batch = stage(backlog.where(F.col("batch_no") == number), TRANSACTION)
-                load_staged(warehouse, batch, run_time, strict)
-                taken.append(batch.rows.withColumn("batch_no", F.lit(done + number)))
+        backlog = materialize_split(numbered, "batch_no", "valid")
+        if not waiting.extracted:
+            return
+        last, checked_load = seen.get["last"], warehouse.times.last_load()
+        new_times = _new_times_by_batch(backlog.where("valid"), warehouse.times.on_days(seen.get["days"]))
+        rejected = dict(backlog.where("NOT valid").groupBy("batch_no").count().collect())
+
+        for number in range(1, last + 1):
+            in_batch = F.col("batch_no") == number
+            extracted = cap if number < last else waiting.extracted - cap * (last - 1)
+            batch = StagedBatch(backlog.where(in_batch), extracted, rejected.get(number, 0))
+            unseen_times = UnseenTimes(new_times.where(in_batch), checked_load)
+            load_staged(warehouse, batch, run_time, strict, unseen_times=unseen_times)
+            taken.append(batch.rows.withColumn("batch_no", F.lit(done + number)))
+
+
+def _new_times_by_batch(transactions: DataFrame, time_rows: DataFrame) -> DataFrame:
+    """Each ``transaction_time`` that has no time row, with the first batch that brings it."""
+    brought = transactions.groupBy("transaction_time").agg(F.min("batch_no").alias("batch_no"))
+    new = unseen(brought, time_rows.withColumnRenamed("event_time", "transaction_time"), ["transaction_time"])
+    return materialize_split(new.hint("rebalance", "batch_no"), "batch_no")
 
 
 def load_capped(

@@ -72,6 +72,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def materialize_split(rows: DataFrame, *columns: str) -> DataFrame:
+    """:func:`materialize` with a folder for each value of the ``columns``, so a filter on them reads no other rows."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    rows.write.mode("append").partitionBy(*columns).parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, computing the given aggregates in the same pass."""
     observation = Observation()

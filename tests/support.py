@@ -136,6 +136,19 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def record_results(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, measure: Callable) -> list:
+    """A list that gains the ``measure`` of each result that the named function of ``owner`` returns from now on."""
+    function, measured = getattr(owner, name), []
+
+    def recording(*arguments, **options):
+        result = function(*arguments, **options)
+        measured.append(measure(result))
+        return result
+
+    monkeypatch.setattr(owner, name, recording)
+    return measured
+
+
 def rows_of(result: DataFrame | pa.Table, *names: str) -> list[tuple]:
     """The rows, or the named columns of them, as sorted tuples."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
