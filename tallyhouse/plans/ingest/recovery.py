recover_interrupted_load: decode the messages once for all three loads

Symptom: The stopped load, its retry and the replay each read, deduplicated and decoded the whole topic.
Evidence: With 250,000 messages and 900,000 stored facts, the same two stages ran three times, each time shuffling 41 MB and writing 25 MB of scratch files.
Fix: load_transactions also takes a staged batch, and the drill stages the messages once. Every load still compares all of them with the warehouse as it stands.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1745 -> 1387 s, shuffle 4.63 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 6.15 -> 4.65 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 307 -> 226 MB; at 6 GB of input CPU 5513 -> 4231 s, shuffle 27.78 -> 22.45 GB, spill 0.00 -> 0.00 GB, read 36.06 -> 27.29 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1720 -> 1339 s, shuffle 4.61 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 4.63 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 307 -> 226 MB.

@@ -7,10 +7,13 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.ingest.staging import stage
 from tallyhouse.plans.ingest.transactions import load_transactions
 from tallyhouse.plans.quality.integrity import daily_coverage
 from tallyhouse.plans.warehouse.star import Warehouse
 from tallyhouse.registry import query
+from tallyhouse.schemas import TRANSACTION
+from tallyhouse.scratch import scratch_scope
 from tallyhouse.sources.catalog import Namespace
 from tallyhouse.sources.tables import read_tables
 
@@ -22,17 +25,20 @@ class _PlannedStop(Exception):
 def rehearse_recovery(warehouse: Warehouse, messages: DataFrame) -> None:
     """Stop a load after its time rows, retry it, then replay it. The warehouse ends as after one clean load.
 
+    The messages are decoded once, but each load compares all of them with the warehouse as it then stands.
     Raises if the stop damaged the facts or the replay wrote any.
     """
     before = _fingerprint(warehouse.facts.read())
-    with suppress(_PlannedStop):
-        load_transactions(warehouse, messages, before_commit=_stop)
-    if _fingerprint(warehouse.facts.read()) != before:
-        raise RuntimeError("The interrupted load changed the facts")
-
-    load_transactions(warehouse, messages)
-    if load_transactions(warehouse, messages).written:
-        raise RuntimeError("Replaying a finished load changed the facts")
+    with scratch_scope():
+        batch = stage(messages, TRANSACTION)
+        with suppress(_PlannedStop):
+            load_transactions(warehouse, batch, before_commit=_stop)
+        if _fingerprint(warehouse.facts.read()) != before:
+            raise RuntimeError("The interrupted load changed the facts")
+
+        load_transactions(warehouse, batch)
+        if load_transactions(warehouse, batch).written:
+            raise RuntimeError("Replaying a finished load changed the facts")
 
 
 def _stop() -> None:

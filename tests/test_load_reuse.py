@@ -14,6 +14,7 @@ from tallyhouse.operators.arrivals import ARRIVAL, arrived_later, later_arrivals
 from tallyhouse.operators.keyed import newer_versions
 from tallyhouse.plans.ingest import backlog, staging
 from tallyhouse.plans.ingest.backlog import batch_reports, load_backlog
+from tallyhouse.plans.ingest.recovery import rehearse_recovery
 from tallyhouse.plans.ingest.staging import LoadReport
 from tallyhouse.plans.ingest.transactions import InvalidBatchError
 from tallyhouse.schemas import INTEGER, columns
@@ -114,3 +115,13 @@ def test_skipping_unversioned_rows_changes_no_outcome_whichever_parts_of_a_posit
     new, old = (spark.createDataFrame([(key, *pair[side]) for key, pair in pairs], schema) for side in (0, 1))
     expected = newer_versions(new, old, ["key"], list(ARRIVAL), arrived_later())
     assert rows_of(later_arrivals(new, old, ["key"])) == rows_of(expected)
+
+
+def test_the_recovery_drill_decodes_once_and_takes_copies_and_nulls_once(adopted, topic, monkeypatch):
+    decoded = record_results(monkeypatch, staging, "decode", lambda rows: rows.count())
+    prepared = record_results(monkeypatch, adopted, "prepare", lambda load: (load.times.rows, bool(load.facts)))
+    rehearse_recovery(adopted, topic(*[sent(1, "t0", 50), sent(2, "t0", 51), message(3, None), sent(4, None, 59)] * 2))
+    assert prepared == [(2, True), (0, True), (0, False)]
+    assert new_minutes(adopted) == [50, 51] and fact_minutes(adopted) == [("t0", 51)]
+    assert rows_of(adopted.namespace.read("quarantined_transactions"), "arrival_seq") == [(3,), (4,)]
+    assert decoded == [4]
