@@ -16,7 +16,6 @@ from tallyhouse.plans.ingest.staging import stage
 from tallyhouse.plans.warehouse.star import Warehouse
 from tallyhouse.registry import query
 from tallyhouse.schemas import TOTAL, TRANSACTION
-from tallyhouse.scratch import materialize
 from tallyhouse.sources.catalog import Namespace
 from tallyhouse.sources.tables import read_tables
 
@@ -30,16 +29,18 @@ def resolve_overlapping_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, now = Warehouse(Namespace.scratch(spark)).adopt(facts, times), wall_clock(datetime.now())
     batches = stage(messages, TRANSACTION).valid, feed.where(TRANSACTION.is_storable())
     first, second = together(spark, *(partial(warehouse.prepare, batch, now) for batch in batches))
+    start = warehouse.times.last_load()
     warehouse.commit(first)
-    after_first = materialize(warehouse.times.read().select("event_time", F.lit(MESSAGES).alias("added_by")))
+    added_first = warehouse.times.added_since(start).select("event_time")
     warehouse.commit(second)
 
+    stored = times.withColumnRenamed("time_id", "stored_time_id")
+    after_first = stored.unionByName(added_first, allowMissingColumns=True).withColumn("added_by", F.lit(MESSAGES))
     volumes = warehouse.facts.read().groupBy(F.col("transaction_time").alias("event_time")).agg(
         F.count("*").alias("transactions"), F.sum(F.when(is_completed(), F.col("amount"))).alias("amount")
     )
     return (
         warehouse.times.read()
-        .join(times.withColumnRenamed("time_id", "stored_time_id"), "event_time", "left")
         .join(after_first, "event_time", "left")
         .join(volumes, "event_time", "left")
         .select(

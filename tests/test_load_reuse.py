@@ -11,14 +11,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.arrivals import ARRIVAL, arrived_later, later_arrivals
-from tallyhouse.operators.keyed import newer_versions
+from tallyhouse.operators.keyed import newer_versions, unseen
 from tallyhouse.plans.ingest import backlog, staging
 from tallyhouse.plans.ingest.backlog import batch_reports, load_backlog
+from tallyhouse.plans.ingest.overlaps import resolve_overlapping_loads
 from tallyhouse.plans.ingest.recovery import rehearse_recovery
 from tallyhouse.plans.ingest.staging import LoadReport
 from tallyhouse.plans.ingest.transactions import InvalidBatchError
+from tallyhouse.plans.warehouse import time_dimension
 from tallyhouse.schemas import INTEGER, columns
-from tests.support import frame, message, physical_plan, record_results, rows_of, transaction, version
+from tests.support import frame, message, physical_plan, record_results, rows_of, transaction, version, write_tables
 
 STORED_MINUTES = 40
 
@@ -125,3 +127,42 @@ def test_the_recovery_drill_decodes_once_and_takes_copies_and_nulls_once(adopted
     assert new_minutes(adopted) == [50, 51] and fact_minutes(adopted) == [("t0", 51)]
     assert rows_of(adopted.namespace.read("quarantined_transactions"), "arrival_seq") == [(3,), (4,)]
     assert decoded == [4]
+
+
+def overlap(warehouse, *batches) -> None:
+    for load in [warehouse.prepare(batch, F.localtimestamp()) for batch in batches]:
+        warehouse.commit(load)
+
+
+def test_a_refused_load_searches_only_the_time_rows_that_overtook_it(adopted, feed, monkeypatch):
+    searched = []
+
+    def counting(times, stored, key):
+        searched.append(stored.count())
+        return unseen(times, stored, key)
+
+    monkeypatch.setattr(time_dimension, "unseen", counting)
+    overlap(adopted, feed(t1=50, t2=51), feed(t3=5, t4=51, t5=52))
+    assert new_minutes(adopted) == [50, 51, 52] and len(fact_minutes(adopted)) == 6
+    assert not adopted.times.unused_folders() and not adopted.facts.unused_folders()
+    assert searched == [STORED_MINUTES, STORED_MINUTES, 2]
+
+
+@pytest.mark.parametrize("second, added", [(50, [50]), (6, [])])
+def test_a_load_whose_facts_alone_are_refused_keeps_its_time_rows(adopted, feed, second, added):
+    overlap(adopted, feed(t1=5), feed(t2=second))
+    assert new_minutes(adopted) == added and fact_minutes(adopted) == [("t0", 0), ("t1", 5), ("t2", second)]
+
+
+def test_overlapping_loads_credit_the_feed_when_the_topic_adds_no_time(spark, tmp_path):
+    feed = [version(1, "t1"), version(2, None, transaction_time=minute(1)), version(3, "t2", transaction_time=None)]
+    data_dir = write_tables(tmp_path, transaction_messages=[message(1, None)] * 2, transaction_feed=feed * 2)
+    assert rows_of(resolve_overlapping_loads(spark, data_dir), "added_by", "num_transactions") == [("feed", 1)]
+
+
+def test_a_stored_time_without_a_key_is_not_credited_to_the_feed(spark, tmp_path):
+    data_dir = write_tables(tmp_path, stored_times=[{"event_time": minute(1)}, {"time_id": 7, "event_time": minute(2)}])
+    assert rows_of(resolve_overlapping_loads(spark, data_dir), "time_id", "added_by") == [
+        (None, "messages"),
+        (7, "stored"),
+    ]
